@@ -8,10 +8,11 @@ from importlib.resources import files
 
 
 def statements() -> dict[str, str]:
-    """The SQL of each query that has some, by the query's name."""
-    scripts = sorted(files(__name__).iterdir(), key=lambda file: file.name)
-    return {
+    """The SQL of each query that has some, by name, with the terms of ``_terms.sql`` in scope."""
+    scripts = {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for file in scripts
+        for file in files(__name__).iterdir()
         if file.name.endswith(".sql")
     }
+    terms = scripts.pop("_terms")
+    return {name: f"{terms}SELECT * FROM (\n{scripts[name]})" for name in sorted(scripts)}
