@@ -6,8 +6,8 @@ gives the same rows however the work is split.
 
 from closeout.functions.codes import text
 
-# Few enough that reducing a 64-bit hash to this many digits leaves no measurable bias.
-_DIGITS_PER_HASH = 14
+# Digits taken from one 64-bit hash: few enough to leave no measurable bias.
+_BLOCK = 14
 
 
 class Draws:
@@ -23,13 +23,18 @@ class Draws:
     def digits(self, name: str, length: str) -> str:
         """A string of ``length`` digits; empty if the length is 0 or null."""
 
-        def block(number: str) -> str:
-            value = f"pmod(xxhash64({self._inputs(name)}, {number}), {10**_DIGITS_PER_HASH}L)"
-            return f"lpad(CAST({value} AS STRING), {_DIGITS_PER_HASH}, '0')"
-
-        length = f"CAST(coalesce({length}, 0) AS INT)"
-        blocks = f"sequence(0, CAST(({length} - 1) DIV {_DIGITS_PER_HASH} AS INT))"
-        return f"substring(array_join(transform({blocks}, _n -> {block('_n')}), ''), 1, {length})"
+        def block(number: int | str) -> str:
+            value = f"pmod(xxhash64({self._inputs(name)}, {number}), {10**_BLOCK}L)"
+            return f"lpad(string({value}), {_BLOCK}, '0')"
+
+        length = f"int(coalesce({length}, 0))"
+        # Lambdas are interpreted, so values of the usual lengths spell their blocks out instead.
+        short = (
+            f"WHEN {length} <= {blocks * _BLOCK} THEN concat({', '.join(map(block, range(blocks)))})"
+            for blocks in (1, 2, 3)
+        )
+        long = f"array_join(transform(sequence(0, int({length} DIV {_BLOCK})), _n -> {block('_n')}), '')"
+        return f"substring(CASE {' '.join(short)} ELSE {long} END, 1, {length})"
 
     def _inputs(self, name: str) -> str:
         return f"{self._source}, {text(name)}"

@@ -19,6 +19,7 @@ from closeout.functions.codes import (
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
 from closeout.operators.groups import NUMBER
 from closeout.operators.policies import ELIGIBLE, HAS_CLOSE_ACTION, ROW_ACTIONS, ROW_VALIDITY
+from closeout.sources.literals import literal_rows
 
 _ROW = ("acct_id", NUMBER, "acct_type")
 _PREV_STATUS = "status AS prev_status"
@@ -209,13 +210,8 @@ def nothing_eligible_audit(rows: DataFrame, time: datetime) -> DataFrame:
 
 def nothing_matched_audit(spark: SparkSession, time: datetime, list_is_empty: bool) -> DataFrame:
     """The audit of a run that found no rows: a single SKIP row, so that the run leaves a trace."""
-    no_row = spark.range(1, numPartitions=1).selectExpr(
-        "CAST(NULL AS BIGINT) AS acct_id",
-        f"CAST(NULL AS STRING) AS {NUMBER}",
-        "CAST(NULL AS INT) AS acct_type",
-        "CAST(NULL AS STRING) AS status",
-        f"'{'Stage empty' if list_is_empty else 'No match'}' AS eligibility_reason",
-    )
+    schema = "acct_id bigint, acct_number string, acct_type int, status string, eligibility_reason string"
+    no_row = literal_rows(spark, schema, [{"eligibility_reason": "Stage empty" if list_is_empty else "No match"}])
     reason = "No number is requested" if list_is_empty else "No requested number is in the master"
     return _audit(no_row, time, action="'SKIP'", new_status="status", fail_reason=reason)
 

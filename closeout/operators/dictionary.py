@@ -1,63 +1,79 @@
 """A column dictionary: what each table declares, beside what its rows really hold."""
 
+from collections import defaultdict
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from itertools import chain
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StringType, StructField
+from pyspark.sql.types import DataType, DecimalType, StringType, StructField
 
-from closeout.functions.codes import quoted, text
-from closeout.sources.scratch import materialize
+from closeout.functions.codes import quoted
+from closeout.sources.literals import literal_rows
 
+DICTIONARY = (
+    "table_name string, column_name string, ordinal int, data_type string, numeric_precision int,"
+    " numeric_scale int, row_count bigint, null_count bigint, max_length int, is_key boolean"
+)
+CONCURRENT_TABLES = 8
 # Decimal digits of the whole-number types.
-_PRECISION = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
+_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
 
 
 def column_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column: type, exact null count and maximum length, and whether it is a key.
-
-    One pass over each table measures everything but uniqueness. Only the columns that it finds
-    free of nulls can be keys, so only those are shuffled to look for a repeated value.
-    """
-    measured = materialize(_union(_measure(name, rows) for name, rows in tables.items())).rows
-    names = ["table_name", "column_name"]
-    candidates = measured.where("null_count = 0").select(names).collect()
-    if not candidates:
-        return measured.selectExpr("*", "false AS is_key")
-    repeated = _union(_repeats(tables[table], table, column) for table, column in candidates)
-    flagged = measured.join(repeated.distinct(), names, "left")
-    return flagged.selectExpr(*measured.columns, "null_count = 0 AND repeats IS NULL AS is_key")
-
-
-def _measure(table: str, rows: DataFrame) -> DataFrame:
-    entries = (_entry(field, ordinal) for ordinal, field in enumerate(rows.schema.fields, 1))
-    one_row = rows.selectExpr(f"array({', '.join(entries)}) AS entries")
-    return one_row.selectExpr(f"{text(table)} AS table_name", "inline(entries)")
-
-
-def _entry(field: StructField, ordinal: int) -> str:
-    column, kind = quoted(field.name), field.dataType
-    precision, scale = "NULL", "NULL"
-    if isinstance(kind, DecimalType):
-        precision, scale = kind.precision, kind.scale
-    elif kind.simpleString() in _PRECISION:
-        precision, scale = _PRECISION[kind.simpleString()], 0
-    longest = f"max(length({column}))" if isinstance(kind, StringType) else "NULL"
-    return f"""struct(
-        {text(field.name)} AS column_name, {ordinal} AS ordinal,
-        {text(kind.simpleString())} AS data_type,
-        int({precision}) AS numeric_precision, int({scale}) AS numeric_scale,
-        count(*) AS row_count, count(*) - count({column}) AS null_count,
-        int({longest}) AS max_length)"""
-
-
-def _repeats(rows: DataFrame, table: str, column: str) -> DataFrame:
-    counts = rows.selectExpr(f"{quoted(column)} AS value").groupBy("value").count()
-    return counts.where("count > 1").selectExpr(
-        f"{text(table)} AS table_name", f"{text(column)} AS column_name", "true AS repeats"
+    """One row per column: type, exact null count and maximum length, and whether it is a key."""
+    spark = next(iter(tables.values())).sparkSession
+    with ThreadPoolExecutor(CONCURRENT_TABLES) as threads:
+        described = [threads.submit(inheritable_thread_target(spark)(_describe), *table) for table in tables.items()]
+    return literal_rows(spark, DICTIONARY, chain.from_iterable(table.result() for table in described))
+
+
+def _describe(table: str, rows: DataFrame) -> list[dict]:
+    """One pass measures all but uniqueness. Only columns without nulls are shuffled to test that."""
+    fields = rows.schema.fields
+    counts = ", ".join(f"count({quoted(field.name)})" for field in fields)
+    lengths = ", ".join(
+        f"max(length({quoted(field.name)}))" if isinstance(field.dataType, StringType) else "int(NULL)"
+        for field in fields
     )
+    total, filled, longest = rows.selectExpr("count(*)", f"array({counts})", f"array({lengths})").first()
+    keys = _unique_columns(rows, [field for field, count in zip(fields, filled) if count == total])
+    return [
+        {
+            "table_name": table,
+            "column_name": field.name,
+            "ordinal": index + 1,
+            "data_type": field.dataType.simpleString(),
+            **_numeric_size(field.dataType),
+            "row_count": total,
+            "null_count": total - filled[index],
+            "max_length": longest[index],
+            "is_key": field.name in keys,
+        }
+        for index, field in enumerate(fields)
+    ]
 
 
-def _union(frames) -> DataFrame:
-    return reduce(DataFrame.union, frames)
+def _numeric_size(kind: DataType) -> dict[str, int]:
+    if isinstance(kind, DecimalType):
+        return {"numeric_precision": kind.precision, "numeric_scale": kind.scale}
+    if kind.simpleString() in _DIGITS:
+        return {"numeric_precision": _DIGITS[kind.simpleString()], "numeric_scale": 0}
+    return {}
+
+
+def _unique_columns(rows: DataFrame, fields: list[StructField]) -> set[str]:
+    """Those of the columns that hold no value twice. Columns of one type share a scan."""
+    if not fields:
+        return set()
+    by_type = defaultdict(list)
+    for field in fields:
+        by_type[field.dataType].append(quoted(field.name))
+    repeats = (
+        rows.unpivot([], columns, "name", "value").groupBy("name", "value").count().where("count > 1").select("name")
+        for columns in by_type.values()
+    )
+    repeated = reduce(DataFrame.union, repeats).distinct().collect()
+    return {field.name for field in fields} - {row.name for row in repeated}

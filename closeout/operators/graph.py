@@ -26,31 +26,24 @@ _ENDLESS = 2**31 - 2
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node, where ``component`` is some node of its component.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each node merges into
-    the neighbour with the lowest hash, or stays if its own is lower, until no edge is left.
+    This is contraction in a random order of the nodes (compare Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). Each node steps to its first neighbour, and
+    on to that one's first neighbour if it comes earlier still. Nodes that arrive at the same place
+    merge. A star of any size collapses in one pass, and a chain to a third of its length.
     """
-    merges = []
+    merges, edges = [], materialize(edges).rows
     for seed in count():
-        ends = edges.selectExpr(
-            "explode(array(src, dst)) AS node",
-            f"""least(struct(xxhash64({seed}, src) AS hash, src AS node),
-                      struct(xxhash64({seed}, dst) AS hash, dst AS node)) AS lowest""",
-        )
-        merged = ends.groupBy("node").agg(F.expr("min(lowest).node AS component"))
-        hot = HotKeys(ends, "node")
-        for end, other_end in (("src", "dst"), ("dst", "src")):
-            labels = merged.toDF(end, f"new_{end}")
-            edges = lookup_join(edges, labels, end, spread=other_end, hot=hot)
-        between = edges.where("new_src <> new_dst").selectExpr(
-            "least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst", "true AS is_edge"
-        )
-        # One table holds both results of the pass, so that the merges are computed only once.
-        both = between.distinct().union(merged.selectExpr("node", "component", "false"))
-        stored = materialize(both, edges="count_if(is_edge)")
-        merges.append(stored.rows.where("NOT is_edge").selectExpr("src AS node", "dst AS component"))
-        if not stored.totals["edges"]:
+        ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)").where("node IS NOT NULL")
+        first = f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour"
+        one_step = ends.groupBy("node").agg(F.expr(f"{first} AS component"))
+        earlier = one_step.where(f"(xxhash64({seed}, component), component) < (xxhash64({seed}, node), node)")
+        merged = materialize(_follow(one_step, earlier, hot=HotKeys(ends, "node"))).rows
+        merges.append(merged)
+        between = _follow(_follow(edges, merged, "src"), merged, "dst", HotKeys(edges, "dst"))
+        undirected = between.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        edges, totals = materialize(undirected.distinct(), edges="count(*)")
+        if not totals["edges"]:
             return _compose(merges)
-        edges = stored.rows.where("is_edge").select("src", "dst")
 
 
 def _compose(merges: list[DataFrame]) -> DataFrame:
@@ -61,9 +54,13 @@ def _compose(merges: list[DataFrame]) -> DataFrame:
     return reduce(_follow, later, first)
 
 
-def _follow(labels: DataFrame, merges: DataFrame) -> DataFrame:
-    onward = lookup_join(labels, merges.toDF("component", "next"), "component", "left", spread="node")
-    return onward.selectExpr("node", "coalesce(next, component) AS component")
+def _follow(
+    rows: DataFrame, merges: DataFrame, column: str = "component", hot: HotKeys | None = None
+) -> DataFrame:
+    """Replace the nodes in one column by what they have merged into, if anything."""
+    lookup = merges.selectExpr(f"node AS {column}", "component AS next")
+    onward = lookup_join(rows, lookup, column, "left", spread=", ".join(rows.columns), hot=hot)
+    return onward.withColumn(column, F.expr(f"coalesce(next, {column})")).drop("next")
 
 
 def shortest_paths_to_sinks(edges: DataFrame) -> DataFrame:

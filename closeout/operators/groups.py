@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code
-from closeout.operators.joins import fits_broadcast, lookup_join
+from closeout.operators.joins import lookup_join, prefilter
 
 NUMBER = "acct_number"
 
@@ -71,18 +71,8 @@ def profile_requests(
     accounts: DataFrame, requests: DataFrame, holds: DataFrame | None = None, **extra: str
 ) -> DataFrame:
     """The profile of each requested number. An unknown number has ``total_rows`` 0."""
-    return profile_groups(prefilter(accounts, requests), requests, holds, **extra).where("requested")
-
-
-def prefilter(accounts: DataFrame, requests: DataFrame) -> DataFrame:
-    """Drop unrequested rows at the scan if the list is small enough to broadcast.
-
-    With a larger list the master is left as it is: aggregating it costs less than joining it.
-    """
-    numbers = requests.select(NUMBER)
-    if fits_broadcast(numbers):
-        return accounts.join(F.broadcast(numbers.distinct()), NUMBER, "left_semi")
-    return accounts
+    groups = profile_groups(prefilter(accounts, NUMBER, requests), requests, holds, **extra)
+    return groups.where("requested")
 
 
 def narrow_requests(

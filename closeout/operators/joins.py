@@ -16,17 +16,38 @@ MIN_HOT_ROWS = 5_000
 # Any key beyond these holds under 0.4% of the rows; adaptive execution splits what skew is left.
 MAX_HOT_KEYS = 256
 SALTS_PER_PARTITION = 4
+# Up to this estimated size per partition a lookup is hashed, which spares sorting the other side.
+MAX_HASHED_BYTES = 4 * 2**20
+# A list of keys is worth filtering a table by if it is no more than this share of the table's keys.
+SELECTIVE_SHARE = 0.05
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of some rows, as ``explain("cost")`` shows it. No job runs."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of these rows is within its broadcast threshold."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    """Whether some rows are within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Over how many partitions the session spreads a shuffle."""
+    partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(partitions or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def salt_count(spark: SparkSession) -> int:
-    """Into how many pieces a hot key is split."""
-    return SALTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def prefilter(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Before an aggregation, drop rows whose key is not in ``wanted``, if that is cheap and pays.
+
+    It does if the list is small enough to broadcast and far smaller than the table. Otherwise all
+    rows stay, since aggregating them costs less than joining them first.
+    """
+    keys = wanted.select(key)
+    if fits_broadcast(keys) and estimated_bytes(keys) < SELECTIVE_SHARE * estimated_bytes(rows.select(key)):
+        return rows.join(F.broadcast(keys.distinct()), key, "left_semi")
+    return rows
 
 
 class HotKeys:
@@ -41,7 +62,7 @@ class HotKeys:
     @cached_property
     def values(self) -> list:
         """At most ``MAX_HOT_KEYS`` values, none of them null."""
-        least = max(MIN_HOT_ROWS, salt_count(self._keys.sparkSession)) * SAMPLE_FRACTION
+        least = max(MIN_HOT_ROWS, _salt_count(self._keys)) * SAMPLE_FRACTION
         counts = self._keys.dropna().sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
         hottest = counts.where(f"count >= {least}").orderBy(F.desc("count"))
         return [row.key for row in hottest.limit(MAX_HOT_KEYS).collect()]
@@ -65,6 +86,10 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else on
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if how == "inner" and fits_broadcast(rows):
+        return F.broadcast(rows).join(lookup, keys)
+    if estimated_bytes(lookup) <= MAX_HASHED_BYTES * shuffle_partitions(rows.sparkSession):
+        lookup = lookup.hint("shuffle_hash")
     rows, lookup = _salt(rows, lookup, keys[0], hot or HotKeys(rows, keys[0]), spread, "_salt")
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
@@ -82,11 +107,15 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return left.join(right, [key, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
+def _salt_count(rows: DataFrame) -> int:
+    return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+
+
 def _salt(
     split: DataFrame, copied: DataFrame, key: str, hot: HotKeys, spread: str, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Give each hot row of ``split`` one salt, and each hot row of ``copied`` every salt."""
-    salts = salt_count(split.sparkSession)
+    salts = _salt_count(split)
     is_hot = F.col(key).isin(hot.values)
     # Null keys match nothing, but an outer join would still send them all to one task.
     one_salt = F.when(is_hot | F.isnull(key), F.expr(f"pmod(hash({spread}), {salts})")).otherwise(0)

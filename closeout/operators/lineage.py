@@ -43,9 +43,9 @@ def migration_waves(account_map: DataFrame) -> DataFrame:
     )
 
 
-def migration_families(account_map: DataFrame, accounts: DataFrame) -> DataFrame:
+def migration_families(account_map: DataFrame, customer_accounts: DataFrame) -> DataFrame:
     """Each mapped number with the family that steps tie it to, named by its smallest number."""
-    active = accounts.where(IS_OPEN).groupBy(F.expr("account_number AS node")).count()
+    active = customer_accounts.where(IS_OPEN).groupBy(F.expr("account_number AS node")).count()
     components = graph.connected_components(steps(account_map))
     members = materialize(components.join(active, "node", "left")).rows
     families = members.groupBy("component").agg(

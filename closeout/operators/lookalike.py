@@ -30,14 +30,28 @@ MAX_VALUES = 1000
 MIN_STATUS_ROWS = 3
 # Dates after the opening are learnt as one of this many parts of the account's life so far.
 LIFE_PARTS = 50
+_BEFORE_OPENING, _AT_CLOSING = -1, -2
 # The rows of a group share a name and address, except in groups larger than this.
 HOUSEHOLD_ROWS = 20
-# For each kind of awkward character, a pattern that finds it and an example to plant.
-_FLAWS = {'"': '"', ",": ",", r"\\": "\\", r"[\r\n]": "\n", r"[^\x00-\x7F]": "Ж"}
+# Awkward characters: quote, comma, backslash and line break. One letter stands for all beyond ASCII.
+_FLAWS = '",\\\n'
+_NOT_ASCII = "Ж"
 _TEXTS = ("customer_name", "address")
-_TRAITS = ("acct_type", "status", "opened", "closed", "modified", *_TEXTS)
+# Trait values are stored as text. For each trait, the SQL that turns one back into what it means.
+_TRAITS = {
+    "acct_type": "int(value)",
+    "status": "value",
+    "opened": "int(value)",
+    "closed": "int(value)",
+    "modified": "int(value)",
+} | dict.fromkeys(_TEXTS, "struct(int(split_part(value, ':', 1)) AS length, split_part(value, ':', 2) AS flaws)")
+_WORDS = [
+    f" {first}{second}"
+    for first in ("Ba", "Do", "Fe", "Gu", "Ki", "Lo", "Mi", "Nu", "Pa", "Ru", "Se", "Ti")
+    for second in ("bel", "dan", "fin", "gor", "lum", "mar", "nel", "pir", "ros", "sul", "tam", "ven")
+]
 # Coprime to 10, so multiplying by it permutes the numbers of any width.
-_SCRAMBLE = 618_033_988_749_894_847
+_SCRAMBLE = 618_031
 
 
 def learn_shapes(accounts: DataFrame) -> DataFrame:
@@ -54,28 +68,31 @@ def learn_shapes(accounts: DataFrame) -> DataFrame:
 
 def learn_traits(accounts: DataFrame, now: datetime) -> DataFrame:
     """Per trait and row kind, each ``value`` with the range of slots that its frequency earns."""
-    opened = f"coalesce(open_dt, {moment(now)})"
+
+    def days_ago(column: str) -> str:
+        return f"datediff(DATE '{now.date()}', {column})"
 
     def part_of_life(column: str) -> str:
-        share = f"try_divide(bigint({column} - {opened}), bigint({moment(now)} - {opened}))"
-        return f"""CASE WHEN {column} < open_dt THEN -1 WHEN {column} IS NOT NULL
-            THEN least(floor({LIFE_PARTS} * abs({share})), {LIFE_PARTS - 1}) END"""
+        remaining = f"{LIFE_PARTS} * greatest({days_ago(column)}, 0) DIV greatest({days_ago('open_dt')} + 1, 1)"
+        return f"""CASE WHEN {column} < open_dt THEN {_BEFORE_OPENING}
+                        WHEN {column} IS NOT NULL THEN greatest({LIFE_PARTS - 1} - {remaining}, 0) END"""
 
     def form(column: str) -> str:
-        flaws = (f"IF({column} RLIKE {text(find)}, {text(plant)}, '')" for find, plant in _FLAWS.items())
+        flaws = [f"IF(contains({column}, {text(flaw)}), {text(flaw)}, '')" for flaw in _FLAWS]
+        flaws.append(f"IF(octet_length({column}) > length({column}), '{_NOT_ASCII}', '')")
         length = f"IF(length({column}) < 100, length({column}), ceil(length({column}), -2))"
         return f"concat({length}, ':', {', '.join(flaws)})"
 
     values = {
         "acct_type": "acct_type",
         "status": "status",
-        "opened": f"({moment(now)} - open_dt) DIV INTERVAL 30 DAYS",
+        "opened": f"{days_ago('open_dt')} DIV 30",
         "closed": part_of_life("closed_dt"),
-        "modified": f"IF(modify_dt = closed_dt, 'at closing', string({part_of_life('modify_dt')}))",
+        "modified": f"IF(modify_dt = closed_dt, {_AT_CLOSING}, {part_of_life('modify_dt')})",
     } | {name: form(name) for name in _TEXTS}
-    listed = ", ".join(f"'{name}', {_kind_for(name)}, string({values[name]})" for name in _TRAITS)
-    observed = accounts.selectExpr("*", _KIND).selectExpr(
-        f"stack({len(_TRAITS)}, {listed}) AS (trait, kind, value)"
+    listed = ", ".join(f"'{name}', {_kind_for(name)}, string({name})" for name in values)
+    observed = accounts.selectExpr(_KIND, *(f"{value} AS {name}" for name, value in values.items())).selectExpr(
+        f"stack({len(values)}, {listed}) AS (trait, kind, value)"
     )
     commonest_first = Window.partitionBy("trait", "kind").orderBy(F.desc("count"), "value")
     common = (
@@ -107,34 +124,33 @@ def generate(
     rows = _with_numbers(_skeleton(shapes, seed, scale), seed, avoid)
     by_row, by_holder = Draws(seed, "acct_id"), Draws(seed, "holder")
     slots = traits.selectExpr("*", "explode(sequence(first_slot, last_slot)) AS slot")
-    for name in _TRAITS:
+    for name, meaning in _TRAITS.items():
         draws = by_holder if name in _TEXTS else by_row
         # A trait has at most 9 * SLOTS rows here, whatever the size of the master.
-        values = slots.where(f"trait = '{name}'").selectExpr("kind AS of_kind", "slot", f"value AS {name}")
-        chosen = F.expr(f"of_kind = {_kind_for(name)} AND slot = {draws.between(name, 0, SLOTS - 1)}")
+        values = slots.where(f"trait = '{name}'").selectExpr("kind AS of_kind", "slot", f"{meaning} AS {name}")
+        chosen = F.expr(f"of_kind = {_kind_for(name)} AND slot = int({draws.between(name, 0, SLOTS - 1)})")
         rows = rows.join(F.broadcast(values), chosen, "left").drop("of_kind", "slot")
 
-    def fraction(name: str) -> str:
-        return f"{by_row.between(name, 0, 999_999)} / 1e6"
-
-    def at_part(part: str, name: str) -> str:
-        share = f"(int({part}) + {fraction(name)}) / {LIFE_PARTS}"
-        return f"start + INTERVAL 1 SECOND * floor(bigint({moment(now)} - start) * {share})"
-
     def invented(name: str) -> str:
-        length, flaws = f"int(split_part({name}, ':', 1))", f"split_part({name}, ':', 2)"
-        words = f"initcap(translate({by_holder.digits(name, length)}, '0123456789', 'aeiuklmns '))"
-        return f"left('Zz' || {flaws} || {words}, {length}) AS {name}"
+        words = f"array({', '.join(map(text, _WORDS))})"
+        chosen = (f"{words}[int({by_holder.between(f'{name} {n}', 0, len(_WORDS) - 1)})]" for n in range(3))
+        return f"rpad('Zz' || {name}.flaws, {name}.length, concat({', '.join(chosen)})) AS {name}"
 
-    age = f"floor((coalesce(int(opened), 0) + {fraction('open time')}) * 30 * 86400)"
-    return rows.selectExpr("*", f"{moment(now)} - INTERVAL 1 SECOND * {age} AS start").selectExpr(
-        *("acct_id", NUMBER, "int(acct_type) AS acct_type", "status"),
+    def at_part(part: str) -> str:
+        return f"{moment(now)} - INTERVAL 1 SECOND * bigint(age * (1 - ({part}) / {LIFE_PARTS}))"
+
+    timed = rows.selectExpr(
+        "*",
+        f"(coalesce(opened, 0) + {by_row.between('age', 1, 10**6)} / 1e6) * 30 * 86400 AS age",
+        f"{by_row.between('jitter', 0, 10**6 - 1)} / 1e6 AS jitter",
+    )
+    return timed.selectExpr(
+        *("acct_id", NUMBER, "acct_type", "status"),
         *map(invented, _TEXTS),
-        "IF(opened IS NULL, NULL, start) AS open_dt",
-        f"{at_part('closed', 'close time')} AS closed_dt",
-        f"""IF(modified = 'at closing', {at_part('closed', 'close time')},
-               {at_part('modified', 'modify time')}) AS modify_dt""",
-        f"IF(modified IS NULL, NULL, 'tester' || {by_row.between('user', 0, 99)}) AS modify_user",
+        f"IF(opened IS NULL, NULL, {at_part('0')}) AS open_dt",
+        f"{at_part('closed + jitter')} AS closed_dt",
+        f"{at_part(f'IF(modified = {_AT_CLOSING}, closed, modified) + jitter')} AS modify_dt",
+        f"IF(modify_dt IS NULL, NULL, 'tester' || {by_row.between('user', 0, 99)}) AS modify_user",
     )
 
 
@@ -165,12 +181,14 @@ def _skeleton(shapes: DataFrame, seed: int, scale: float) -> DataFrame:
 def _with_numbers(rows: DataFrame, seed: int, avoid: DataFrame | None) -> DataFrame:
     """Give each group a number of its learnt form, by permuting its first id so that none repeats."""
     width = "greatest(number_length - int(has_letter), length(string(first_id)))"
-    modulus = f"CAST(rpad('1', least({width}, 18) + 1, '0') AS DECIMAL(38))"
-    digits = f"lpad(string(pmod(CAST(first_id AS DECIMAL(18)) * {_SCRAMBLE} + {seed}, {modulus})), {width}, '0')"
+    modulus = f"array({', '.join(f'{10**power}L' for power in range(19))})[least({width}, 18)]"
+    offset = Draws(seed).between("first number", 0, 10**18)
+    digits = f"lpad(string(pmod(first_id * {_SCRAMBLE} + {offset}, {modulus})), {width}, '0')"
     number = f"CASE has_letter WHEN true THEN 'Z' WHEN false THEN '' END || {digits}"
-    rows = rows.selectExpr("acct_id", "kind", "holder", f"{number} AS {NUMBER}")
+    rows = rows.selectExpr("acct_id", "kind", "first_id", "holder", f"{number} AS {NUMBER}")
     if avoid is None:
         return rows
-    real = avoid.select(NUMBER).distinct().selectExpr(NUMBER, "'ZZ-' AS prefix")
-    marked = lookup_join(rows, real, NUMBER, "left", spread="acct_id")
+    invented = rows.where("acct_id = first_id").select(NUMBER)
+    taken = materialize(invented.join(avoid.select(NUMBER).distinct(), NUMBER, "left_semi")).rows
+    marked = lookup_join(rows, taken.selectExpr(NUMBER, "'ZZ-' AS prefix"), NUMBER, "left", spread="acct_id")
     return marked.withColumn(NUMBER, F.expr(f"coalesce(prefix, '') || {NUMBER}")).drop("prefix")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from closeout.functions.codes import code, moment, quoted
 from closeout.operators.closing import update_where
-from closeout.operators.joins import HotKeys, lookup_join, many_to_many_join
+from closeout.operators.joins import HotKeys, lookup_join, many_to_many_join, prefilter
+from closeout.sources.scratch import materialize
 
 IS_OPEN = "close_date IS NULL"
 
@@ -22,22 +23,24 @@ def account_pairs(account_map: DataFrame) -> DataFrame:
     return account_map.select("legacy_acct", "new_acct").dropna().distinct()
 
 
-def classify_mappings(accounts: DataFrame, account_map: DataFrame, feed: DataFrame) -> DataFrame:
+def classify_mappings(customer_accounts: DataFrame, account_map: DataFrame, feed: DataFrame) -> DataFrame:
     """One row per pair whose legacy number is in the master, with that number's row counts.
 
     A target that is in the feed or the master already suppresses the creation of all targets of
     its legacy number, because that number has been migrated before.
     """
-    pairs = account_pairs(account_map)
-    hot_targets = HotKeys(account_map, "new_acct")
+    mapped = account_map.selectExpr("explode(array(legacy_acct, new_acct)) AS account_number")
+    accounts = prefilter(customer_accounts, "account_number", mapped)
     existing = (
         accounts.selectExpr("account_number AS new_acct", "true AS from_master")
         .union(feed.selectExpr("new_acct", "false"))
         .groupBy("new_acct")
         .agg(F.expr("any(NOT from_master) AS in_feed"), F.expr("any(from_master) AS in_master"))
     )
-    targets = lookup_join(pairs, existing, "new_acct", "left", spread="legacy_acct", hot=hot_targets)
-    taken = lookup_join(pairs, existing, "new_acct", "left_semi", spread="legacy_acct", hot=hot_targets)
+    pairs, hot = account_pairs(account_map), HotKeys(account_map, "new_acct")
+    flagged = lookup_join(pairs, existing, "new_acct", "left", spread="legacy_acct", hot=hot)
+    targets = materialize(flagged.fillna(False)).rows
+    taken = targets.where("in_feed OR in_master")
     rows = accounts.selectExpr(
         "account_number AS legacy_acct",
         f"{IS_OPEN} AS is_open",
@@ -55,9 +58,7 @@ def classify_mappings(accounts: DataFrame, account_map: DataFrame, feed: DataFra
         )
         .where("legacy_rows > 0")
     )
-    hot_sources = HotKeys(account_map, "legacy_acct")
-    mappings = lookup_join(targets, legacy, "legacy_acct", spread="new_acct", hot=hot_sources)
-    return mappings.fillna(False, ["in_feed", "in_master"]).drop("legacy_rows")
+    return lookup_join(targets, legacy.drop("legacy_rows"), "legacy_acct", spread="new_acct")
 
 
 def rows_to_close(accounts: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -73,11 +74,12 @@ def rows_to_insert(accounts: DataFrame, mappings: DataFrame, time: datetime) ->
     return copies.withColumns({name: F.expr(value) for name, value in opened.items()}).drop("new_acct")
 
 
-def migrated_master(accounts: DataFrame, mappings: DataFrame, inserts: DataFrame, time: datetime) -> DataFrame:
-    """The master after a migration, with ``row_action`` CLOSED, KEPT or INSERTED."""
+def migrated_master(accounts: DataFrame, mappings: DataFrame, time: datetime) -> DataFrame:
+    """The master after a migration, with ``prev_status`` and ``row_action``: CLOSED, KEPT, INSERTED."""
+    marked = _mark_closing(accounts, mappings).drop("is_mapped").withColumn("prev_status", F.col("status"))
     closed = {"close_date": F.expr(moment(time)), "status": F.lit("CLOSED")}
-    old_rows = update_where(_mark_closing(accounts, mappings), "row_action = 'CLOSED'", closed)
-    return old_rows.unionByName(inserts.selectExpr("*", "'INSERTED' AS row_action"))
+    inserts = rows_to_insert(accounts, mappings, time).selectExpr("*", "'INSERTED' AS row_action")
+    return update_where(marked, "row_action = 'CLOSED'", closed).unionByName(inserts, True)
 
 
 def count_check(mappings: DataFrame) -> DataFrame:
@@ -142,23 +144,17 @@ _STATE_KEYS = {
 }
 
 
-def migration_audit(closes: DataFrame, inserts: DataFrame, time: datetime) -> DataFrame:
-    """One row per closed and per inserted row, with its state before and after as JSON."""
-    closed = closes.selectExpr(
-        "'CLOSE_LEGACY' AS action_type",
-        "account_number AS legacy_account",
-        "account_number AS new_account",
-        "account_type",
-        f"{_state()} AS before_state",
-        f"{_state(close_date=moment(time), status=repr('CLOSED'))} AS after_state",
-    )
-    inserted = inserts.selectExpr(
-        "'INSERT_NEW' AS action_type",
+def migration_audit(migrated: DataFrame) -> DataFrame:
+    """One row per closed or inserted row of a ``migrated_master``, with its states as JSON."""
+    was_closed = "row_action = 'CLOSED'"
+    return migrated.where("row_action <> 'KEPT'").selectExpr(
+        f"IF({was_closed}, 'CLOSE_LEGACY', 'INSERT_NEW') AS action_type",
+        f"IF({was_closed}, account_number, NULL) AS legacy_account",
         "account_number AS new_account",
         "account_type",
+        f"IF({was_closed}, {_state(close_date='NULL', status='prev_status')}, NULL) AS before_state",
         f"{_state()} AS after_state",
     )
-    return closed.unionByName(inserted, allowMissingColumns=True)
 
 
 def _state(**changed: str) -> str:
@@ -176,7 +172,8 @@ def close_and_open(
     """The master after the simple migration, with ``row_action`` CLOSED, KEPT, OPENED or BACKFILLED.
 
     Mapped rows get a close date. Each missing successor of a known number gets one bare row, and
-    so does each number of the feed that is still missing then.
+    so does each number of the feed that is still missing then. ``is_mapped`` marks all rows of
+    mapped numbers, closed now or earlier.
     """
     pairs = account_map.select("legacy_acct", "new_acct").dropna()
     known = accounts.selectExpr("account_number AS legacy_acct").distinct()
@@ -202,16 +199,15 @@ def close_and_open(
     return old_rows.unionByName(added, allowMissingColumns=True)
 
 
-def close_and_open_audit(accounts: DataFrame, account_map: DataFrame, time: datetime) -> DataFrame:
-    """Every row of a mapped number, with its action and its dates before and after."""
-    mapped = _legacy_numbers(account_map.where("new_acct IS NOT NULL"))
-    return lookup_join(accounts, mapped, "account_number", "left_semi").selectExpr(
+def close_and_open_audit(master: DataFrame) -> DataFrame:
+    """Each mapped row of a ``close_and_open`` master, with its action and dates before and after."""
+    return master.where("is_mapped").selectExpr(
         "account_number",
-        f"IF({IS_OPEN}, 'CLOSE OLD ACCOUNT', 'NO ACTION') AS action_taken",
+        "IF(row_action = 'CLOSED', 'CLOSE OLD ACCOUNT', 'NO ACTION') AS action_taken",
         "open_date AS open_date_before",
-        "close_date AS close_date_before",
+        "IF(row_action = 'CLOSED', NULL, close_date) AS close_date_before",
         "open_date AS open_date_after",
-        f"coalesce(close_date, {moment(time)}) AS close_date_after",
+        "close_date AS close_date_after",
         "CAST(NULL AS STRING) AS error_message",
     )
 
@@ -250,5 +246,7 @@ def _legacy_numbers(mappings: DataFrame) -> DataFrame:
 def _mark_closing(accounts: DataFrame, mappings: DataFrame) -> DataFrame:
     mapped = _legacy_numbers(mappings).selectExpr("*", "true AS is_mapped")
     return lookup_join(accounts, mapped, "account_number", "left").selectExpr(
-        *map(quoted, accounts.columns), f"IF(is_mapped AND {IS_OPEN}, 'CLOSED', 'KEPT') AS row_action"
+        *map(quoted, accounts.columns),
+        "is_mapped",
+        f"IF(is_mapped AND {IS_OPEN}, 'CLOSED', 'KEPT') AS row_action",
     )

@@ -12,14 +12,8 @@ from pyspark.sql import functions as F
 from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
 from closeout.operators.closing import plan_unless_held, to_plan
-from closeout.operators.groups import (
-    NUMBER,
-    prefilter,
-    profile_groups,
-    profile_requests,
-    repeated_types,
-)
-from closeout.operators.joins import HotKeys, lookup_join
+from closeout.operators.groups import NUMBER, profile_groups, profile_requests, repeated_types
+from closeout.operators.joins import HotKeys, lookup_join, prefilter
 
 ELIGIBLE = "eligibility = 'ELIGIBLE_CLOSE'"
 HAS_CLOSE_ACTION = "action_code IN ('CLOSE_SUB_THEN_MAIN', 'CLOSE_MAIN_ONLY')"
@@ -146,7 +140,7 @@ def decide_tracked(
     accounts: DataFrame, requests: DataFrame, holds: DataFrame | None = None
 ) -> DataFrame:
     """An action plan with expected counts. A hold fails even an unknown or unrequested number."""
-    groups = profile_groups(prefilter(accounts, requests), requests, holds)
+    groups = profile_groups(prefilter(accounts, NUMBER, requests), requests, holds)
     return plan_unless_held(
         TRACKED_ACTIONS.label(groups.where("requested OR sub_hold OR main_hold")),
         HAS_CLOSE_ACTION,

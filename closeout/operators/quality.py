@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB
 from closeout.operators.groups import NUMBER, profile_groups
-from closeout.operators.joins import lookup_join
+from closeout.operators.joins import HotKeys, lookup_join
 
-IDS_PER_PAGE = 2**16
 _KINDS = {"main": IS_MAIN, "sub": IS_SUB}
 
 # The column rules of the tables that the jobs load the master into.
@@ -20,43 +19,45 @@ MAX_LENGTHS = {NUMBER: 50, "status": 20, "customer_name": 400, "address": 2000}
 def group_pages(accounts: DataFrame) -> DataFrame:
     """Counts and sorted id lists of each number's mains and subs, per ``page`` of ids.
 
-    A page spans ``IDS_PER_PAGE`` consecutive ids, so its row is small however large the group is.
+    A page spans 65,536 consecutive ids, so its row is small however large the group is.
     """
-    measures = []
-    for kind, is_kind in _KINDS.items():
-        ids = f"CAST(sort_array(collect_list(IF({is_kind}, acct_id, NULL))) AS ARRAY<STRING>)"
-        measures += [
-            f"count_if({is_kind}) AS {kind}_count",
-            f"IF(count_if({is_kind}) > 0, array_join({ids}, ','), NULL) AS {kind}_acct_ids",
-            f"count_if({is_kind} AND is_active) AS {kind}_active_count",
-            f"count_if({is_kind} AND is_closed) AS {kind}_closed_count",
-        ]
-    rows = accounts.selectExpr(
-        *(NUMBER, "acct_id", "acct_type"),
-        f"shiftright(acct_id, {IDS_PER_PAGE.bit_length() - 1}) AS page",
-        f"{IS_ACTIVE} AS is_active",
-        f"{IS_CLOSED} AS is_closed",
-    )
-    return rows.groupBy(NUMBER, "page").agg(*map(F.expr, measures))
+    return _list_ids(accounts.withColumn("page", F.shiftright("acct_id", 16)), NUMBER, "page")
 
 
 def group_profile(accounts: DataFrame) -> DataFrame:
     """One row per number, null included, with the whole id lists of its mains and subs.
 
-    Ids are sorted and formatted page by page across the cluster; only the finished text of a group
-    meets in one task. A Spark string holds 2 GB, or some 150 million ids: for masters with larger
-    groups, use ``group_pages``.
+    The ids of a large group are sorted and formatted page by page across the cluster, and only the
+    finished text meets in one task. A Spark string holds 2 GB, or some 150 million ids: for masters
+    with larger groups, use ``group_pages``.
     """
     measures = []
     for kind in _KINDS:
         measures += [
             f"sum({kind}_count) AS {kind}_count",
-            f"sum({kind}_count) > 0 AS {kind}_exists",
+            f"any({kind}_exists) AS {kind}_exists",
             f"listagg({kind}_acct_ids, ',') WITHIN GROUP (ORDER BY page) AS {kind}_acct_ids",
             f"sum({kind}_active_count) AS {kind}_active_count",
             f"sum({kind}_closed_count) AS {kind}_closed_count",
         ]
-    return group_pages(accounts).groupBy(NUMBER).agg(*map(F.expr, measures))
+    is_large = F.isnull(NUMBER) | F.col(NUMBER).isin(HotKeys(accounts, NUMBER).values)
+    large = group_pages(accounts.where(is_large)).groupBy(NUMBER).agg(*map(F.expr, measures))
+    return _list_ids(accounts.where(~is_large), NUMBER).unionByName(large)
+
+
+def _list_ids(accounts: DataFrame, *by: str) -> DataFrame:
+    measures = []
+    for kind, is_kind in _KINDS.items():
+        ids = f"CAST(sort_array(collect_list(IF({is_kind}, acct_id, NULL))) AS ARRAY<STRING>)"
+        measures += [
+            f"count_if({is_kind}) AS {kind}_count",
+            f"count_if({is_kind}) > 0 AS {kind}_exists",
+            f"IF(count_if({is_kind}) > 0, array_join({ids}, ','), NULL) AS {kind}_acct_ids",
+            f"count_if({is_kind} AND is_active) AS {kind}_active_count",
+            f"count_if({is_kind} AND is_closed) AS {kind}_closed_count",
+        ]
+    rows = accounts.selectExpr("*", f"{IS_ACTIVE} AS is_active", f"{IS_CLOSED} AS is_closed")
+    return rows.groupBy(*by).agg(*map(F.expr, measures))
 
 
 def find_orphans(accounts: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from closeout.functions.codes import IS_MAIN
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
-from closeout.operators.groups import NUMBER, prefilter, profile_groups, profile_requests
-from closeout.operators.joins import HotKeys, lookup_join
+from closeout.operators.groups import NUMBER, profile_groups, profile_requests
+from closeout.operators.joins import HotKeys, lookup_join, prefilter
 from closeout.operators.numbering import with_position
 from closeout.operators.policies import REVIEW_ACTIONS, label_group_errors
 
@@ -49,7 +49,7 @@ def batch_listings(requests: DataFrame, groups: DataFrame, how: str = "inner") -
 
 def batch_verdicts(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     """What the set-based closure would do with each batch, judged alone on this master."""
-    groups = profile_groups(prefilter(accounts, requests))
+    groups = profile_groups(prefilter(accounts, NUMBER, requests))
     needed = groups.select(NUMBER, "total_rows", "active_mains", "active_subs", "active_others")
     return _verdicts(batch_listings(requests, needed, "left"), "batch_id")
 

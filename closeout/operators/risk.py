@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from closeout.operators.groups import NUMBER
 from closeout.operators.history import IS_ATTEMPT
-from closeout.operators.joins import lookup_join
+from closeout.operators.joins import lookup_join, prefilter
+from closeout.sources.literals import literal_rows
 from closeout.sources.scratch import materialize
 
 # For each feature, how many levels it has and SQL for an attempt's level, counted from 0.
@@ -35,7 +36,7 @@ SHRINKAGE = 50
 
 def attempts(audit: DataFrame, accounts: DataFrame) -> DataFrame:
     """The audit's closure attempts, each with ``failed`` and its level of every feature."""
-    sizes = accounts.groupBy(NUMBER).agg(F.expr("count(*) AS group_rows"))
+    sizes = prefilter(accounts, NUMBER, audit).groupBy(NUMBER).agg(F.expr("count(*) AS group_rows"))
     rows = lookup_join(audit.where(IS_ATTEMPT), sizes, NUMBER, "left", spread="audit_id")
     levels = (f"{level} AS {name}" for name, (_, level) in FEATURES.items())
     return rows.selectExpr("audit_id", NUMBER, "run_dt", "status_flag = 'FAIL' AS failed", *levels)
@@ -68,8 +69,8 @@ def fit(history: DataFrame) -> DataFrame:
         weights, intercept = regression.coefficients.toArray().tolist(), regression.intercept
         share = totals["failures"] / totals["n"]
     rows = [*zip(terms, weights), (("intercept", 0), intercept), (("failure_share", 0), share)]
-    values = ", ".join(f"('{name}', {level}, {weight!r}D)" for (name, level), weight in rows)
-    return history.sparkSession.sql(f"VALUES {values} AS model(feature, level, weight)").coalesce(1)
+    model = ({"feature": name, "level": level, "weight": weight} for (name, level), weight in rows)
+    return literal_rows(history.sparkSession, "feature string, level int, weight double", model)
 
 
 def score(rows: DataFrame, model: DataFrame) -> DataFrame:

@@ -155,12 +155,11 @@ def close_quarantine(
 ) -> None:
     """Close single rows by number and type, and quarantine every duplicate of the master.
 
-    This job decides by row and has no ``close_plan``. It replaces ``row_decisions``,
-    ``row_results``, ``quarantined_accounts`` and ``reviewed_changes``. After a preview, the last of
-    these can be reviewed and then applied with ``merge_reviewed_changes``.
+    This job decides by row and has no ``close_plan``. It replaces ``row_decisions`` and
+    ``row_results``, where the duplicates are listed, and ``reviewed_changes``. After a preview, that
+    table can be reviewed and then applied with ``merge_reviewed_changes``.
     """
     decisions = run.replace("row_decisions", policies.label_quarantine(accounts, requests)).rows
-    run.replace("quarantined_accounts", decisions.where("action_code = 'DUPLICATE'"))
     closed = "result = 'SUCCESS'"
     labelled = policies.label_quarantine_results(decisions, holds)
     results = run.replace("row_results", labelled, to_close=f"count_if({closed})")
@@ -172,9 +171,8 @@ def close_quarantine(
     )
     run.replace_master(
         "accounts",
-        merge_changes(accounts, changes),
+        merge_changes(accounts, run.replace("reviewed_changes", changes).rows),
         ["merged"],
         Expect("rows closed", f"count_if({NOTES}.merged)", results.totals["to_close"]),
         Expect("targeted rows left active", f"count_if({NOTES}.merged AND {IS_ACTIVE})", 0),
     )
-    run.replace("reviewed_changes", changes)

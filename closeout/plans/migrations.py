@@ -8,6 +8,13 @@ from closeout.plans.runs import Attempt, Expect, job
 from closeout.sources.scratch import materialize
 from closeout.sources.warehouse import NOTES
 
+_LOG = "legacy_acct string, new_acct string, event_code string, event_type string, message string"
+_AUDIT = (
+    "account_number string, action_taken string, open_date_before timestamp_ntz,"
+    " close_date_before timestamp_ntz, open_date_after timestamp_ntz,"
+    " close_date_after timestamp_ntz, error_message string"
+)
+
 
 @job
 def migrate_accounts(
@@ -18,27 +25,22 @@ def migrate_accounts(
     Replaces ``migration_plan``, and appends ``migration_audit`` and ``migration_log``. Mappings
     whose counts differ are logged as warnings and don't stop the run.
     """
-    no_mapping = ("string(NULL) AS legacy_acct", "string(NULL) AS new_acct")
-    error_event = ("'RUN_FAILED' AS event_code", "'ERROR' AS event_type")
-    run.log_errors_to("migration_log", *no_mapping, *error_event, message="message")
-
+    failure = {"event_code": "RUN_FAILED", "event_type": "ERROR"}
+    run.log_errors_to("migration_log", _LOG, lambda message: failure | {"message": message})
     plan = run.replace(
         "migration_plan",
         migration.classify_mappings(customer_accounts, account_map, feed),
         to_insert="coalesce(sum(IF(needs_creation, legacy_active_count, 0)), 0)",
     )
-    mappings = plan.rows
-    inserts = migration.rows_to_insert(customer_accounts, mappings, run.time)
-    run.replace_master(
+    master = run.replace_master(
         "customer_accounts",
-        migration.migrated_master(customer_accounts, mappings, inserts, run.time),
-        ["row_action"],
+        migration.migrated_master(customer_accounts, plan.rows, run.time),
+        ["row_action", "prev_status"],
         Expect("rows inserted", f"count_if({NOTES}.row_action = 'INSERTED')", plan.totals["to_insert"]),
     )
-    closes = migration.rows_to_close(customer_accounts, mappings)
-    run.append("migration_audit", migration.migration_audit(closes, inserts, run.time))
-    checked = migration.count_check(mappings)
+    checked = migration.count_check(plan.rows)
     run.append("migration_log", migration.migration_log(checked, customer_accounts, account_map))
+    run.append("migration_audit", migration.migration_audit(master.rows))
 
 
 @job
@@ -46,17 +48,11 @@ def close_and_open(
     run: Attempt, customer_accounts: DataFrame, account_map: DataFrame, feed: DataFrame
 ) -> None:
     """Close mapped rows of ``customer_accounts``, open bare successors; append ``close_open_audit``."""
-    dates = ("open_date_before", "close_date_before", "open_date_after", "close_date_after")
-    run.log_errors_to(
-        "close_open_audit",
-        *("string(NULL) AS account_number", "'ERROR' AS action_taken"),
-        *(f"CAST(NULL AS TIMESTAMP_NTZ) AS {name}" for name in dates),
-        message="error_message",
-    )
-    master = migration.close_and_open(customer_accounts, account_map, feed, run.time)
-    run.replace_master("customer_accounts", master, ["row_action"])
-    audit = migration.close_and_open_audit(customer_accounts, account_map, run.time)
-    run.append("close_open_audit", audit)
+    failure = {"action_taken": "ERROR"}
+    run.log_errors_to("close_open_audit", _AUDIT, lambda message: failure | {"error_message": message})
+    rows = migration.close_and_open(customer_accounts, account_map, feed, run.time)
+    master = run.replace_master("customer_accounts", rows, ["row_action", "is_mapped"])
+    run.append("close_open_audit", migration.close_and_open_audit(master.rows))
 
 
 @job

@@ -10,6 +10,7 @@ from closeout.operators import risk
 from closeout.operators.dictionary import column_dictionary
 from closeout.plans.runs import Attempt, job
 from closeout.sources.csv_files import write_csv
+from closeout.sources.scratch import materialize
 
 
 @job
@@ -34,7 +35,7 @@ def score_failure_risk(
     Replaces ``risk_model`` and ``risk_scores``, and appends the model's and the baseline's error to
     ``risk_errors``. Pass a stored ``risk_model`` as ``model`` to score without learning again.
     """
-    attempts = risk.attempts(audit, accounts)
+    attempts = materialize(risk.attempts(audit, accounts)).rows
     is_history = f"run_dt < {moment(score_from)}"
     if model is None:
         model = risk.fit(attempts.where(is_history))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.functions.codes import moment
+from closeout.sources.literals import literal_rows
 from closeout.sources.scratch import scratch_folder, write_table
 from closeout.sources.warehouse import NOTES, Event, Mode, Output, Warehouse, overlay
 
@@ -84,7 +85,7 @@ class RunResult:
 
     def annotated(self, name: str) -> DataFrame:
         """A master with further columns that say what this run did to each row."""
-        return self._rows(name).select("*", f"{NOTES}.*").drop(NOTES)
+        return _unpack_notes(self._rows(name))
 
     def _rows(self, name: str) -> DataFrame:
         if name in self._previews:
@@ -95,19 +96,19 @@ class RunResult:
 class Write:
     """A write in progress. Asking for its rows or totals waits for it."""
 
-    def __init__(self, future: Future, warehouse: Warehouse, output: Output):
-        self._future, self._warehouse, self._output = future, warehouse, output
+    def __init__(self, finish: Callable[[], dict[str, Any]], load: Callable[[], DataFrame]):
+        self._finish, self._load = finish, load
 
     @cached_property
     def rows(self) -> DataFrame:
         """The rows as read back from storage."""
-        self._future.result()
-        return self._warehouse.load(self._output)
+        self._finish()
+        return self._load()
 
     @property
     def totals(self) -> dict[str, Any]:
         """The aggregates measured during the write."""
-        return self._future.result()
+        return self._finish()
 
 
 class Attempt:
@@ -121,7 +122,7 @@ class Attempt:
         self._unpublished: list[tuple[Output, Future]] = []
         self._events: list[Event] = []
         self._previews: dict[str, DataFrame] = {}
-        self._error_log: tuple[str, tuple[str, ...], str] | None = None
+        self._log_error: Callable[[str], Any] = lambda message: None
 
     def append(
         self, table: str, rows: DataFrame, *, expect: Sequence[Expect] = (), **totals: str
@@ -136,19 +137,18 @@ class Attempt:
         """Give a table new contents."""
         return self._write(table, Mode.REPLACE, rows, expect, totals)
 
-    def replace_master(
-        self, table: str, rows: DataFrame, notes: Sequence[str], *expect: Expect
-    ) -> None:
+    def replace_master(self, table: str, rows: DataFrame, notes: Sequence[str], *expect: Expect) -> Write:
         """Give a master new contents, unless this is a preview.
 
         The ``notes`` columns say what the run did to each row. They are kept beside the master's
         own columns, in the struct ``NOTES``, so that reporting on the run takes no second join.
         """
         noted = rows.withColumn(NOTES, F.struct(*notes)).drop(*notes)
-        if self.commit:
-            self.replace(table, noted, expect=expect)
-        else:
+        if not self.commit:
             self._previews[table] = noted
+            return Write(dict, lambda: rows)
+        written = self.replace(table, noted, expect=expect)
+        return Write(lambda: written.totals, lambda: _unpack_notes(written.rows))
 
     def upsert(self, table: str, rows: DataFrame, key: list[str]) -> None:
         """Insert or replace rows by key, usually without rewriting the rest of the table."""
@@ -165,9 +165,10 @@ class Attempt:
         output = Output(name, Mode.REPLACE, self._new_folder(name))
         self._start(output, lambda: write(self.warehouse.path(output)))
 
-    def log_errors_to(self, table: str, *columns: str, message: str) -> None:
-        """If the attempt breaks, append one row to a log: SQL ``columns`` and the error's text."""
-        self._error_log = (table, columns, message)
+    def log_errors_to(self, table: str, schema: str, entry: Callable[[str], dict[str, Any]]) -> None:
+        """If the attempt breaks, append the row ``entry(error message)`` to a log, and nothing else."""
+        spark = self.warehouse.spark
+        self._log_error = lambda message: self.append(table, literal_rows(spark, schema, [entry(message)]))
 
     def publish(self, status: str, comments: str | None = None, *, final: bool = False) -> None:
         """Wait for the writes so far and make them visible, in one event."""
@@ -202,10 +203,7 @@ class Attempt:
     def _abandon(self, message: str) -> None:
         wait([future for _, future in self._unpublished])
         self._unpublished = []
-        if self._error_log:
-            table, columns, message_column = self._error_log
-            row = self.warehouse.spark.range(1, numPartitions=1).selectExpr(*columns)
-            self.append(table, row.withColumn(message_column, F.lit(message)))
+        self._log_error(message)
         self.publish("FAILED", message)
 
     def _write(
@@ -229,7 +227,7 @@ class Attempt:
                     raise CheckFailed(f"{table}: expected {check.value} {check.what}, not {found}")
             return measured
 
-        return Write(self._start(output, write), self.warehouse, output)
+        return Write(self._start(output, write).result, lambda: self.warehouse.load(output))
 
     def _start(self, output: Output, write: Callable[[], Any]) -> Future:
         future = self._threads.submit(inheritable_thread_target(self.warehouse.spark)(write))
@@ -240,6 +238,10 @@ class Attempt:
         return f"{table}/run-{self.id}-{uuid4().hex[:12]}"
 
 
+def _unpack_notes(master: DataFrame) -> DataFrame:
+    return master.select("*", f"{NOTES}.*").drop(NOTES)
+
+
 def job(body: Callable[..., None]) -> Callable[..., RunResult]:
     """Turn ``body(attempt, ...)`` into a job that is called as ``job(run, ...)``.
 
@@ -260,4 +262,5 @@ def job(body: Callable[..., None]) -> Callable[..., RunResult]:
         attempt = Attempt(run, body.__name__, warehouse)
         return attempt.execute(lambda attempt: body(attempt, *args, **kwargs))
 
+    execute.is_job = True
     return execute

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 
 from closeout.functions.codes import SYNC_COUNT_MISMATCH
 from closeout.operators.sync import ACCOUNT_LINK, Link, apply_sync, plan_sync
-from closeout.plans.runs import Attempt, Cancelled, Expect, job
+from closeout.plans.runs import Attempt, Cancelled, Expect, Write, job
+from closeout.sources.literals import literal_rows
 from closeout.sources.warehouse import NOTES
 
+_COUNTS = "expected_update_count bigint, actual_update_count bigint, committed boolean, error_num int"
+
 
 @job
 def sync_validated(
@@ -21,13 +24,13 @@ def sync_retry(
     run: Attempt, customers: DataFrame, accounts: DataFrame, link: Link = ACCOUNT_LINK
 ) -> None:
     """Sync without the repeated numbers that can cancel it; those go to ``set_aside_customers``."""
-    synced = _sync(run, customers, accounts, link, set_aside="copies > 1")
+    synced = _sync(run, customers, accounts, link, set_aside="copies > 1").rows
     run.replace("set_aside_customers", synced.where("outcome = 'SET_ASIDE'").drop("outcome"))
 
 
 def _sync(
     run: Attempt, customers: DataFrame, accounts: DataFrame, link: Link, set_aside: str
-) -> DataFrame:
+) -> Write:
     plan = run.replace(
         "sync_plan",
         plan_sync(customers, accounts, link),
@@ -35,17 +38,16 @@ def _sync(
         actual=f"coalesce(sum(IF({set_aside}, 0, actual_updates)), 0)",
     )
     expected, actual = int(plan.totals["expected"]), plan.totals["actual"]
-    counts = customers.sparkSession.range(1, numPartitions=1).selectExpr(
-        # Pairs of a huge key can outgrow a bigint. The failure message has the count even then.
-        f"try_cast({expected} AS BIGINT) AS expected_update_count",
-        f"{actual}L AS actual_update_count",
-        f"{expected == actual} AS committed",
-        f"IF({expected == actual}, NULL, {SYNC_COUNT_MISMATCH}) AS error_num",
-    )
-    run.append("sync_counts", counts)
+    counts = {
+        # The pairs of a huge key can outgrow a bigint. The failure message has the count even then.
+        "expected_update_count": expected if expected < 2**63 else None,
+        "actual_update_count": actual,
+        "committed": expected == actual,
+        "error_num": None if expected == actual else SYNC_COUNT_MISMATCH,
+    }
+    run.append("sync_counts", literal_rows(customers.sparkSession, _COUNTS, [counts]))
     if expected != actual:
         raise Cancelled(f"Error {SYNC_COUNT_MISMATCH}: expected {expected} updates, found {actual}")
     synced = apply_sync(customers, plan.rows, link, set_aside)
     updated = Expect("rows updated", f"count_if({NOTES}.outcome = 'UPDATED')", expected)
-    run.replace_master("customer_records", synced, ["outcome"], updated)
-    return synced
+    return run.replace_master("customer_records", synced, ["outcome"], updated)

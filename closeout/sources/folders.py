@@ -15,9 +15,13 @@ class Folder:
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = path
 
+    def exists(self) -> bool:
+        """Whether anything lies at this path."""
+        return self._files.exists(self._path)
+
     def names(self) -> list[str]:
         """The visible file names in ascending order; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))

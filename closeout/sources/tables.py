@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closeout.sources.folders import Folder
 from closeout.sources.schemas import SCHEMAS
 
 
@@ -14,6 +15,10 @@ class Tables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
 
+    def has(self, name: str) -> bool:
+        """Whether the folder holds the table."""
+        return Folder(self.spark, f"{self.folder}/{name}.parquet").exists()
+
     def read(self, name: str) -> DataFrame:
         """A table's declared columns. No job runs to find the schema."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
