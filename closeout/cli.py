@@ -229,9 +229,9 @@ def _commands(
                 source = "a folder of CSV files" if name in FEEDS else "Parquet, or a .csv path"
                 command.add_argument(_flag(name), metavar="PATH", help=source)
             elif parameter.annotation in _OPTION_TYPES:
-                required = parameter.default is parameter.empty
+                default = utc_now() if name == "now" else parameter.default
                 settings = _OPTION_TYPES[parameter.annotation]
-                command.add_argument(_flag(name), required=required, default=parameter.default, **settings)
+                command.add_argument(_flag(name), required=default is parameter.empty, default=default, **settings)
         commands.append(command)
     return commands
 

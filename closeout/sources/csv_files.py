@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closeout.sources.scratch import materialize
 
@@ -39,13 +40,29 @@ def write_lines(lines: DataFrame, column: str, folder: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """CSV with a header, by a declared schema. A line that doesn't fit it fails the job."""
-    options = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST"}
-    return spark.read.schema(schema).options(**options).csv(str(path))
+    """CSV in a declared schema, matched by header; columns that it lacks are null.
+
+    An undeclared column or a value of the wrong type is an error. Quoted fields may span lines, so
+    each file is read by one task: deliver a large table as many files.
+    """
+    options = {"header": True, "escape": '"', "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
+    texts = spark.read.options(**options).csv(str(path))
+    declared = StructType.fromDDL(schema)
+    if undeclared := set(texts.columns) - set(declared.names):
+        raise ValueError(f"{path} has undeclared columns: {', '.join(sorted(undeclared))}")
+    found = {name: texts[name] for name in texts.columns}
+    return texts.select(*(found.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in declared))
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """UTF-8 CSV with a header and every field quoted, into a new folder."""
-    options = {"header": True, "quoteAll": True, "escape": '"', "encoding": "UTF-8"}
-    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    rows.write.options(**options, **keep_spaces).csv(str(folder))
+    options = {
+        "header": True,
+        "quoteAll": True,
+        "escape": '"',
+        "encoding": "UTF-8",
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    }
+    rows.write.options(**options).csv(str(folder))

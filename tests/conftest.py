@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 from closeout import Run, Warehouse
 from closeout.operators import joins
-from tests.support import NOW, settings
+from tests.dirty_tables import dirty_tables
+from tests.support import NOW, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,16 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def dirty(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("dirty"), **dirty_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, tmp_path / "warehouse")

@@ -4,22 +4,11 @@ import pytest
 
 from closeout.queries.catalog import QUERIES
 from closeout.queries.sql import statements
-from tests.dirty_tables import dirty_tables
-from tests.support import bag, in_duckdb, write_tables
+from tests.support import bag, in_duckdb
 
 SQL = statements()
 
 
-@pytest.fixture(scope="module")
-def dirty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("dirty"), **dirty_tables(seed=1))
-
-
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
 def assert_matches_sql(spark, name, folder):
     actual, expected = QUERIES[name](spark, str(folder)).toArrow(), in_duckdb(folder, SQL[name])
     assert actual.schema.names == expected.schema.names
