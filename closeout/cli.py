@@ -14,7 +14,18 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closeout.operators import groups, history, lineage, migration, quality, reconcile, review, sketches, sync
+from closeout.operators import (
+    dialects,
+    groups,
+    history,
+    lineage,
+    migration,
+    quality,
+    reconcile,
+    review,
+    sketches,
+    sync,
+)
 from closeout.plans import (
     group_closures,
     migrations,
@@ -48,6 +59,9 @@ REPORTS = [
     review.list_verdict,
     review.batch_verdicts,
     review.compare_policies,
+    review.request_corrections,
+    review.hold_effects,
+    review.merge_conflicts,
     reconcile.expected_against_actual,
     quality.group_profile,
     quality.group_pages,
@@ -55,6 +69,9 @@ REPORTS = [
     quality.find_duplicates,
     quality.request_presence,
     quality.constraint_violations,
+    quality.date_anomalies,
+    dialects.normalize_all,
+    dialects.status_disagreements,
     sketches.column_cardinality,
     sketches.heavy_groups,
     sketches.audited_accounts,

@@ -1,6 +1,9 @@
 """Adapters that bring differently encoded account tables into the schema of the closure jobs."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closeout.functions.codes import code
 
@@ -49,3 +52,27 @@ def normalize_accounts(rows: DataFrame, dialect: str | dict[str, str]) -> DataFr
     return rows.selectExpr(
         *(f"CAST({columns.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in CANONICAL.items())
     )
+
+
+def normalize_all(accounts: DataFrame, customer_accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The rows of the three account tables in the canonical schema, each naming its ``source_table``."""
+    normalized = (
+        normalize_accounts(rows, dialect).selectExpr(f"'{dialect}' AS source_table", "*")
+        for dialect, rows in zip(DIALECTS, (accounts, customer_accounts, customers))
+    )
+    return reduce(DataFrame.union, normalized)
+
+
+def status_disagreements(accounts: DataFrame, customer_accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Numbers that are open in one table and closed in another: closures that were not passed on.
+
+    A table shows a number as ACTIVE if any of its rows is, else as CLOSED if any is, else as null.
+    """
+    rows = normalize_all(accounts, customer_accounts, customers)
+    known = rows.where("acct_number IS NOT NULL AND status IN ('ACTIVE', 'CLOSED')")
+    is_open = (F.expr(f"any(IF(source_table = '{name}', status = 'ACTIVE', NULL)) AS {name}") for name in DIALECTS)
+    numbers = known.groupBy("acct_number").agg(*is_open)
+    return numbers.where(F.least(*DIALECTS) != F.greatest(*DIALECTS)).selectExpr(
+        "acct_number",
+        *(f"CASE {name} WHEN true THEN 'ACTIVE' WHEN false THEN 'CLOSED' END AS {name}_status" for name in DIALECTS),
+    )

@@ -8,7 +8,7 @@ huge group nor a number requested a million times ever gathers in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code
+from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code, quoted
 from closeout.operators.joins import lookup_join, prefilter
 
 NUMBER = "acct_number"
@@ -89,7 +89,8 @@ def scope_accounts(
 ) -> DataFrame:
     """The rows of requested groups, each once however often it was requested."""
     numbers = narrow_requests(requests, only, also).select(NUMBER).distinct()
-    return lookup_join(accounts, numbers, NUMBER, "left_semi", spread="acct_id")
+    scoped = lookup_join(accounts, numbers, NUMBER, "left_semi", spread="acct_id")
+    return scoped.select(*map(quoted, accounts.columns))
 
 
 def repeated_types(accounts: DataFrame) -> DataFrame:

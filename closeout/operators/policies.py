@@ -286,10 +286,18 @@ def decide_singletons(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     return to_plan(profile_requests(accounts, requests).where("total_rows = 1"), "true")
 
 
-def decide_row_flags(accounts: DataFrame, requests: DataFrame) -> DataFrame:
-    """A group's only main closes, and so does its only sub if there is a main of any status."""
+def decide_row_flags(accounts: DataFrame, requests: DataFrame, by_number: bool = False) -> DataFrame:
+    """A group's only main closes, and so does its only sub if there is a main of any status.
+
+    Rows are duplicates if they share number and type or, with ``by_number``, just the number.
+    """
     groups = profile_requests(accounts, requests).where("total_rows > 0")
-    return to_plan(groups, "mains = 1", closes_subs="subs = 1 AND mains > 0")
+    return to_plan(
+        groups.selectExpr("*", f"{by_number} AND total_rows > 1 AS repeated_number"),
+        "mains = 1 AND NOT repeated_number",
+        "repeated_number",
+        closes_subs="subs = 1 AND mains > 0 AND NOT repeated_number",
+    )
 
 
 def label_row_flags(rows: DataFrame, accounts: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -299,7 +307,7 @@ def label_row_flags(rows: DataFrame, accounts: DataFrame, hot: HotKeys | None =
     marked = lookup_join(rows, repeated_types(accounts), key, "left", spread="acct_id", hot=hot)
     return marked.selectExpr(
         "*",
-        "IF(repeated_type, 'Duplicate account', NULL) AS eligible_reason",
+        "IF(repeated_type OR repeated_number, 'Duplicate account', NULL) AS eligible_reason",
         f"closes AND {IS_SUB} AS eligible_sub_to_close",
         f"closes AND {IS_MAIN} AS eligible_main_to_close",
     )

@@ -1,11 +1,13 @@
 """Profiles and data-quality checks of the master."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB
+from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, moment
+from closeout.functions.decision_table import DecisionTable
 from closeout.operators.groups import NUMBER, profile_groups
 from closeout.operators.joins import HotKeys, lookup_join
 
@@ -105,6 +107,20 @@ def request_presence(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def date_anomalies(accounts: DataFrame, now: datetime) -> DataFrame:
+    """Rows whose dates contradict their status, each other or the calendar; the first fault of each."""
+    anomalies = DecisionTable(
+        ["anomaly"],
+        (f"{IS_CLOSED} AND closed_dt IS NULL", "CLOSED_WITHOUT_DATE"),
+        (f"{IS_ACTIVE} AND closed_dt IS NOT NULL", "ACTIVE_WITH_CLOSE_DATE"),
+        ("closed_dt < open_dt", "CLOSED_BEFORE_OPENED"),
+        (f"greatest(open_dt, closed_dt) > {moment(now)}", "IN_THE_FUTURE"),
+        ("open_dt IS NULL", "NO_OPEN_DATE"),
+    )
+    rows = anomalies.label(accounts.select("acct_id", NUMBER, "status", "open_dt", "closed_dt"))
+    return rows.where("anomaly IS NOT NULL")
+
+
 def constraint_violations(
     rows: DataFrame,
     row_id: str = "acct_id",

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.functions.codes import moment
+from closeout.operators.joins import fits_broadcast
 from closeout.sources.literals import literal_rows
 from closeout.sources.scratch import scratch_folder, write_table
 from closeout.sources.warehouse import NOTES, Event, Mode, Output, Warehouse, overlay
 
 CONCURRENT_WRITES = 4
-# An upserted table is written whole again once readers would have to combine this many folders.
 MAX_UPSERT_FOLDERS = 16
 
 
@@ -80,7 +80,7 @@ class RunResult:
         return self.status == "SUCCESS"
 
     def table(self, name: str) -> DataFrame:
-        """This run's rows of a table or log. For a preview, a master as it would become."""
+        """The rows that this run wrote to a table. For a preview, a master as it would become."""
         return self._rows(name).drop(NOTES)
 
     def annotated(self, name: str) -> DataFrame:
@@ -143,22 +143,30 @@ class Attempt:
         The ``notes`` columns say what the run did to each row. They are kept beside the master's
         own columns, in the struct ``NOTES``, so that reporting on the run takes no second join.
         """
-        noted = rows.withColumn(NOTES, F.struct(*notes)).drop(*notes)
+        noted = _pack_notes(rows, notes)
         if not self.commit:
             self._previews[table] = noted
             return Write(dict, lambda: rows)
         written = self.replace(table, noted, expect=expect)
         return Write(lambda: written.totals, lambda: _unpack_notes(written.rows))
 
-    def upsert(self, table: str, rows: DataFrame, key: list[str]) -> None:
-        """Insert or replace rows by key, usually without rewriting the rest of the table."""
-        folders = len(self.warehouse.current_outputs(table))
-        if folders == 0:
-            self.replace(table, rows)
-        elif folders < MAX_UPSERT_FOLDERS:
-            self._write(table, Mode.UPSERT, rows, (), {}, key)
+    def upsert(
+        self, table: str, rows: DataFrame, key: list[str], notes: Sequence[str] = (), *expect: Expect
+    ) -> None:
+        """Insert or replace rows by key.
+
+        Only these rows are written, and readers lay them over the rest. The table is written whole
+        again once such additions are too many, or too large for readers to broadcast.
+        """
+        rows = _pack_notes(rows, notes) if notes else rows
+        outputs = self.warehouse.current_outputs(table)
+        added = outputs[:-1]
+        if not outputs:
+            self.replace(table, rows, expect=expect)
+        elif not added or (len(outputs) < MAX_UPSERT_FOLDERS and fits_broadcast(self.warehouse.load(*added))):
+            self._write(table, Mode.UPSERT, rows, expect, {}, key)
         else:
-            self.replace(table, overlay(self.warehouse.read(table), rows, key))
+            self.replace(table, overlay(self.warehouse.read(table), rows, key), expect=expect)
 
     def export(self, name: str, write: Callable[[str], None]) -> None:
         """Publish files in a format of the job's choice; ``write`` gets a new folder for them."""
@@ -238,6 +246,10 @@ class Attempt:
         return f"{table}/run-{self.id}-{uuid4().hex[:12]}"
 
 
+def _pack_notes(rows: DataFrame, notes: Sequence[str]) -> DataFrame:
+    return rows.withColumn(NOTES, F.struct(*notes)).drop(*notes)
+
+
 def _unpack_notes(master: DataFrame) -> DataFrame:
     return master.select("*", f"{NOTES}.*").drop(NOTES)
 

@@ -141,12 +141,13 @@ def close_singletons(run: Attempt, accounts: DataFrame, requests: DataFrame) ->
 
 
 @job
-def close_flagged(run: Attempt, accounts: DataFrame, requests: DataFrame) -> None:
+def close_flagged(run: Attempt, accounts: DataFrame, requests: DataFrame, by_number: bool = False) -> None:
     """Flag the rows that are no duplicates and may close, and close them.
 
-    Replaces ``flagged_accounts`` and appends ``account_changes``.
+    Replaces ``flagged_accounts`` and appends ``account_changes``. With ``by_number``, rows that
+    share a number are duplicates even if their types differ.
     """
-    closure = Closure(run, accounts, policies.decide_row_flags(accounts, requests))
+    closure = Closure(run, accounts, policies.decide_row_flags(accounts, requests, by_number))
     # Duplicates stay active beside rows that close, so only the count can be checked.
     closure.apply(must_close="false")
     flagged = policies.label_row_flags(closure.rows, accounts, closure.hot)

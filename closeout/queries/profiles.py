@@ -6,18 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closeout.operators import dialects, quality, sketches
 from closeout.plans import reports
-from closeout.queries.settings import new_run, read
+from closeout.queries.settings import RUN_TIME, new_run, read
 from closeout.sources.schemas import MASTERS, SCHEMAS
 from closeout.sources.tables import Tables
 
 
 def normalize_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of the three account tables in one schema, each naming its source."""
-    normalized = (
-        dialects.normalize_accounts(rows, name).selectExpr(f"'{name}' AS source_table", "*")
-        for name, rows in zip(MASTERS, read(spark, folder, *MASTERS))
-    )
-    return reduce(DataFrame.union, normalized)
+    return dialects.normalize_all(*read(spark, folder, *MASTERS))
+
+
+def status_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers that are open in one of the three account tables and closed in another."""
+    return dialects.status_disagreements(*read(spark, folder, *MASTERS))
+
+
+def date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows whose open and close dates contradict their status or each other."""
+    return quality.date_anomalies(*read(spark, folder, "accounts"), RUN_TIME)
 
 
 def group_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +31,11 @@ def group_profile(spark: SparkSession, folder: str) -> DataFrame:
     return quality.group_profile(*read(spark, folder, "accounts"))
 
 
+def group_id_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The group profile in pages of bounded size, for groups whose ids would not fit in one row."""
+    return quality.group_pages(*read(spark, folder, "accounts"))
+
+
 def find_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """The subs that have no main."""
     return quality.find_orphans(*read(spark, folder, "accounts")).select(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closeout.operators import closure_logs, policies, reconcile, review
+from closeout.operators import closure_logs, groups, policies, reconcile, review
 from closeout.operators.closing import planned_rows
 from closeout.queries.settings import RUN_TIME, RUN_USER, read
 
@@ -17,6 +17,31 @@ def preview_changes(spark: SparkSession, folder: str) -> DataFrame:
     return closure_logs.changed_rows(planned_rows(accounts, flags), RUN_TIME).drop("action_type")
 
 
+def scope_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The master's rows of all requested groups, each once."""
+    return groups.scope_accounts(*read(spark, folder, *_LISTED))
+
+
+def input_guards(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the all-or-nothing closure would skip, cancel or commit the whole request list."""
+    return review.list_verdict(*read(spark, folder, *_LISTED))
+
+
+def request_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The number that each request for an unknown one probably meant."""
+    return review.request_corrections(*read(spark, folder, *_LISTED))
+
+
+def hold_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each hold stops a closure, or why it does not."""
+    return review.hold_effects(*read(spark, folder, *_LISTED, "account_holds"))
+
+
+def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviewed closures that are incomplete, or that the master has overtaken."""
+    return review.merge_conflicts(*read(spark, folder, "accounts", "reviewed_changes"))
+
+
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:
     """The planned actions that are not routine, in order of account number."""
     return review.review_queue(*read(spark, folder, *_LISTED))

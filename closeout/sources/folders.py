@@ -1,11 +1,18 @@
 """Small files on any file system that the session's Hadoop configuration can reach."""
 
+import re
+from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches exactly this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """One folder of small text files, such as run events. Table data never passes through it."""
 
@@ -19,12 +26,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The visible file names in ascending order; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def names_descending(self, pattern: str) -> Iterator[str]:
+        """The names that match a glob pattern, from the last. Each is fetched only when asked for."""
+        matches = self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))
+        return (matches[index].getPath().getName() for index in reversed(range(len(matches))))
 
     def read(self, name: str) -> str:
         """The text of one file."""

@@ -1,10 +1,8 @@
 """A folder of input tables, each stored as ``<name>.parquet`` (one file or a folder of files)."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from closeout.sources.folders import Folder
+from closeout.sources.folders import Folder, escape_glob
 from closeout.sources.schemas import SCHEMAS
 
 
@@ -29,7 +27,6 @@ class Tables:
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """A table as a stream of its files; ``options`` such as ``maxBytesPerTrigger`` pace it."""
-        # The file source accepts a single file only when it is named by a pattern.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.folder)
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        # The file source accepts a single file only when it is named by a pattern.
+        return reader.parquet(f"{escape_glob(self.folder)}/{{{name}.parquet}}")

@@ -69,18 +69,22 @@ class Warehouse:
         if not outputs:
             raise LookupError(f"No run has published {table} in {self.root}")
         if outputs[0].mode == Mode.UPSERT:
-            *changes, base = (self.load(output) for output in outputs)
-            return overlay(base.drop(NOTES), _newest(changes, outputs[0].key), outputs[0].key)
+            *changes, base = (self.load(output).drop(NOTES) for output in outputs)
+            return overlay(base, _newest(changes, outputs[0].key), outputs[0].key)
         return self.load(*outputs).drop(NOTES)
 
     def has(self, table: str) -> bool:
         """Whether any run has published the table."""
         return any(output.table == table for event in self._events() for output in event.outputs)
 
+    def is_current(self, table: str, rows: DataFrame) -> bool:
+        """Whether ``rows`` is what ``read(table)`` gives now: not filtered, edited or out of date."""
+        return self.has(table) and rows.sameSemantics(self.read(table))
+
     def events(self) -> DataFrame:
         """All run events, in the shape of the ``run_events`` table plus the job's name."""
         reader = self.spark.read.schema(f"{SCHEMAS['run_events']}, job string")
-        return reader.json([self._journal.path] if self._journal.names() else [])
+        return reader.json([self._journal.path] if self._journal.exists() else [])
 
     def current_outputs(self, table: str) -> list[Output]:
         """The folders that make up a table now, newest first, back to its last replacement."""
@@ -101,26 +105,26 @@ class Warehouse:
 
     def events_of(self, run_id: int) -> list[Event]:
         """The events of one run, oldest first; none if the run id is unused."""
-        return list(self._events(f".run-{run_id}.json"))[::-1]
+        return list(self._events(f"*.run-{run_id}.json"))[::-1]
 
     def record(self, event: Event) -> None:
         """Add an event, which publishes the outputs that it lists."""
-        names = self._journal.names()
-        number = int(names[-1].partition(".")[0]) + 1 if names else 1
+        newest = next(self._journal.names_descending("*.json"), "0")
+        number = int(newest.partition(".")[0]) + 1
         self._journal.create(f"{number:012d}.run-{event.run_id}.json", json.dumps(asdict(event)))
 
-    def _events(self, suffix: str = ".json") -> Iterator[Event]:
-        for name in reversed(self._journal.names()):
-            if name.endswith(suffix):
-                fields = json.loads(self._journal.read(name))
-                yield Event(**fields | {"outputs": [Output(**item) for item in fields["outputs"]]})
+    def _events(self, pattern: str = "*.json") -> Iterator[Event]:
+        """Events from the newest back."""
+        for name in self._journal.names_descending(pattern):
+            fields = json.loads(self._journal.read(name))
+            yield Event(**fields | {"outputs": [Output(**item) for item in fields["outputs"]]})
 
 
 def overlay(base: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """``base`` with ``changes`` upserted by key, where null is a key value like any other."""
     same_key = [F.expr(f"base.{column} <=> changes.{column}") for column in key]
     kept = base.alias("base").join(changes.alias("changes"), same_key, "left_anti")
-    return kept.unionByName(changes)
+    return kept.unionByName(changes, allowMissingColumns=True)
 
 
 def _newest(versions: list[DataFrame], key: list[str]) -> DataFrame:

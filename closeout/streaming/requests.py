@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closeout.operators import closure_logs as logs
 from closeout.operators import intake, policies
-from closeout.operators.closing import apply_closure
 from closeout.operators.groups import NUMBER
 from closeout.plans.closure import Closure
 from closeout.plans.runs import Attempt, job
@@ -27,15 +26,10 @@ def close_on_arrival(
 def close_arrivals(
     run: Attempt, requests: DataFrame, first_master: DataFrame, holds: DataFrame | None
 ) -> None:
-    """One micro-batch. The first stores the whole master; later ones only the rows they close."""
-    is_stored = run.warehouse.has("accounts")
-    accounts = run.warehouse.read("accounts") if is_stored else first_master
+    """One micro-batch, on the master that the batches before it have left."""
+    accounts = run.warehouse.read("accounts") if run.warehouse.has("accounts") else first_master
     closure = Closure(run, accounts, policies.decide_matrix(accounts, requests, holds))
-    if not is_stored:
-        closure.apply()
-    elif closure.totals["to_close"]:
-        after = apply_closure(accounts, closure.plan, run.time, hot=closure.hot)
-        run.upsert("accounts", after.where("changed").drop("changed", "in_closed_group"), ["acct_id"])
+    closure.apply()
     run.append("account_changes", logs.changed_rows(closure.rows, run.time))
 
 

@@ -42,6 +42,7 @@ def closed_now(accounts):
         (whole_run_closures.close_strict_retry, {}, [1, 7, 8, 9, 10], True),
         (whole_run_closures.close_singletons, {}, [1, 6], False),
         (whole_run_closures.close_flagged, {}, [1, 2, 3, 5, 9, 11], False),
+        (whole_run_closures.close_flagged, {"by_number": True}, [1], False),
     ],
 )
 def test_the_new_master_differs_in_the_closed_rows_only(spark, run, warehouse, job, options, closes, stamps):
@@ -70,6 +71,20 @@ def test_a_preview_shows_what_the_commit_then_does_and_a_second_run_closes_nothi
     assert again.table("account_changes").isEmpty()
 
 
+def test_runs_on_the_published_master_write_only_the_groups_that_close(spark, run, warehouse):
+    def close(run_id, accounts, number):
+        result = group_closures.close_matrix(replace(run, id=run_id), accounts, requests_for(spark, number))
+        assert values(warehouse.read("accounts"), "acct_id") == values(accounts, "acct_id")
+        return result.table("accounts").count(), closed_now(warehouse.read("accounts"))
+
+    assert close(1, master(spark, **GROUPS), "a") == (14, [1])
+    outdated = warehouse.read("accounts")
+    assert close(2, warehouse.read("accounts"), "b") == (2, [1, 2, 3])
+    assert close(3, warehouse.read("accounts"), "f") == (2, [1, 2, 3, 9])
+    assert close(4, warehouse.read("accounts").where("acct_id > 1"), "z") == (13, [2, 3, 9, 14])
+    assert close(5, outdated, "z") == (14, [1, 14])
+
+
 def test_sub_first_needs_no_list_and_reports_its_counts(spark, run, warehouse):
     holds = frame(spark, "account_holds", [("b", "SUB")])
     group_closures.close_sub_first(run, master(spark, **GROUPS), holds)
