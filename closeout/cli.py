@@ -18,6 +18,7 @@ from closeout.operators import (
     dialects,
     groups,
     history,
+    input_checks,
     lineage,
     migration,
     quality,
@@ -48,10 +49,10 @@ from closeout.streaming.micro_batches import Stream
 EXIT_CANCELLED = 3
 
 _JOB_MODULES = (
-    *(group_closures, whole_run_closures, tracked_closures, request_files),
-    *(recovery, migrations, syncs, reports, sample_data),
+    group_closures, whole_run_closures, tracked_closures, request_files,
+    recovery, migrations, syncs, reports, sample_data,
 )
-JOBS = [value for module in _JOB_MODULES for value in vars(module).values() if getattr(value, "is_job", False)]
+JOBS = [value for module in _JOB_MODULES for value in vars(module).values() if hasattr(value, "is_job")]
 REPORTS = [
     groups.scope_accounts,
     review.review_queue,
@@ -59,9 +60,9 @@ REPORTS = [
     review.list_verdict,
     review.batch_verdicts,
     review.compare_policies,
-    review.request_corrections,
-    review.hold_effects,
-    review.merge_conflicts,
+    input_checks.request_corrections,
+    input_checks.hold_effects,
+    input_checks.merge_conflicts,
     reconcile.expected_against_actual,
     quality.group_profile,
     quality.group_pages,
@@ -136,7 +137,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
-    run = Run(Warehouse(spark, options.warehouse), options.run_id, options.run_time, options.user, options.commit)
+    warehouse = Warehouse(spark, options.warehouse)
+    run = Run(warehouse, options.run_id, options.run_time, options.user, options.commit)
     result = options.function(run, **_arguments(spark, options))
     print(f"{'Run' if run.commit else 'Preview of run'} {run.id}: {result.status} {result.comments or ''}")
     for table, location in result.locations.items():
@@ -183,6 +185,8 @@ def _table(spark: SparkSession, options: argparse.Namespace, parameter: str) ->
     path = getattr(options, parameter)
     if path is None:
         return _current(spark, options, TABLES[parameter]) if parameter in TABLES else None
+    if path.startswith("table:"):
+        return spark.table(path.removeprefix("table:"))
     if parameter in FEEDS:
         return read_lines(spark, path, FEEDS[parameter])
     if path.endswith(".csv") and parameter in TABLES:
@@ -243,12 +247,12 @@ def _commands(
         command.add_argument("--input", required=function in STREAMS, help="folder of <table>.parquet inputs")
         for name, parameter in inspect.signature(function).parameters.items():
             if _is_table(parameter) and name not in STREAMS.get(function, ()):
-                source = "a folder of CSV files" if name in FEEDS else "Parquet, or a .csv path"
-                command.add_argument(_flag(name), metavar="PATH", help=source)
+                source = "a folder of CSV files" if name in FEEDS else "a Parquet path, a .csv path"
+                command.add_argument(_flag(name), metavar="PATH", help=f"{source} or table:NAME")
             elif parameter.annotation in _OPTION_TYPES:
                 default = utc_now() if name == "now" else parameter.default
-                settings = _OPTION_TYPES[parameter.annotation]
-                command.add_argument(_flag(name), required=default is parameter.empty, default=default, **settings)
+                presence = {"required": True} if default is parameter.empty else {"default": default}
+                command.add_argument(_flag(name), **presence, **_OPTION_TYPES[parameter.annotation])
         commands.append(command)
     return commands
 

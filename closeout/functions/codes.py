@@ -3,31 +3,12 @@
 The predicates are never null, so they can be negated and counted safely on dirty rows.
 """
 
-from datetime import datetime
-
 
 def code(column: str) -> str:
     """A code in comparable form: codes match ignoring case and trailing spaces."""
     return f"upper(rtrim({column}))"
 
 
-def moment(time: datetime) -> str:
-    """A timestamp literal that means the same in every session time zone."""
-    return f"TIMESTAMP_NTZ '{time.isoformat(sep=' ')}'"
-
-
-def text(value: str | None) -> str:
-    """A string literal, or a null of that type."""
-    if value is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def quoted(column: str) -> str:
-    """A column name made safe to use in SQL, whatever characters it holds."""
-    return "`" + column.replace("`", "``") + "`"
-
-
 IS_MAIN = "(acct_type <=> 1)"
 IS_SUB = "(acct_type <=> 2)"
 IS_MAIN_OR_SUB = f"({IS_MAIN} OR {IS_SUB})"

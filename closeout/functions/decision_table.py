@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import text
+from closeout.functions.sql_text import text
 
 OTHERWISE = "true"
 

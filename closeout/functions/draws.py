@@ -4,7 +4,7 @@
 gives the same rows however the work is split.
 """
 
-from closeout.functions.codes import text
+from closeout.functions.sql_text import text
 
 # Digits taken from one 64-bit hash: few enough to leave no measurable bias.
 _BLOCK = 14

@@ -10,24 +10,19 @@ in which failure a group reports first, and in the change log.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, code, moment, quoted
+from closeout.functions.codes import IS_ACTIVE
+from closeout.functions.sql_text import moment, quoted
 from closeout.operators.groups import NUMBER
 from closeout.operators.joins import HotKeys, lookup_join
+from closeout.operators.updates import update_where
 
 _FLAGS = ("close_subs", "close_mains", "close_others")
 _CLOSES = f"""{IS_ACTIVE} AND coalesce(
     CASE acct_type WHEN 1 THEN close_mains WHEN 2 THEN close_subs ELSE close_others END, false)"""
 
-# Ways to choose which rows of a reviewed working copy are applied.
-PICKS = {
-    "applied": "close_applied",
-    "action": f"{code('action_code')} IN ('CLOSE_SUB', 'CLOSE_MAIN')",
-    "status": f"{code('reviewed_status')} <> {code('status')}",
-}
-
 
 def apply_holds(groups: DataFrame, attempted: str) -> DataFrame:
     """Add ``fail_phase``: where a hold stops a group for which ``attempted`` is true.
@@ -117,34 +112,3 @@ def apply_closure(
     if user is not None:
         values |= {"modify_dt": F.expr(moment(time)), "modify_user": F.lit(user)}
     return update_where(rows, "changed", values)
-
-
-def merge_changes(accounts: DataFrame, reviewed: DataFrame, pick: str = "applied") -> DataFrame:
-    """The master with the status and close time of reviewed rows taken over, and ``merged`` added.
-
-    ``pick`` is a key of ``PICKS``. Reviewed rows with the same id must be copies of each other.
-    Ids that the master lacks are not inserted.
-    """
-    changes = reviewed.selectExpr(
-        "acct_id AS reviewed_id",
-        "status AS reviewed_status",
-        "closed_dt AS reviewed_closed_dt",
-        "action_code",
-        "close_applied",
-    ).distinct()
-    rows = accounts.join(changes, F.expr(f"acct_id = reviewed_id AND {PICKS[pick]}"), "left")
-    values = {"status": F.col("reviewed_status"), "closed_dt": F.col("reviewed_closed_dt")}
-    merged = rows.selectExpr("*", "reviewed_id IS NOT NULL AS merged")
-    return update_where(merged, "merged", values).drop(*changes.columns)
-
-
-def update_where(rows: DataFrame, condition: str, values: dict[str, Column]) -> DataFrame:
-    """Set columns where a SQL condition holds. Columns that the table lacks are left out."""
-    chosen, present = F.expr(condition), rows.columns
-    return rows.withColumns(
-        {
-            name: F.when(chosen, value).otherwise(F.expr(quoted(name)))
-            for name, value in values.items()
-            if name in present
-        }
-    )

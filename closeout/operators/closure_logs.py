@@ -8,15 +8,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import (
-    CLOSE_COUNT_MISMATCH,
-    IS_ACTIVE,
-    IS_SUB,
-    MAIN_HOLD,
-    SUB_HOLD,
-    moment,
-)
+from closeout.functions.codes import CLOSE_COUNT_MISMATCH, IS_ACTIVE, IS_SUB, MAIN_HOLD, SUB_HOLD
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
+from closeout.functions.sql_text import moment
 from closeout.operators.groups import NUMBER
 from closeout.operators.policies import ELIGIBLE, HAS_CLOSE_ACTION, ROW_ACTIONS, ROW_VALIDITY
 from closeout.sources.literals import literal_rows
@@ -71,13 +65,13 @@ def reason_audit(rows: DataFrame) -> DataFrame:
     """Every row with its group's totals, presence flags, reason and verified counts."""
     mismatch = f"'Error {CLOSE_COUNT_MISMATCH}: the group has changed since it was planned'"
     return rows.selectExpr(
-        *(NUMBER, "acct_id", "acct_type"),
+        NUMBER, "acct_id", "acct_type",
         _PREV_STATUS,
         "IF(close_mains, 'CLOSED', NULL) AS new_status",
         "total_rows AS total_per_acct",
         "active_rows AS total_active",
         "closed_rows AS total_closed",
-        *("eligibility", "eligibility_reason", "expected_to_close", "actual_closed"),
+        "eligibility", "eligibility_reason", "expected_to_close", "actual_closed",
         "IF(close_mains, 'SUCCESS', 'FAIL') AS status_flag",
         f"IF(expected_to_close <> actual_closed, {mismatch}, eligibility_reason) AS status_details",
         "action_type",
@@ -181,7 +175,7 @@ def action_log(rows: DataFrame, run_id: int) -> DataFrame:
     logged = _CHECKED_OUTCOMES.label(rows).where("coalesce(group_error, outcome) IS NOT NULL")
     return logged.selectExpr(
         f"concat('{run_id}:', {NUMBER}) AS group_id",
-        *(NUMBER, "acct_id", "acct_type"),
+        NUMBER, "acct_id", "acct_type",
         _PREV_STATUS,
         "IF(group_error IS NULL AND total_rows > 0, 'CLOSED', NULL) AS new_status",
         "coalesce(group_error, outcome) AS outcome",
@@ -211,8 +205,10 @@ def nothing_eligible_audit(rows: DataFrame, time: datetime) -> DataFrame:
 def nothing_matched_audit(spark: SparkSession, time: datetime, list_is_empty: bool) -> DataFrame:
     """The audit of a run that found no rows: a single SKIP row, so that the run leaves a trace."""
     schema = "acct_id bigint, acct_number string, acct_type int, status string, eligibility_reason string"
-    no_row = literal_rows(spark, schema, [{"eligibility_reason": "Stage empty" if list_is_empty else "No match"}])
-    reason = "No number is requested" if list_is_empty else "No requested number is in the master"
+    guard, reason = "No match", "No requested number is in the master"
+    if list_is_empty:
+        guard, reason = "Stage empty", "No number is requested"
+    no_row = literal_rows(spark, schema, [{"eligibility_reason": guard}])
     return _audit(no_row, time, action="'SKIP'", new_status="status", fail_reason=reason)
 
 
@@ -260,7 +256,7 @@ def flagged_rows(rows: DataFrame, time: datetime) -> DataFrame:
         *_ROW,
         "customer_name",
         _PREV_STATUS,
-        *("eligible_reason", "eligible_sub_to_close", "eligible_main_to_close"),
+        "eligible_reason", "eligible_sub_to_close", "eligible_main_to_close",
         f"IF(closes, IF({IS_SUB}, 'SUB_CLOSE', 'MAIN_CLOSE'), NULL) AS action_type",
         f"{_STATUS_AFTER} AS new_status",
         f"IF(closes, {moment(time)}, closed_dt) AS new_closed_dt",

@@ -63,16 +63,19 @@ def normalize_all(accounts: DataFrame, customer_accounts: DataFrame, customers:
     return reduce(DataFrame.union, normalized)
 
 
-def status_disagreements(accounts: DataFrame, customer_accounts: DataFrame, customers: DataFrame) -> DataFrame:
+def status_disagreements(
+    accounts: DataFrame, customer_accounts: DataFrame, customers: DataFrame
+) -> DataFrame:
     """Numbers that are open in one table and closed in another: closures that were not passed on.
 
     A table shows a number as ACTIVE if any of its rows is, else as CLOSED if any is, else as null.
     """
     rows = normalize_all(accounts, customer_accounts, customers)
     known = rows.where("acct_number IS NOT NULL AND status IN ('ACTIVE', 'CLOSED')")
-    is_open = (F.expr(f"any(IF(source_table = '{name}', status = 'ACTIVE', NULL)) AS {name}") for name in DIALECTS)
-    numbers = known.groupBy("acct_number").agg(*is_open)
-    return numbers.where(F.least(*DIALECTS) != F.greatest(*DIALECTS)).selectExpr(
-        "acct_number",
-        *(f"CASE {name} WHEN true THEN 'ACTIVE' WHEN false THEN 'CLOSED' END AS {name}_status" for name in DIALECTS),
+    is_open = (f"any(IF(source_table = '{name}', status = 'ACTIVE', NULL)) AS {name}" for name in DIALECTS)
+    numbers = known.groupBy("acct_number").agg(*map(F.expr, is_open))
+    statuses = (
+        f"CASE {name} WHEN true THEN 'ACTIVE' WHEN false THEN 'CLOSED' END AS {name}_status"
+        for name in DIALECTS
     )
+    return numbers.where(F.least(*DIALECTS) != F.greatest(*DIALECTS)).selectExpr("acct_number", *statuses)

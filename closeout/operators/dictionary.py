@@ -10,7 +10,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DecimalType, StringType, StructField
 
-from closeout.functions.codes import quoted
+from closeout.functions.sql_text import quoted
 from closeout.sources.literals import literal_rows
 
 DICTIONARY = (
@@ -26,7 +26,10 @@ def column_dictionary(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column: type, exact null count and maximum length, and whether it is a key."""
     spark = next(iter(tables.values())).sparkSession
     with ThreadPoolExecutor(CONCURRENT_TABLES) as threads:
-        described = [threads.submit(inheritable_thread_target(spark)(_describe), *table) for table in tables.items()]
+        described = [
+            threads.submit(inheritable_thread_target(spark)(_describe), name, rows)
+            for name, rows in tables.items()
+        ]
     return literal_rows(spark, DICTIONARY, chain.from_iterable(table.result() for table in described))
 
 
@@ -71,9 +74,7 @@ def _unique_columns(rows: DataFrame, fields: list[StructField]) -> set[str]:
     by_type = defaultdict(list)
     for field in fields:
         by_type[field.dataType].append(quoted(field.name))
-    repeats = (
-        rows.unpivot([], columns, "name", "value").groupBy("name", "value").count().where("count > 1").select("name")
-        for columns in by_type.values()
-    )
+    cells = (rows.unpivot([], columns, "name", "value") for columns in by_type.values())
+    repeats = (values.groupBy("name", "value").count().where("count > 1").select("name") for values in cells)
     repeated = reduce(DataFrame.union, repeats).distinct().collect()
     return {field.name for field in fields} - {row.name for row in repeated}

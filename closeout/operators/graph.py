@@ -33,19 +33,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges, edges = [], materialize(edges).rows
     for seed in count():
-        ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)").where("node IS NOT NULL")
-        first = f"min(struct(xxhash64({seed}, neighbour), neighbour)).neighbour"
-        one_step = ends.groupBy("node").agg(F.expr(f"{first} AS component"))
-        earlier = one_step.where(f"(xxhash64({seed}, component), component) < (xxhash64({seed}, node), node)")
-        merged = materialize(_follow(one_step, earlier, hot=HotKeys(ends, "node"))).rows
+        merged = materialize(_merge_neighbours(edges, seed)).rows
         merges.append(merged)
         between = _follow(_follow(edges, merged, "src"), merged, "dst", HotKeys(edges, "dst"))
-        undirected = between.where("src <> dst").selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        edges, totals = materialize(undirected.distinct(), edges="count(*)")
+        undirected = between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        edges, totals = materialize(undirected.where("src <> dst").distinct(), edges="count(*)")
         if not totals["edges"]:
             return _compose(merges)
 
 
+def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    def rank(node: str) -> str:
+        return f"struct(xxhash64({seed}, {node}) AS hash, {node} AS node)"
+
+    # Stating the null filter that the join would infer lets both uses of one_step share a shuffle.
+    ends = edges.selectExpr("stack(2, src, dst, dst, src) AS (node, neighbour)").where("node IS NOT NULL")
+    one_step = ends.groupBy("node").agg(F.expr(f"min({rank('neighbour')}).node AS component"))
+    earlier = one_step.where(f"{rank('component')} < {rank('node')}")
+    return _follow(one_step, earlier, hot=HotKeys(ends, "node"))
+
+
 def _compose(merges: list[DataFrame]) -> DataFrame:
     """Follow each node through all merges: small tables by broadcast, large ones from the back."""
     first, *later = merges

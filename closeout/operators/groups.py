@@ -8,7 +8,8 @@ huge group nor a number requested a million times ever gathers in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code, quoted
+from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code
+from closeout.functions.sql_text import quoted
 from closeout.operators.joins import lookup_join, prefilter
 
 NUMBER = "acct_number"

@@ -9,8 +9,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_CLOSED, UNKNOWN_REASON, code, moment
+from closeout.functions.codes import IS_CLOSED, UNKNOWN_REASON, code
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
+from closeout.functions.sql_text import moment
 from closeout.operators.closing import plan_unless_held
 from closeout.operators.closure_logs import HOLD_TEXT
 from closeout.operators.groups import NUMBER, profile_requests
@@ -57,7 +58,7 @@ def pair_starts_with_ends(events: DataFrame) -> DataFrame:
         .select("run_id", "event_dt", "status")
         .distinct()
         .selectExpr(
-            *("run_id", "event_dt"),
+            "run_id", "event_dt",
             "(event_dt - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL 1 HOUR AS hour",
             "IF(status = 'STARTED', NULL, struct(event_dt, status = 'FAILED' AS failed)) AS ending",
         )
@@ -81,7 +82,8 @@ def outcome_summary(audit: DataFrame) -> DataFrame:
     action, flag = "action_type", "status_flag"
     counts = audit.groupBy("run_id", action, flag).count()
     sets = [["run_id", action, flag], ["run_id", action], ["run_id", flag]]
-    level = f"CASE 1 WHEN grouping({flag}) THEN 'ACTION' WHEN grouping({action}) THEN 'STATUS' ELSE 'BOTH' END"
+    level = f"""CASE WHEN grouping({flag}) = 1 THEN 'ACTION'
+                     WHEN grouping({action}) = 1 THEN 'STATUS' ELSE 'BOTH' END"""
     return (
         counts.groupingSets(sets, "run_id", action, flag)
         .agg(F.expr(f"{level} AS level"), F.expr("sum(count) AS total"))
@@ -152,9 +154,9 @@ def master_drift(audit: DataFrame, events: DataFrame, accounts: DataFrame) -> Da
         _DRIFT.label(both)
         .where("finding IS NOT NULL")
         .selectExpr(
-            *("acct_id", "finding", "audit_id"),
-            *("new_status AS audit_status", "new_closed_dt AS audit_closed_dt"),
-            *("status AS master_status", "closed_dt AS master_closed_dt"),
+            "acct_id", "finding", "audit_id",
+            "new_status AS audit_status", "new_closed_dt AS audit_closed_dt",
+            "status AS master_status", "closed_dt AS master_closed_dt",
         )
     )
 
@@ -180,10 +182,10 @@ def undo_changes(audit: DataFrame, events: DataFrame, accounts: DataFrame) -> Da
     hot = HotKeys(changes, "run_id")
     left_over = lookup_join(latest, unfinished, "run_id", "left_semi", spread="acct_id", hot=hot)
     return _UNDO.label(left_over.join(_states(accounts), "acct_id", "left")).selectExpr(
-        *("acct_id", "audit_id", "run_id AS unfinished_run_id", "outcome"),
+        "acct_id", "audit_id", "run_id AS unfinished_run_id", "outcome",
         "IF(outcome = 'RESTORED', prev_status, status) AS status",
         "IF(outcome = 'RESTORED', prev_closed_dt, closed_dt) AS closed_dt",
-        *("status AS found_status", "closed_dt AS found_closed_dt"),
+        "status AS found_status", "closed_dt AS found_closed_dt",
     )
 
 
@@ -225,7 +227,7 @@ def decide_retry(audit: DataFrame, accounts: DataFrame, holds: DataFrame | None
 def retry_audit(rows: DataFrame, time: datetime, last_audit_id: int) -> DataFrame:
     """New audit rows for a retry: one per row closed, and all rows of groups that did not close."""
     entries = rows.where("closes OR NOT close_mains").selectExpr(
-        *("acct_id", NUMBER, "acct_type", "eligibility_reason", "action_type"),
+        "acct_id", NUMBER, "acct_type", "eligibility_reason", "action_type",
         "status AS prev_status",
         "IF(closes, 'CLOSED', NULL) AS new_status",
         "closed_dt AS prev_closed_dt",

@@ -27,7 +27,7 @@ def parse_requests(lines: DataFrame) -> DataFrame:
         f"trim({field(3)}) AS status_text",
     )
     return _VERDICTS.label(texts).selectExpr(
-        *("file_name", "line_no", "verdict"),
+        "file_name", "line_no", "verdict",
         "IF(verdict = 'OK', number_text, NULL) AS acct_number",
         "IF(verdict = 'OK' AND type_text <> '', try_cast(type_text AS INT), NULL) AS acct_type",
         "IF(verdict = 'OK' AND status_text <> '', status_text, NULL) AS status",

@@ -11,8 +11,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, moment, text
+from closeout.functions.codes import IS_ACTIVE, IS_CLOSED
 from closeout.functions.draws import Draws
+from closeout.functions.sql_text import moment, text
 from closeout.operators.groups import NUMBER
 from closeout.operators.joins import lookup_join
 from closeout.operators.numbering import repeat_rows, with_position
@@ -38,6 +39,7 @@ HOUSEHOLD_ROWS = 20
 _FLAWS = '",\\\n'
 _NOT_ASCII = "Ж"
 _TEXTS = ("customer_name", "address")
+_TEXT_FORM = "struct(int(split_part(value, ':', 1)) AS length, split_part(value, ':', 2) AS flaws)"
 # Trait values are stored as text. For each trait, the SQL that turns one back into what it means.
 _TRAITS = {
     "acct_type": "int(value)",
@@ -45,7 +47,9 @@ _TRAITS = {
     "opened": "int(value)",
     "closed": "int(value)",
     "modified": "int(value)",
-} | dict.fromkeys(_TEXTS, "struct(int(split_part(value, ':', 1)) AS length, split_part(value, ':', 2) AS flaws)")
+    "customer_name": _TEXT_FORM,
+    "address": _TEXT_FORM,
+}
 _WORDS = [
     f" {first}{second}"
     for first in ("Ba", "Do", "Fe", "Gu", "Ki", "Lo", "Mi", "Nu", "Pa", "Ru", "Se", "Ti")
@@ -69,32 +73,8 @@ def learn_shapes(accounts: DataFrame) -> DataFrame:
 
 def learn_traits(accounts: DataFrame, now: datetime) -> DataFrame:
     """Per trait and row kind, each ``value`` with the range of slots that its frequency earns."""
-
-    def days_ago(column: str) -> str:
-        return f"datediff(DATE '{now.date()}', {column})"
-
-    def part_of_life(column: str) -> str:
-        remaining = f"{LIFE_PARTS} * greatest({days_ago(column)}, 0) DIV greatest({days_ago('open_dt')} + 1, 1)"
-        return f"""CASE WHEN {column} < open_dt THEN {_BEFORE_OPENING}
-                        WHEN {column} IS NOT NULL THEN greatest({LIFE_PARTS - 1} - {remaining}, 0) END"""
-
-    def form(column: str) -> str:
-        flaws = [f"IF(contains({column}, {text(flaw)}), {text(flaw)}, '')" for flaw in _FLAWS]
-        flaws.append(f"IF(octet_length({column}) > length({column}), '{_NOT_ASCII}', '')")
-        length = f"IF(length({column}) < 100, length({column}), ceil(length({column}), -2))"
-        return f"concat({length}, ':', {', '.join(flaws)})"
-
-    values = {
-        "acct_type": "acct_type",
-        "status": "status",
-        "opened": f"{days_ago('open_dt')} DIV 30",
-        "closed": part_of_life("closed_dt"),
-        "modified": f"IF(modify_dt = closed_dt, {_AT_CLOSING}, {part_of_life('modify_dt')})",
-    } | {name: form(name) for name in _TEXTS}
-    listed = ", ".join(f"'{name}', {_kind_for(name)}, string({name})" for name in values)
-    observed = accounts.selectExpr(_KIND, *(f"{value} AS {name}" for name, value in values.items())).selectExpr(
-        f"stack({len(values)}, {listed}) AS (trait, kind, value)"
-    )
+    listed = ", ".join(f"'{name}', {_kind_for(name)}, string({name})" for name in _TRAITS)
+    observed = _traits_of(accounts, now).selectExpr(f"stack({len(_TRAITS)}, {listed}) AS (trait, kind, value)")
     commonest_first = Window.partitionBy("trait", "kind").orderBy(F.desc("count"), "value")
     common = (
         observed.groupBy("trait", "kind", "value")
@@ -106,7 +86,7 @@ def learn_traits(accounts: DataFrame, now: datetime) -> DataFrame:
     )
     is_rare = f"trait = 'status' AND value IS NOT NULL AND count < {MIN_STATUS_ROWS}"
     return common.selectExpr(
-        *("trait", "kind"),
+        "trait", "kind",
         f"IF({is_rare}, array('ACTIVE', 'CLOSED', 'UNKNOWN')[pmod(kind, 3)], value) AS value",
         f"int((so_far - count) / total * {SLOTS} + 0.5) AS first_slot",
         f"int(so_far / total * {SLOTS} + 0.5) - 1 AS last_slot",
@@ -122,36 +102,34 @@ def generate(
     avoid: DataFrame | None = None,
 ) -> DataFrame:
     """Invent a master with ``scale`` times as many groups. It uses no number of the master ``avoid``."""
-    rows = _with_numbers(_skeleton(shapes, seed, scale), seed, avoid)
-    by_row, by_holder = Draws(seed, "acct_id"), Draws(seed, "holder")
-    slots = traits.selectExpr("*", "explode(sequence(first_slot, last_slot)) AS slot")
-    for name, meaning in _TRAITS.items():
-        draws = by_holder if name in _TEXTS else by_row
-        # A trait has at most 9 * SLOTS rows here, whatever the size of the master.
-        values = slots.where(f"trait = '{name}'").selectExpr("kind AS of_kind", "slot", f"{meaning} AS {name}")
-        chosen = F.expr(f"of_kind = {_kind_for(name)} AND slot = int({draws.between(name, 0, SLOTS - 1)})")
-        rows = rows.join(F.broadcast(values), chosen, "left").drop("of_kind", "slot")
+    numbered = _with_numbers(_skeleton(shapes, seed, scale), seed, avoid)
+    return _as_accounts(_with_traits(numbered, traits, seed), now, seed)
 
-    def invented(name: str) -> str:
-        words = f"array({', '.join(map(text, _WORDS))})"
-        chosen = (f"{words}[int({by_holder.between(f'{name} {n}', 0, len(_WORDS) - 1)})]" for n in range(3))
-        return f"rpad('Zz' || {name}.flaws, {name}.length, concat({', '.join(chosen)})) AS {name}"
 
-    def at_part(part: str) -> str:
-        return f"{moment(now)} - INTERVAL 1 SECOND * bigint(age * (1 - ({part}) / {LIFE_PARTS}))"
+def _traits_of(accounts: DataFrame, now: datetime) -> DataFrame:
+    """Each real row's kind and its value of every trait."""
 
-    timed = rows.selectExpr(
-        "*",
-        f"(coalesce(opened, 0) + {by_row.between('age', 1, 10**6)} / 1e6) * 30 * 86400 AS age",
-        f"{by_row.between('jitter', 0, 10**6 - 1)} / 1e6 AS jitter",
-    )
-    return timed.selectExpr(
-        *("acct_id", NUMBER, "acct_type", "status"),
-        *map(invented, _TEXTS),
-        f"IF(opened IS NULL, NULL, {at_part('0')}) AS open_dt",
-        f"{at_part('closed + jitter')} AS closed_dt",
-        f"{at_part(f'IF(modified = {_AT_CLOSING}, closed, modified) + jitter')} AS modify_dt",
-        f"IF(modify_dt IS NULL, NULL, 'tester' || {by_row.between('user', 0, 99)}) AS modify_user",
+    def days_ago(column: str) -> str:
+        return f"datediff(DATE '{now.date()}', {column})"
+
+    def part_of_life(column: str) -> str:
+        life = f"greatest({days_ago('open_dt')} + 1, 1)"
+        parts_left = f"{LIFE_PARTS} * greatest({days_ago(column)}, 0) DIV {life}"
+        return f"""CASE WHEN {column} < open_dt THEN {_BEFORE_OPENING}
+                        WHEN {column} IS NOT NULL THEN greatest({LIFE_PARTS - 1} - {parts_left}, 0) END"""
+
+    def form(column: str) -> str:
+        flaws = [f"IF(contains({column}, {text(flaw)}), {text(flaw)}, '')" for flaw in _FLAWS]
+        flaws.append(f"IF(octet_length({column}) > length({column}), '{_NOT_ASCII}', '')")
+        length = f"IF(length({column}) < 100, length({column}), ceil(length({column}), -2))"
+        return f"concat({length}, ':', {', '.join(flaws)})"
+
+    return accounts.selectExpr(
+        _KIND, "acct_type", "status",
+        f"{days_ago('open_dt')} DIV 30 AS opened",
+        f"{part_of_life('closed_dt')} AS closed",
+        f"IF(modify_dt = closed_dt, {_AT_CLOSING}, {part_of_life('modify_dt')}) AS modified",
+        *(f"{form(name)} AS {name}" for name in _TEXTS),
     )
 
 
@@ -172,7 +150,7 @@ def _skeleton(shapes: DataFrame, seed: int, scale: float) -> DataFrame:
     ends = accumulate(_KIND_COUNTS, lambda before, count: f"{before} + {count}")
     kind = " ".join(f"WHEN pmod(index, size) < {end} THEN {kind}" for kind, end in enumerate(ends))
     return with_position(rows, "acct_id", mixed, *_SHAPE, "index").selectExpr(
-        *("acct_id", "number_length", "has_letter"),
+        "acct_id", "number_length", "has_letter",
         f"CASE {kind} END AS kind",
         "acct_id - pmod(index, size) AS first_id",
         f"acct_id - IF(size > {HOUSEHOLD_ROWS}, 0, pmod(index, size)) AS holder",
@@ -193,3 +171,43 @@ def _with_numbers(rows: DataFrame, seed: int, avoid: DataFrame | None) -> DataFr
     taken = materialize(invented.join(avoid.select(NUMBER).distinct(), NUMBER, "left_semi")).rows
     marked = lookup_join(rows, taken.selectExpr(NUMBER, "'ZZ-' AS prefix"), NUMBER, "left", spread="acct_id")
     return marked.withColumn(NUMBER, F.expr(f"coalesce(prefix, '') || {NUMBER}")).drop("prefix")
+
+
+def _with_traits(rows: DataFrame, traits: DataFrame, seed: int) -> DataFrame:
+    """Give each row a value of every trait, by drawing a slot of its histogram."""
+    slots = traits.selectExpr("*", "explode(sequence(first_slot, last_slot)) AS slot")
+    for name, meaning in _TRAITS.items():
+        draw = Draws(seed, "holder" if name in _TEXTS else "acct_id").between(name, 0, SLOTS - 1)
+        chosen = F.expr(f"of_kind = {_kind_for(name)} AND slot = int({draw})")
+        histogram = slots.where(f"trait = '{name}'")
+        values = histogram.selectExpr("kind AS of_kind", "slot", f"{meaning} AS {name}")
+        # A trait has at most 9 * SLOTS rows here, whatever the size of the master.
+        rows = rows.join(F.broadcast(values), chosen, "left").drop("of_kind", "slot")
+    return rows
+
+
+def _as_accounts(rows: DataFrame, now: datetime, seed: int) -> DataFrame:
+    """Turn drawn traits into exact times and made-up texts."""
+    by_row, by_holder = Draws(seed, "acct_id"), Draws(seed, "holder")
+    words = f"array({', '.join(map(text, _WORDS))})"
+
+    def invented(name: str) -> str:
+        chosen = (f"{words}[int({by_holder.between(f'{name} {n}', 0, len(_WORDS) - 1)})]" for n in range(3))
+        return f"rpad('Zz' || {name}.flaws, {name}.length, concat({', '.join(chosen)})) AS {name}"
+
+    def at_part(part: str) -> str:
+        return f"{moment(now)} - INTERVAL 1 SECOND * bigint(age * (1 - ({part}) / {LIFE_PARTS}))"
+
+    timed = rows.selectExpr(
+        "*",
+        f"(coalesce(opened, 0) + {by_row.between('age', 1, 10**6)} / 1e6) * 30 * 86400 AS age",
+        f"{by_row.between('jitter', 0, 10**6 - 1)} / 1e6 AS jitter",
+    )
+    return timed.selectExpr(
+        "acct_id", NUMBER, "acct_type", "status",
+        *map(invented, _TEXTS),
+        f"IF(opened IS NULL, NULL, {at_part('0')}) AS open_dt",
+        f"{at_part('closed + jitter')} AS closed_dt",
+        f"{at_part(f'IF(modified = {_AT_CLOSING}, closed, modified) + jitter')} AS modify_dt",
+        f"IF(modify_dt IS NULL, NULL, 'tester' || {by_row.between('user', 0, 99)}) AS modify_user",
+    )

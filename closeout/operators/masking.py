@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import quoted
 from closeout.functions.csv_fields import field, with_fields
 from closeout.functions.draws import Draws
+from closeout.functions.sql_text import quoted
 
 PERSONAL_COLUMNS = ("acct_number", "customer_name", "address")
 
@@ -42,7 +42,7 @@ def mask_csv_lines(lines: DataFrame, seed: int, fields: int = 4) -> DataFrame:
     )
     digits = ", ".join(draws.digits(name, name) for name in lengths)
     return measured.selectExpr(
-        *("file_name", "line_no"),
+        "file_name", "line_no",
         f"""IF(line_no = 1, line_text, '"' || concat_ws('","', {digits}) || '"') AS masked_line""",
         *lengths,
     )

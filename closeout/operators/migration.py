@@ -10,9 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import code, moment, quoted
-from closeout.operators.closing import update_where
+from closeout.functions.codes import code
+from closeout.functions.sql_text import moment, quoted
 from closeout.operators.joins import HotKeys, lookup_join, many_to_many_join, prefilter
+from closeout.operators.updates import update_where
 from closeout.sources.scratch import materialize
 
 IS_OPEN = "close_date IS NULL"

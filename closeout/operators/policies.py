@@ -245,7 +245,7 @@ def _whole_run_plan(
         rules.label(profile_requests(accounts, requests)),
         eligible,
         *rules.outputs,
-        *("total_rows", "mains", "subs", "active_rows", "inactive_rows"),
+        "total_rows", "mains", "subs", "active_rows", "inactive_rows",
         f"{HAS_ACTIVE_DUPLICATES} AS has_duplicates",
         f"{eligible} AS eligible_close",
         f"{eligible} AND active_others > 0 AS blocks_run",

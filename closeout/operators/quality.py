@@ -6,8 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, moment
+from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB
 from closeout.functions.decision_table import DecisionTable
+from closeout.functions.sql_text import moment
 from closeout.operators.groups import NUMBER, profile_groups
 from closeout.operators.joins import HotKeys, lookup_join
 
@@ -75,7 +76,7 @@ def find_duplicates(accounts: DataFrame) -> DataFrame:
     active mains or several active subs.
     """
     rows = accounts.where(f"{NUMBER} IS NOT NULL").selectExpr(
-        *("acct_id", NUMBER, "acct_type", "status"),
+        "acct_id", NUMBER, "acct_type", "status",
         f"coalesce(acct_type, {2**31}L) AS type_key",
     )
     types = rows.groupBy(NUMBER, "type_key").agg(
@@ -84,12 +85,12 @@ def find_duplicates(accounts: DataFrame) -> DataFrame:
     # The window sees one row per type that a group uses, not the group's rows.
     group = Window.partitionBy(NUMBER)
     flags = types.select(
-        *(NUMBER, "type_key", "type_rows"),
+        NUMBER, "type_key", "type_rows",
         F.sum("type_rows").over(group).alias("group_rows"),
         F.expr("any(type_key IN (1, 2) AND active_rows > 1)").over(group).alias("by_active"),
     ).where("group_rows > 1")
     return lookup_join(rows, flags, [NUMBER, "type_key"], spread="acct_id").selectExpr(
-        *("acct_id", NUMBER, "acct_type", "status", "group_rows"),
+        "acct_id", NUMBER, "acct_type", "status", "group_rows",
         "type_rows > 1 AND acct_type IS NOT NULL AS by_type",
         "by_active",
     )

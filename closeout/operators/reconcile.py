@@ -5,7 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code, moment
+from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code
+from closeout.functions.sql_text import moment
 from closeout.operators.closing import withdraw
 from closeout.operators.groups import NUMBER
 from closeout.operators.policies import decide_checked
@@ -37,7 +38,7 @@ def against_audit(plan: DataFrame, audit: DataFrame) -> DataFrame:
     )
     groups = plan.where("total_rows > 0").join(audited, NUMBER, "left")
     return groups.selectExpr(
-        *(NUMBER, "action_type", "has_duplicates", "eligible_close", "blocks_run"),
+        NUMBER, "action_type", "has_duplicates", "eligible_close", "blocks_run",
         "total_rows AS total_per_acct",
         "mains AS total_main",
         "subs AS total_sub",

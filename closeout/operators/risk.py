@@ -1,7 +1,7 @@
 """A model of which closure attempts fail, so that risky ones can be reviewed first.
 
 It is a logistic regression on a few categorical features. The history is first reduced to counts
-per combination of levels, of which there are at most some 30,000, so fitting costs the same for
+per combination of levels, of which there are at most some 12,000, so fitting costs the same for
 any amount of history. The fitted model is a small table of weights.
 """
 
@@ -79,7 +79,7 @@ def score(rows: DataFrame, model: DataFrame) -> DataFrame:
     weights = {name: ", ".join(f"{row.weight!r}D" for row in rows) for name, rows in by_feature}
     log_odds = " + ".join([weights["intercept"], *(f"array({weights[name]})[{name}]" for name in FEATURES)])
     return rows.selectExpr(
-        *("audit_id", NUMBER, "failed"),
+        "audit_id", NUMBER, "failed",
         f"1 / (1 + exp(-({log_odds}))) AS risk",
         f"{weights['failure_share']} AS baseline",
     )

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import quoted, text
+from closeout.functions.sql_text import quoted, text
 from closeout.operators.groups import NUMBER
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%, so 5% is over six of them.

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import quoted
-from closeout.operators.closing import update_where
+from closeout.functions.sql_text import quoted
 from closeout.operators.joins import lookup_join
+from closeout.operators.updates import update_where
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ def plan_sync(target: DataFrame, source: DataFrame, link: Link = ACCOUNT_LINK) -
     )
     copies = "CAST(copies AS DECIMAL(18))"
     return counts.where("copies > 0").selectExpr(
-        *(link.key, "matched", "copies"),
+        link.key, "matched", "copies",
         f"IF(matched, {copies} * stale_rows, {copies} * copies - equal_pairs) AS expected_updates",
         "IF(matched, stale_rows, 0) AS actual_updates",
     )

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_CLOSED, IS_MAIN, IS_SUB, moment
+from closeout.functions.codes import IS_CLOSED, IS_MAIN, IS_SUB
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
+from closeout.functions.sql_text import moment
 from closeout.operators.groups import NUMBER
 from closeout.operators.policies import decide_tracked
 

@@ -6,13 +6,14 @@ Every job publishes ``close_plan``, the new ``accounts`` and the tables that its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, UNKNOWN_REASON, moment
+from closeout.functions.codes import IS_ACTIVE, UNKNOWN_REASON
+from closeout.functions.sql_text import moment
 from closeout.operators import closure_logs as logs
 from closeout.operators import policies, reconcile
-from closeout.operators.closing import merge_changes
 from closeout.operators.groups import NUMBER
 from closeout.operators.history import HAS_UNKNOWN_REASON
 from closeout.operators.review import batch_listings
+from closeout.operators.updates import merge_changes
 from closeout.plans.closure import Closure
 from closeout.plans.runs import Attempt, Cancelled, Expect, job
 from closeout.sources.warehouse import NOTES
@@ -164,7 +165,7 @@ def close_quarantine(
     labelled = policies.label_quarantine_results(decisions, holds)
     results = run.replace("row_results", labelled, to_close=f"count_if({closed})")
     changes = results.rows.where(closed).selectExpr(
-        *("acct_id", NUMBER, "action_code"),
+        "acct_id", NUMBER, "action_code",
         "'CLOSED' AS status",
         f"{moment(run.time)} AS closed_dt",
         "true AS close_applied",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from closeout.operators import migration
+from closeout.operators import lineage, migration
 from closeout.operators.joins import lookup_join
 from closeout.plans.runs import Attempt, Expect, job
 from closeout.sources.scratch import materialize
@@ -18,15 +18,25 @@ _AUDIT = (
 
 @job
 def migrate_accounts(
-    run: Attempt, customer_accounts: DataFrame, account_map: DataFrame, feed: DataFrame
+    run: Attempt,
+    customer_accounts: DataFrame,
+    account_map: DataFrame,
+    feed: DataFrame,
+    follow_chains: bool = False,
 ) -> None:
     """Close mapped legacy rows in ``customer_accounts`` and open copies under the new numbers.
 
     Replaces ``migration_plan``, and appends ``migration_audit`` and ``migration_log``. Mappings
     whose counts differ are logged as warnings and don't stop the run.
+
+    With ``follow_chains``, each number moves straight to the ends of its chains, so that nothing is
+    opened under a number that is itself being replaced. Numbers that only lead into loops stay.
     """
     failure = {"event_code": "RUN_FAILED", "event_type": "ERROR"}
     run.log_errors_to("migration_log", _LOG, lambda message: failure | {"message": message})
+    if follow_chains:
+        ends = lineage.resolve_successors(account_map).where("final_acct IS NOT NULL")
+        account_map = materialize(ends.selectExpr("legacy_acct", "final_acct AS new_acct")).rows
     plan = run.replace(
         "migration_plan",
         migration.classify_mappings(customer_accounts, account_map, feed),

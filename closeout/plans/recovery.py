@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from closeout.functions.codes import UNKNOWN_REASON
 from closeout.operators import history
-from closeout.operators.closing import merge_changes
+from closeout.operators.updates import merge_changes
 from closeout.plans.closure import Closure
 from closeout.plans.runs import Attempt, Cancelled, Expect, job
 from closeout.sources.warehouse import NOTES

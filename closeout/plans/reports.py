@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from closeout.functions.codes import moment
+from closeout.functions.sql_text import moment
 from closeout.operators import risk
 from closeout.operators.dictionary import column_dictionary
 from closeout.plans.runs import Attempt, job

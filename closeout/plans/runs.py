@@ -13,7 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import moment
+from closeout.functions.sql_text import moment
 from closeout.operators.joins import fits_broadcast
 from closeout.sources.literals import literal_rows
 from closeout.sources.scratch import scratch_folder, write_table
@@ -52,7 +52,7 @@ class Cancelled(Exception):
 
 
 class CheckFailed(RuntimeError):
-    """What a job wrote is not what it had decided, so none of it is published."""
+    """What a job wrote is not what it had decided, or is out of date, so none of it is published."""
 
 
 class Expect(NamedTuple):
@@ -183,6 +183,10 @@ class Attempt:
         for _, future in self._unpublished:
             future.result()
         outputs = [output for output, _ in self._unpublished]
+        if outputs:
+            tables = {output.table for output in outputs}
+            if overtaken := tables & self.warehouse.changed_since(self._events[0]):
+                raise CheckFailed(f"Another run has changed {', '.join(sorted(overtaken))} meanwhile")
         now = utc_now().isoformat()
         event = Event(self.id, self._job_name, now, status, self.user, comments, final, outputs)
         self.warehouse.record(event)
@@ -211,6 +215,9 @@ class Attempt:
     def _abandon(self, message: str) -> None:
         wait([future for _, future in self._unpublished])
         self._unpublished = []
+        # Storage can report an error for a write that it did complete. The verdict then stands.
+        if self.warehouse.events_of(self.id)[-1].final:
+            return
         self._log_error(message)
         self.publish("FAILED", message)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from closeout.functions.codes import moment
+from closeout.functions.sql_text import moment
 from closeout.operators import policies, tracking
 from closeout.plans.closure import Closure
 from closeout.plans.runs import Attempt, job

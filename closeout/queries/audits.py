@@ -10,8 +10,8 @@ from closeout.queries.settings import RUN_TIME, new_run, read, read_for_update
 
 SCORE_FROM = datetime(2024, 1, 1)
 _REPORTED = (
-    *("audit_id", "run_id", "run_dt", "acct_id", "acct_number", "action_type"),
-    *("prev_status", "new_status", "status_flag", "status_details"),
+    "audit_id", "run_id", "run_dt", "acct_id", "acct_number", "action_type",
+    "prev_status", "new_status", "status_flag", "status_details",
 )
 
 
@@ -82,6 +82,6 @@ def merge_reviewed_changes(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_for_update(spark, folder, "accounts", "reviewed_changes")
     master = recovery.merge_reviewed_changes(new_run(spark), *inputs).annotated("accounts")
     return master.select(
-        *("acct_id", "acct_number", "acct_type", "status", "customer_name"),
-        *("open_dt", "closed_dt", "merged"),
+        "acct_id", "acct_number", "acct_type", "status", "customer_name",
+        "open_dt", "closed_dt", "merged",
     )

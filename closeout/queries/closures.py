@@ -4,23 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closeout.operators.tracking import EMPTY_LIST_CODE
 from closeout.plans import group_closures, request_files, tracked_closures, whole_run_closures
-from closeout.queries.settings import new_run, read, read_for_update
+from closeout.queries.settings import RUN_STAMP, new_run, read, read_for_update
 
 _LISTED = ("accounts", "close_requests")
 _HELD = (*_LISTED, "account_holds")
-_STAMP = ("run_id", "run_dt")
 
 
 def close_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The default closure: the outcome for each row of a requested group, and each unknown number."""
     result = group_closures.close_matrix(new_run(spark), *read_for_update(spark, folder, *_HELD))
-    return result.table("close_outcomes").drop(*_STAMP)
+    return result.table("close_outcomes").drop(*RUN_STAMP)
 
 
 def close_active_only(spark: SparkSession, folder: str) -> DataFrame:
     """The default closure, with outcomes for the active rows only."""
     result = group_closures.close_active_only(new_run(spark), *read_for_update(spark, folder, *_HELD))
-    return result.table("close_outcomes").drop(*_STAMP)
+    return result.table("close_outcomes").drop(*RUN_STAMP)
 
 
 def close_with_reasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,32 +27,32 @@ def close_with_reasons(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_for_update(spark, folder, *_LISTED)
     audit = group_closures.close_with_reasons(new_run(spark), *inputs).table("reason_audit")
     presence = ("in_requests", "in_master", "main_exists", "sub_exists")
-    return audit.drop("status_details", "action_type", *presence, *_STAMP)
+    return audit.drop("status_details", "action_type", *presence, *RUN_STAMP)
 
 
 def close_sub_first(spark: SparkSession, folder: str) -> DataFrame:
     """The action and outcome of every row when the whole master is closed, subs first."""
     inputs = read_for_update(spark, folder, "accounts", "account_holds")
-    return group_closures.close_sub_first(new_run(spark), *inputs).table("row_actions").drop(*_STAMP)
+    return group_closures.close_sub_first(new_run(spark), *inputs).table("row_actions").drop(*RUN_STAMP)
 
 
 def close_direct(spark: SparkSession, folder: str) -> DataFrame:
     """One outcome per request of the closure without an eligibility test."""
     result = group_closures.close_direct(new_run(spark), *read_for_update(spark, folder, *_HELD))
-    return result.table("request_log").drop(*_STAMP)
+    return result.table("request_log").drop(*RUN_STAMP)
 
 
 def close_unconditional(spark: SparkSession, folder: str) -> DataFrame:
     """Before and after images of the rows closed without an eligibility test."""
     inputs = read_for_update(spark, folder, *_HELD)
     result = group_closures.close_unconditional(new_run(spark), *inputs)
-    return result.table("account_changes").drop("phase", *_STAMP)
+    return result.table("account_changes").drop("phase", *RUN_STAMP)
 
 
 def failure_log(spark: SparkSession, folder: str) -> DataFrame:
     """The requested groups that a hold vetoes, with phase, error number and message."""
     result = group_closures.log_failures(new_run(spark), *read(spark, folder, *_HELD))
-    return result.table("close_failures").drop(*_STAMP)
+    return result.table("close_failures").drop(*RUN_STAMP)
 
 
 def close_planned(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,27 +65,27 @@ def close_batches_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """What each batch of a backlog finds and closes, given the batches before it."""
     inputs = read_for_update(spark, folder, *_LISTED)
     result = group_closures.close_batches_in_order(new_run(spark), *inputs)
-    return result.table("batch_log").drop(*_STAMP)
+    return result.table("batch_log").drop(*RUN_STAMP)
 
 
 def close_valid_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The closed rows and rejected groups of the valid-groups closure."""
     inputs = read_for_update(spark, folder, *_LISTED)
     result = group_closures.close_valid_groups(new_run(spark), *inputs)
-    return result.table("valid_group_log").drop(*_STAMP)
+    return result.table("valid_group_log").drop(*RUN_STAMP)
 
 
 def close_checked(spark: SparkSession, folder: str) -> DataFrame:
     """The action log of the closure that rejects inconsistent groups."""
     result = group_closures.close_checked(new_run(spark), *read_for_update(spark, folder, *_LISTED))
-    return result.table("action_log").drop(*_STAMP)
+    return result.table("action_log").drop(*RUN_STAMP)
 
 
 def close_forced(spark: SparkSession, folder: str) -> DataFrame:
     """The action log of that closure with the override on, so that no group is rejected."""
     inputs = read_for_update(spark, folder, *_LISTED)
     result = group_closures.close_checked(new_run(spark), *inputs, override=True)
-    return result.table("action_log").drop(*_STAMP)
+    return result.table("action_log").drop(*RUN_STAMP)
 
 
 def close_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,14 +98,14 @@ def close_set_based(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the all-or-nothing closure closed, or would have closed if it was cancelled."""
     inputs = read_for_update(spark, folder, *_LISTED)
     audit = whole_run_closures.close_set_based(new_run(spark), *inputs).table("change_audit")
-    return audit.where("action_type <> 'SKIP'").drop("duplicate_override", *_STAMP)
+    return audit.where("action_type <> 'SKIP'").drop("duplicate_override", *RUN_STAMP)
 
 
 def close_set_based_retry(spark: SparkSession, folder: str) -> DataFrame:
     """Each group's counts against the audit, after closing without the groups that cancel a run."""
     inputs = read_for_update(spark, folder, *_LISTED)
     recon = whole_run_closures.close_set_based_retry(new_run(spark), *inputs).table("close_recon")
-    shown = recon.drop("has_duplicates", "eligible_close", *_STAMP)
+    shown = recon.drop("has_duplicates", "eligible_close", *RUN_STAMP)
     return shown.withColumnRenamed("blocks_run", "set_aside")
 
 
@@ -115,7 +114,7 @@ def close_duplicate_guarded(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_for_update(spark, folder, *_LISTED)
     result = whole_run_closures.close_duplicate_checked(new_run(spark), *inputs)
     return result.table("close_recon").selectExpr(
-        *("acct_number", "has_duplicates", "eligible_close", "action_type"),
+        "acct_number", "has_duplicates", "eligible_close", "action_type",
         "total_active_eligible AS expected_to_close",
         "actual_total_updated AS actual_closed",
         f"{result.succeeded} AS committed",
@@ -128,13 +127,13 @@ def close_duplicate_override(spark: SparkSession, folder: str) -> DataFrame:
     result = whole_run_closures.close_duplicate_checked(
         new_run(spark), *inputs, override=True, ignore_other_types=True
     )
-    return result.table("override_decisions").drop(*_STAMP)
+    return result.table("override_decisions").drop(*RUN_STAMP)
 
 
 def close_strict(spark: SparkSession, folder: str) -> DataFrame:
     """The validity log of the closure that one invalid row blocks."""
     inputs = read_for_update(spark, folder, *_LISTED)
-    return whole_run_closures.close_strict(new_run(spark), *inputs).table("validity_log").drop(*_STAMP)
+    return whole_run_closures.close_strict(new_run(spark), *inputs).table("validity_log").drop(*RUN_STAMP)
 
 
 def close_strict_retry(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,7 +141,7 @@ def close_strict_retry(spark: SparkSession, folder: str) -> DataFrame:
     inputs = read_for_update(spark, folder, *_LISTED)
     master = whole_run_closures.close_strict_retry(new_run(spark), *inputs).annotated("accounts")
     return master.selectExpr(
-        *("acct_id", "acct_number", "acct_type", "status", "closed_dt", "modify_dt", "modify_user"),
+        "acct_id", "acct_number", "acct_type", "status", "closed_dt", "modify_dt", "modify_user",
         "CASE WHEN changed THEN 'CLOSED' WHEN set_aside THEN 'SET_ASIDE' ELSE 'KEPT' END AS row_action",
     )
 
@@ -151,7 +150,7 @@ def close_singletons(spark: SparkSession, folder: str) -> DataFrame:
     """Before and after images of the requested accounts that stand alone and were closed."""
     inputs = read_for_update(spark, folder, *_LISTED)
     result = whole_run_closures.close_singletons(new_run(spark), *inputs)
-    return result.table("account_changes").drop("phase", *_STAMP)
+    return result.table("account_changes").drop("phase", *RUN_STAMP)
 
 
 def close_flagged(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,6 +186,6 @@ def close_from_files(spark: SparkSession, folder: str) -> DataFrame:
     accounts, lines = read_for_update(spark, folder, "accounts", "inbound_lines")
     master = request_files.close_from_files(new_run(spark), lines, accounts).annotated("accounts")
     return master.select(
-        *("acct_id", "acct_number", "acct_type", "status", "customer_name", "address"),
-        *("open_dt", "closed_dt", "changed"),
+        "acct_id", "acct_number", "acct_type", "status", "customer_name", "address",
+        "open_dt", "closed_dt", "changed",
     )

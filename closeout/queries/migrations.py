@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closeout.operators import lineage, migration, sync
 from closeout.plans import migrations, syncs
-from closeout.queries.settings import RUN_TIME, new_run, read, read_for_update
+from closeout.queries.settings import RUN_STAMP, RUN_TIME, new_run, read, read_for_update
 from closeout.sources.scratch import materialize
 
 _INPUTS = ("customer_accounts", "account_map", "migrated_feed")
 _ACCOUNT = (
-    *("account_number", "account_type", "customer_name", "address"),
-    *("open_date", "close_date", "status"),
+    "account_number", "account_type", "customer_name", "address",
+    "open_date", "close_date", "status",
 )
-_STAMP = ("run_id", "run_dt")
 
 
 def classify_mappings(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,16 +46,23 @@ def migrate_accounts(spark: SparkSession, folder: str) -> DataFrame:
     return result.annotated("customer_accounts").select(*_ACCOUNT, "row_action")
 
 
+def migrate_to_final_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The master after a migration that takes each number straight to the ends of its chains."""
+    inputs = read_for_update(spark, folder, *_INPUTS)
+    result = migrations.migrate_accounts(new_run(spark), *inputs, follow_chains=True)
+    return result.annotated("customer_accounts").select(*_ACCOUNT, "row_action")
+
+
 def migration_log(spark: SparkSession, folder: str) -> DataFrame:
     """The events that a committed migration logged."""
     result = migrations.migrate_accounts(new_run(spark), *read_for_update(spark, folder, *_INPUTS))
-    return result.table("migration_log").drop(*_STAMP)
+    return result.table("migration_log").drop(*RUN_STAMP)
 
 
 def migration_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The before and after states that a committed migration audited."""
     result = migrations.migrate_accounts(new_run(spark), *read_for_update(spark, folder, *_INPUTS))
-    return result.table("migration_audit").drop(*_STAMP)
+    return result.table("migration_audit").drop(*RUN_STAMP)
 
 
 def close_and_open(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +75,7 @@ def close_and_open(spark: SparkSession, folder: str) -> DataFrame:
 def close_and_open_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The stored audit rows of one close-and-open run."""
     result = migrations.close_and_open(new_run(spark), *read_for_update(spark, folder, *_INPUTS))
-    return result.table("close_open_audit").drop("error_message", *_STAMP)
+    return result.table("close_open_audit").drop("error_message", *RUN_STAMP)
 
 
 def repoint_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +110,7 @@ def sync_preview(spark: SparkSession, folder: str) -> DataFrame:
 def sync_validated(spark: SparkSession, folder: str) -> DataFrame:
     """The expected and actual update counts of a sync, and whether it was committed."""
     inputs = read_for_update(spark, folder, "customer_records", "accounts")
-    return syncs.sync_validated(new_run(spark), *inputs).table("sync_counts").drop(*_STAMP)
+    return syncs.sync_validated(new_run(spark), *inputs).table("sync_counts").drop(*RUN_STAMP)
 
 
 def sync_retry(spark: SparkSession, folder: str) -> DataFrame:

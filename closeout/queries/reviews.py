@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from closeout.operators import closure_logs, groups, policies, reconcile, review
+from closeout.operators import closure_logs, groups, input_checks, policies, reconcile, review
 from closeout.operators.closing import planned_rows
 from closeout.queries.settings import RUN_TIME, RUN_USER, read
 
@@ -29,17 +29,17 @@ def input_guards(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The number that each request for an unknown one probably meant."""
-    return review.request_corrections(*read(spark, folder, *_LISTED))
+    return input_checks.request_corrections(*read(spark, folder, *_LISTED))
 
 
 def hold_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each hold stops a closure, or why it does not."""
-    return review.hold_effects(*read(spark, folder, *_LISTED, "account_holds"))
+    return input_checks.hold_effects(*read(spark, folder, *_LISTED, "account_holds"))
 
 
 def merge_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The reviewed closures that are incomplete, or that the master has overtaken."""
-    return review.merge_conflicts(*read(spark, folder, "accounts", "reviewed_changes"))
+    return input_checks.merge_conflicts(*read(spark, folder, "accounts", "reviewed_changes"))
 
 
 def review_queue(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ def mask_account_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The master with numbers, names and addresses masked, and the lengths that they keep."""
     result = sample_data.mask_account_columns(new_run(spark), *read(spark, folder, "accounts"))
     return result.table("masked_accounts").selectExpr(
-        *("acct_id", "acct_type", "status", "acct_number", "customer_name", "address"),
+        "acct_id", "acct_type", "status", "acct_number", "customer_name", "address",
         "length(acct_number) AS number_length",
         "length(customer_name) AS name_length",
         "length(address) AS address_length",

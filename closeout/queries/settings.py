@@ -12,6 +12,8 @@ from closeout.streaming.micro_batches import Stream
 
 RUN_TIME = datetime(2024, 1, 31)
 RUN_USER = "batch"
+# The columns that every log row is stamped with. They are the same on all rows of a query.
+RUN_STAMP = ("run_id", "run_dt")
 
 
 def read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -13,9 +13,9 @@ def stream_close_requests(spark: SparkSession, folder: str) -> DataFrame:
     accounts, holds = read_for_update(spark, folder, "accounts", "account_holds")
     requests.close_on_arrival(stream, arriving, accounts, holds).awaitTermination()
     return stream.warehouse.read("account_changes").selectExpr(
-        *("acct_id", "acct_number", "acct_type"),
+        "acct_id", "acct_number", "acct_type",
         "IF(phase = 1, 'CLOSE_SUB', 'CLOSE_MAIN') AS action_type",
-        *("prev_status", "new_status", "new_closed_dt"),
+        "prev_status", "new_status", "new_closed_dt",
     )
 
 
@@ -39,8 +39,8 @@ def stream_committed_changes(spark: SparkSession, folder: str) -> DataFrame:
     audit, events = tables.stream("close_audit"), tables.stream("run_events")
     monitors.release_committed_changes(stream, audit, events).awaitTermination()
     return stream.warehouse.read("account_states").select(
-        *("acct_id", "acct_number", "audit_id", "run_id", "run_dt"),
-        *("new_status", "new_closed_dt", "released_changes"),
+        "acct_id", "acct_number", "audit_id", "run_id", "run_dt",
+        "new_status", "new_closed_dt", "released_changes",
     )
 
 

@@ -11,7 +11,8 @@ def read_lines(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """The files directly in a folder, as rows of the ``inbound_lines`` table.
 
     Large files are read in parallel blocks. A line's number is its place in its block plus the
-    lines of the blocks before it, so no file has to pass through one task.
+    lines of the blocks before it, so no file has to pass through one task. The raw lines are held
+    in a scratch table until the application ends.
     """
     lines = materialize(
         spark.read.text(str(folder)).selectExpr(

@@ -3,7 +3,8 @@
 Plain Parquet has neither updates nor transactions. So a run writes each output to a new folder,
 ``<table>/run-<id>-<suffix>``, and then records one event that lists those folders. Readers trust
 only what an event lists. Hence the outputs of a run appear together or not at all, a stopped run
-leaves nothing visible, and nothing is ever overwritten. One run may write at a time.
+leaves nothing visible, and nothing is ever overwritten. Runs that change the same table must
+take turns: one that finds itself overtaken fails rather than undo the other's work.
 """
 
 import json
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -107,6 +109,12 @@ class Warehouse:
         """The events of one run, oldest first; none if the run id is unused."""
         return list(self._events(f"*.run-{run_id}.json"))[::-1]
 
+    def changed_since(self, event: Event) -> set[str]:
+        """The tables, logs aside, that other runs have published since an event."""
+        later = takewhile(lambda other: other != event, self._events())
+        outputs = (output for other in later if other.run_id != event.run_id for output in other.outputs)
+        return {output.table for output in outputs if output.mode != Mode.APPEND}
+
     def record(self, event: Event) -> None:
         """Add an event, which publishes the outputs that it lists."""
         newest = next(self._journal.names_descending("*.json"), "0")

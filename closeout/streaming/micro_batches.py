@@ -36,12 +36,11 @@ class Stream:
         """Call ``job(run, batch, *args)`` with the new or updated rows of each micro-batch."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            if any(event.final for event in self.warehouse.events_of(batch_id)):
-                # It was published before the stop, but Spark's own state still has to advance.
+            is_replay = any(event.final for event in self.warehouse.events_of(batch_id))
+            job(Run(self.warehouse, batch_id, self.time or utc_now(), self.user, commit=True), batch, *args)
+            if is_replay:
+                # The job has skipped the batch as published, but Spark's own state must still advance.
                 batch.write.format("noop").mode("append").save()
-                return
-            run = Run(self.warehouse, batch_id, self.time or utc_now(), self.user, commit=True)
-            job(run, batch, *args)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

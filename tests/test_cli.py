@@ -1,9 +1,11 @@
 """The command line, from files on disk to published tables."""
 
+import inspect
+
 import pytest
 
 from closeout import cli
-from tests.support import NOW, bag, group_rows, values, write_tables
+from tests.support import NOW, bag, group_rows, master, values, write_tables
 
 
 @pytest.fixture
@@ -47,6 +49,13 @@ def test_a_stream_catches_up_and_stops(tmp_path, warehouse, folders):
     assert values(warehouse.read("account_changes"), "acct_number") == ["b"]
 
 
+def test_an_input_can_be_a_catalog_table(spark, capsys):
+    master(spark, lonely="S+", paired="M+ S+").createOrReplaceTempView("ledger")
+    assert cli.main(["report", "find_orphans", "--accounts", "table:ledger"]) == 0
+    shown = capsys.readouterr().out
+    assert "lonely" in shown and "paired" not in shown
+
+
 def test_a_missing_table_is_named(warehouse):
     with pytest.raises(SystemExit, match="No table accounts"):
         cli.main(["run", "close_matrix", "--warehouse", warehouse.root, "--run-id", "1"])
@@ -60,7 +69,7 @@ def test_every_report_runs_from_the_command_line(spark, folders, report, capsys)
 
 def test_every_job_finds_all_of_its_arguments(folders, monkeypatch):
     def bind(spark, options):
-        cli.inspect.signature(options.function).bind(None, **cli._arguments(spark, options))
+        inspect.signature(options.function).bind(None, **cli._arguments(spark, options))
         return 0
 
     monkeypatch.setattr(cli, "_run", bind)

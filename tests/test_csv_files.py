@@ -55,7 +55,8 @@ def test_lines_keep_their_numbers_and_order_when_files_are_split(spark, tmp_path
 
 def test_tables_survive_being_written_as_csv_and_read_back(spark, tmp_path):
     schema = "id bigint, name string, at timestamp_ntz"
-    rows = frame(spark, schema, [(1, ' a "b", c\\d\ne ', NOW.replace(microsecond=123456)), (2, None, None), (3, "Жук", NOW)])
+    awkward = (1, ' a "b", c\\d\ne ', NOW.replace(microsecond=123456))
+    rows = frame(spark, schema, [awkward, (2, None, None), (3, "Жук", NOW)])
     write_csv(rows, tmp_path / "out")
     assert bag(read_csv(spark, tmp_path / "out", schema)) == bag(rows)
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):

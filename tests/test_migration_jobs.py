@@ -30,7 +30,8 @@ def test_a_migration_copies_extra_columns_and_audits_exact_states(run, warehouse
         migrations.migrate_accounts(run, *inputs)
     after = warehouse.read("customer_accounts")
     assert after.dtypes == inputs[0].dtypes
-    assert set(bag(after, "account_number", "close_date", "branch")) == {("old", NOW, 7), ("other", None, 7), ("new", None, 7)}
+    expected = {("old", NOW, 7): 1, ("other", None, 7): 1, ("new", None, 7): 1}
+    assert bag(after, "account_number", "close_date", "branch") == expected
     assert bag(warehouse.read("migration_audit")) == bag(preview.table("migration_audit"))
     assert values(warehouse.read("migration_log"), "event_code") == ["COUNTS_VERIFIED"]
 

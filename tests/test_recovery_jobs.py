@@ -35,9 +35,8 @@ def test_reviewed_rows_can_be_picked_three_ways(spark, run, warehouse, pick, mer
 
 
 def test_a_retry_extends_the_audit_so_that_the_next_one_skips_its_successes(spark, run, warehouse):
-    audit = frame(
-        spark, "close_audit", [audit_row(10 + n, acct_number=number, status_flag="FAIL") for n, number in enumerate("ab")]
-    )
+    failures = [audit_row(10 + n, acct_number=number, status_flag="FAIL") for n, number in enumerate("ab")]
+    audit = frame(spark, "close_audit", failures)
     holds = frame(spark, "account_holds", [("b", "MAIN")])
     recovery.retry_failed_groups(run, audit, master(spark, a="M+ S+ S-", b="M+", c="M+"), holds)
 

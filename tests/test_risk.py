@@ -44,7 +44,9 @@ def test_scores_depend_on_neither_partitioning_nor_the_outcomes_being_scored(spa
     assert bag(reused.table("risk_scores"), "audit_id", "risk") == scores
 
 
-@pytest.mark.parametrize(("history", "risk"), [([], 0.5), (["FAIL"] * 3, 1), (["SUCCESS"], 0), (["FAIL", "SUCCESS"], 0.5)])
+@pytest.mark.parametrize(
+    ("history", "risk"), [([], 0.5), (["FAIL"] * 3, 1), (["SUCCESS"], 0), (["FAIL", "SUCCESS"], 0.5)]
+)
 def test_a_thin_or_one_sided_history_still_gives_a_probability(spark, run, history, risk):
     attempts = [(datetime(2023, 12, 1), flag) for flag in history] + [(NOW, "FAIL")]
     audit = [

@@ -20,7 +20,9 @@ def count_up(run, upto, fail=None):
     run.append("log", numbers)
     if fail == "rule":
         raise Cancelled("not today")
-    rows = numbers.selectExpr("IF(id = 1, raise_error('broken'), id) AS id" if fail == "task" else "id", "id > 0 AS big")
+    if fail == "task":
+        numbers = numbers.selectExpr("IF(id = 1, raise_error('broken'), id) AS id")
+    rows = numbers.selectExpr("id", "id > 0 AS big")
     run.replace_master("master", rows, ["big"], Expect("rows", "count(*)", 0 if fail == "check" else upto))
 
 
@@ -89,6 +91,32 @@ def test_a_run_killed_after_its_writes_leaves_nothing_visible(run, warehouse, mo
     assert warehouse.read("log").count() == 3
 
 
+def test_an_error_just_after_publication_does_not_reopen_the_run(run, warehouse, monkeypatch):
+    record = warehouse.record
+
+    def time_out_after_writing(event):
+        record(event)
+        if event.final:
+            raise TimeoutError
+
+    with monkeypatch.context() as patch, pytest.raises(TimeoutError):
+        patch.setattr(warehouse, "record", time_out_after_writing)
+        count_up(run, 3)
+    assert count_up(run, 3).succeeded
+    assert warehouse.read("log").count() == 3
+
+
+def test_a_run_that_is_overtaken_fails_and_keeps_the_other_ones_master(spark, run, warehouse):
+    @job
+    def dawdle(attempt):
+        attempt.replace("master", spark.range(9))
+        count_up(replace(run, id=2), 3)
+
+    with pytest.raises(CheckFailed, match="Another run has changed master"):
+        dawdle(run)
+    assert warehouse.read("master").count() == 3
+
+
 def test_a_cancelled_run_publishes_its_log_once_and_no_master(run, warehouse):
     for _ in range(2):
         result = count_up(run, 3, "rule")

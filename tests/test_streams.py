@@ -2,6 +2,7 @@
 
 import random
 from contextlib import nullcontext
+from dataclasses import replace
 from datetime import timedelta
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from closeout import Stream, Tables
 from closeout.plans import runs
+from closeout.plans.sample_data import generate_ids
 from closeout.queries import streams
 from closeout.queries.sql import statements
 from closeout.streaming import monitors
@@ -65,6 +67,13 @@ def test_shuffled_deliveries_and_crashes_change_nothing(spark, warehouse, tmp_pa
         assert sorted(row[0] for row in after - before) == values(result, "acct_id")
 
 
+def test_a_stream_refuses_a_warehouse_whose_run_ids_another_job_has_used(spark, run, warehouse, dirty):
+    generate_ids(replace(run, id=0), rows=1)
+    events = Tables(spark, dirty).stream("run_events")
+    with pytest.raises(StreamingQueryException, match="already belongs"):
+        monitors.watch_stalled_runs(Stream(warehouse), events).awaitTermination()
+
+
 def test_a_late_end_withdraws_an_alert(spark, warehouse, tmp_path):
     def alerts_after(*events):
         rows = [(run_id, NOW + timedelta(minutes=minute), status) for run_id, minute, status in events]
