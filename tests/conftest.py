@@ -7,9 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from closeout import Run, Warehouse
-from closeout.operators import joins
 from tests.dirty_tables import dirty_tables
-from tests.support import NOW, settings, write_tables
+from tests.support import NOW, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -52,14 +51,3 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def run(warehouse) -> Run:
     return Run(warehouse, 1, NOW, "tester", commit=True)
-
-
-@pytest.fixture
-def large_scale_joins(spark, monkeypatch):
-    """Make small tables take the path of large ones: no broadcasts, and many keys salted."""
-    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
-    monkeypatch.setattr(joins, "SALTS_PER_PARTITION", 1)
-    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}
-    with settings(spark, options):
-        yield

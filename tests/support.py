@@ -4,12 +4,14 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from closeout.operators import joins
 from closeout.sources.schemas import SCHEMAS
 
 NOW = datetime(2024, 1, 31)
@@ -96,3 +98,11 @@ def settings(spark: SparkSession, options: dict[str, str]):
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def large_scale_joins(spark: SparkSession):
+    """Make small tables take the path of large ones: no broadcasts, and many keys salted."""
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "3"}
+    with settings(spark, options), patch.multiple(joins, SAMPLE_FRACTION=1.0, MIN_HOT_ROWS=1, SALTS_PER_PARTITION=1):
+        yield

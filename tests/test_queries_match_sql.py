@@ -1,33 +1,44 @@
 """Every query that has SQL returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from closeout.queries.catalog import QUERIES
 from closeout.queries.sql import statements
-from tests.support import bag, in_duckdb
+from tests.support import bag, in_duckdb, large_scale_joins
 
 SQL = statements()
 
 
-def assert_matches_sql(spark, name, folder):
-    actual, expected = QUERIES[name](spark, str(folder)).toArrow(), in_duckdb(folder, SQL[name])
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    surplus, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
-    assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
-    return actual.num_rows
+@pytest.fixture(scope="module", params=["sample", "dirty", "empty"])
+def tables(request):
+    return request.param
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, samples, name):
-    assert assert_matches_sql(spark, name, samples / "sf0.01") > 0
+@pytest.fixture(scope="module")
+def folder(request, tables, samples):
+    return samples / "sf0.01" if tables == "sample" else request.getfixturevalue(tables)
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_dirty_tables_with_salted_joins(spark, dirty, large_scale_joins, name):
-    assert assert_matches_sql(spark, name, dirty) > 0
+@pytest.fixture(scope="module")
+def results(request, spark, tables, folder):
+    """The selected queries, run side by side: on small tables each leaves most cores idle."""
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+
+    def compute(name):
+        return QUERIES[name](spark, str(folder)).toArrow()
+
+    with large_scale_joins(spark) if tables == "dirty" else nullcontext(), ThreadPoolExecutor(6) as threads:
+        return {name: threads.submit(compute, name) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(spark, name, empty)
+def test_query_matches_its_sql(results, tables, folder, name):
+    actual, expected = results[name].result(), in_duckdb(folder, SQL[name])
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    surplus, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
+    assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
+    assert tables == "empty" or actual.num_rows > 0
