@@ -207,7 +207,9 @@ def _current(spark: SparkSession, options: argparse.Namespace, table: str) -> Da
             published = warehouse.read(table)
     if given is None or published is None:
         return published if given is None else given
-    return given.unionByName(published, True) if table in ("close_audit", "run_events") else published
+    if table in ("close_audit", "run_events"):
+        return given.unionByName(published, allowMissingColumns=True)
+    return published
 
 
 def _parser() -> argparse.ArgumentParser:

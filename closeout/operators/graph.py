@@ -35,7 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         merged = materialize(_merge_neighbours(edges, seed)).rows
         merges.append(merged)
-        between = _follow(_follow(edges, merged, "src"), merged, "dst", HotKeys(edges, "dst"))
+        # Once one end is renamed, the edges of a star are all alike but for this tag to salt them by.
+        tagged = edges.selectExpr("src", "dst", "hash(src, dst) AS tag")
+        between = _follow(_follow(tagged, merged, "src"), merged, "dst", HotKeys(edges, "dst"))
         undirected = between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
         edges, totals = materialize(undirected.where("src <> dst").distinct(), edges="count(*)")
         if not totals["edges"]:

@@ -10,6 +10,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType
+
+from closeout.functions.sql_text import quoted
 
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 5_000
@@ -74,14 +77,14 @@ def lookup_join(
     on: str | list[str],
     how: str = "inner",
     *,
-    spread: str = "spark_partition_id()",
+    spread: str | None = None,
     hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` with few rows per key (inner, left, semi or anti).
 
-    ``spread`` is SQL that tells the rows of a hot key apart, ideally a row id. It must give the
-    same value when a lost task is run again, which rules out random numbers. Joins of the same
-    rows can share ``hot``, the hot values of the first key column.
+    ``spread`` is SQL that tells the rows of a hot key apart, such as a row id; without it, all their
+    columns are read for that. Joins of the same rows can share ``hot``, the hot values of the first
+    key column.
     """
     keys = [on] if isinstance(on, str) else on
     if fits_broadcast(lookup):
@@ -90,7 +93,8 @@ def lookup_join(
         return F.broadcast(rows).join(lookup, keys)
     if estimated_bytes(lookup) <= MAX_HASHED_BYTES * shuffle_partitions(rows.sparkSession):
         lookup = lookup.hint("shuffle_hash")
-    rows, lookup = _salt(rows, lookup, keys[0], hot or HotKeys(rows, keys[0]), spread, "_salt")
+    hot = hot or HotKeys(rows, keys[0])
+    rows, lookup = _salt(rows, lookup, keys[0], hot, spread or _contents(rows), "_salt")
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -101,12 +105,21 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(left):
         return F.broadcast(left).join(right, key)
     hot_left, hot_right = HotKeys(left, key), HotKeys(right, key)
-    spread = "spark_partition_id(), struct(*)"
-    left, right = _salt(left, right, key, hot_left, spread, "_left_salt")
-    right, left = _salt(right, left, key, hot_right, spread, "_right_salt")
+    left, right = _salt(left, right, key, hot_left, _contents(left), "_left_salt")
+    right, left = _salt(right, left, key, hot_right, _contents(right), "_right_salt")
     return left.join(right, [key, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
+def _contents(rows: DataFrame) -> str:
+    """What tells rows without an id apart: their values and, for exact copies, their partition.
+
+    Unlike a random number, both are the same when a lost task is run again.
+    """
+    plain = (StringType, NumericType, DateType, TimestampNTZType)
+    names = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, plain))
+    return ", ".join(["spark_partition_id()", *names])
+
+
 def _salt_count(rows: DataFrame) -> int:
     return SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
 

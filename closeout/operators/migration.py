@@ -1,8 +1,8 @@
 """Account migration: legacy numbers close, and successors open under new numbers.
 
 The master here is ``customer_accounts``. It has no row id, and a row is active while its
-``close_date`` is null. All tests use the master as it was before the run, so chains of mappings
-are not followed; ``lineage`` deals with those.
+``close_date`` is null. Every decision rests on the master as it was before the run, so chains of
+mappings are not followed; ``lineage`` deals with those.
 """
 
 from datetime import datetime
@@ -47,6 +47,7 @@ def classify_mappings(customer_accounts: DataFrame, account_map: DataFrame, feed
         f"{IS_OPEN} AS is_open",
         f"{code('account_type')} = 'MAIN' AS is_main",
     )
+    # Taken targets are stacked under their legacy number, as the only rows with a null is_open.
     legacy = (
         rows.unionByName(taken.select("legacy_acct"), allowMissingColumns=True)
         .groupBy("legacy_acct")
@@ -80,7 +81,7 @@ def migrated_master(accounts: DataFrame, mappings: DataFrame, time: datetime) ->
     marked = _mark_closing(accounts, mappings).drop("is_mapped").withColumn("prev_status", F.col("status"))
     closed = {"close_date": F.expr(moment(time)), "status": F.lit("CLOSED")}
     inserts = rows_to_insert(accounts, mappings, time).selectExpr("*", "'INSERTED' AS row_action")
-    return update_where(marked, "row_action = 'CLOSED'", closed).unionByName(inserts, True)
+    return update_where(marked, "row_action = 'CLOSED'", closed).unionByName(inserts, allowMissingColumns=True)
 
 
 def count_check(mappings: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def migration_log(checked: DataFrame, accounts: DataFrame, account_map: DataFram
         "new_acct",
         f"stack({len(_EVENTS)}, {listed}) AS (event_code, event_type, message, happened)",
     )
-    known = accounts.selectExpr("account_number AS legacy_acct").distinct()
+    known = _known_numbers(accounts, account_map)
     skipped = lookup_join(account_map, known, "legacy_acct", "left_anti").selectExpr(
         "legacy_acct",
         "new_acct",
@@ -177,7 +178,7 @@ def close_and_open(
     mapped numbers, closed now or earlier.
     """
     pairs = account_map.select("legacy_acct", "new_acct").dropna()
-    known = accounts.selectExpr("account_number AS legacy_acct").distinct()
+    known = _known_numbers(accounts, account_map)
     targets = lookup_join(pairs, known, "legacy_acct", "left_semi")
     sightings = (
         accounts.selectExpr("account_number", "true AS in_master", "false AS is_target")
@@ -240,6 +241,11 @@ def repoint_customers(customers: DataFrame, moves: DataFrame) -> DataFrame:
     return update_where(rows, "outcome = 'REPOINTED'", {"acct": F.col("successor")}).drop("successor")
 
 
+def _known_numbers(accounts: DataFrame, account_map: DataFrame) -> DataFrame:
+    numbers = accounts.selectExpr("account_number AS legacy_acct")
+    return prefilter(numbers, "legacy_acct", account_map).distinct()
+
+
 def _legacy_numbers(mappings: DataFrame) -> DataFrame:
     return mappings.selectExpr("legacy_acct AS account_number").distinct()
 

@@ -4,8 +4,11 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 
+from closeout.functions.sql_text import quoted
+from closeout.operators.joins import shuffle_partitions
 from closeout.sources.scratch import materialize
 
+FEW_COPIES = 10
 COPIES_PER_CHUNK = 10_000
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _PLACE_IN_PARTITION = f"monotonically_increasing_id() & {2**33 - 1}"
@@ -34,12 +37,10 @@ def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
     Rows with many copies are first cut into chunks that are dealt out over the cluster.
     """
     size = COPIES_PER_CHUNK
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    few = rows.where(f"{times} BETWEEN 1 AND {size}").selectExpr("*", "0L AS _from")
-    many = (
-        rows.where(f"{times} > {size}")
-        .selectExpr("*", f"explode(sequence(0L, {times} - 1L, {size}L)) AS _from")
-        .repartition(partitions, "_from", times)
+    few = rows.where(f"{times} BETWEEN 1 AND {FEW_COPIES}").selectExpr("*", "0L AS _from")
+    chunks = rows.where(f"{times} > {FEW_COPIES}").selectExpr(
+        "*", f"explode(sequence(0L, {times} - 1L, {size}L)) AS _from"
     )
+    many = chunks.repartition(shuffle_partitions(rows.sparkSession), *map(quoted, chunks.columns))
     copies = f"explode(sequence(_from, least(_from + {size}, {times}) - 1)) AS {name}"
     return few.unionByName(many).selectExpr("*", copies).drop("_from")

@@ -3,7 +3,7 @@
 They disagree on purpose. An active main with an active sub closes under the matrix, is rejected
 by the group check and blocks a whole strict run. Each ``decide_*`` function returns a plan (see
 ``closing``) and changes nothing; the conditions use the measures of ``groups``. Policies that
-also label single rows have a ``label_*`` function for the planned rows.
+also label single rows do so with a table of their own or a ``label_*`` function.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -22,6 +22,7 @@ HAS_ACTIVE_DUPLICATES = "(active_mains > 1 OR active_subs > 1)"
 
 # --- Group by group: a failed group does not stop the others ---
 
+# The eligibility and action codes of the default policy.
 _ONE_ACTIVE_MAIN = (
     ("active_mains = 1 AND active_subs > 0", "ELIGIBLE_CLOSE", "CLOSE_SUB_AND_MAIN"),
     ("active_mains = 1", "ELIGIBLE_CLOSE", "CLOSE_MAIN"),
@@ -51,6 +52,7 @@ def decide_active_only(
     return plan_unless_held(ACTIVE_ONLY.label(groups), ELIGIBLE, *ACTIVE_ONLY.outputs)
 
 
+# The nine reason codes of the audit.
 _ACTIVE_MAIN_REASONS = (
     ("active_mains = 1 AND active_subs > 0", "MAIN_ACTIVE_SUB_ACTIVE"),
     ("active_mains = 1 AND subs = 0", "MAIN_ACTIVE_NO_SUB"),
@@ -76,6 +78,7 @@ def decide_reason_codes(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     return to_plan(groups, ELIGIBLE, *counts, *REASONS.outputs, *actions.outputs, any_type=True)
 
 
+# The group reasons and row action codes of the sub-first policy.
 SUB_FIRST_REASONS = DecisionTable(
     ["eligibility_reason"],
     ("active_mains > 1", "INVESTIGATE"),
@@ -110,6 +113,7 @@ def decide_direct(
 
 
 _NOTHING_ACTIVE = "Every row of the group is inactive already"
+# The action codes of a stored plan.
 ACTIONS = DecisionTable(
     ["action_code", "action_desc"],
     ("total_rows = 0", "NOT_FOUND", "The master has no row with this number"),
@@ -161,6 +165,7 @@ def decide_batches_in_order(accounts: DataFrame, requests: DataFrame) -> DataFra
     return to_plan(groups, HAS_CLOSE_ACTION, "action_code", "first_batch", "active_others")
 
 
+# The codes and log texts of the four inconsistent states of a group.
 _BLOCKED_MAIN_ERRORS = DecisionTable(
     ["group_error", "error_text"],
     (
@@ -208,6 +213,7 @@ def decide_valid_groups(
 
 # --- Whole run: one invalid group cancels everything ---
 
+# The action codes and audit texts of the set-based policy.
 SET_BASED = DecisionTable(
     ["action_type", "eligibility_reason"],
     ("active_mains > 0 AND active_subs > 0", "CLOSE_SUB_AND_MAIN", "Main active, sub active"),
@@ -252,6 +258,7 @@ def _whole_run_plan(
     )
 
 
+# The row labels of the strict policy.
 ROW_VALIDITY = DecisionTable(
     ["close_status"],
     (f"{IS_SUB} AND NOT has_main", "ORPHAN_SUB_NO_MAIN"),
@@ -313,6 +320,7 @@ def label_row_flags(rows: DataFrame, accounts: DataFrame, hot: HotKeys | None =
     )
 
 
+# The row action codes of the quarantine policy.
 QUARANTINE_ACTIONS = DecisionTable(
     ["action_code"],
     ("same_type > 1", "DUPLICATE"),

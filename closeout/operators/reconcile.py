@@ -87,7 +87,7 @@ def expected_against_actual(reviewed: DataFrame, accounts: DataFrame) -> DataFra
         "coalesce(sum(expected_to_close), 0) AS expected_to_close",
         "coalesce(sum(actual_closed), 0) AS actual_closed",
     )
-    levels = by_number.selectExpr("'GROUP' AS level", "*").unionByName(total, True)
+    levels = by_number.selectExpr("'GROUP' AS level", "*").unionByName(total, allowMissingColumns=True)
     return levels.selectExpr("*", "expected_to_close = actual_closed AS balanced")
 
 

@@ -59,7 +59,7 @@ def audited_accounts(audit: DataFrame) -> DataFrame:
         "stack(2, 'DAY', day, 'MONTH', trunc(day, 'month')) AS (level, period_start)", "n", "sketch"
     )
     by_period = periods.groupBy("level", "period_start").agg(*map(F.expr, measures))
-    return by_period.unionByName(days.selectExpr("'TOTAL' AS level", *measures), True)
+    return by_period.unionByName(days.selectExpr("'TOTAL' AS level", *measures), allowMissingColumns=True)
 
 
 def _sketch(column: str) -> str:

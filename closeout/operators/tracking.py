@@ -102,5 +102,5 @@ def resumed_state(progress: DataFrame, plan: DataFrame, rows: DataFrame, time: d
         "IF(listed_dt IS NULL, 'NEW', 'RESUMED') AS origin",
         "rows_closed",
     )
-    kept = progress.join(plan, NUMBER, "left_anti")
-    return ran.unionByName(kept.selectExpr("*", "'KEPT' AS origin", "0L AS rows_closed"), True)
+    kept = progress.join(plan, NUMBER, "left_anti").selectExpr("*", "'KEPT' AS origin", "0L AS rows_closed")
+    return ran.unionByName(kept, allowMissingColumns=True)

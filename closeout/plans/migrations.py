@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from closeout.operators import lineage, migration
-from closeout.operators.joins import lookup_join
 from closeout.plans.runs import Attempt, Expect, job
 from closeout.sources.scratch import materialize
 from closeout.sources.warehouse import NOTES
@@ -76,8 +75,8 @@ def repoint_customers(
     """Point the account links in ``customer_records`` at their successors, holding back splits."""
     mappings = migration.classify_mappings(customer_accounts, account_map, feed)
     moves = materialize(migration.successors(mappings)).rows
-    unambiguous = moves.where("successor_count = 1").select("acct")
-    expected = lookup_join(customers.select("acct"), unambiguous, "acct", "left_semi").count()
+    to_move = customers.groupBy("acct").count().join(moves.where("successor_count = 1"), "acct")
+    (expected,) = to_move.selectExpr("coalesce(sum(count), 0)").first()
     run.replace_master(
         "customer_records",
         migration.repoint_customers(customers, moves),

@@ -38,10 +38,11 @@ def release_committed_changes(stream: Stream, audit: DataFrame, events: DataFram
     Changes wait in ``held_changes`` until their run is in ``succeeded_runs``. A join of the two
     streams would instead keep every change as state for good, with a whole run in one partition.
     """
-    changes = audit.where(f"{history.IS_CHANGE} AND run_id IS NOT NULL")
+    changes = audit.where(f"{history.IS_CHANGE} AND run_id IS NOT NULL").select(
+        "acct_id", "run_dt", "audit_id", *_STATE
+    )
     successes = events.where("status = 'SUCCESS'").select("run_id")
-    both = changes.select("acct_id", "run_dt", "audit_id", *_STATE).unionByName(successes, True)
-    return stream.start(both, release_changes)
+    return stream.start(changes.unionByName(successes, allowMissingColumns=True), release_changes)
 
 
 @job

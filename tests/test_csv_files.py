@@ -6,6 +6,7 @@ from closeout.operators.intake import parse_requests
 from closeout.sources.csv_files import read_csv, read_lines, write_csv, write_lines
 from tests.support import NOW, bag, frame, settings
 
+# Request lines made up for the test, many of them broken on purpose, with what each must give.
 LINES = {
     "007,01,open": ("OK", "007", 1, "open"),
     '" 7,""a"" ", 2 ,""': ("OK", '7,"a"', 2, None),

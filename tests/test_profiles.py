@@ -7,11 +7,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from closeout.operators import quality, sketches
+from closeout.operators import dialects, quality, sketches
 from closeout.plans import reports
 from closeout.queries import audits, profiles
 from closeout.sources.schemas import MASTERS, SCHEMAS
-from tests.support import bag, frame, in_duckdb
+from tests.support import NOW, bag, frame, in_duckdb
 
 
 @pytest.fixture(params=["sample", "dirty", "empty"])
@@ -97,6 +97,14 @@ def test_heavy_groups_on_the_very_edge_are_found_among_noise(spark):
     assert_heavy_groups_are_right(sketches.heavy_groups(accounts), accounts)
 
 
+def test_a_further_encoding_needs_only_a_mapping(spark):
+    rows = frame(spark, "Account string, CloseDate timestamp_ntz", [("a", None), ("b", NOW)])
+    dialect = {"acct_number": "Account", "status": "IF(CloseDate IS NULL, 'ACTIVE', 'CLOSED')"}
+    normalized = dialects.normalize_accounts(rows, dialect)
+    assert normalized.dtypes == list(dialects.CANONICAL.items())
+    assert values(normalized, "status", "acct_number") == ["ACTIVE", "CLOSED"]
+
+
 def test_constraints_are_parameters(spark):
     rows = frame(spark, "id int, a string, b int", [(1, "xx", 1), (2, "xx", 1), (3, "x", None), (4, "x", None)])
     found = quality.constraint_violations(rows, "id", ["a", "b"], "true", required=["b"], max_lengths={"a": 1})

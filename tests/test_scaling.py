@@ -1,12 +1,17 @@
 """Hot keys are spread, numbering is distributed, and plans avoid what cannot scale."""
 
+from contextlib import nullcontext
+from dataclasses import replace
+
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from closeout import Tables
 from closeout.operators import joins, numbering, policies
+from closeout.plans.group_closures import close_matrix
 from closeout.queries.catalog import QUERIES
-from tests.support import bag, settings
+from tests.support import bag, large_scale_joins, settings
 
 PARTITIONS = 16
 
@@ -73,6 +78,22 @@ def test_a_short_list_filters_the_master_before_it_is_aggregated(spark, samples,
     assert bag(filtered) == bag(whole.join(short, "acct_number", "left_semi"))
 
 
+def test_tasks_that_die_halfway_change_neither_rows_nor_checked_counts(spark, dirty, run, warehouse):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    accounts, requests = (Tables(spark, dirty).read(name) for name in ("accounts", "close_requests"))
+    steady = close_matrix(replace(run, commit=False), accounts, requests)
+    unsteady = accounts.mapInArrow(die_once, accounts.schema)
+    for run_id, joining in enumerate([nullcontext(), large_scale_joins(spark)]):
+        with joining:
+            result = close_matrix(replace(run, id=run_id), unsteady, requests)
+        assert bag(warehouse.read("accounts")) == bag(steady.table("accounts"))
+        assert bag(result.table("close_outcomes").drop("run_id")) == bag(steady.table("close_outcomes").drop("run_id"))
+
+
 def test_positions_run_on_across_partitions(spark, shuffling):
     numbered = numbering.with_position(spark.range(5000).repartition(7), "position", F.desc("id"))
     assert len(numbered.inputFiles()) == PARTITIONS
