@@ -15,9 +15,10 @@ from closeout.functions.sql_text import moment
 from closeout.operators.closing import plan_unless_held
 from closeout.operators.closure_logs import HOLD_TEXT
 from closeout.operators.groups import NUMBER, profile_requests
-from closeout.operators.joins import HotKeys, lookup_join
+from closeout.operators.joins import HotKeys, lookup_join, prefilter
 from closeout.operators.numbering import with_position
 from closeout.operators.policies import ELIGIBLE, MATRIX, REASONS
+from closeout.sources.scratch import materialize
 
 IS_CHANGE = "status_flag = 'SUCCESS' AND acct_id IS NOT NULL"
 IS_ATTEMPT = "startswith(action_type, 'CLOSE') AND status_flag IN ('SUCCESS', 'FAIL')"
@@ -113,7 +114,7 @@ def unknown_reasons(audit: DataFrame) -> DataFrame:
     # As text, the rows without a run id get a key of their own and are counted together.
     run_key = "coalesce(CAST(run_id AS STRING), '') AS run_key"
     columns = ("audit_id", "run_id", NUMBER, "eligibility_reason")
-    rows = audit.where(HAS_UNKNOWN_REASON).selectExpr(*columns, run_key)
+    rows = materialize(audit.where(HAS_UNKNOWN_REASON).selectExpr(*columns, run_key)).rows
     per_run = rows.groupBy("run_key").agg(F.expr("count(*) AS run_violations"))
     counted = lookup_join(rows, per_run, "run_key", spread="audit_id")
     return counted.selectExpr(*columns, f"{UNKNOWN_REASON} AS error_num", "run_violations")
@@ -180,8 +181,10 @@ def undo_changes(audit: DataFrame, events: DataFrame, accounts: DataFrame) -> Da
     images = ("prev_status", "prev_closed_dt", "new_status", "new_closed_dt")
     latest = latest_changes(changes, "run_id", *images)
     hot = HotKeys(changes, "run_id")
-    left_over = lookup_join(latest, unfinished, "run_id", "left_semi", spread="acct_id", hot=hot)
-    return _UNDO.label(left_over.join(_states(accounts), "acct_id", "left")).selectExpr(
+    of_unfinished = lookup_join(latest, unfinished, "run_id", "left_semi", spread="acct_id", hot=hot)
+    left_over = materialize(of_unfinished).rows
+    states = prefilter(_states(accounts), "acct_id", left_over)
+    return _UNDO.label(left_over.join(states, "acct_id", "left")).selectExpr(
         "acct_id", "audit_id", "run_id AS unfinished_run_id", "outcome",
         "IF(outcome = 'RESTORED', prev_status, status) AS status",
         "IF(outcome = 'RESTORED', prev_closed_dt, closed_dt) AS closed_dt",
@@ -217,7 +220,7 @@ _RETRY_OUTCOMES = DecisionTable(
 def decide_retry(audit: DataFrame, accounts: DataFrame, holds: DataFrame | None = None) -> DataFrame:
     """The default policy's plan for the ``failed_numbers``, with an ``outcome`` for each."""
     history = {"last_failed_dt": "max(last_failed_dt)", "failed_attempts": "max(failed_attempts)"}
-    groups = profile_requests(accounts, failed_numbers(audit), holds, **history)
+    groups = profile_requests(accounts, materialize(failed_numbers(audit)).rows, holds, **history)
     columns = (*history, "total_rows", *MATRIX.outputs, *REASONS.outputs)
     return _RETRY_OUTCOMES.label(
         plan_unless_held(MATRIX.label(REASONS.label(groups)), ELIGIBLE, *columns)

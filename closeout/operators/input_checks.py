@@ -74,7 +74,8 @@ def merge_conflicts(accounts: DataFrame, reviewed: DataFrame) -> DataFrame:
         "status AS reviewed_status",
         "closed_dt AS reviewed_closed_dt",
     )
-    current = accounts.selectExpr("acct_id", NUMBER, "status", "closed_dt", "true AS in_master")
+    reviewed_rows = prefilter(accounts, "acct_id", reviewed)
+    current = reviewed_rows.selectExpr("acct_id", NUMBER, "status", "closed_dt", "true AS in_master")
     labelled = _MERGE_CONFLICTS.label(changes.distinct().join(current, "acct_id", "left"))
     return labelled.where("conflict IS NOT NULL").selectExpr(
         *changes.columns, "status AS master_status", "closed_dt AS master_closed_dt", "conflict"

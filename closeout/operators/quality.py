@@ -11,6 +11,7 @@ from closeout.functions.decision_table import DecisionTable
 from closeout.functions.sql_text import moment
 from closeout.operators.groups import NUMBER, profile_groups
 from closeout.operators.joins import HotKeys, lookup_join
+from closeout.sources.scratch import materialize
 
 _KINDS = {"main": IS_MAIN, "sub": IS_SUB}
 
@@ -65,8 +66,10 @@ def _list_ids(accounts: DataFrame, *by: str) -> DataFrame:
 
 def find_orphans(accounts: DataFrame) -> DataFrame:
     """Subs, of any status, whose number has no main. A sub without a number is an orphan too."""
-    with_main = accounts.where(IS_MAIN).select(NUMBER).distinct()
-    return lookup_join(accounts.where(IS_SUB), with_main, NUMBER, "left_anti", spread="acct_id")
+    # Orphans are usually few. Once stored their true size is known, and no sub needs to be shuffled.
+    mainless = profile_groups(accounts).where("mains = 0 AND subs > 0").selectExpr(NUMBER, "true AS mainless")
+    subs = lookup_join(accounts.where(IS_SUB), materialize(mainless).rows, NUMBER, "left", spread="acct_id")
+    return subs.where(f"mainless OR {NUMBER} IS NULL").drop("mainless")
 
 
 def find_duplicates(accounts: DataFrame) -> DataFrame:
@@ -136,7 +139,7 @@ def constraint_violations(
     ``measured`` is the length that is too long, or the number of rows that share the key.
     """
     keyed = rows.where(key_applies_to).selectExpr(f"{row_id} AS _row_id", *key)
-    repeated = keyed.groupBy(*key).count().where("count > 1")
+    repeated = materialize(keyed.groupBy(*key).count().where("count > 1")).rows
     violations = lookup_join(keyed, repeated, list(key), spread="_row_id").selectExpr(
         f"_row_id AS {row_id}",
         f"'{','.join(key)}' AS column_name",

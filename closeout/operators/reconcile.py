@@ -9,6 +9,7 @@ from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code
 from closeout.functions.sql_text import moment
 from closeout.operators.closing import withdraw
 from closeout.operators.groups import NUMBER
+from closeout.operators.joins import prefilter
 from closeout.operators.policies import decide_checked
 
 
@@ -73,7 +74,7 @@ def expected_against_actual(reviewed: DataFrame, accounts: DataFrame) -> DataFra
         f"startswith({code('action_code')}, 'CLOSE') AS expected",
         f"close_applied AND {IS_CLOSED} AS applied",
     ).distinct()
-    active = accounts.where(IS_ACTIVE).selectExpr("acct_id", "true AS active")
+    active = prefilter(accounts, "acct_id", reviewed).where(IS_ACTIVE).selectExpr("acct_id", "true AS active")
     by_number = (
         changes.join(active, "acct_id", "left")
         .groupBy(NUMBER)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.functions.sql_text import quoted
-from closeout.operators.joins import lookup_join
+from closeout.operators.joins import lookup_join, prefilter
 from closeout.operators.updates import update_where
 
 
@@ -29,7 +29,7 @@ ACCOUNT_LINK = Link()
 
 def sync_preview(target: DataFrame, source: DataFrame, link: Link = ACCOUNT_LINK) -> DataFrame:
     """The key and the old and new value of each row that a sync would change."""
-    known = source.selectExpr(f"{link.source_key} AS {link.key}").distinct()
+    known = _source_keys(target, source, link).distinct()
     stale = target.where(link.is_stale).select(link.key, link.column)
     return lookup_join(stale, known, link.key, "left_semi").selectExpr(
         link.key, f"{link.column} AS old_{link.column}", f"{link.key} AS new_{link.column}"
@@ -46,7 +46,7 @@ def plan_sync(target: DataFrame, source: DataFrame, link: Link = ACCOUNT_LINK) -
     """
     values = target.groupBy(link.key, link.column).agg(F.expr("CAST(count(*) AS DECIMAL(18)) AS n"))
     stacked = values.selectExpr(link.key, "n", f"{link.is_stale} AS stale").unionByName(
-        source.selectExpr(f"{link.source_key} AS {link.key}"), allowMissingColumns=True
+        _source_keys(target, source, link), allowMissingColumns=True
     )
     keys = stacked.where(f"{link.key} IS NOT NULL").groupBy(link.key)
     counts = keys.agg(
@@ -74,3 +74,7 @@ def apply_sync(
                  WHEN matched THEN 'UNCHANGED' ELSE 'NO_MATCH' END AS outcome""",
     )
     return update_where(rows, "outcome = 'UPDATED'", {link.column: F.col(link.key)})
+
+
+def _source_keys(target: DataFrame, source: DataFrame, link: Link) -> DataFrame:
+    return prefilter(source.selectExpr(f"{link.source_key} AS {link.key}"), link.key, target)

@@ -9,12 +9,10 @@ from closeout.functions.codes import IS_ACTIVE, IS_MAIN_OR_SUB
 from closeout.operators.closing import apply_closure, planned_rows, with_unknown_numbers
 from closeout.operators.groups import NUMBER
 from closeout.operators.joins import HotKeys
+from closeout.plans.master import publish_accounts
 from closeout.plans.runs import Attempt, Expect
 from closeout.sources.warehouse import NOTES
 
-# A run that closes more rows than this writes the whole master, which keeps reading it cheap.
-MAX_PATCH_ROWS = 1_000_000
-
 
 class Closure:
     """A plan, stored as ``close_plan``, and the master that it applies to.
@@ -41,28 +39,25 @@ class Closure:
         """The same, plus a row for each planned number that the master lacks."""
         return with_unknown_numbers(self.rows, self.plan)
 
-    def apply(
-        self, must_close: str = IS_MAIN_OR_SUB, stamp_user: bool = False, **notes: str
-    ) -> None:
+    def apply(self, must_close: str = IS_MAIN_OR_SUB, stamp_user: bool = False, **notes: str) -> None:
         """Publish the new master, and fail the run unless it shows exactly the planned closures.
 
         ``must_close`` says which rows of a closing group may not stay active. ``notes`` are SQL
         expressions over the plan that are noted on each row.
-
-        A short list applied to the warehouse's own master writes only the groups that close, so a
-        nightly run need not copy the whole table.
         """
-        run = self._run
+        run, to_close = self._run, self.totals["to_close"]
         plan = self.plan.withColumns({name: F.expr(note) for name, note in notes.items()})
         user = run.user if stamp_user else None
-        after = apply_closure(self._accounts, plan, run.time, user, self.hot, list(notes))
-        noted = ["changed", "in_closed_group", *notes]
-        left_active = f"count_if({NOTES}.in_closed_group AND {must_close} AND {IS_ACTIVE})"
-        checks = (
-            Expect("rows closed", f"count_if({NOTES}.changed)", self.totals["to_close"]),
-            Expect("targeted rows left active", left_active, 0),
+        left_active = f"in_closed_group AND {must_close} AND {IS_ACTIVE}"
+        publish_accounts(
+            run,
+            self._accounts,
+            apply_closure(self._accounts, plan, run.time, user, self.hot, list(notes)),
+            touched=f"changed OR ({left_active})",
+            at_most=to_close,
+            notes=["changed", "in_closed_group", *notes],
+            expect=[
+                Expect("rows closed", f"count_if({NOTES}.changed)", to_close),
+                Expect("targeted rows left active", f"count_if({NOTES}.{left_active})", 0),
+            ],
         )
-        if run.warehouse.is_current("accounts", self._accounts) and self.totals["to_close"] <= MAX_PATCH_ROWS:
-            run.upsert("accounts", after.where("in_closed_group"), ["acct_id"], noted, *checks)
-        else:
-            run.replace_master("accounts", after, noted, *checks)

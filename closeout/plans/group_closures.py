@@ -13,8 +13,8 @@ from closeout.operators import policies, reconcile
 from closeout.operators.groups import NUMBER
 from closeout.operators.history import HAS_UNKNOWN_REASON
 from closeout.operators.review import batch_listings
-from closeout.operators.updates import merge_changes
 from closeout.plans.closure import Closure
+from closeout.plans.master import apply_changes
 from closeout.plans.runs import Attempt, Cancelled, Expect, job
 from closeout.sources.warehouse import NOTES
 
@@ -157,7 +157,7 @@ def close_quarantine(
     """Close single rows by number and type, and quarantine every duplicate of the master.
 
     This job decides by row and has no ``close_plan``. It replaces ``row_decisions`` and
-    ``row_results``, where the duplicates are listed, and ``reviewed_changes``. After a preview, that
+    ``row_results``, where the duplicates are listed, and ``proposed_changes``. After a preview, that
     table can be reviewed and then applied with ``merge_reviewed_changes``.
     """
     decisions = run.replace("row_decisions", policies.label_quarantine(accounts, requests)).rows
@@ -170,10 +170,6 @@ def close_quarantine(
         f"{moment(run.time)} AS closed_dt",
         "true AS close_applied",
     )
-    run.replace_master(
-        "accounts",
-        merge_changes(accounts, run.replace("reviewed_changes", changes).rows),
-        ["merged"],
-        Expect("rows closed", f"count_if({NOTES}.merged)", results.totals["to_close"]),
-        Expect("targeted rows left active", f"count_if({NOTES}.merged AND {IS_ACTIVE})", 0),
-    )
+    proposed = run.replace("proposed_changes", changes).rows
+    none_left = Expect("targeted rows left active", f"count_if({NOTES}.merged AND {IS_ACTIVE})", 0)
+    apply_changes(run, accounts, proposed, results.totals["to_close"], none_left)

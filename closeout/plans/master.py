@@ -1,0 +1,46 @@
+"""Publishing a changed ``accounts`` master, whole or as a patch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from closeout.operators.updates import merge_changes
+from closeout.plans.runs import Attempt, Expect
+from closeout.sources.warehouse import NOTES
+
+# A run that changes more rows than this writes the whole master, which keeps reading it cheap.
+MAX_PATCH_ROWS = 1_000_000
+
+
+def publish_accounts(
+    run: Attempt,
+    before: DataFrame,
+    after: DataFrame,
+    *,
+    touched: str,
+    at_most: int,
+    notes: Sequence[str],
+    expect: Sequence[Expect] = (),
+) -> None:
+    """Publish ``after``, in which ``at_most`` so many rows, those ``touched``, differ from ``before``.
+
+    If they are few and ``before`` is the warehouse's own master, only they are written. So a
+    nightly run need not copy the whole table.
+    """
+    if at_most <= MAX_PATCH_ROWS and run.warehouse.is_current("accounts", before):
+        run.upsert("accounts", after.where(touched), ["acct_id"], notes, *expect)
+    else:
+        run.replace_master("accounts", after, notes, *expect)
+
+
+def apply_changes(run: Attempt, accounts: DataFrame, changes: DataFrame, count: int, *expect: Expect) -> None:
+    """Merge ``count`` changes into the master by id, and fail the run unless all of them arrive."""
+    publish_accounts(
+        run,
+        accounts,
+        merge_changes(accounts, changes),
+        touched="merged",
+        at_most=count,
+        notes=["merged"],
+        expect=[Expect("rows changed", f"count_if({NOTES}.merged)", count), *expect],
+    )

@@ -6,8 +6,8 @@ from closeout.functions.codes import UNKNOWN_REASON
 from closeout.operators import history
 from closeout.operators.updates import merge_changes
 from closeout.plans.closure import Closure
-from closeout.plans.runs import Attempt, Cancelled, Expect, job
-from closeout.sources.warehouse import NOTES
+from closeout.plans.master import apply_changes, publish_accounts
+from closeout.plans.runs import Attempt, Cancelled, job
 
 
 @job
@@ -15,7 +15,8 @@ def merge_reviewed_changes(
     run: Attempt, accounts: DataFrame, reviewed: DataFrame, pick: str = "applied"
 ) -> None:
     """Apply reviewed rows to ``accounts`` by id. ``pick`` is applied, status or action."""
-    run.replace_master("accounts", merge_changes(accounts, reviewed, pick), ["merged"])
+    merged = merge_changes(accounts, reviewed, pick)
+    publish_accounts(run, accounts, merged, touched="merged", at_most=reviewed.count(), notes=["merged"])
 
 
 @job
@@ -58,9 +59,4 @@ def undo_unfinished_runs(
     before_images = log.rows.where(restored).selectExpr(
         "acct_id", "status", "closed_dt", "outcome AS action_code", "true AS close_applied"
     )
-    run.replace_master(
-        "accounts",
-        merge_changes(accounts, before_images),
-        ["merged"],
-        Expect("rows restored", f"count_if({NOTES}.merged)", log.totals["to_restore"]),
-    )
+    apply_changes(run, accounts, before_images, log.totals["to_restore"])

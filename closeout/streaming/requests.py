@@ -18,6 +18,7 @@ def close_on_arrival(
     """Close by the default policy as requests arrive, starting from the master ``accounts``.
 
     Keeps the stream's own ``accounts`` current and appends each change to ``account_changes``.
+    The holds are those that exist when the stream starts.
     """
     return stream.start(requests.select(NUMBER), close_arrivals, accounts, holds)
 

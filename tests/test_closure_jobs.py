@@ -71,7 +71,7 @@ def test_a_preview_shows_what_the_commit_then_does_and_a_second_run_closes_nothi
     assert again.table("account_changes").isEmpty()
 
 
-def test_runs_on_the_published_master_write_only_the_groups_that_close(spark, run, warehouse):
+def test_runs_on_the_published_master_write_only_the_rows_that_close(spark, run, warehouse):
     def close(run_id, accounts, number):
         result = group_closures.close_matrix(replace(run, id=run_id), accounts, requests_for(spark, number))
         assert values(warehouse.read("accounts"), "acct_id") == values(accounts, "acct_id")
@@ -80,7 +80,7 @@ def test_runs_on_the_published_master_write_only_the_groups_that_close(spark, ru
     assert close(1, master(spark, **GROUPS), "a") == (14, [1])
     outdated = warehouse.read("accounts")
     assert close(2, warehouse.read("accounts"), "b") == (2, [1, 2, 3])
-    assert close(3, warehouse.read("accounts"), "f") == (2, [1, 2, 3, 9])
+    assert close(3, warehouse.read("accounts"), "f") == (1, [1, 2, 3, 9])
     assert close(4, warehouse.read("accounts").where("acct_id > 1"), "z") == (13, [2, 3, 9, 14])
     assert close(5, outdated, "z") == (14, [1, 14])
 
@@ -164,6 +164,17 @@ def test_an_outdated_action_plan_is_stored_but_not_carried_out(spark, run, wareh
     assert not warehouse.has("accounts") and not warehouse.has("plan_results")
 
 
+def test_a_main_never_closes_over_a_sub_that_an_edited_plan_leaves_active(spark, run, warehouse):
+    accounts, requests = master(spark, a="M+ S+"), requests_for(spark, "a")
+    plan = group_closures.close_planned(replace(run, commit=False), accounts, requests).table("close_plan")
+    edited = plan.withColumns({"close_subs": F.lit(False), "rows_closed": F.lit(1)})
+    group_closures.close_planned(run, accounts, requests_for(spark))
+    for source in (accounts, warehouse.read("accounts")):
+        with pytest.raises(CheckFailed, match="expected 0 targeted rows left active, not 1"):
+            group_closures.close_planned(replace(run, id=2), source, requests, approved_plan=edited)
+    assert bag(warehouse.read("accounts")) == bag(accounts)
+
+
 def test_a_stopped_tracked_run_resumes_to_the_same_end(spark, run, warehouse, monkeypatch):
     accounts, requests = master(spark, **GROUPS), requests_for(spark, *REQUESTED)
     # Nobody asked to close z: its hold lists it in the state table, and that must not close it.
@@ -193,5 +204,5 @@ def test_a_tracked_run_records_an_empty_list(spark, run, warehouse):
 def test_previewed_quarantine_changes_can_be_merged_after_review(spark, run, warehouse):
     accounts = master(spark, **GROUPS)
     preview = group_closures.close_quarantine(replace(run, commit=False), accounts, requests_for(spark, *"abg"))
-    recovery.merge_reviewed_changes(run, accounts, preview.table("reviewed_changes").where("acct_id <> 1"))
+    recovery.merge_reviewed_changes(run, accounts, preview.table("proposed_changes").where("acct_id <> 1"))
     assert closed_now(warehouse.read("accounts")) == [2, 3, 11]

@@ -11,7 +11,7 @@ from closeout.operators import dialects, quality, sketches
 from closeout.plans import reports
 from closeout.queries import audits, profiles
 from closeout.sources.schemas import MASTERS, SCHEMAS
-from tests.support import NOW, bag, frame, in_duckdb
+from tests.support import NOW, bag, frame, in_duckdb, values
 
 
 @pytest.fixture(params=["sample", "dirty", "empty"])

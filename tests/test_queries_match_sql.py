@@ -7,7 +7,7 @@ import pytest
 
 from closeout.queries.catalog import QUERIES
 from closeout.queries.sql import statements
-from tests.support import bag, in_duckdb, large_scale_joins
+from tests.support import bag, group_rows, in_duckdb, large_scale_joins, write_tables
 
 SQL = statements()
 
@@ -42,3 +42,25 @@ def test_query_matches_its_sql(results, tables, folder, name):
     surplus, missing = bag(actual) - bag(expected), bag(expected) - bag(actual)
     assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"
     assert tables == "empty" or actual.num_rows > 0
+
+
+@pytest.mark.parametrize(
+    ("name", "was_committed"),
+    [
+        ("close_set_based", "change_flag"),
+        ("close_duplicate_guarded", "committed"),
+        ("close_strict", "close_status <> 'ROLLBACK_ERROR'"),
+        ("sync_validated", "committed"),
+    ],
+)
+def test_a_run_that_nothing_cancels_matches_its_sql_too(spark, tmp_path, name, was_committed):
+    groups = dict(a="M+", b="M+ S-", c="M- S- X+", d="M+ M+")
+    tidy = write_tables(
+        tmp_path,
+        accounts=group_rows(**groups),
+        close_requests=[(number,) for number in groups],
+        customer_records=[("a", None), ("b", "b"), ("z", "a")],
+    )
+    rows = QUERIES[name](spark, str(tidy))
+    assert rows.where(was_committed).count() == rows.count() > 0
+    assert bag(rows) == bag(in_duckdb(tidy, SQL[name]))

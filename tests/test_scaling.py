@@ -11,7 +11,8 @@ from closeout import Tables
 from closeout.operators import joins, numbering, policies
 from closeout.plans.group_closures import close_matrix
 from closeout.queries.catalog import QUERIES
-from tests.support import bag, large_scale_joins, settings
+from closeout.queries.sql import statements
+from tests.support import bag, in_duckdb, large_scale_joins, settings
 
 PARTITIONS = 16
 
@@ -78,6 +79,18 @@ def test_a_short_list_filters_the_master_before_it_is_aggregated(spark, samples,
     assert bag(filtered) == bag(whole.join(short, "acct_number", "left_semi"))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "close_tracked", "batch_verdicts", "hold_effects", "merge_conflicts", "recon_expected_actual",
+        "undo_unfinished_runs", "migration_log", "close_and_open", "sync_preview", "sync_validated",
+    ],
+)
+def test_filtering_at_the_scan_changes_no_result(spark, dirty, monkeypatch, name):
+    monkeypatch.setattr(joins, "SELECTIVE_SHARE", float("inf"))
+    assert bag(QUERIES[name](spark, str(dirty))) == bag(in_duckdb(dirty, statements()[name]))
+
+
 def test_tasks_that_die_halfway_change_neither_rows_nor_checked_counts(spark, dirty, run, warehouse):
     def die_once(batches):
         yield from batches
@@ -111,9 +124,9 @@ def test_many_copies_of_one_row_are_made_by_many_tasks(spark, shuffling, monkeyp
 @pytest.mark.parametrize(
     "name",
     [
-        *("preview_changes", "batch_verdicts", "decide_group_errors", "policy_comparison", "group_profile"),
-        *("find_orphans", "find_duplicates", "constraint_violations", "audit_master_drift", "run_status"),
-        *("classify_mappings", "migration_preview", "migration_count_check", "sync_preview"),
+        "preview_changes", "batch_verdicts", "decide_group_errors", "policy_comparison", "group_profile",
+        "find_orphans", "find_duplicates", "constraint_violations", "audit_master_drift", "run_status",
+        "classify_mappings", "migration_preview", "migration_count_check", "sync_preview",
     ],
 )
 def test_plans_need_no_broadcast_cross_join_or_python(spark, samples, shuffling, name):
