@@ -7,6 +7,7 @@ from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, code
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
 from closeout.operators.groups import NUMBER, profile_groups
 from closeout.operators.joins import HotKeys, lookup_join, prefilter
+from closeout.sources.scratch import materialize
 
 _LOOSE_FORM = f"nullif(trim(LEADING '0' FROM upper(regexp_replace({NUMBER}, '[^0-9A-Za-z]', ''))), '')"
 
@@ -17,7 +18,8 @@ def request_corrections(accounts: DataFrame, requests: DataFrame) -> DataFrame:
     Candidates are the numbers that differ from it only in case, punctuation, spaces or leading
     zeros. One is suggested only if it is the sole candidate; nothing is corrected automatically.
     """
-    numbers = profile_groups(accounts, requests).withColumn("loose", F.expr(_LOOSE_FORM))
+    groups = profile_groups(accounts, requests)
+    numbers = materialize(groups.selectExpr(NUMBER, "requested", "total_rows", f"{_LOOSE_FORM} AS loose")).rows
     known, unknown = numbers.where("total_rows > 0"), numbers.where("requested AND total_rows = 0")
     candidates = known.groupBy("loose").agg(
         F.expr("count(*) AS candidates"),

@@ -15,7 +15,7 @@ from closeout.functions.codes import IS_ACTIVE, IS_CLOSED
 from closeout.functions.draws import Draws
 from closeout.functions.sql_text import moment, text
 from closeout.operators.groups import NUMBER
-from closeout.operators.joins import lookup_join
+from closeout.operators.joins import lookup_join, shuffle_partitions
 from closeout.operators.numbering import repeat_rows, with_position
 from closeout.sources.scratch import materialize
 
@@ -103,7 +103,9 @@ def generate(
 ) -> DataFrame:
     """Invent a master with ``scale`` times as many groups. It uses no number of the master ``avoid``."""
     numbered = _with_numbers(_skeleton(shapes, seed, scale), seed, avoid)
-    return _as_accounts(_with_traits(numbered, traits, seed), now, seed)
+    # These rows are tiny on disk and about to grow manyfold, so file splits would be far too coarse.
+    spread = numbered.repartition(shuffle_partitions(shapes.sparkSession), "acct_id")
+    return _as_accounts(_with_traits(spread, traits, seed), now, seed)
 
 
 def _traits_of(accounts: DataFrame, now: datetime) -> DataFrame:

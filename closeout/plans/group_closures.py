@@ -161,15 +161,14 @@ def close_quarantine(
     table can be reviewed and then applied with ``merge_reviewed_changes``.
     """
     decisions = run.replace("row_decisions", policies.label_quarantine(accounts, requests)).rows
-    closed = "result = 'SUCCESS'"
-    labelled = policies.label_quarantine_results(decisions, holds)
-    results = run.replace("row_results", labelled, to_close=f"count_if({closed})")
-    changes = results.rows.where(closed).selectExpr(
+    results = policies.label_quarantine_results(decisions, holds)
+    run.replace("row_results", results)
+    changes = results.where("result = 'SUCCESS'").selectExpr(
         "acct_id", NUMBER, "action_code",
         "'CLOSED' AS status",
         f"{moment(run.time)} AS closed_dt",
         "true AS close_applied",
     )
-    proposed = run.replace("proposed_changes", changes).rows
+    proposed = run.replace("proposed_changes", changes, to_close="count(*)")
     none_left = Expect("targeted rows left active", f"count_if({NOTES}.merged AND {IS_ACTIVE})", 0)
-    apply_changes(run, accounts, proposed, results.totals["to_close"], none_left)
+    apply_changes(run, accounts, proposed.rows, proposed.totals["to_close"], none_left)
