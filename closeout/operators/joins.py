@@ -6,8 +6,10 @@ alone would not do: it cannot split a skewed join whose other side comes straigh
 aggregation on the same key, which is how group totals are made.
 """
 
+from contextlib import suppress
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType
@@ -82,9 +84,8 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` with few rows per key (inner, left, semi or anti).
 
-    ``spread`` is SQL that tells the rows of a hot key apart, such as a row id; without it, all their
-    columns are read for that. Joins of the same rows can share ``hot``, the hot values of the first
-    key column.
+    ``spread`` is SQL that tells the rows of a hot key apart, such as a row id, if they have one.
+    Joins of the same rows can share ``hot``, the hot values of the first key column.
     """
     keys = [on] if isinstance(on, str) else on
     if fits_broadcast(lookup):
@@ -94,7 +95,7 @@ def lookup_join(
     if estimated_bytes(lookup) <= MAX_HASHED_BYTES * shuffle_partitions(rows.sparkSession):
         lookup = lookup.hint("shuffle_hash")
     hot = hot or HotKeys(rows, keys[0])
-    rows, lookup = _salt(rows, lookup, keys[0], hot, spread or _contents(rows), "_salt")
+    rows, lookup = _salt(rows, lookup, keys[0], hot, spread or _row_identity(rows), "_salt")
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -105,16 +106,19 @@ def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(left):
         return F.broadcast(left).join(right, key)
     hot_left, hot_right = HotKeys(left, key), HotKeys(right, key)
-    left, right = _salt(left, right, key, hot_left, _contents(left), "_left_salt")
-    right, left = _salt(right, left, key, hot_right, _contents(right), "_right_salt")
+    left, right = _salt(left, right, key, hot_left, _row_identity(left), "_left_salt")
+    right, left = _salt(right, left, key, hot_right, _row_identity(right), "_right_salt")
     return left.join(right, [key, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
 
 
-def _contents(rows: DataFrame) -> str:
-    """What tells rows without an id apart: their values and, for exact copies, their partition.
+def _row_identity(rows: DataFrame) -> str:
+    """What tells rows without an id apart: their place in a Parquet file, else values and partition.
 
-    Unlike a random number, both are the same when a lost task is run again.
+    Unlike a random number, these are the same when a lost task is run again.
     """
+    with suppress(AnalysisException):
+        if "row_index" in rows.select(rows.metadataColumn("_metadata")).schema[0].dataType.names:
+            return "_metadata.file_name, _metadata.row_index"
     plain = (StringType, NumericType, DateType, TimestampNTZType)
     names = (quoted(field.name) for field in rows.schema if isinstance(field.dataType, plain))
     return ", ".join(["spark_partition_id()", *names])

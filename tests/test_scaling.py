@@ -51,6 +51,14 @@ def test_a_lookup_join_equals_a_plain_join_but_is_balanced(spark, shuffling, how
     assert largest_share(salted) < 2 / PARTITIONS
 
 
+def test_exact_copies_from_one_file_are_spread_too(spark, shuffling, tmp_path):
+    skewed(spark).select("key").coalesce(1).write.parquet(str(tmp_path / "copies"))
+    rows, lookup = spark.read.parquet(str(tmp_path / "copies")), spark.range(90_000).toDF("key")
+    salted = joins.lookup_join(rows.where("key > 0"), lookup, "key")
+    assert bag(salted) == bag(rows.join(lookup, "key"))
+    assert largest_share(salted) < 2 / PARTITIONS
+
+
 def test_a_many_to_many_join_is_balanced_whichever_side_is_hot(spark, shuffling):
     left, right = skewed(spark), skewed(spark).selectExpr("id AS other", "IF(id = 4, 4, IF(key = 4, 7, key)) AS key")
     salted = joins.many_to_many_join(left, right, "key")

@@ -16,7 +16,7 @@ from closeout.queries import streams
 from closeout.queries.sql import statements
 from closeout.streaming import monitors
 from tests.dirty_tables import dirty_tables
-from tests.support import NOW, arrow, bag, in_duckdb, values, write_tables
+from tests.support import NOW, arrow, bag, in_duckdb, large_scale_joins, values, write_tables
 
 STREAMED = {
     "stream_close_requests": ["close_requests"],
@@ -57,7 +57,8 @@ def test_shuffled_deliveries_and_crashes_change_nothing(spark, warehouse, tmp_pa
         monkeypatch.setattr(warehouse, "record", unreliable)
         for table in STREAMED[name]:
             deliver(inbox, table, tables[table][part :: len(crashes)])
-        with pytest.raises(StreamingQueryException) if crash else nullcontext():
+        joining = large_scale_joins(spark) if part == 3 else nullcontext()
+        with joining, pytest.raises(StreamingQueryException) if crash else nullcontext():
             result = getattr(streams, name)(spark, str(inbox))
 
     assert bag(result) == bag(expected)
