@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType
 
 from closeout.functions.sql_text import quoted
+from closeout.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_HOT_ROWS = 5_000
@@ -25,6 +26,10 @@ SALTS_PER_PARTITION = 4
 MAX_HASHED_BYTES = 4 * 2**20
 # A list of keys is worth filtering a table by if it is no more than this share of the table's keys.
 SELECTIVE_SHARE = 0.05
+# A Bloom filter never has more 64-bit words than this, so it is safe to broadcast. It passes one
+# stranger in a thousand up to 8 million keys, and one in ten at 50 million.
+MAX_FILTER_WORDS = 2**22
+KEYS_PER_FILTER_WORD = 2
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -99,6 +104,36 @@ def lookup_join(
     return rows.join(lookup, [*keys, "_salt"], how).drop("_salt")
 
 
+def screen(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without a shuffle, into those whose key may be in ``wanted`` and those whose key is not.
+
+    The test is a blocked Bloom filter: a key sets four bits of one word in a table of bounded size.
+    """
+    keys = wanted.select(F.col(key).try_cast(rows.schema[key].dataType)).dropna()
+    words = min(keys.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+    word = F.expr(f"pmod(shiftright(xxhash64({key}), 24), {words})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (0, 6, 12, 18))
+    bloom = materialize(keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))).rows
+    tested = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = F.expr(f"{key} IS NOT NULL AND (({bits}) & ~coalesce(_bits, 0L)) = 0")
+    return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
+
+
+def sparse_join(
+    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", *, spread: str
+) -> DataFrame:
+    """A ``lookup_join`` for wide rows of which few match: only the likely matches are shuffled.
+
+    The lookup is read more than once, so it should be stored. A left or anti join with a lookup too
+    large to broadcast scans ``rows`` twice.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, how)
+    likely, others = screen(rows, on if isinstance(on, str) else on[0], lookup)
+    joined = lookup_join(likely, lookup, on, how, spread=spread)
+    return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join in which either side may have hot keys."""
     if fits_broadcast(right):

@@ -3,6 +3,7 @@
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from closeout.functions.sql_text import quoted
 from closeout.operators.joins import shuffle_partitions
@@ -20,27 +21,41 @@ def with_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame
     The rows are sorted into ranges and numbered within each. Only the size of each range, one
     number per partition, is collected to work out where the ranges start.
     """
+    ranges, before = _sorted_ranges(rows, "1", order)
+    return ranges.selectExpr(f"{before} + _place + 1 AS {name}", "*").drop("_range", "_place")
+
+
+def with_total_before(rows: DataFrame, name: str, amount: str, *order: Column | str) -> DataFrame:
+    """Put a first column ``name`` with the sum of the integer SQL ``amount`` over all earlier rows."""
+    ranges, before = _sorted_ranges(rows, amount, order)
+    within = f"sum({amount}) OVER (PARTITION BY _range ORDER BY _place ROWS UNBOUNDED PRECEDING) - ({amount})"
+    return ranges.selectExpr(f"{before} + {within} AS {name}", "*").drop("_range", "_place")
+
+
+def _sorted_ranges(rows: DataFrame, amount: str, order: tuple[Column | str, ...]) -> tuple[DataFrame, str]:
+    """The rows with their ``_range`` and ``_place`` in it, and SQL for the amount in earlier ranges."""
     ranges = materialize(
         rows.orderBy(*order).selectExpr(
             "*", "spark_partition_id() AS _range", f"{_PLACE_IN_PARTITION} AS _place"
         )
     ).rows
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = f"array({', '.join(f'{start}L' for start in starts)})[_range]"
-    return ranges.selectExpr(f"{start} + _place AS {name}", "*").drop("_range", "_place")
+    totals = dict(ranges.groupBy("_range").agg(F.expr(f"sum({amount})")).collect())
+    starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    return ranges, f"array({', '.join(f'{start}L' for start in starts)})[_range]"
 
 
-def repeat_rows(rows: DataFrame, times: str, name: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, name: str, *, key: str | None = None) -> DataFrame:
     """Repeat each row as often as its column ``times`` says, counting the copies from 0 as ``name``.
 
-    Rows with many copies are first cut into chunks that are dealt out over the cluster.
+    Rows with many copies are first cut into chunks that are dealt out over the cluster, by the
+    column ``key`` if one tells the rows apart.
     """
     size = COPIES_PER_CHUNK
     few = rows.where(f"{times} BETWEEN 1 AND {FEW_COPIES}").selectExpr("*", "0L AS _from")
     chunks = rows.where(f"{times} > {FEW_COPIES}").selectExpr(
         "*", f"explode(sequence(0L, {times} - 1L, {size}L)) AS _from"
     )
-    many = chunks.repartition(shuffle_partitions(rows.sparkSession), *map(quoted, chunks.columns))
+    identity = [key, "_from"] if key else chunks.columns
+    many = chunks.repartition(shuffle_partitions(rows.sparkSession), *map(quoted, identity))
     copies = f"explode(sequence(_from, least(_from + {size}, {times}) - 1)) AS {name}"
     return few.unionByName(many).selectExpr("*", copies).drop("_from")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from closeout.plans.runs import Run
-from closeout.sources.scratch import scratch_folder
+from closeout.sources.scratch import temporary_folder
 from closeout.sources.tables import Tables
 from closeout.sources.warehouse import Warehouse
 from closeout.streaming.micro_batches import Stream
@@ -37,4 +37,4 @@ def new_stream(spark: SparkSession) -> Stream:
 
 
 def _new_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, temporary_folder(spark, "warehouse"))

@@ -26,6 +26,10 @@ class Folder:
         """Whether anything lies at this path."""
         return self._files.exists(self._path)
 
+    def make(self) -> None:
+        """Create the folder."""
+        self._files.mkdirs(self._path)
+
     def names_descending(self, pattern: str) -> Iterator[str]:
         """The names that match a glob pattern, from the last. Each is fetched only when asked for."""
         matches = self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))
@@ -36,12 +40,12 @@ class Folder:
         with closing(self._files.open(self._new_path(self._path, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, name: str, text: str) -> None:
+    def create(self, name: str, content: str | bytes) -> None:
         """Add a file that readers see whole or not at all. An existing file is never replaced."""
         target = self._new_path(self._path, name)
         draft = self._new_path(self._path, f".{uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 

@@ -4,7 +4,6 @@ A written table survives the loss of any executor, cuts the lineage of iterative
 Spark a true size to plan the next join with.
 """
 
-import tempfile
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -22,17 +21,24 @@ class Stored(NamedTuple):
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path, not used before, inside the folder that ``spark.checkpoint.dir`` names."""
+    """A path, not used before, inside ``spark.checkpoint.dir``, or else in Spark's SQL warehouse."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="closeout-"))
-        root = context.getCheckpointDir()
+    root = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or context.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{root.rstrip('/')}/closeout-{context.applicationId}/{purpose}-{uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new, empty scratch folder that is removed with its contents when the application ends."""
+    folder = Folder(spark, scratch_folder(spark, purpose))
+    folder.make()
+    folder.discard_on_exit()
+    return folder.path
+
+
 def write_table(rows: DataFrame, path: str, **totals: str) -> dict[str, Any]:
     """Write rows to a new folder, and return the SQL aggregates ``totals`` from the same pass."""
     observation = Observation()
