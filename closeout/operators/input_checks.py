@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, code
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
+from closeout.functions.sql_text import text
 from closeout.operators.groups import NUMBER, profile_groups
 from closeout.operators.joins import HotKeys, lookup_join, prefilter
 from closeout.sources.scratch import materialize
 
-_LOOSE_FORM = f"nullif(trim(LEADING '0' FROM upper(regexp_replace({NUMBER}, '[^0-9A-Za-z]', ''))), '')"
+_NOT_LETTER_OR_DIGIT = text(r"[^\p{L}\p{M}\p{N}]")
+_LOOSE_FORM = f"nullif(trim(LEADING '0' FROM upper(regexp_replace({NUMBER}, {_NOT_LETTER_OR_DIGIT}, ''))), '')"
 
 
 def request_corrections(accounts: DataFrame, requests: DataFrame) -> DataFrame:
@@ -37,8 +39,8 @@ _HOLD_EFFECTS = DecisionTable(
     ("coalesce(total_rows, 0) = 0", "UNKNOWN_NUMBER"),
     ("NOT requested", "NOT_REQUESTED"),
     ("active_mains <> 1", "NOT_ELIGIBLE"),
-    ("main_hold OR active_subs > 0", "STOPS_CLOSURE"),
-    (OTHERWISE, "CLOSES_ANYWAY"),
+    ("phase = 'MAIN' OR active_subs > 0", "STOPS_CLOSURE"),
+    (OTHERWISE, "NO_ACTIVE_SUB"),
 )
 
 

@@ -1,5 +1,5 @@
 WITH form AS (
-    SELECT *, ltrim(upper(regexp_replace(acct_number, '[^0-9A-Za-z]', '', 'g')), '0') AS loose
+    SELECT *, ltrim(upper(regexp_replace(acct_number, '[^\pL\pM\pN]', '', 'g')), '0') AS loose
     FROM (SELECT acct_number, is_requested FROM grp UNION ALL SELECT acct_number, NULL FROM unknown_number)
 )
 SELECT u.acct_number, count(k.acct_number) AS candidates,
