@@ -1,23 +1,25 @@
 """A column dictionary: what each table declares, beside what its rows really hold."""
 
-from collections import defaultdict
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from itertools import chain
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType, StructField
 
 from closeout.functions.sql_text import quoted
+from closeout.operators.joins import sparse_join
 from closeout.sources.literals import literal_rows
+from closeout.sources.scratch import materialize
 
 DICTIONARY = (
     "table_name string, column_name string, ordinal int, data_type string, numeric_precision int,"
     " numeric_scale int, row_count bigint, null_count bigint, max_length int, is_key boolean"
 )
 CONCURRENT_TABLES = 8
+_HASH = "xxhash64"
 # Decimal digits of the whole-number types.
 _DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
 
@@ -68,13 +70,24 @@ def _numeric_size(kind: DataType) -> dict[str, int]:
 
 
 def _unique_columns(rows: DataFrame, fields: list[StructField]) -> set[str]:
-    """Those of the columns that hold no value twice. Columns of one type share a scan."""
+    """Those of the columns that hold no value twice. Only their 64-bit hashes are shuffled, in one scan."""
     if not fields:
         return set()
-    by_type = defaultdict(list)
-    for field in fields:
-        by_type[field.dataType].append(quoted(field.name))
-    cells = (rows.unpivot([], columns, "name", "value") for columns in by_type.values())
-    repeats = (values.groupBy("name", "value").count().where("count > 1").select("name") for values in cells)
-    repeated = reduce(DataFrame.union, repeats).distinct().collect()
-    return {field.name for field in fields} - {row.name for row in repeated}
+    names = [quoted(field.name) for field in fields]
+    hashes = ", ".join(f"{_HASH}({name})" for name in names)
+    cells = rows.selectExpr(f"posexplode(array({hashes})) AS (place, hash)")
+    repeats = cells.groupBy("place", "hash").count().where("count > 1")
+    examples = dict(repeats.groupBy("place").agg(F.min("hash")).collect())
+    if not examples:
+        return {field.name for field in fields}
+
+    def has_repeat(place: int) -> bool:
+        values = rows.selectExpr(f"{names[place]} AS value", f"{_HASH}({names[place]}) AS hash")
+        suspects = sparse_join(values, materialize(repeats.where(f"place = {place}")).rows, "hash", "left_semi")
+        return not suspects.groupBy("value").count().where("count > 1").isEmpty()
+
+    # One repeated hash nearly always settles it. Only if different values share it are all the others compared.
+    chosen = (f"IF({_HASH}({names[place]}) = {one}L, {names[place]}, NULL)" for place, one in examples.items())
+    settled = rows.selectExpr(*(f"min({value}) = max({value})" for value in chosen)).first()
+    repeated = {place for place, is_settled in zip(examples, settled) if is_settled or has_repeat(place)}
+    return {field.name for place, field in enumerate(fields) if place not in repeated}

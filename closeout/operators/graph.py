@@ -137,16 +137,16 @@ def _doubling(paths: DataFrame, best: str) -> Iterator[_Pass]:
             yield _Pass(paths, stored.totals["improved"], 0)
             return
         ends = paths.where("open").selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
-        live = ends.groupBy("node").agg(
+        degrees = ends.groupBy("node").agg(
             F.expr("count_if(leaves) AS leaving"), F.expr("count_if(NOT leaves) AS arriving")
         )
-        unsettled, doubled = live.selectExpr(
-            "count_if(leaving > 0)", "sum(double(leaving) * arriving)"
-        ).first()
-        yield _Pass(paths, stored.totals["improved"], unsettled)
+        live, totals = materialize(
+            degrees, unsettled="count_if(leaving > 0)", doubled="sum(double(leaving) * arriving)"
+        )
+        yield _Pass(paths, stored.totals["improved"], totals["unsettled"])
 
         most_branches = max(1, budget // stored.totals["open"])
-        crowded = live.where(f"leaving > {most_branches}") if doubled > budget else None
+        crowded = live.where(f"leaving > {most_branches}") if totals["doubled"] > budget else None
         stored = materialize(
             _extend(paths, live, crowded, best), improved="count_if(improved)", open="count_if(open)"
         )

@@ -51,13 +51,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def prefilter(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """Before an aggregation, drop rows whose key is not in ``wanted``, if that is cheap and pays.
 
-    It does if the list is small enough to broadcast and far smaller than the table. Otherwise all
-    rows stay, since aggregating them costs less than joining them first.
+    It does if the list is far smaller than the table. A list too large to broadcast lets a few other
+    rows through. Otherwise all rows stay, since aggregating them costs less than joining them first.
     """
     keys = wanted.select(key)
-    if fits_broadcast(keys) and estimated_bytes(keys) < SELECTIVE_SHARE * estimated_bytes(rows.select(key)):
+    if estimated_bytes(keys) >= SELECTIVE_SHARE * estimated_bytes(rows.select(key)):
+        return rows
+    if fits_broadcast(keys):
         return rows.join(F.broadcast(keys.distinct()), key, "left_semi")
-    return rows
+    return screen(rows, key, keys)[0]
 
 
 class HotKeys:
@@ -109,7 +111,7 @@ def screen(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, Dat
 
     The test is a blocked Bloom filter: a key sets four bits of one word in a table of bounded size.
     """
-    keys = wanted.select(F.col(key).try_cast(rows.schema[key].dataType)).dropna()
+    keys = wanted.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key)).dropna()
     words = min(keys.count() // KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
     word = F.expr(f"pmod(shiftright(xxhash64({key}), 24), {words})")
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (0, 6, 12, 18))
@@ -120,17 +122,24 @@ def screen(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, Dat
 
 
 def sparse_join(
-    rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner", *, spread: str
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    *,
+    spread: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """A ``lookup_join`` for wide rows of which few match: only the likely matches are shuffled.
 
+    Without ``spread`` the key is taken to be nearly unique, and any skew is left to adaptive execution.
     The lookup is read more than once, so it should be stored. A left or anti join with a lookup too
     large to broadcast scans ``rows`` twice.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     likely, others = screen(rows, on if isinstance(on, str) else on[0], lookup)
-    joined = lookup_join(likely, lookup, on, how, spread=spread)
+    joined = lookup_join(likely, lookup, on, how, spread=spread, hot=hot) if spread else likely.join(lookup, on, how)
     return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 

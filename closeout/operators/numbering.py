@@ -25,6 +25,13 @@ def with_position(rows: DataFrame, name: str, *order: Column | str) -> DataFrame
     return ranges.selectExpr(f"{before} + _place + 1 AS {name}", "*").drop("_range", "_place")
 
 
+def with_unique_id(rows: DataFrame, name: str, above: int) -> DataFrame:
+    """Put a first column ``name`` of distinct numbers ``above`` one, with gaps but without a shuffle."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    number = f"{above + 1}L + ({_PLACE_IN_PARTITION}) * {partitions} + spark_partition_id()"
+    return rows.coalesce(partitions).selectExpr(f"{number} AS {name}", "*")
+
+
 def with_total_before(rows: DataFrame, name: str, amount: str, *order: Column | str) -> DataFrame:
     """Put a first column ``name`` with the sum of the integer SQL ``amount`` over all earlier rows."""
     ranges, before = _sorted_ranges(rows, amount, order)

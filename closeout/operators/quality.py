@@ -10,10 +10,12 @@ from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB
 from closeout.functions.decision_table import DecisionTable
 from closeout.functions.sql_text import moment
 from closeout.operators.groups import NUMBER, profile_groups
-from closeout.operators.joins import HotKeys, lookup_join
+from closeout.operators.joins import lookup_join, sparse_join
 from closeout.sources.scratch import materialize
 
 _KINDS = {"main": IS_MAIN, "sub": IS_SUB}
+# No task sorts the ids of a group with more rows than this in one piece.
+LARGE_GROUP_ROWS = 10_000
 
 # The column rules of the tables that the jobs load the master into.
 REQUIRED_COLUMNS = (NUMBER, "acct_type", "status")
@@ -44,9 +46,11 @@ def group_profile(accounts: DataFrame) -> DataFrame:
             f"sum({kind}_active_count) AS {kind}_active_count",
             f"sum({kind}_closed_count) AS {kind}_closed_count",
         ]
-    is_large = F.isnull(NUMBER) | F.col(NUMBER).isin(HotKeys(accounts, NUMBER).values)
-    large = group_pages(accounts.where(is_large)).groupBy(NUMBER).agg(*map(F.expr, measures))
-    return _list_ids(accounts.where(~is_large), NUMBER).unionByName(large)
+    sizes = materialize(accounts.groupBy(NUMBER).count().where(f"count > {LARGE_GROUP_ROWS}")).rows
+    rows = sparse_join(accounts.select("acct_id", NUMBER, "acct_type", "status"), sizes, NUMBER, "left", spread="acct_id")
+    is_large = f"({NUMBER} IS NULL OR count IS NOT NULL)"
+    large = group_pages(rows.where(is_large)).groupBy(NUMBER).agg(*map(F.expr, measures))
+    return _list_ids(rows.where(f"NOT {is_large}"), NUMBER).unionByName(large)
 
 
 def _list_ids(accounts: DataFrame, *by: str) -> DataFrame:

@@ -36,8 +36,9 @@ SHRINKAGE = 50
 
 def attempts(audit: DataFrame, accounts: DataFrame) -> DataFrame:
     """The audit's closure attempts, each with ``failed`` and its level of every feature."""
-    sizes = prefilter(accounts, NUMBER, audit).groupBy(NUMBER).agg(F.expr("count(*) AS group_rows"))
-    rows = lookup_join(audit.where(IS_ATTEMPT), sizes, NUMBER, "left", spread="audit_id")
+    tried = audit.where(IS_ATTEMPT)
+    sizes = prefilter(accounts, NUMBER, tried).groupBy(NUMBER).agg(F.expr("count(*) AS group_rows"))
+    rows = lookup_join(tried, sizes, NUMBER, "left", spread="audit_id")
     levels = (f"{level} AS {name}" for name, (_, level) in FEATURES.items())
     return rows.selectExpr("audit_id", NUMBER, "run_dt", "status_flag = 'FAIL' AS failed", *levels)
 

@@ -6,6 +6,7 @@ from closeout.operators import closure_logs as logs
 from closeout.operators import intake, policies
 from closeout.plans.closure import Closure
 from closeout.plans.runs import Attempt, CheckFailed, job
+from closeout.sources.scratch import materialize
 
 
 @job
@@ -25,11 +26,10 @@ def close_from_files(
 
 
 def _stage(run: Attempt, lines: DataFrame) -> DataFrame:
-    parsed = intake.parse_requests(lines)
+    parsed, totals = materialize(intake.parse_requests(lines), lines="count(*)")
     staged = run.replace("staged_requests", intake.accepted(parsed), lines="count(*)")
     rejected = run.append("rejected_lines", intake.rejected(parsed), lines="count(*)")
-    read = lines.where(intake.IS_REQUEST_LINE).count()
-    written = staged.totals["lines"] + rejected.totals["lines"]
+    read, written = totals["lines"], staged.totals["lines"] + rejected.totals["lines"]
     if written != read:
         raise CheckFailed(f"{read} lines were read, but {written} staged or rejected")
     return staged.rows

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from closeout.operators import dialects, quality, sketches
+from closeout.operators import dialects, dictionary, quality, sketches
 from closeout.plans import reports
 from closeout.queries import audits, profiles
 from closeout.sources.schemas import MASTERS, SCHEMAS
@@ -114,3 +114,9 @@ def test_constraints_are_parameters(spark):
         *((row_id, "b", "NULL_VALUE", None) for row_id in (3, 4)),
     }
     assert quality.constraint_violations(rows, "id", ["id"], "true", required=[], max_lengths={}).isEmpty()
+
+
+def test_columns_whose_hashes_collide_are_still_told_apart(spark, monkeypatch):
+    monkeypatch.setattr(dictionary, "_HASH", "length")
+    rows = frame(spark, "unique string, repeating string", [("a", "a"), ("b", "b"), ("cc", "cc"), ("dd", "cc")])
+    assert values(dictionary.column_dictionary({"table": rows}), "is_key", "ordinal") == [True, False]
