@@ -1,12 +1,13 @@
 """A test master that looks like the real one but holds no customer's values.
 
-Two small tables are learnt. *Shapes* count how many groups have each mix of mains, subs and
+Two tables are learnt. *Shapes* count how many groups have each mix of mains, subs and
 statuses, so orphans, duplicates and the giant group all come back. *Traits* are histograms of the
 other columns, coarse enough to identify nobody: months, lengths, kinds of awkward characters.
 """
 
 from datetime import datetime
-from itertools import accumulate
+from itertools import accumulate, count
+from math import gcd
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from closeout.functions.codes import IS_ACTIVE, IS_CLOSED
 from closeout.functions.draws import Draws
 from closeout.functions.sql_text import moment, text
 from closeout.operators.groups import NUMBER
-from closeout.operators.joins import lookup_join, shuffle_partitions
-from closeout.operators.numbering import repeat_rows, with_position
+from closeout.operators.joins import lookup_join
+from closeout.operators.numbering import repeat_rows, with_total_before
 from closeout.sources.scratch import materialize
 
 # A row's kind, 0 to 8: main, sub or other, times active, closed or neither.
@@ -25,9 +26,6 @@ _KIND = f"""CASE acct_type WHEN 1 THEN 0 WHEN 2 THEN 3 ELSE 6 END
 _KIND_COUNTS = [f"kind{kind}" for kind in range(9)]
 _SHAPE = [*_KIND_COUNTS, "number_length", "has_letter"]
 
-# A histogram is stored as this many equally likely slots, shared among its commonest values.
-SLOTS = 4000
-MAX_VALUES = 1000
 # A status spelt the same on fewer rows than this could be somebody's note, and is not kept.
 MIN_STATUS_ROWS = 3
 # Dates after the opening are learnt as one of this many parts of the account's life so far.
@@ -72,25 +70,15 @@ def learn_shapes(accounts: DataFrame) -> DataFrame:
 
 
 def learn_traits(accounts: DataFrame, now: datetime) -> DataFrame:
-    """Per trait and row kind, each ``value`` with the range of slots that its frequency earns."""
+    """Per trait and row kind, every ``value`` with its exact count, as the range of draws that give it."""
     listed = ", ".join(f"'{name}', {_kind_for(name)}, string({name})" for name in _TRAITS)
     observed = _traits_of(accounts, now).selectExpr(f"stack({len(_TRAITS)}, {listed}) AS (trait, kind, value)")
-    commonest_first = Window.partitionBy("trait", "kind").orderBy(F.desc("count"), "value")
-    common = (
-        observed.groupBy("trait", "kind", "value")
-        .count()
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(f"rank <= {MAX_VALUES}")
-        .withColumn("so_far", F.sum("count").over(commonest_first))
-        .withColumn("total", F.sum("count").over(Window.partitionBy("trait", "kind")))
-    )
     is_rare = f"trait = 'status' AND value IS NOT NULL AND count < {MIN_STATUS_ROWS}"
-    return common.selectExpr(
-        "trait", "kind",
-        f"IF({is_rare}, array('ACTIVE', 'CLOSED', 'UNKNOWN')[pmod(kind, 3)], value) AS value",
-        f"int((so_far - count) / total * {SLOTS} + 0.5) AS first_slot",
-        f"int(so_far / total * {SLOTS} + 0.5) - 1 AS last_slot",
-    ).where("first_slot <= last_slot")
+    harmless = F.expr(f"IF({is_rare}, array('ACTIVE', 'CLOSED', 'UNKNOWN')[pmod(kind, 3)], value) AS value")
+    counts = observed.groupBy("trait", "kind", "value").count()
+    histograms = counts.groupBy("trait", "kind", harmless).agg(F.expr("sum(count) AS count"))
+    so_far = F.sum("count").over(Window.partitionBy("trait", "kind").orderBy("value"))
+    return histograms.withColumn("last_draw", so_far - 1).withColumn("first_draw", F.expr("last_draw - count + 1"))
 
 
 def generate(
@@ -103,9 +91,7 @@ def generate(
 ) -> DataFrame:
     """Invent a master with ``scale`` times as many groups. It uses no number of the master ``avoid``."""
     numbered = _with_numbers(_skeleton(shapes, seed, scale), seed, avoid)
-    # These rows are tiny on disk and about to grow manyfold, so file splits would be far too coarse.
-    spread = numbered.repartition(shuffle_partitions(shapes.sparkSession), "acct_id")
-    return _as_accounts(_with_traits(spread, traits, seed), now, seed)
+    return _as_accounts(_with_traits(numbered, traits, seed), now, seed)
 
 
 def _traits_of(accounts: DataFrame, now: datetime) -> DataFrame:
@@ -141,50 +127,65 @@ def _kind_for(trait: str) -> str:
 
 
 def _skeleton(shapes: DataFrame, seed: int, scale: float) -> DataFrame:
-    """One row per invented account: its id, its kind, and the first id of its group."""
+    """One row per invented account: its id, its kind, and the first place of its group.
+
+    Only the shapes are numbered. Their rows are made where they are needed and never sorted.
+    """
     # A fraction of a group becomes a whole one with that probability.
     chance = f"{Draws(seed, *_SHAPE).between('extra group', 0, 999_999)} / 1e6"
     sized = shapes.selectExpr("*", f"{' + '.join(_KIND_COUNTS)} AS size").selectExpr(
         "*", f"size * floor(groups * {scale}D + {chance}) AS rows"
     )
-    rows = repeat_rows(sized, "rows", "index")
-    mixed = F.expr(f"xxhash64({seed}, {', '.join(_SHAPE)}, index DIV size)")
-    ends = accumulate(_KIND_COUNTS, lambda before, count: f"{before} + {count}")
+    placed, totals = materialize(with_total_before(sized, "offset", "rows", *_SHAPE), count="greatest(sum(rows), 1)")
+    # Multiplying by a coprime number permutes the places, which scatters each shape over all ids.
+    stride = next(number for number in count(_SCRAMBLE) if gcd(number, totals["count"]) == 1)
+    ends = accumulate(_KIND_COUNTS, lambda before, kind: f"{before} + {kind}")
     kind = " ".join(f"WHEN pmod(index, size) < {end} THEN {kind}" for kind, end in enumerate(ends))
-    return with_position(rows, "acct_id", mixed, *_SHAPE, "index").selectExpr(
-        "acct_id", "number_length", "has_letter",
+    return repeat_rows(placed, "rows", "index").withColumn("place", F.expr("offset + index + 1")).selectExpr(
+        f"pmod(place * {stride}, {totals['count']}) + 1 AS acct_id",
+        "number_length", "has_letter",
         f"CASE {kind} END AS kind",
-        "acct_id - pmod(index, size) AS first_id",
-        f"acct_id - IF(size > {HOUSEHOLD_ROWS}, 0, pmod(index, size)) AS holder",
+        "place - pmod(index, size) AS first_place",
+        "pmod(index, size) = 0 AS is_first",
+        f"place - IF(size > {HOUSEHOLD_ROWS}, 0, pmod(index, size)) AS holder",
     )
 
 
 def _with_numbers(rows: DataFrame, seed: int, avoid: DataFrame | None) -> DataFrame:
-    """Give each group a number of its learnt form, by permuting its first id so that none repeats."""
-    width = "greatest(number_length - int(has_letter), length(string(first_id)))"
+    """Give each group a number of its learnt form, by permuting its first place so that none repeats."""
+    width = "greatest(number_length - int(has_letter), length(string(first_place)))"
     modulus = f"array({', '.join(f'{10**power}L' for power in range(19))})[least({width}, 18)]"
     offset = Draws(seed).between("first number", 0, 10**18)
-    digits = f"lpad(string(pmod(first_id * {_SCRAMBLE} + {offset}, {modulus})), {width}, '0')"
+    digits = f"lpad(string(pmod(first_place * {_SCRAMBLE} + {offset}, {modulus})), {width}, '0')"
     number = f"CASE has_letter WHEN true THEN 'Z' WHEN false THEN '' END || {digits}"
-    rows = rows.selectExpr("acct_id", "kind", "first_id", "holder", f"{number} AS {NUMBER}")
+    rows = rows.selectExpr("acct_id", "kind", "is_first", "holder", f"{number} AS {NUMBER}")
     if avoid is None:
         return rows
-    invented = rows.where("acct_id = first_id").select(NUMBER)
+    invented = rows.where("is_first").select(NUMBER)
     taken = materialize(invented.join(avoid.select(NUMBER).distinct(), NUMBER, "left_semi")).rows
     marked = lookup_join(rows, taken.selectExpr(NUMBER, "'ZZ-' AS prefix"), NUMBER, "left", spread="acct_id")
     return marked.withColumn(NUMBER, F.expr(f"coalesce(prefix, '') || {NUMBER}")).drop("prefix")
 
 
 def _with_traits(rows: DataFrame, traits: DataFrame, seed: int) -> DataFrame:
-    """Give each row a value of every trait, by drawing a slot of its histogram."""
-    slots = traits.selectExpr("*", "explode(sequence(first_slot, last_slot)) AS slot")
+    """Give each row a value of every trait, by drawing one of the real rows that its histogram counts.
+
+    The draws are cut into as many buckets as there are values. An equi-join on the bucket then leaves
+    a draw two ranges to test, on average, and a histogram no more than doubles in size.
+    """
+    measured = traits.groupBy("trait", "kind").agg(F.expr("sum(count)"), F.expr("ceil(avg(count))")).collect()
+    sizes = {(trait, kind): (total, width) for trait, kind, total, width in measured}
     for name, meaning in _TRAITS.items():
-        draw = Draws(seed, "holder" if name in _TEXTS else "acct_id").between(name, 0, SLOTS - 1)
-        chosen = F.expr(f"of_kind = {_kind_for(name)} AND slot = int({draw})")
-        histogram = slots.where(f"trait = '{name}'")
-        values = histogram.selectExpr("kind AS of_kind", "slot", f"{meaning} AS {name}")
-        # A trait has at most 9 * SLOTS rows here, whatever the size of the master.
-        rows = rows.join(F.broadcast(values), chosen, "left").drop("of_kind", "slot")
+        by_kind = zip(*(sizes.get((name, kind), (1, 1)) for kind in range(len(_KIND_COUNTS))))
+        total, width = (f"array({', '.join(f'{size}L' for size in own)})[{_kind_for(name)}]" for own in by_kind)
+        draw = f"{Draws(seed, 'holder' if name in _TEXTS else 'acct_id').between(name, 0, 2**62)} % {total}"
+        drawn = rows.selectExpr("*", f"{draw} AS draw", f"draw DIV {width} AS bucket", f"{_kind_for(name)} AS of_kind")
+        histogram = traits.where(f"trait = '{name}'").selectExpr(
+            "kind AS of_kind", "first_draw", "last_draw", f"{meaning} AS {name}",
+            f"explode(sequence(first_draw DIV {width}, last_draw DIV {width})) AS bucket",
+        )
+        found = lookup_join(drawn, histogram, ["bucket", "of_kind"], spread="acct_id")
+        rows = found.where("draw BETWEEN first_draw AND last_draw").select(*rows.columns, name)
     return rows
 
 

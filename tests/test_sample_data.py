@@ -143,7 +143,7 @@ def test_a_lookalike_has_the_statistics_of_the_master_and_none_of_its_values(spa
     ]
     measures = [f"count_if({trait}) / count(*)" for trait in traits]
     for trait, ours, theirs in zip(traits, fake.selectExpr(*measures).first(), real.selectExpr(*measures).first()):
-        assert ours == pytest.approx(theirs, abs=0.003 + 0.06 * theirs**0.5), trait
+        assert ours == pytest.approx(theirs, abs=0.06 * theirs**0.5), trait
     assert fake.where(f"greatest(open_dt, closed_dt, modify_dt) > '{NOW}'").isEmpty()
 
     for name in ("acct_number", "customer_name", "address", "modify_user"):
@@ -153,6 +153,20 @@ def test_a_lookalike_has_the_statistics_of_the_master_and_none_of_its_values(spa
     assert bag(resplit.table("lookalike_accounts")) == bag(fake)
 
 
+def test_a_lookalike_keeps_rare_flaws_and_the_tail_of_a_trait_with_many_values(spark, run):
+    real = spark.range(200_000).selectExpr(
+        "id AS acct_id", "string(id) AS acct_number", "int(3 + id % 5000) AS acct_type",
+        "IF(id % 10000 = 0, 'ACTIVE ', 'ACTIVE') AS status",
+        "repeat('n', IF(id % 10000 = 0, 500, 9)) AS customer_name",
+        "IF(id % 10000 = 0, NULL, 'street') AS address",
+    )
+    fake = sample_data.generate_lookalike(run, real.unionByName(master(spark), allowMissingColumns=True))
+    flaws = ("status = 'ACTIVE '", "length(customer_name) = 500", "address IS NULL")
+    measures = [*(f"count_if({flaw})" for flaw in flaws), "count(DISTINCT acct_type)"]
+    *rare, types = fake.table("lookalike_accounts").selectExpr(*measures).first()
+    assert all(8 <= count <= 36 for count in rare) and types == 5_000
+
+
 def test_a_lookalike_scales_and_steps_around_real_numbers(spark, run):
     small = master(spark, **{"1": "M+ S-", "2": "M+ S-", "3": "M+ S-", "4": "M+ S-", "5": "M+ S-", "6": "M+ S-"})
     fake = sample_data.generate_lookalike(run, small, scale=3).table("lookalike_accounts")
