@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closeout.functions.decision_table import DecisionTable
 from closeout.operators import graph
 from closeout.operators.joins import lookup_join
 from closeout.operators.migration import IS_OPEN, account_pairs
@@ -23,6 +24,33 @@ def resolve_successors(account_map: DataFrame) -> DataFrame:
     return paths.selectExpr("src AS legacy_acct", "dst AS final_acct", "int(length) AS hops")
 
 
+def moved_before(account_map: DataFrame, customer_accounts: DataFrame, feed: DataFrame) -> DataFrame:
+    """The legacy numbers whose renumberings pass through another number that the master or the feed has.
+
+    Each step into such a number is led to a sink that stands for it, so a path ends at the first one.
+    """
+    known = customer_accounts.select("account_number").union(feed.select("new_acct")).toDF("dst").distinct()
+    marked = lookup_join(steps(account_map), known.selectExpr("dst", "true AS known"), "dst", "left", spread="src")
+    paths = graph.shortest_paths_to_sinks(marked.selectExpr("'>' || src AS src", "IF(known, '=', '>') || dst AS dst"))
+    passing = paths.where("startswith(dst, '=') AND substr(dst, 2) <> substr(src, 2)")
+    return passing.selectExpr("substr(src, 2) AS legacy_acct").distinct()
+
+
+_UNFOLLOWED = DecisionTable(
+    ["event_code", "event_type", "message"],
+    ("legacy_acct IS NULL OR new_acct IS NULL", "INCOMPLETE_MAPPING", "INFO", "Skipped: a number is missing"),
+    ("legacy_acct = new_acct", "SELF_MAPPING", "INFO", "Skipped: the number is mapped to itself"),
+    ("loops", "ONLY_LOOPS", "WARN", "Skipped: every renumbering from the new number runs into a loop"),
+)
+
+
+def unfollowed_mappings(account_map: DataFrame, successors: DataFrame) -> DataFrame:
+    """A migration log event for each map row that leads to none of the ``resolve_successors``."""
+    looping = successors.where("final_acct IS NULL").selectExpr("legacy_acct AS new_acct", "true AS loops")
+    rows = _UNFOLLOWED.label(lookup_join(account_map, looping, "new_acct", "left"))
+    return rows.where("event_code IS NOT NULL").select("legacy_acct", "new_acct", *_UNFOLLOWED.outputs)
+
+
 def migration_waves(account_map: DataFrame) -> DataFrame:
     """The first wave in which each legacy number can move: after all that are mapped into it.
 

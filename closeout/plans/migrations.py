@@ -1,8 +1,10 @@
 """Jobs that move accounts to new numbers, and carry that over to the customers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closeout.operators import lineage, migration
+from closeout.operators.joins import lookup_join
 from closeout.plans.runs import Attempt, Expect, job
 from closeout.sources.scratch import materialize
 from closeout.sources.warehouse import NOTES
@@ -29,16 +31,18 @@ def migrate_accounts(
     whose counts differ are logged as warnings and don't stop the run.
 
     With ``follow_chains``, each number moves straight to the ends of its chains, so that nothing is
-    opened under a number that is itself being replaced. Numbers that only lead into loops stay.
+    opened under a number that is itself being replaced. Numbers that only lead into loops stay. One whose
+    chains pass through a number that exists already has moved before: it closes, and nothing is opened.
     """
     failure = {"event_code": "RUN_FAILED", "event_type": "ERROR"}
     run.log_errors_to("migration_log", _LOG, lambda message: failure | {"message": message})
     if follow_chains:
-        ends = lineage.resolve_successors(account_map).where("final_acct IS NOT NULL")
-        account_map = materialize(ends.selectExpr("legacy_acct", "final_acct AS new_acct")).rows
+        account_map, mappings, unfollowed = _follow_chains(customer_accounts, account_map, feed)
+    else:
+        mappings, unfollowed = migration.classify_mappings(customer_accounts, account_map, feed), None
     plan = run.replace(
         "migration_plan",
-        migration.classify_mappings(customer_accounts, account_map, feed),
+        mappings,
         to_insert="coalesce(sum(IF(needs_creation, legacy_active_count, 0)), 0)",
     )
     master = run.replace_master(
@@ -47,11 +51,24 @@ def migrate_accounts(
         ["row_action", "prev_status"],
         Expect("rows inserted", f"count_if({NOTES}.row_action = 'INSERTED')", plan.totals["to_insert"]),
     )
-    checked = migration.count_check(plan.rows)
-    run.append("migration_log", migration.migration_log(checked, customer_accounts, account_map))
+    log = migration.migration_log(migration.count_check(plan.rows), customer_accounts, account_map)
+    run.append("migration_log", log if unfollowed is None else log.unionByName(unfollowed))
     run.append("migration_audit", migration.migration_audit(master.rows))
 
 
+def _follow_chains(
+    customer_accounts: DataFrame, account_map: DataFrame, feed: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The map from legacy to final numbers, its classified mappings, and log events for the rows left out."""
+    successors = materialize(lineage.resolve_successors(account_map)).rows
+    final_map = successors.dropna().selectExpr("legacy_acct", "final_acct AS new_acct")
+    moved = materialize(lineage.moved_before(account_map, customer_accounts, feed)).rows
+    mappings = migration.classify_mappings(customer_accounts, final_map, feed)
+    marked = lookup_join(mappings, moved.selectExpr("*", "true AS moved"), "legacy_acct", "left", spread="new_acct")
+    suppressed = marked.withColumn("needs_creation", F.expr("needs_creation AND moved IS NULL")).drop("moved")
+    return final_map, suppressed, lineage.unfollowed_mappings(account_map, successors)
+
+
 @job
 def close_and_open(
     run: Attempt, customer_accounts: DataFrame, account_map: DataFrame, feed: DataFrame

@@ -8,7 +8,8 @@ from closeout.plans.runs import Attempt, Cancelled, Expect, Write, job
 from closeout.sources.literals import literal_rows
 from closeout.sources.warehouse import NOTES
 
-_COUNTS = "expected_update_count bigint, actual_update_count bigint, committed boolean, error_num int"
+# The expected count is one of pairs, so that of a huge key can outgrow a bigint.
+_COUNTS = "expected_update_count decimal(38), actual_update_count bigint, committed boolean, error_num int"
 
 
 @job
@@ -39,8 +40,7 @@ def _sync(
     )
     expected, actual = int(plan.totals["expected"]), plan.totals["actual"]
     counts = {
-        # The pairs of a huge key can outgrow a bigint. The failure message has the count even then.
-        "expected_update_count": expected if expected < 2**63 else None,
+        "expected_update_count": expected,
         "actual_update_count": actual,
         "committed": expected == actual,
         "error_num": None if expected == actual else SYNC_COUNT_MISMATCH,

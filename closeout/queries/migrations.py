@@ -110,7 +110,9 @@ def sync_preview(spark: SparkSession, folder: str) -> DataFrame:
 def sync_validated(spark: SparkSession, folder: str) -> DataFrame:
     """The expected and actual update counts of a sync, and whether it was committed."""
     inputs = read_for_update(spark, folder, "customer_records", "accounts")
-    return syncs.sync_validated(new_run(spark), *inputs).table("sync_counts").drop(*RUN_STAMP)
+    counts = syncs.sync_validated(new_run(spark), *inputs).table("sync_counts").drop(*RUN_STAMP)
+    as_bigint = "coalesce(try_cast(expected_update_count AS BIGINT), raise_error('The count exceeds a bigint'))"
+    return counts.selectExpr(f"{as_bigint} AS expected_update_count", *counts.columns[1:])
 
 
 def sync_retry(spark: SparkSession, folder: str) -> DataFrame:

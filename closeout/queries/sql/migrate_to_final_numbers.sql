@@ -5,7 +5,8 @@ WITH RECURSIVE reach(legacy_acct, target) AS (
 ),
 final_move AS (FROM reach WHERE target NOT IN (SELECT legacy_acct FROM step)),
 moved_before AS (
-    FROM final_move WHERE target IN (SELECT account_number FROM customer_accounts UNION FROM migrated_feed)
+    FROM reach
+    WHERE target <> legacy_acct AND target IN (SELECT account_number FROM customer_accounts UNION FROM migrated_feed)
 ),
 closing AS (
     FROM customer_accounts WHERE close_date IS NULL AND account_number IN (SELECT legacy_acct FROM final_move)
