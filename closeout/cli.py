@@ -40,6 +40,7 @@ from closeout.plans import (
 )
 from closeout.plans.runs import Run, utc_now
 from closeout.sources.csv_files import read_csv, read_lines, write_csv
+from closeout.sources.history import History
 from closeout.sources.schemas import SCHEMAS
 from closeout.sources.tables import Tables
 from closeout.sources.warehouse import NOTES, Warehouse
@@ -138,7 +139,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, options.warehouse)
-    run = Run(warehouse, options.run_id, options.run_time, options.user, options.commit)
+    switches = options.commit, options.reload
+    run = Run(warehouse, options.run_id, options.run_time, options.user, *switches, _history(spark, options))
     result = options.function(run, **_arguments(spark, options))
     print(f"{'Run' if run.commit else 'Preview of run'} {run.id}: {result.status} {result.comments or ''}")
     for table, location in result.locations.items():
@@ -158,11 +160,21 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
-    stream = Stream(Warehouse(spark, options.warehouse), options.interval, user=options.user)
+    # The other streams change no account, so their run ids never meet those of the history.
+    earlier = _history(spark, options) if options.function is requests.close_on_arrival else History()
+    warehouse = Warehouse(spark, options.warehouse)
+    stream = Stream(warehouse, options.interval, user=options.user, first_run_id=options.first_run_id, history=earlier)
     options.function(stream, **_arguments(spark, options)).awaitTermination()
     return 0
 
 
+def _history(spark: SparkSession, options: argparse.Namespace) -> History:
+    """The input folder's audit and run events, which the warehouse's continue."""
+    tables = Tables(spark, options.input)
+    logs = ("close_audit", "run_events") if options.input else ()
+    return History(*(tables.read(name) if tables.has(name) else None for name in logs))
+
+
 def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, Any]:
     arguments = {}
     for name, parameter in inspect.signature(options.function).parameters.items():
@@ -222,6 +234,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--run-time", type=datetime.fromisoformat, default=utc_now(), help="UTC")
         command.add_argument("--user", default=getpass.getuser())
         command.add_argument("--commit", action="store_true", help="publish; without this, only preview")
+        command.add_argument("--reload", action="store_true", help="replace the published master with the one given")
 
     for command in _commands(kinds, "report", "show or write a report", REPORTS, _report):
         command.add_argument("--warehouse", help="folder of published tables")
@@ -231,6 +244,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in _commands(kinds, "stream", "start or resume a stream", list(STREAMS), _stream):
         command.add_argument("--warehouse", required=True, help="the stream's own folder")
         command.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
+        command.add_argument("--first-run-id", type=int, default=0, help="the run id of the first micro-batch")
         command.add_argument("--batch-bytes", type=int, help="most input per micro-batch")
         command.add_argument("--user", default=getpass.getuser())
     return parser

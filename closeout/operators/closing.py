@@ -2,6 +2,7 @@
 
 A plan has one row per account number. Beside a policy's labels it says which kinds of active row
 close (``close_subs``, ``close_mains``, ``close_others``) and how many that are (``rows_closed``).
+For the audit it has the ``AUDIT_LABELS``, and a ``failure`` if the group was to close but cannot.
 A group is decided as a whole before any row changes, so it closes entirely or not at all and
 there is never anything to roll back. Subs close in phase 1 and mains in phase 2: the order shows
 in which failure a group reports first, and in the change log.
@@ -14,11 +15,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.functions.codes import IS_ACTIVE
-from closeout.functions.sql_text import moment, quoted
-from closeout.operators.groups import NUMBER
-from closeout.operators.joins import HotKeys, lookup_join
+from closeout.functions.decision_table import OTHERWISE, DecisionTable
+from closeout.functions.sql_text import moment, quoted, text
+from closeout.operators.groups import NUMBER, held_phases
+from closeout.operators.joins import HotKeys, sparse_join
 from closeout.operators.updates import update_where
 
+CLOSURE_NOTES = ("changed", "in_closed_group")
+HOLD_TEXT = "CASE fail_phase WHEN 'SUB' THEN 'Sub closure failed' WHEN 'MAIN' THEN 'Main closure failed' END"
+# The audit's reason and action codes for a group that a run tries to close.
+AUDIT_LABELS = DecisionTable(
+    ["audit_reason", "audit_action"],
+    ("active_mains > 1 AND active_subs > 0", "NO_ACCOUNTS_FOUND", "CLOSE_SUB_AND_MAIN"),
+    ("active_mains > 1", "NO_ACCOUNTS_FOUND", "CLOSE_MAIN"),
+    ("active_mains = 1 AND active_subs > 0", "MAIN_ACTIVE_SUB_ACTIVE", "CLOSE_SUB_AND_MAIN"),
+    ("active_mains = 1 AND subs = 0", "MAIN_ACTIVE_NO_SUB", "CLOSE_MAIN"),
+    ("active_mains = 1", "MAIN_ACTIVE_SUB_CLOSED", "CLOSE_MAIN"),
+    ("active_subs > 0 AND mains = 0", "NO_MAIN_SUB_ACTIVE", "CLOSE_SUB_AND_MAIN"),
+    ("active_subs > 0", "MAIN_CLOSED_SUB_ACTIVE", "CLOSE_SUB_AND_MAIN"),
+    (OTHERWISE, "MAIN_CLOSED_SUB_CLOSED", "CLOSE_MAIN"),
+)
 _FLAGS = ("close_subs", "close_mains", "close_others")
 _CLOSES = f"""{IS_ACTIVE} AND coalesce(
     CASE acct_type WHEN 1 THEN close_mains WHEN 2 THEN close_subs ELSE close_others END, false)"""
@@ -43,6 +59,7 @@ def to_plan(
     *columns: str,
     closes_subs: str | None = None,
     any_type: bool = False,
+    failure: str = text(None),
 ) -> DataFrame:
     """Reduce profiled groups to a plan with the given ``columns``.
 
@@ -51,9 +68,11 @@ def to_plan(
     """
     subs = closes_subs or closes
     others = closes if any_type else "false"
-    return groups.selectExpr(
+    return AUDIT_LABELS.label(groups).selectExpr(
         NUMBER,
         *columns,
+        *AUDIT_LABELS.outputs,
+        f"{failure} AS failure",
         f"({subs}) AS close_subs",
         f"({closes}) AS close_mains",
         f"({others}) AS close_others",
@@ -65,7 +84,21 @@ def to_plan(
 def plan_unless_held(groups: DataFrame, attempted: str, *columns: str) -> DataFrame:
     """A plan that closes the mains and subs of attempted groups that no hold stops."""
     closes = f"({attempted}) AND fail_phase IS NULL"
-    return to_plan(apply_holds(groups, attempted), closes, *columns, "fail_phase")
+    return to_plan(apply_holds(groups, attempted), closes, *columns, "fail_phase", failure=HOLD_TEXT)
+
+
+def renew_holds(plan: DataFrame, holds: DataFrame) -> DataFrame:
+    """Judge a plan of ``plan_unless_held`` by today's holds. It needs ``active_mains`` and ``active_subs``.
+
+    A group that is held now does not close, and one whose hold was lifted does. The others stay as planned.
+    """
+    groups = plan.withColumnRenamed("fail_phase", "held_before").join(held_phases(holds), NUMBER, "left")
+    unheld = groups.withColumns(
+        {flag: F.expr(f"{flag} OR held_before IS NOT NULL") for flag in ("close_subs", "close_mains")}
+        | {"rows_closed": F.expr("IF(held_before IS NULL, rows_closed, active_mains + active_subs)")}
+    )
+    judged = withdraw(apply_holds(unheld, "close_subs OR close_mains"), "fail_phase IS NOT NULL")
+    return judged.withColumn("failure", F.expr(HOLD_TEXT)).select(plan.columns)
 
 
 def withdraw(plan: DataFrame, condition: str = "true") -> DataFrame:
@@ -78,7 +111,7 @@ def planned_rows(accounts: DataFrame, plan: DataFrame, hot: HotKeys | None = Non
     """The rows of planned groups with their group's columns, and whether each one ``closes``."""
     shown = ("acct_id", NUMBER, "acct_type", "status", "closed_dt", "customer_name")
     rows = accounts.select(*(name for name in accounts.columns if name in shown))
-    joined = lookup_join(rows, plan, NUMBER, spread="acct_id", hot=hot)
+    joined = sparse_join(rows, plan, NUMBER, spread="acct_id", hot=hot)
     return joined.selectExpr("*", f"{_CLOSES} AS closes")
 
 
@@ -95,14 +128,14 @@ def apply_closure(
     hot: HotKeys | None = None,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The whole master after a plan, with ``changed`` and ``in_closed_group`` added.
+    """The whole master after a plan, with the ``CLOSURE_NOTES`` added.
 
     Closed rows get their status and close time. With ``user`` they are also stamped as modified.
-    ``carry`` names columns of the plan to add as well.
+    ``carry`` names columns of the plan to add as well. Rows of other groups are never shuffled.
     """
     needed = plan if carry else plan.where(" OR ".join(_FLAGS))
     flags = needed.select(NUMBER, *_FLAGS, *carry)
-    rows = lookup_join(accounts, flags, NUMBER, "left", spread="acct_id", hot=hot).selectExpr(
+    rows = sparse_join(accounts, flags, NUMBER, "left", spread="acct_id", hot=hot).selectExpr(
         *map(quoted, accounts.columns),
         f"{_CLOSES} AS changed",
         f"coalesce({' OR '.join(_FLAGS)}, false) AS in_closed_group",

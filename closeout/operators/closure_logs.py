@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import CLOSE_COUNT_MISMATCH, IS_ACTIVE, IS_SUB, MAIN_HOLD, SUB_HOLD
+from closeout.functions.codes import IS_ACTIVE, IS_SUB, MAIN_HOLD, SUB_HOLD
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
 from closeout.functions.sql_text import moment
+from closeout.operators.closing import HOLD_TEXT
 from closeout.operators.groups import NUMBER
 from closeout.operators.policies import ELIGIBLE, HAS_CLOSE_ACTION, ROW_ACTIONS, ROW_VALIDITY
 from closeout.sources.literals import literal_rows
@@ -18,7 +19,6 @@ from closeout.sources.literals import literal_rows
 _ROW = ("acct_id", NUMBER, "acct_type")
 _PREV_STATUS = "status AS prev_status"
 _STATUS_AFTER = "IF(closes, 'CLOSED', status)"
-HOLD_TEXT = "CASE fail_phase WHEN 'SUB' THEN 'Sub closure failed' WHEN 'MAIN' THEN 'Main closure failed' END"
 
 
 def changed_rows(rows: DataFrame, time: datetime) -> DataFrame:
@@ -63,7 +63,6 @@ def active_outcomes(rows: DataFrame) -> DataFrame:
 
 def reason_audit(rows: DataFrame) -> DataFrame:
     """Every row with its group's totals, presence flags, reason and verified counts."""
-    mismatch = f"'Error {CLOSE_COUNT_MISMATCH}: the group has changed since it was planned'"
     return rows.selectExpr(
         NUMBER, "acct_id", "acct_type",
         _PREV_STATUS,
@@ -73,7 +72,7 @@ def reason_audit(rows: DataFrame) -> DataFrame:
         "closed_rows AS total_closed",
         "eligibility", "eligibility_reason", "expected_to_close", "actual_closed",
         "IF(close_mains, 'SUCCESS', 'FAIL') AS status_flag",
-        f"IF(expected_to_close <> actual_closed, {mismatch}, eligibility_reason) AS status_details",
+        "coalesce(failure, eligibility_reason) AS status_details",
         "action_type",
         "requested AS in_requests",
         "total_rows > 0 AS in_master",

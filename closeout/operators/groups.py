@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code
 from closeout.functions.sql_text import quoted
-from closeout.operators.joins import lookup_join, prefilter
+from closeout.operators.joins import prefilter, sparse_join
 
 NUMBER = "acct_number"
 
@@ -76,6 +76,14 @@ def profile_requests(
     return groups.where("requested")
 
 
+def held_phases(holds: DataFrame) -> DataFrame:
+    """Each number of ``holds`` once, with ``sub_hold`` and ``main_hold``."""
+    return holds.groupBy(NUMBER).agg(
+        F.expr(f"any({code('fail_on')} = 'SUB') AS sub_hold"),
+        F.expr(f"any({code('fail_on')} = 'MAIN') AS main_hold"),
+    )
+
+
 def narrow_requests(
     requests: DataFrame, only: str | None = None, also: str | None = None
 ) -> DataFrame:
@@ -90,7 +98,7 @@ def scope_accounts(
 ) -> DataFrame:
     """The rows of requested groups, each once however often it was requested."""
     numbers = narrow_requests(requests, only, also).select(NUMBER).distinct()
-    scoped = lookup_join(accounts, numbers, NUMBER, "left_semi", spread="acct_id")
+    scoped = sparse_join(accounts, numbers, NUMBER, "left_semi", spread="acct_id")
     return scoped.select(*map(quoted, accounts.columns))
 
 

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from closeout.functions.codes import IS_CLOSED, UNKNOWN_REASON, code
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
 from closeout.functions.sql_text import moment
-from closeout.operators.closing import plan_unless_held
-from closeout.operators.closure_logs import HOLD_TEXT
+from closeout.operators.closing import HOLD_TEXT, plan_unless_held
 from closeout.operators.groups import NUMBER, profile_requests
 from closeout.operators.joins import HotKeys, lookup_join, prefilter
 from closeout.operators.numbering import with_position
@@ -125,6 +124,11 @@ def succeeded_runs(events: DataFrame) -> DataFrame:
     return events.where("status = 'SUCCESS'").select("run_id").distinct()
 
 
+def committed_changes(audit: DataFrame, runs: DataFrame) -> DataFrame:
+    """The changes made by some distinct ``runs``."""
+    return lookup_join(audit.where(IS_CHANGE), runs, "run_id", "left_semi", spread="audit_id")
+
+
 def latest_changes(changes: DataFrame, *columns: str, **totals: str) -> DataFrame:
     """Per ``acct_id``, the given columns of its latest change, and SQL ``totals`` over all of them."""
     latest = F.max(F.struct("run_dt", "audit_id", *columns)).alias("latest")
@@ -145,9 +149,7 @@ _DRIFT = DecisionTable(
 
 def master_drift(audit: DataFrame, events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Committed changes that the master doesn't show, and closures that no successful run logged."""
-    committed = lookup_join(
-        audit.where(IS_CHANGE), succeeded_runs(events), "run_id", "left_semi", spread="audit_id"
-    )
+    committed = committed_changes(audit, succeeded_runs(events))
     audit_start = audit.agg(F.min("run_dt")).scalar()
     master = _states(accounts).withColumn("closed_while_audited", F.col("closed_dt") >= audit_start)
     both = latest_changes(committed, "new_status", "new_closed_dt").join(master, "acct_id", "full")
@@ -162,6 +164,14 @@ def master_drift(audit: DataFrame, events: DataFrame, accounts: DataFrame) -> Da
     )
 
 
+def check_against_master(audit: DataFrame, runs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The audit with ``in_master``: on each account's latest change by ``runs``, whether the master shows it."""
+    latest = latest_changes(committed_changes(audit, runs), "new_status", "new_closed_dt")
+    shown = f"in_master IS NOT NULL AND {_SAME_STATUS} AND closed_dt <=> new_closed_dt"
+    verdicts = latest.join(_states(accounts), "acct_id", "left").selectExpr("audit_id", f"{shown} AS in_master")
+    return audit.join(verdicts, "audit_id", "left")
+
+
 _UNDO = DecisionTable(
     ["outcome"],
     ("in_master IS NULL", "MISSING"),

@@ -9,10 +9,10 @@ also label single rows do so with a table of their own or a ``label_*`` function
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code
+from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
-from closeout.operators.closing import plan_unless_held, to_plan
-from closeout.operators.groups import NUMBER, profile_groups, profile_requests, repeated_types
+from closeout.operators.closing import AUDIT_LABELS, plan_unless_held, to_plan
+from closeout.operators.groups import NUMBER, held_phases, profile_groups, profile_requests, repeated_types
 from closeout.operators.joins import HotKeys, lookup_join, prefilter
 
 ELIGIBLE = "eligibility = 'ELIGIBLE_CLOSE'"
@@ -53,20 +53,13 @@ def decide_active_only(
 
 
 # The nine reason codes of the audit.
-_ACTIVE_MAIN_REASONS = (
-    ("active_mains = 1 AND active_subs > 0", "MAIN_ACTIVE_SUB_ACTIVE"),
-    ("active_mains = 1 AND subs = 0", "MAIN_ACTIVE_NO_SUB"),
-    ("active_mains = 1", "MAIN_ACTIVE_SUB_CLOSED"),
-)
+_GROUP_REASONS = [rule[:2] for rule in AUDIT_LABELS.rules]
+_ACTIVE_MAIN_REASONS = [rule for rule in _GROUP_REASONS if rule[1].startswith("MAIN_ACTIVE")]
 REASONS = DecisionTable(
     ["eligibility_reason"],
     ("NOT requested", "NOT_IN_STAGE"),
     ("total_rows = 0", "NOT_FOUND_IN_SYSTEM"),
-    ("active_mains > 1", "NO_ACCOUNTS_FOUND"),
-    *_ACTIVE_MAIN_REASONS,
-    ("active_subs > 0 AND mains = 0", "NO_MAIN_SUB_ACTIVE"),
-    ("active_subs > 0", "MAIN_CLOSED_SUB_ACTIVE"),
-    (OTHERWISE, "MAIN_CLOSED_SUB_CLOSED"),
+    *_GROUP_REASONS,
 )
 
 
@@ -137,7 +130,7 @@ def decide_action_plan(
 ) -> DataFrame:
     """One action code and its description for each requested number."""
     groups = ACTIONS.label(profile_requests(accounts, requests, holds))
-    return plan_unless_held(groups, HAS_CLOSE_ACTION, *ACTIONS.outputs)
+    return plan_unless_held(groups, HAS_CLOSE_ACTION, *ACTIONS.outputs, "active_mains", "active_subs")
 
 
 def decide_tracked(
@@ -365,10 +358,6 @@ def label_quarantine_results(decisions: DataFrame, holds: DataFrame | None = Non
     if holds is None:
         closing = closing.selectExpr("*", "false AS sub_hold", "false AS main_hold")
     else:
-        held = holds.groupBy(NUMBER).agg(
-            F.expr(f"any({code('fail_on')} = 'SUB') AS sub_hold"),
-            F.expr(f"any({code('fail_on')} = 'MAIN') AS main_hold"),
-        )
-        closing = closing.join(held, NUMBER, "left")
+        closing = closing.join(held_phases(holds), NUMBER, "left")
     rows = decisions.where(f"NOT {is_closing}").unionByName(closing, allowMissingColumns=True)
     return QUARANTINE_RESULTS.label(rows).select(*decisions.columns, *QUARANTINE_RESULTS.outputs)

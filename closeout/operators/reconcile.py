@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code
+from closeout.functions.codes import CLOSE_COUNT_MISMATCH, IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code
 from closeout.functions.sql_text import moment
 from closeout.operators.closing import withdraw
 from closeout.operators.groups import NUMBER
@@ -13,20 +13,21 @@ from closeout.operators.joins import prefilter
 from closeout.operators.policies import decide_checked
 
 
-def verify_counts(plan: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Withdraw groups whose active rows in ``accounts`` are not as many as the plan closes.
+def verify_counts(plan: DataFrame, updated: DataFrame) -> DataFrame:
+    """Withdraw the groups of which a trial of ``apply_closure`` closed more or fewer rows than planned.
 
-    This is for plans that close rows of any type. It adds ``expected_to_close`` and
-    ``actual_closed``, which are null for groups that were not to close.
+    It adds ``expected_to_close`` and ``actual_closed``, which are null for groups that were not to close.
     """
-    active = accounts.where(IS_ACTIVE).groupBy(NUMBER).agg(F.expr("count(*) AS active_now"))
-    counted = plan.join(active, NUMBER, "left").withColumns(
+    closed = updated.where(f"changed AND {IS_CLOSED}").groupBy(NUMBER).agg(F.expr("count(*) AS closed_now"))
+    counted = plan.join(closed, NUMBER, "left").withColumns(
         {
             "expected_to_close": F.expr("IF(close_mains, rows_closed, NULL)"),
-            "actual_closed": F.expr("IF(close_mains, coalesce(active_now, 0), NULL)"),
+            "actual_closed": F.expr("IF(close_mains, coalesce(closed_now, 0), NULL)"),
         }
     )
-    return withdraw(counted, "NOT expected_to_close <=> actual_closed").drop("active_now")
+    differ = "NOT expected_to_close <=> actual_closed"
+    failure = f"IF({differ}, 'Error {CLOSE_COUNT_MISMATCH}: the rows closed are not as many as planned', failure)"
+    return withdraw(counted, differ).withColumn("failure", F.expr(failure)).drop("closed_now")
 
 
 def against_audit(plan: DataFrame, audit: DataFrame) -> DataFrame:

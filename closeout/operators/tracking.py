@@ -13,7 +13,7 @@ from closeout.operators.policies import decide_tracked
 
 EMPTY_LIST_CODE = "TABLE_B_EMPTY"
 _PLANNED = (NUMBER, "action_code", "expected_main_cnt", "expected_sub_cnt", "expected_total_cnt")
-_ACTUAL = ("actual_main_cnt", "actual_sub_cnt", "actual_total_cnt")
+ACTUAL_COUNTS = ("actual_main_cnt", "actual_sub_cnt", "actual_total_cnt")
 
 _OUTCOMES = DecisionTable(
     ["process_status", "process_details"],
@@ -29,7 +29,7 @@ def pending_state(plan: DataFrame, time: datetime) -> DataFrame:
     """The state of a tracked plan before anything has closed."""
     return plan.selectExpr(
         *_PLANNED,
-        *(f"0L AS {count}" for count in _ACTUAL),
+        *(f"0L AS {count}" for count in ACTUAL_COUNTS),
         "'PENDING' AS process_status",
         "CAST(NULL AS STRING) AS process_details",
         "action_desc",
@@ -38,20 +38,24 @@ def pending_state(plan: DataFrame, time: datetime) -> DataFrame:
     )
 
 
-def finished_state(plan: DataFrame, rows: DataFrame, time: datetime, *columns: str) -> DataFrame:
-    """The state afterwards, plus ``columns`` of the plan, which must include ``prep_dt``.
-
-    The actual counts are the group's closed rows, those of earlier runs included.
-    """
-    closed = rows.where(f"close_mains AND (closes OR {IS_CLOSED})").groupBy(NUMBER)
-    actual = closed.agg(
+def closed_counts(master: DataFrame) -> DataFrame:
+    """Each number's closed mains, subs and rows, those of earlier runs included."""
+    return master.where(IS_CLOSED).groupBy(NUMBER).agg(
         F.expr(f"count_if({IS_MAIN}) AS actual_main_cnt"),
         F.expr(f"count_if({IS_SUB}) AS actual_sub_cnt"),
         F.expr("count(*) AS actual_total_cnt"),
     )
+
+
+def finished_state(plan: DataFrame, master: DataFrame, time: datetime, *columns: str) -> DataFrame:
+    """The state afterwards, plus ``columns`` of the plan, which must include ``prep_dt``.
+
+    The actual counts of the groups that closed are measured on the new ``master``, with its notes.
+    """
+    actual = closed_counts(master.where("in_closed_group"))
     return _OUTCOMES.label(plan.join(actual, NUMBER, "left")).selectExpr(
         *_PLANNED,
-        *(f"coalesce({count}, 0) AS {count}" for count in _ACTUAL),
+        *(f"coalesce({count}, 0) AS {count}" for count in ACTUAL_COUNTS),
         *_OUTCOMES.outputs,
         "action_desc",
         *columns,
@@ -64,7 +68,7 @@ def empty_list_state(spark: SparkSession, time: datetime) -> DataFrame:
     return spark.range(1, numPartitions=1).selectExpr(
         f"'N/A' AS {NUMBER}",
         f"'{EMPTY_LIST_CODE}' AS action_code",
-        *(f"0L AS {count}" for count in (*_PLANNED[2:], *_ACTUAL)),
+        *(f"0L AS {count}" for count in (*_PLANNED[2:], *ACTUAL_COUNTS)),
         "'NO_ACTION' AS process_status",
         "'There is nothing to close' AS process_details",
         "'The request list is empty' AS action_desc",
@@ -92,11 +96,11 @@ def decide_resumed(
     return plan.join(stored, NUMBER, "left").where(to_run).drop("pending")
 
 
-def resumed_state(progress: DataFrame, plan: DataFrame, rows: DataFrame, time: datetime) -> DataFrame:
+def resumed_state(progress: DataFrame, plan: DataFrame, master: DataFrame, time: datetime) -> DataFrame:
     """``progress`` with a resumed plan's outcomes upserted, plus ``origin`` and ``rows_closed``."""
     ran = finished_state(
         plan,
-        rows,
+        master,
         time,
         f"coalesce(listed_dt, {moment(time)}) AS prep_dt",
         "IF(listed_dt IS NULL, 'NEW', 'RESUMED') AS origin",

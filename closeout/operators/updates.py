@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from closeout.functions.codes import code
 from closeout.functions.sql_text import quoted
+from closeout.operators.joins import sparse_join
 
+MERGE_NOTES = ("merged", "prev_status", "prev_closed_dt")
 # Ways to choose which rows of a reviewed working copy are applied.
 PICKS = {
-    "applied": "close_applied",
-    "action": f"{code('action_code')} IN ('CLOSE_SUB', 'CLOSE_MAIN')",
+    "applied": "reviewed_close_applied",
+    "action": f"{code('reviewed_action_code')} IN ('CLOSE_SUB', 'CLOSE_MAIN')",
     "status": f"{code('reviewed_status')} <> {code('status')}",
 }
 
@@ -27,19 +29,14 @@ def update_where(rows: DataFrame, condition: str, values: dict[str, Column]) ->
 
 
 def merge_changes(accounts: DataFrame, reviewed: DataFrame, pick: str = "applied") -> DataFrame:
-    """The master with the status and close time of reviewed rows taken over, and ``merged`` added.
+    """The master with the status and close time of reviewed rows taken over, and the ``MERGE_NOTES``.
 
     ``pick`` is a key of ``PICKS``. Reviewed rows with the same id must be copies of each other.
-    Ids that the master lacks are not inserted.
+    Ids that the master lacks are not inserted, and rows that were not reviewed are never shuffled.
     """
-    changes = reviewed.selectExpr(
-        "acct_id AS reviewed_id",
-        "status AS reviewed_status",
-        "closed_dt AS reviewed_closed_dt",
-        "action_code",
-        "close_applied",
-    ).distinct()
-    rows = accounts.join(changes, F.expr(f"acct_id = reviewed_id AND {PICKS[pick]}"), "left")
-    values = {"status": F.col("reviewed_status"), "closed_dt": F.col("reviewed_closed_dt")}
-    merged = rows.selectExpr("*", "reviewed_id IS NOT NULL AS merged")
-    return update_where(merged, "merged", values).drop(*changes.columns)
+    columns = ("status", "closed_dt", "action_code", "close_applied")
+    changes = reviewed.selectExpr("acct_id", *(f"{name} AS reviewed_{name}" for name in columns)).distinct()
+    rows = sparse_join(accounts, changes, "acct_id", "left").selectExpr("*", f"({PICKS[pick]}) <=> true AS merged")
+    noted = rows.selectExpr("*", *(f"IF(merged, {name}, NULL) AS prev_{name}" for name in columns[:2]))
+    values = {name: F.col(f"reviewed_{name}") for name in columns[:2]}
+    return update_where(noted, "merged", values).select(*map(quoted, accounts.columns), *MERGE_NOTES)

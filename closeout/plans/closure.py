@@ -1,19 +1,29 @@
-"""The steps that all closure jobs share: store the plan, join it to the master, apply, verify."""
+"""The steps that all closure jobs share: store the plan, join it to the master, apply, verify, audit."""
 
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, IS_MAIN_OR_SUB
-from closeout.operators.closing import apply_closure, planned_rows, with_unknown_numbers
+from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN_OR_SUB
+from closeout.operators.audit_trail import planned_attempts
+from closeout.operators.closing import CLOSURE_NOTES, apply_closure, planned_rows, with_unknown_numbers
 from closeout.operators.groups import NUMBER
-from closeout.operators.joins import HotKeys
-from closeout.plans.master import publish_accounts
-from closeout.plans.runs import Attempt, Expect
+from closeout.operators.joins import HotKeys, fits_broadcast
+from closeout.plans.auditing import append_audit
+from closeout.plans.runs import Attempt, Expect, Write
+from closeout.sources.scratch import materialize
 from closeout.sources.warehouse import NOTES
 
 
+class Applied(NamedTuple):
+    """The writes of the new ``accounts``, and of the rows added to ``close_audit``."""
+
+    master: Write
+    audit: Write
+
+
 class Closure:
     """A plan, stored as ``close_plan``, and the master that it applies to.
 
@@ -31,33 +41,35 @@ class Closure:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The master's rows in planned groups."""
-        return planned_rows(self._accounts, self.plan, self.hot)
+        """The master's rows in planned groups. If joining them takes a shuffle, all logs share it."""
+        rows = planned_rows(self._accounts, self.plan, self.hot)
+        return rows if fits_broadcast(self.plan) else materialize(rows).rows
 
     @property
     def rows_and_unknown_numbers(self) -> DataFrame:
         """The same, plus a row for each planned number that the master lacks."""
         return with_unknown_numbers(self.rows, self.plan)
 
-    def apply(self, must_close: str = IS_MAIN_OR_SUB, stamp_user: bool = False, **notes: str) -> None:
-        """Publish the new master, and fail the run unless it shows exactly the planned closures.
+    def apply(self, must_close: str = IS_MAIN_OR_SUB, stamp_user: bool = False, **notes: str) -> Applied:
+        """``publish_master``, and ``audit``."""
+        return Applied(self.publish_master(must_close, stamp_user, **notes), self.audit())
+
+    def publish_master(self, must_close: str = IS_MAIN_OR_SUB, stamp_user: bool = False, **notes: str) -> Write:
+        """Publish the whole new master, and fail the run unless it shows exactly the planned closures.
 
         ``must_close`` says which rows of a closing group may not stay active. ``notes`` are SQL
         expressions over the plan that are noted on each row.
         """
-        run, to_close = self._run, self.totals["to_close"]
+        run = self._run
         plan = self.plan.withColumns({name: F.expr(note) for name, note in notes.items()})
-        user = run.user if stamp_user else None
-        left_active = f"in_closed_group AND {must_close} AND {IS_ACTIVE}"
-        publish_accounts(
-            run,
-            self._accounts,
-            apply_closure(self._accounts, plan, run.time, user, self.hot, list(notes)),
-            touched=f"changed OR ({left_active})",
-            at_most=to_close,
-            notes=["changed", "in_closed_group", *notes],
-            expect=[
-                Expect("rows closed", f"count_if({NOTES}.changed)", to_close),
-                Expect("targeted rows left active", f"count_if({NOTES}.{left_active})", 0),
-            ],
+        return run.replace_master(
+            "accounts",
+            apply_closure(self._accounts, plan, run.time, run.user if stamp_user else None, self.hot, list(notes)),
+            [*CLOSURE_NOTES, *notes],
+            Expect("rows closed", f"count_if({NOTES}.changed AND {IS_CLOSED})", self.totals["to_close"]),
+            Expect("targeted rows left active", f"count_if({NOTES}.in_closed_group AND {must_close} AND {IS_ACTIVE})", 0),
         )
+
+    def audit(self) -> Write:
+        """Append the rows that close, and those that a failure keeps open, to ``close_audit``."""
+        return append_audit(self._run, planned_attempts(self.rows, self._run.time))

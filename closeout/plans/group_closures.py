@@ -1,22 +1,24 @@
 """Closure jobs in which each group succeeds or fails on its own.
 
-Every job publishes ``close_plan``, the new ``accounts`` and the tables that its docstring names.
+Every job publishes ``close_plan``, the whole new ``accounts``, its attempts in ``close_audit``, and the
+tables that its docstring names.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, UNKNOWN_REASON
-from closeout.functions.sql_text import moment
+from closeout.functions.codes import UNKNOWN_REASON
+from closeout.operators import approved_plans, history, policies, reconcile
 from closeout.operators import closure_logs as logs
-from closeout.operators import policies, reconcile
+from closeout.operators.closing import apply_closure, renew_holds
 from closeout.operators.groups import NUMBER
-from closeout.operators.history import HAS_UNKNOWN_REASON
+from closeout.operators.joins import lookup_join
 from closeout.operators.review import batch_listings
 from closeout.plans.closure import Closure
-from closeout.plans.master import apply_changes
+from closeout.plans.master import close_rows, closing_changes
 from closeout.plans.runs import Attempt, Cancelled, Expect, job
-from closeout.sources.warehouse import NOTES
+from closeout.sources.literals import literal_rows
+from closeout.sources.scratch import materialize
 
 
 @job
@@ -46,11 +48,13 @@ def close_with_reasons(
     """Close whole eligible groups, and give every row of the master a reason in ``reason_audit``.
 
     ``approved_plan`` is the ``close_plan`` of an earlier preview, to be carried out in place of a
-    new one. A group whose active rows have changed in number since then fails and stays open.
+    new one. The update is tried first: a group of which it closes more or fewer rows than planned
+    fails and stays open.
     """
     plan = policies.decide_reason_codes(accounts, requests) if approved_plan is None else approved_plan
-    verified = reconcile.verify_counts(plan, accounts)
-    closure = Closure(run, accounts, verified, unknown=f"count_if({HAS_UNKNOWN_REASON})")
+    plan = materialize(plan).rows
+    verified = reconcile.verify_counts(plan, apply_closure(accounts, plan, run.time))
+    closure = Closure(run, accounts, verified, unknown=f"count_if({history.HAS_UNKNOWN_REASON})")
     if unknown := closure.totals["unknown"]:
         raise Cancelled(f"Error {UNKNOWN_REASON}: {unknown} groups have an unknown reason")
     closure.apply(must_close="true")
@@ -110,10 +114,13 @@ def close_planned(
     """Publish an action plan before any account changes, carry it out, replace ``plan_results``.
 
     ``approved_plan`` is the ``close_plan`` of an earlier preview, to be carried out in place of a
-    new one. The run fails if that would not close as many rows as were approved.
+    new one. If ``holds`` are given, they apply in place of those at the preview. The run fails if the
+    groups that then close have more or fewer active rows than were approved.
     """
     if approved_plan is None:
         approved_plan = policies.decide_action_plan(accounts, requests, holds)
+    elif holds is not None:
+        approved_plan = renew_holds(approved_plan, holds)
     closure = Closure(run, accounts, approved_plan)
     run.publish("PLANNED")
     closure.apply()
@@ -161,14 +168,48 @@ def close_quarantine(
     table can be reviewed and then applied with ``merge_reviewed_changes``.
     """
     decisions = run.replace("row_decisions", policies.label_quarantine(accounts, requests)).rows
-    results = policies.label_quarantine_results(decisions, holds)
-    run.replace("row_results", results)
-    changes = results.where("result = 'SUCCESS'").selectExpr(
-        "acct_id", NUMBER, "action_code",
-        "'CLOSED' AS status",
-        f"{moment(run.time)} AS closed_dt",
-        "true AS close_applied",
-    )
-    proposed = run.replace("proposed_changes", changes, to_close="count(*)")
-    none_left = Expect("targeted rows left active", f"count_if({NOTES}.merged AND {IS_ACTIVE})", 0)
-    apply_changes(run, accounts, proposed.rows, proposed.totals["to_close"], none_left)
+    labelled, closes = policies.label_quarantine_results(decisions, holds), "result = 'SUCCESS'"
+    results = run.replace("row_results", labelled, to_close=f"count_if({closes})")
+    changes = closing_changes(results.rows.where(closes), run)
+    run.replace("proposed_changes", changes)
+    refused = results.rows.where("result = 'FAIL'").selectExpr("acct_id", "details AS failure")
+    close_rows(run, accounts, changes, results.totals["to_close"], refused)
+
+
+@job
+def execute_approved_plan(run: Attempt, accounts: DataFrame, reviewed: DataFrame, holds: DataFrame) -> None:
+    """Close exactly the rows that reviewers approved on an older copy, all or none of each number.
+
+    A number fails if it is held today or one of its approved rows is no longer active. This job has no
+    ``close_plan``. It appends ``plan_outcomes``, with counts measured on the new master.
+    """
+    approved = materialize(approved_plans.approved_rows(reviewed)).rows
+    to_close = "coalesce(sum(IF(error_num IS NULL, closable, 0)), 0)"
+    verdicts, totals = materialize(approved_plans.judge(approved, accounts, holds), to_close=to_close)
+    rows = materialize(lookup_join(approved, verdicts.select(NUMBER, "error_num"), NUMBER, spread="acct_id")).rows
+    refused = rows.where("error_num IS NOT NULL").selectExpr("acct_id", "'Error ' || error_num AS failure")
+    changes = closing_changes(rows.where("error_num IS NULL"), run)
+    master = close_rows(run, accounts, changes, totals["to_close"], refused)
+    run.append("plan_outcomes", approved_plans.measure(verdicts, master.rows))
+
+
+@job
+def close_and_check_audit(
+    run: Attempt,
+    accounts: DataFrame,
+    requests: DataFrame,
+    audit: DataFrame,
+    events: DataFrame,
+    holds: DataFrame | None = None,
+) -> None:
+    """Close by the default policy, then check the extended ``audit`` against the master as it was stored.
+
+    Replaces ``audit_check``, which is the whole audit with ``in_master``, and ``unfinished_audit``.
+    """
+    run.continue_audit(audit)
+    applied = Closure(run, accounts, policies.decide_matrix(accounts, requests, holds)).apply()
+    extended = audit.unionByName(applied.audit.rows, allowMissingColumns=True)
+    this_run = literal_rows(accounts.sparkSession, "run_id bigint", [{"run_id": run.id}])
+    runs = history.succeeded_runs(events).union(this_run)
+    run.replace("unfinished_audit", history.unfinished_audit(extended, run.time))
+    run.replace("audit_check", history.check_against_master(extended, runs, applied.master.rows))

@@ -1,46 +1,35 @@
-"""Publishing a changed ``accounts`` master, whole or as a patch."""
-
-from collections.abc import Sequence
+"""Merging changes into the ``accounts`` master by id, and publishing all of it."""
 
 from pyspark.sql import DataFrame
 
-from closeout.operators.updates import merge_changes
-from closeout.plans.runs import Attempt, Expect
+from closeout.functions.codes import IS_ACTIVE
+from closeout.functions.sql_text import moment
+from closeout.operators.audit_trail import merge_attempts
+from closeout.operators.updates import MERGE_NOTES, merge_changes
+from closeout.plans.auditing import append_audit
+from closeout.plans.runs import Attempt, Expect, Write
 from closeout.sources.warehouse import NOTES
 
-# A run that changes more rows than this writes the whole master, which keeps reading it cheap.
-MAX_PATCH_ROWS = 1_000_000
-
-
-def publish_accounts(
-    run: Attempt,
-    before: DataFrame,
-    after: DataFrame,
-    *,
-    touched: str,
-    at_most: int,
-    notes: Sequence[str],
-    expect: Sequence[Expect] = (),
-) -> None:
-    """Publish ``after``, in which ``at_most`` so many rows, those ``touched``, differ from ``before``.
-
-    If they are few and ``before`` is the warehouse's own master, only they are written. So a
-    nightly run need not copy the whole table.
-    """
-    if at_most <= MAX_PATCH_ROWS and run.warehouse.is_current("accounts", before):
-        run.upsert("accounts", after.where(touched), ["acct_id"], notes, *expect)
-    else:
-        run.replace_master("accounts", after, notes, *expect)
-
-
-def apply_changes(run: Attempt, accounts: DataFrame, changes: DataFrame, count: int, *expect: Expect) -> None:
-    """Merge ``count`` changes into the master by id, and fail the run unless all of them arrive."""
-    publish_accounts(
-        run,
-        accounts,
-        merge_changes(accounts, changes),
-        touched="merged",
-        at_most=count,
-        notes=["merged"],
-        expect=[Expect("rows changed", f"count_if({NOTES}.merged)", count), *expect],
-    )
+
+def apply_changes(run: Attempt, accounts: DataFrame, changes: DataFrame, count: int) -> Write:
+    """Merge ``count`` changes into the master, and fail the run unless all of them arrive."""
+    return run.replace_master("accounts", merge_changes(accounts, changes), MERGE_NOTES, _merged(count))
+
+
+def closing_changes(rows: DataFrame, run: Attempt) -> DataFrame:
+    """Rows with an ``action_code`` as changes that close them, in the shape of ``reviewed_changes``."""
+    closed = "'CLOSED' AS status", f"{moment(run.time)} AS closed_dt", "true AS close_applied"
+    return rows.selectExpr("acct_id", "acct_number", "action_code", *closed)
+
+
+def close_rows(run: Attempt, accounts: DataFrame, changes: DataFrame, count: int, refused: DataFrame) -> Write:
+    """Merge ``count`` of the ``closing_changes``, and audit them with the ``(acct_id, failure)`` of refused ones."""
+    merged = merge_changes(accounts, changes)
+    none_left = Expect("targeted rows left active", f"count_if({NOTES}.merged AND {IS_ACTIVE})", 0)
+    master = run.replace_master("accounts", merged, MERGE_NOTES, _merged(count), none_left)
+    append_audit(run, merge_attempts(merged, accounts, refused))
+    return master
+
+
+def _merged(count: int) -> Expect:
+    return Expect("rows changed", f"count_if({NOTES}.merged)", count)

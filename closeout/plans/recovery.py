@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame
 
 from closeout.functions.codes import UNKNOWN_REASON
 from closeout.operators import history
-from closeout.operators.updates import merge_changes
+from closeout.operators.audit_trail import merge_attempts
+from closeout.operators.status_history import status_history
+from closeout.operators.updates import MERGE_NOTES, merge_changes
+from closeout.plans.auditing import append_audit, last_audit_id
 from closeout.plans.closure import Closure
-from closeout.plans.master import apply_changes, publish_accounts
+from closeout.plans.master import apply_changes
 from closeout.plans.runs import Attempt, Cancelled, job
 
 
@@ -14,9 +17,16 @@ from closeout.plans.runs import Attempt, Cancelled, job
 def merge_reviewed_changes(
     run: Attempt, accounts: DataFrame, reviewed: DataFrame, pick: str = "applied"
 ) -> None:
-    """Apply reviewed rows to ``accounts`` by id. ``pick`` is applied, status or action."""
+    """Apply reviewed rows to ``accounts`` by id, and audit them. ``pick`` is applied, status or action."""
     merged = merge_changes(accounts, reviewed, pick)
-    publish_accounts(run, accounts, merged, touched="merged", at_most=reviewed.count(), notes=["merged"])
+    run.replace_master("accounts", merged, MERGE_NOTES)
+    append_audit(run, merge_attempts(merged, accounts))
+
+
+@job
+def build_status_history(run: Attempt, audit: DataFrame, events: DataFrame) -> None:
+    """Replace ``account_status_history``: each account's states over time, as successful runs logged them."""
+    run.replace("account_status_history", status_history(audit, events))
 
 
 @job
@@ -36,13 +46,10 @@ def retry_failed_groups(
     The attempts are appended to ``close_audit``, so that the next retry sees them. The run id must
     be one that the audit doesn't have yet.
     """
-    used = audit.selectExpr("max(audit_id) AS last_id", f"any(run_id = {run.id}) AS run_id").first()
-    if used.run_id:
-        raise ValueError(f"The audit already has rows of run {run.id}; a retry needs a new run id")
+    run.continue_audit(audit)
     closure = Closure(run, accounts, history.decide_retry(audit, accounts, holds))
-    closure.apply()
-    attempts = history.retry_audit(closure.rows_and_unknown_numbers, run.time, used.last_id or 0)
-    run.append("close_audit", attempts)
+    closure.publish_master()
+    run.append("close_audit", history.retry_audit(closure.rows_and_unknown_numbers, run.time, last_audit_id(run)))
 
 
 @job

@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.functions.sql_text import moment
-from closeout.operators.joins import fits_broadcast
+from closeout.sources.history import History
 from closeout.sources.literals import literal_rows
 from closeout.sources.scratch import scratch_folder, write_table
-from closeout.sources.warehouse import NOTES, Event, Mode, Output, Warehouse, overlay
+from closeout.sources.warehouse import NOTES, Event, Mode, Output, Warehouse
 
 CONCURRENT_WRITES = 4
-MAX_UPSERT_FOLDERS = 16
 
 
 def utc_now() -> datetime:
@@ -33,7 +32,9 @@ class Run:
     """One execution of a job.
 
     Without ``commit`` the run is a preview: its reports go to scratch space, no master is written
-    and the warehouse stays as it was.
+    and the warehouse stays as it was. A master that the warehouse has already must be changed
+    starting from its current version, unless ``reload`` says to replace it with one from elsewhere.
+    The run's id and audit ids must not clash with those of the ``history``.
     """
 
     warehouse: Warehouse
@@ -41,6 +42,8 @@ class Run:
     time: datetime = field(default_factory=utc_now)
     user: str = field(default_factory=getpass.getuser)
     commit: bool = False
+    reload: bool = False
+    history: History = field(default_factory=History)
 
     def __post_init__(self):
         if self.time.tzinfo is not None:
@@ -116,8 +119,8 @@ class Attempt:
 
     def __init__(self, run: Run, job_name: str, warehouse: Warehouse):
         self.id, self.time, self.user, self.commit = run.id, run.time, run.user, run.commit
-        self.warehouse = warehouse
-        self._job_name = job_name
+        self.warehouse, self.history = warehouse, run.history
+        self._job_name, self._reload = job_name, run.reload
         self._threads = ThreadPoolExecutor(CONCURRENT_WRITES)
         self._unpublished: list[tuple[Output, Future]] = []
         self._events: list[Event] = []
@@ -147,32 +150,24 @@ class Attempt:
         if not self.commit:
             self._previews[table] = noted
             return Write(dict, lambda: rows)
+        self._require_current(table, rows)
         written = self.replace(table, noted, expect=expect)
         return Write(lambda: written.totals, lambda: _unpack_notes(written.rows))
 
-    def upsert(
-        self, table: str, rows: DataFrame, key: list[str], notes: Sequence[str] = (), *expect: Expect
-    ) -> None:
-        """Insert or replace rows by key.
-
-        Only these rows are written, and readers lay them over the rest. The table is written whole
-        again once such additions are too many, or too large for readers to broadcast.
-        """
-        rows = _pack_notes(rows, notes) if notes else rows
-        outputs = self.warehouse.current_outputs(table)
-        added = outputs[:-1]
-        if not outputs:
-            self.replace(table, rows, expect=expect)
-        elif not added or (len(outputs) < MAX_UPSERT_FOLDERS and fits_broadcast(self.warehouse.load(*added))):
-            self._write(table, Mode.UPSERT, rows, expect, {}, key)
-        else:
-            self.replace(table, overlay(self.warehouse.read(table), rows, key), expect=expect)
+    def patch(self, table: str, rows: DataFrame, key: Sequence[str]) -> Write:
+        """Give a stream's table a new patch (see ``streaming.state``)."""
+        return self._write(table, Mode.PATCH, rows, (), {}, key)
 
     def export(self, name: str, write: Callable[[str], None]) -> None:
         """Publish files in a format of the job's choice; ``write`` gets a new folder for them."""
         output = Output(name, Mode.REPLACE, self._new_folder(name))
         self._start(output, lambda: write(self.warehouse.path(output)))
 
+    def continue_audit(self, audit: DataFrame) -> None:
+        """Take the ``audit`` that a job was given as the run's history. It must not have the run's id yet."""
+        self.history = History(audit)
+        self.history.require_unused(self.id)
+
     def log_errors_to(self, table: str, schema: str, entry: Callable[[str], dict[str, Any]]) -> None:
         """If the attempt breaks, append the row ``entry(error message)`` to a log, and nothing else."""
         spark = self.warehouse.spark
@@ -204,6 +199,12 @@ class Attempt:
                 raise
         return RunResult(self.warehouse, self._events, self._previews)
 
+    def _require_current(self, table: str, rows: DataFrame) -> None:
+        """A master made from any other version than the current one would silently undo the runs since."""
+        current = next(self.warehouse.outputs(table), None)
+        if current and not self._reload and not any(f"/{current.folder}/" in file for file in rows.inputFiles()):
+            raise CheckFailed(f"The given {table} is not the warehouse's current version; read that, or reload")
+
     def _decide(self, body: Callable[["Attempt"], None]) -> None:
         try:
             body(self)
@@ -278,6 +279,8 @@ def job(body: Callable[..., None]) -> Callable[..., RunResult]:
             raise ValueError(f"Run id {run.id} already belongs to the job {earlier[-1].job}")
         if earlier and earlier[-1].final:
             return RunResult(warehouse, earlier, {})
+        if not earlier:
+            run.history.require_unused(run.id)
         attempt = Attempt(run, body.__name__, warehouse)
         return attempt.execute(lambda attempt: body(attempt, *args, **kwargs))
 

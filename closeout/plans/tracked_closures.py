@@ -17,9 +17,9 @@ def close_tracked(
     closure = Closure(run, accounts, plan, requested="count_if(action_code <> 'FORCED_FAILURE')")
     run.replace("close_progress", tracking.pending_state(closure.plan, run.time))
     run.publish("PLANNED")
-    closure.apply()
+    master = closure.apply().master.rows
     listed = f"{moment(run.time)} AS prep_dt"
-    state = tracking.finished_state(closure.plan, closure.rows, run.time, listed)
+    state = tracking.finished_state(closure.plan, master, run.time, listed)
     if not closure.totals["requested"]:
         state = state.unionByName(tracking.empty_list_state(accounts.sparkSession, run.time))
     run.replace("close_progress", state)
@@ -35,6 +35,6 @@ def close_tracked_resume(
 ) -> None:
     """Run what a stopped tracked closure left pending, and any new requests. Finished ones stay."""
     closure = Closure(run, accounts, tracking.decide_resumed(accounts, requests, progress, holds))
-    closure.apply()
-    state = tracking.resumed_state(progress, closure.plan, closure.rows, run.time)
+    master = closure.apply().master.rows
+    state = tracking.resumed_state(progress, closure.plan, master, run.time)
     run.replace_master("close_progress", state, ["origin", "rows_closed"])

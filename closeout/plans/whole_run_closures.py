@@ -1,7 +1,7 @@
 """Closure jobs in which the whole request list succeeds or fails together.
 
-Every job publishes ``close_plan`` and the tables that its docstring names, and the new
-``accounts`` unless the run is cancelled.
+Every job publishes ``close_plan`` and the tables that its docstring names, and unless the run is
+cancelled, the whole new ``accounts`` and its changes in ``close_audit``.
 """
 
 from pyspark.sql import DataFrame
@@ -66,9 +66,9 @@ def close_duplicate_checked(
     """Run the set-based closure, refusing groups with duplicates unless ``override`` is on.
 
     Appends ``change_audit`` and ``close_recon``, and with the override ``override_decisions``.
-    With ``ignore_other_types``, rows that are neither main nor sub cannot cancel the run.
+    With the override or ``ignore_other_types``, rows that are neither main nor sub cannot cancel the run.
     """
-    in_scope = IS_MAIN_OR_SUB if ignore_other_types else "true"
+    in_scope = IS_MAIN_OR_SUB if override or ignore_other_types else "true"
     narrowed = narrow_requests(requests, only, also)
     plan = policies.decide_duplicate_override(accounts.where(in_scope), narrowed, override)
     closure = Closure(run, accounts, plan, **_GUARDS)

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from closeout.operators import history, sketches
-from closeout.plans import recovery, reports
+from closeout.plans import group_closures, recovery, reports
 from closeout.queries.settings import RUN_TIME, new_run, read, read_for_update
+from closeout.sources.history import History
 
 SCORE_FROM = datetime(2024, 1, 1)
 _REPORTED = (
@@ -48,6 +49,24 @@ def audit_master_drift(spark: SparkSession, folder: str) -> DataFrame:
     return history.master_drift(*read(spark, folder, "close_audit", "run_events", "accounts"))
 
 
+def close_and_check_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit after the default closure has extended it, with each latest change checked in the new master."""
+    names = "close_requests", "close_audit", "run_events", "account_holds"
+    accounts, requests, audit, events, holds = read_for_update(spark, folder, "accounts", *names)
+    run = new_run(spark, History(audit, events))
+    checked = group_closures.close_and_check_audit(run, accounts, requests, audit, events, holds).table("audit_check")
+    return checked.selectExpr(
+        f"IF(run_id = {run.id}, NULL, audit_id) AS old_audit_id", "run_dt", "acct_id", "acct_number", "action_type",
+        "prev_status", "new_status", "new_closed_dt", "status_flag", "in_master",
+    )
+
+
+def account_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each changed account's states with their periods of validity, and the gaps between them."""
+    inputs = read(spark, folder, "close_audit", "run_events")
+    return recovery.build_status_history(new_run(spark), *inputs).table("account_status_history")
+
+
 def approx_audited_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct numbers in the audit per day, per month and overall."""
     return sketches.audited_accounts(*read(spark, folder, "close_audit"))
@@ -63,7 +82,7 @@ def close_failure_risk(spark: SparkSession, folder: str) -> DataFrame:
 def retry_failed_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of trying again each number whose latest attempt failed."""
     accounts, audit, holds = read_for_update(spark, folder, "accounts", "close_audit", "account_holds")
-    run = new_run(spark, run_id=audit.selectExpr("coalesce(max(run_id), 0) + 1").first()[0])
+    run = new_run(spark, History(audit))
     plan = recovery.retry_failed_groups(run, audit, accounts, holds).table("close_plan")
     return plan.select("acct_number", "last_failed_dt", "failed_attempts", "outcome", "rows_closed")
 

@@ -61,6 +61,12 @@ def close_planned(spark: SparkSession, folder: str) -> DataFrame:
     return result.table("plan_results")
 
 
+def execute_approved_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """What came of each number when the rows approved on an older copy were closed in today's master."""
+    inputs = read_for_update(spark, folder, "accounts", "reviewed_changes", "account_holds")
+    return group_closures.execute_approved_plan(new_run(spark), *inputs).table("plan_outcomes").drop(*RUN_STAMP)
+
+
 def close_batches_in_order(spark: SparkSession, folder: str) -> DataFrame:
     """What each batch of a backlog finds and closes, given the batches before it."""
     inputs = read_for_update(spark, folder, *_LISTED)
@@ -124,9 +130,7 @@ def close_duplicate_guarded(spark: SparkSession, folder: str) -> DataFrame:
 def close_duplicate_override(spark: SparkSession, folder: str) -> DataFrame:
     """The label and outcome of each requested main and sub when duplicates may close."""
     inputs = read_for_update(spark, folder, *_LISTED)
-    result = whole_run_closures.close_duplicate_checked(
-        new_run(spark), *inputs, override=True, ignore_other_types=True
-    )
+    result = whole_run_closures.close_duplicate_checked(new_run(spark), *inputs, override=True)
     return result.table("override_decisions").drop(*RUN_STAMP)
 
 

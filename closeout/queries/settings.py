@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from closeout.plans.runs import Run
+from closeout.sources.history import History
 from closeout.sources.scratch import temporary_folder
 from closeout.sources.tables import Tables
 from closeout.sources.warehouse import Warehouse
@@ -26,9 +27,10 @@ def read_for_update(spark: SparkSession, folder: str, master: str, *names: str)
     return [Tables(spark, folder).read_as_stored(master), *read(spark, folder, *names)]
 
 
-def new_run(spark: SparkSession, run_id: int = 1) -> Run:
-    """A committing run in a warehouse of its own."""
-    return Run(_new_warehouse(spark), run_id, RUN_TIME, RUN_USER, commit=True)
+def new_run(spark: SparkSession, history: History | None = None) -> Run:
+    """A committing run in a warehouse of its own, under the first id above those of the history."""
+    history = history or History()
+    return Run(_new_warehouse(spark), history.last_run_id + 1, RUN_TIME, RUN_USER, commit=True, history=history)
 
 
 def new_stream(spark: SparkSession) -> Stream:

@@ -11,12 +11,12 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
-from functools import reduce
 from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closeout.operators.joins import sparse_join
 from closeout.sources.folders import Folder
 from closeout.sources.schemas import SCHEMAS
 
@@ -25,11 +25,14 @@ NOTES = "_run_notes"
 
 
 class Mode(StrEnum):
-    """How a run's output relates to what earlier runs published under the same name."""
+    """How a run's output relates to what earlier runs published under the same name.
+
+    Only streams write a patch. It holds all rows upserted since the table was last replaced.
+    """
 
     APPEND = "append"
     REPLACE = "replace"
-    UPSERT = "upsert"
+    PATCH = "patch"
 
 
 @dataclass(frozen=True)
@@ -70,30 +73,29 @@ class Warehouse:
         outputs = self.current_outputs(table)
         if not outputs:
             raise LookupError(f"No run has published {table} in {self.root}")
-        if outputs[0].mode == Mode.UPSERT:
-            *changes, base = (self.load(output).drop(NOTES) for output in outputs)
-            return overlay(base, _newest(changes, outputs[0].key), outputs[0].key)
+        if outputs[0].mode == Mode.PATCH:
+            return overlay(self.load(outputs[-1]).drop(NOTES), self.load(outputs[0]), outputs[0].key)
         return self.load(*outputs).drop(NOTES)
 
     def has(self, table: str) -> bool:
         """Whether any run has published the table."""
-        return any(output.table == table for event in self._events() for output in event.outputs)
-
-    def is_current(self, table: str, rows: DataFrame) -> bool:
-        """Whether ``rows`` is what ``read(table)`` gives now: not filtered, edited or out of date."""
-        return self.has(table) and rows.sameSemantics(self.read(table))
+        return any(self.outputs(table))
 
     def events(self) -> DataFrame:
         """All run events, in the shape of the ``run_events`` table plus the job's name."""
         reader = self.spark.read.schema(f"{SCHEMAS['run_events']}, job string")
         return reader.json([self._journal.path] if self._journal.exists() else [])
 
+    def outputs(self, table: str) -> Iterator[Output]:
+        """All folders ever published for a table, newest first. Events are read only as far as needed."""
+        return (output for event in self._events() for output in event.outputs if output.table == table)
+
     def current_outputs(self, table: str) -> list[Output]:
-        """The folders that make up a table now, newest first, back to its last replacement."""
+        """The folders of a table, newest first, back to its last replacement. No older one is in use."""
         found = []
-        for event in self._events():
-            found += [output for output in event.outputs if output.table == table]
-            if found and found[-1].mode == Mode.REPLACE:
+        for output in self.outputs(table):
+            found.append(output)
+            if output.mode == Mode.REPLACE:
                 break
         return found
 
@@ -109,6 +111,10 @@ class Warehouse:
         """The events of one run, oldest first; none if the run id is unused."""
         return list(self._events(f"*.run-{run_id}.json"))[::-1]
 
+    def first_run_id(self) -> int | None:
+        """The id of the run that began the warehouse, if any has."""
+        return next((event.run_id for event in self._events(f"{1:012d}.*.json")), None)
+
     def changed_since(self, event: Event) -> set[str]:
         """The tables, logs aside, that other runs have published since an event."""
         later = takewhile(lambda other: other != event, self._events())
@@ -130,16 +136,6 @@ class Warehouse:
 
 def overlay(base: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
     """``base`` with ``changes`` upserted by key, where null is a key value like any other."""
-    same_key = [F.expr(f"base.{column} <=> changes.{column}") for column in key]
-    kept = base.alias("base").join(changes.alias("changes"), same_key, "left_anti")
-    return kept.unionByName(changes, allowMissingColumns=True)
-
-
-def _newest(versions: list[DataFrame], key: list[str]) -> DataFrame:
-    """Each key's row from the first version that has it. A key occurs once per version."""
-    if len(versions) == 1:
-        return versions[0]
-    aged = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(versions))
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy("_age"))
-    ranked = reduce(DataFrame.unionByName, aged).withColumn("_rank", rank)
-    return ranked.where("_rank = 1").drop("_age", "_rank")
+    whole_key = F.struct(*key).alias("_key")
+    kept = sparse_join(base.select("*", whole_key), changes.select(whole_key), "_key", "left_anti")
+    return kept.drop("_key").unionByName(changes)

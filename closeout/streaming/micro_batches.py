@@ -1,7 +1,7 @@
 """Running a job once per micro-batch.
 
-Each micro-batch is a run whose id is the batch id. Spark replays a batch under the same id after a
-stop, and a run id publishes only once, so every row takes effect exactly once.
+Each micro-batch is a run whose id follows from the batch id. Spark replays a batch under the same id
+after a stop, and a run id publishes only once, so every row takes effect exactly once.
 """
 
 import getpass
@@ -13,8 +13,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from closeout.operators.joins import lookup_join
-from closeout.plans.runs import Attempt, Run, RunResult, utc_now
+from closeout.plans.runs import Run, RunResult, utc_now
+from closeout.sources.history import History
 from closeout.sources.warehouse import Warehouse
 
 
@@ -24,24 +24,30 @@ class Stream:
 
     The warehouse must be the stream's own; it also holds the checkpoint. Without an ``interval``,
     such as ``"1 minute"``, the stream takes what has arrived and stops. Without a ``time``, each
-    micro-batch is stamped with the clock.
+    micro-batch is stamped with the clock. Run ids count from ``first_run_id``, which must stay the same
+    on a restart, and must not clash with those of the ``history``.
     """
 
     warehouse: Warehouse
     interval: str | None = None
     time: datetime | None = None
     user: str = field(default_factory=getpass.getuser)
+    first_run_id: int = 0
+    history: History = field(default_factory=History)
 
     def start(self, source: DataFrame, job: Callable[..., RunResult], *args: Any) -> StreamingQuery:
         """Call ``job(run, batch, *args)`` with the new or updated rows of each micro-batch."""
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            is_replay = any(event.final for event in self.warehouse.events_of(batch_id))
-            job(Run(self.warehouse, batch_id, self.time or utc_now(), self.user, commit=True), batch, *args)
+            run_id, time = self.first_run_id + batch_id, self.time or utc_now()
+            is_replay = any(event.final for event in self.warehouse.events_of(run_id))
+            job(Run(self.warehouse, run_id, time, self.user, commit=True, history=self.history), batch, *args)
             if is_replay:
                 # The job has skipped the batch as published, but Spark's own state must still advance.
                 batch.write.format("noop").mode("append").save()
 
+        if self.warehouse.first_run_id() not in (None, self.first_run_id):
+            raise ValueError(f"This warehouse's run ids count from {self.warehouse.first_run_id()}")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             source.writeStream.outputMode("update")
@@ -50,13 +56,3 @@ class Stream:
             .foreachBatch(process)
             .start()
         )
-
-
-def with_stored(run: Attempt, table: str, rows: DataFrame, same: str | None = None) -> DataFrame:
-    """``rows`` plus a stored table, if there is one yet; with ``same``, only rows of their keys."""
-    if not run.warehouse.has(table):
-        return rows
-    stored = run.warehouse.read(table)
-    if same:
-        stored = lookup_join(stored, rows.select(same).distinct(), same, "left_semi")
-    return stored.unionByName(rows)

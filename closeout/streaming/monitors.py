@@ -8,7 +8,8 @@ from closeout.operators import history
 from closeout.operators.groups import NUMBER
 from closeout.operators.joins import lookup_join
 from closeout.plans.runs import Attempt, job
-from closeout.streaming.micro_batches import Stream, with_stored
+from closeout.streaming.micro_batches import Stream
+from closeout.streaming.state import stored, upsert, with_stored
 
 _STATE = (NUMBER, "run_id", "new_status", "new_closed_dt")
 
@@ -29,14 +30,15 @@ def count_audit_windows(stream: Stream, audit: DataFrame, minutes: int = 5) -> S
 @job
 def store_audit_windows(run: Attempt, updated: DataFrame) -> None:
     """One micro-batch: upsert the intervals whose counts it changed."""
-    run.upsert("audit_windows", updated, ["window_start", "action_type"])
+    upsert(run, "audit_windows", updated, ["window_start", "action_type"])
 
 
 def release_committed_changes(stream: Stream, audit: DataFrame, events: DataFrame) -> StreamingQuery:
     """Keep each account's latest committed change in ``account_states``.
 
-    Changes wait in ``held_changes`` until their run is in ``succeeded_runs``. A join of the two
-    streams would instead keep every change as state for good, with a whole run in one partition.
+    Changes that arrive before their run is in ``succeeded_runs`` go to ``held_changes``, and are read
+    again only in the batch in which it first succeeds. A join of the two streams would instead keep
+    every change as state for good, with a whole run in one partition.
     """
     changes = audit.where(f"{history.IS_CHANGE} AND run_id IS NOT NULL").select(
         "acct_id", "run_dt", "audit_id", *_STATE
@@ -48,16 +50,18 @@ def release_committed_changes(stream: Stream, audit: DataFrame, events: DataFram
 @job
 def release_changes(run: Attempt, arrivals: DataFrame) -> None:
     """One micro-batch of changes and of run successes, which are the rows without an account."""
-    successes = arrivals.where("acct_id IS NULL").select("run_id").distinct()
-    run.upsert("succeeded_runs", successes, ["run_id"])
-    succeeded = with_stored(run, "succeeded_runs", successes).distinct()
-    changes = with_stored(run, "held_changes", arrivals.where("acct_id IS NOT NULL"))
-    marks = succeeded.selectExpr("run_id", "1L AS released_changes")
+    runs, changes = arrivals.select("run_id").distinct(), arrivals.where("acct_id IS NOT NULL")
+    known = stored(run, "succeeded_runs", runs, runs)
+    new = arrivals.where("acct_id IS NULL").select("run_id").subtract(known)
+    upsert(run, "succeeded_runs", new, ["run_id"])
+
+    marks = known.union(new).selectExpr("run_id", "true AS succeeded")
     marked = lookup_join(changes, marks, "run_id", "left", spread="audit_id")
-    run.replace("held_changes", marked.where("released_changes IS NULL").drop("released_changes"))
-    released = with_stored(run, "account_states", marked.where("released_changes = 1"), same="acct_id")
-    states = history.latest_changes(released, *_STATE, released_changes="sum(released_changes)")
-    run.upsert("account_states", states, ["acct_id"])
+    upsert(run, "held_changes", marked.where("succeeded IS NULL").drop("succeeded"), ["run_id", "audit_id"])
+    released = marked.where("succeeded").drop("succeeded").unionByName(stored(run, "held_changes", changes, new))
+    counted = with_stored(run, "account_states", released.selectExpr("*", "1L AS released_changes"), same="acct_id")
+    states = history.latest_changes(counted, *_STATE, released_changes="sum(released_changes)")
+    upsert(run, "account_states", states, ["acct_id"])
 
 
 def watch_stalled_runs(stream: Stream, events: DataFrame, minutes: int = 60) -> StreamingQuery:
@@ -68,7 +72,11 @@ def watch_stalled_runs(stream: Stream, events: DataFrame, minutes: int = 60) ->
 @job
 def update_alerts(run: Attempt, arrivals: DataFrame, minutes: int) -> None:
     """One micro-batch: pair up the runs that it touches again, so late events withdraw alerts."""
-    run.upsert("seen_events", arrivals.distinct(), arrivals.columns)
+    upsert(run, "seen_events", arrivals.distinct(), arrivals.columns)
+    times = arrivals.select("event_dt")
+    if run.warehouse.has("event_clock"):
+        times = times.union(run.warehouse.read("event_clock"))
+    clock = run.replace("event_clock", times.selectExpr("max(event_dt) AS event_dt"))
     deadline = f"started_dt + INTERVAL {minutes} MINUTES"
     touched = history.pair_starts_with_ends(with_stored(run, "seen_events", arrivals, same="run_id"))
     # A start that ended in time can never become overdue, so only the others are kept.
@@ -77,5 +85,4 @@ def update_alerts(run: Attempt, arrivals: DataFrame, minutes: int) -> None:
         earlier, runs = run.warehouse.read("watched_starts"), arrivals.select("run_id").distinct()
         watched = watched.unionByName(lookup_join(earlier, runs, "run_id", "left_anti"))
     watched = run.replace("watched_starts", watched).rows
-    clock = with_stored(run, "seen_events", arrivals).agg(F.max("event_dt")).scalar()
-    run.replace("stalled_runs", watched.where(F.coalesce("ended_dt", clock) > F.expr(deadline)))
+    run.replace("stalled_runs", watched.where(F.coalesce("ended_dt", clock.rows.scalar()) > F.expr(deadline)))

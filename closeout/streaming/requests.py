@@ -6,10 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closeout.operators import closure_logs as logs
 from closeout.operators import intake, policies
-from closeout.operators.groups import NUMBER
+from closeout.operators.closing import CLOSURE_NOTES, apply_closure
+from closeout.operators.groups import NUMBER, scope_accounts
 from closeout.plans.closure import Closure
 from closeout.plans.runs import Attempt, job
-from closeout.streaming.micro_batches import Stream, with_stored
+from closeout.sources.scratch import materialize
+from closeout.streaming.micro_batches import Stream
+from closeout.streaming.state import upsert, with_stored
 
 
 def close_on_arrival(
@@ -17,7 +20,7 @@ def close_on_arrival(
 ) -> StreamingQuery:
     """Close by the default policy as requests arrive, starting from the master ``accounts``.
 
-    Keeps the stream's own ``accounts`` current and appends each change to ``account_changes``.
+    Keeps the stream's own ``accounts`` current, and appends to ``account_changes`` and ``close_audit``.
     The holds are those that exist when the stream starts.
     """
     return stream.start(requests.select(NUMBER), close_arrivals, accounts, holds)
@@ -27,10 +30,20 @@ def close_on_arrival(
 def close_arrivals(
     run: Attempt, requests: DataFrame, first_master: DataFrame, holds: DataFrame | None
 ) -> None:
-    """One micro-batch, on the master that the batches before it have left."""
-    accounts = run.warehouse.read("accounts") if run.warehouse.has("accounts") else first_master
+    """One micro-batch, on the master that the batches before it have left.
+
+    The first batch has to write the whole master. A later one reads it once, for the rows of the
+    requested groups, and works on those alone.
+    """
+    is_first = not run.warehouse.has("accounts")
+    accounts = first_master if is_first else materialize(scope_accounts(run.warehouse.read("accounts"), requests)).rows
     closure = Closure(run, accounts, policies.decide_matrix(accounts, requests, holds))
-    closure.apply()
+    if is_first:
+        closure.publish_master()
+    else:
+        closed = apply_closure(accounts, closure.plan, run.time).where("changed").drop(*CLOSURE_NOTES)
+        upsert(run, "accounts", materialize(closed).rows, ["acct_id"])
+    closure.audit()
     run.append("account_changes", logs.changed_rows(closure.rows, run.time))
 
 
@@ -51,4 +64,4 @@ def stage_arrivals(run: Attempt, parsed: DataFrame) -> None:
         F.expr("sum(times_requested) AS times_requested"),
         F.expr("min(struct(first_file, first_line_no)) AS first"),
     )
-    run.upsert("requested_numbers", totals.select(NUMBER, "times_requested", "first.*"), [NUMBER])
+    upsert(run, "requested_numbers", totals.select(NUMBER, "times_requested", "first.*"), [NUMBER])

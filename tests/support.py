@@ -79,6 +79,11 @@ def values(rows: DataFrame, column: str, order: str | None = None) -> list:
     return [row[0] for row in rows.orderBy(order or column).select(column).collect()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def in_duckdb(folder: Path, sql: str) -> pa.Table:
     """The result of SQL over views of a folder's tables."""
     with duckdb.connect() as database:

@@ -43,6 +43,12 @@ def test_the_nightly_job_previews_commits_and_hands_its_master_on(tmp_path, ware
     assert values(status, "status", "run_id") == ["SUCCESS", "FAILED", "SUCCESS"]
 
 
+def test_the_id_of_a_run_in_the_input_history_is_refused(tmp_path, warehouse):
+    tables = write_tables(tmp_path / "tables", run_events=[(104, NOW, "STARTED")])
+    with pytest.raises(ValueError, match="already has a run 104"):
+        cli.main(["run", "close_matrix", "--input", str(tables), "--warehouse", warehouse.root, "--run-id", "104", "--commit"])
+
+
 def test_a_stream_catches_up_and_stops(tmp_path, warehouse, folders):
     (tmp_path / "holds.csv").write_text("acct_number,fail_on\nc,MAIN\n")
     assert cli.main(["stream", "close_on_arrival", *folders, "--holds", str(tmp_path / "holds.csv")]) == 0

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closeout import CheckFailed
-from closeout.operators import tracking
+from closeout.operators import closing, tracking
 from closeout.plans import group_closures, recovery, tracked_closures, whole_run_closures
 from tests.support import NOW, bag, frame, master, requests_for, values
 
@@ -39,6 +39,7 @@ def closed_now(accounts):
         (whole_run_closures.close_set_based_retry, {}, [1, 2, 3, 7, 8, 11, 12, 13], False),
         (whole_run_closures.close_duplicate_checked, {"ignore_other_types": True}, [1, 2, 3, 9], False),
         (whole_run_closures.close_duplicate_checked, {"override": True, "only": "g"}, [11, 12, 13], False),
+        (whole_run_closures.close_duplicate_checked, {"override": True}, [1, 2, 3, 7, 8, 9, 11, 12, 13], False),
         (whole_run_closures.close_strict_retry, {}, [1, 7, 8, 9, 10], True),
         (whole_run_closures.close_singletons, {}, [1, 6], False),
         (whole_run_closures.close_flagged, {}, [1, 2, 3, 5, 9, 11], False),
@@ -71,18 +72,19 @@ def test_a_preview_shows_what_the_commit_then_does_and_a_second_run_closes_nothi
     assert again.table("account_changes").isEmpty()
 
 
-def test_runs_on_the_published_master_write_only_the_rows_that_close(spark, run, warehouse):
-    def close(run_id, accounts, number):
-        result = group_closures.close_matrix(replace(run, id=run_id), accounts, requests_for(spark, number))
-        assert values(warehouse.read("accounts"), "acct_id") == values(accounts, "acct_id")
-        return result.table("accounts").count(), closed_now(warehouse.read("accounts"))
+def test_every_run_writes_the_whole_master_and_none_starts_from_an_outdated_one(spark, run, warehouse):
+    def close(run_id, accounts, number, **options):
+        result = group_closures.close_matrix(replace(run, id=run_id, **options), accounts, requests_for(spark, number))
+        return spark.read.parquet(result.locations["accounts"]).count(), closed_now(warehouse.read("accounts"))
 
     assert close(1, master(spark, **GROUPS), "a") == (14, [1])
     outdated = warehouse.read("accounts")
-    assert close(2, warehouse.read("accounts"), "b") == (2, [1, 2, 3])
-    assert close(3, warehouse.read("accounts"), "f") == (1, [1, 2, 3, 9])
-    assert close(4, warehouse.read("accounts").where("acct_id > 1"), "z") == (13, [2, 3, 9, 14])
-    assert close(5, outdated, "z") == (14, [1, 14])
+    assert close(2, warehouse.read("accounts"), "b") == (14, [1, 2, 3])
+    for stale in (outdated, master(spark, **GROUPS)):
+        with pytest.raises(CheckFailed, match="not the warehouse's current version"):
+            close(3, stale, "z")
+    assert close(3, warehouse.read("accounts").where("acct_id > 1"), "z") == (13, [2, 3, 14])
+    assert close(4, outdated, "z", reload=True) == (14, [1, 14])
 
 
 def test_sub_first_needs_no_list_and_reports_its_counts(spark, run, warehouse):
@@ -131,7 +133,7 @@ def test_a_run_with_nothing_to_close_still_leaves_an_audit(spark, run, numbers,
 def test_retries_list_what_they_set_aside(spark, run, warehouse):
     inputs = master(spark, **GROUPS), requests_for(spark, *"acf")
     whole_run_closures.close_set_based_retry(run, *inputs)
-    whole_run_closures.close_strict_retry(replace(run, id=2), *inputs)
+    whole_run_closures.close_strict_retry(replace(run, id=2, reload=True), *inputs)
     assert values(warehouse.read("set_aside_groups"), "acct_number") == ["f"]
     labels = values(warehouse.read("set_aside_rows"), "close_status")
     assert labels == ["MAIN_CANNOT_CLOSE_SUB_OPEN", "SUB_ACTIVE_MAIN_CLOSED"]
@@ -147,6 +149,34 @@ def test_a_group_that_changed_since_its_plan_was_approved_fails_alone(spark, run
     assert bag(failed, "acct_number", "expected_to_close", "actual_closed") == {("b", 1, 2): 2}
 
 
+def test_a_faulty_update_fails_its_group_alone(spark, run, warehouse, monkeypatch):
+    update = closing.update_where
+    monkeypatch.setattr(closing, "update_where", lambda rows, chosen, new: update(rows, f"{chosen} AND acct_id <> 3", new))
+    inputs = master(spark, a="M+", b="M+ S+"), requests_for(spark, "a", "b")
+    with pytest.raises(CheckFailed, match="expected 3 rows closed, not 2"):
+        tracked_closures.close_tracked(run, *inputs)
+
+    group_closures.close_with_reasons(replace(run, id=2), *inputs)
+    assert closed_now(warehouse.read("accounts")) == [1]
+    failed = warehouse.read("reason_audit").where("status_flag = 'FAIL' AND status_details LIKE '%90002%'")
+    assert bag(failed, "acct_number", "expected_to_close", "actual_closed") == {("b", 2, 1): 2}
+
+
+def test_an_approved_plan_meets_the_holds_of_the_day_it_is_carried_out(spark, run, warehouse):
+    inputs = master(spark, a="M+ S+", b="M+ S+", c="M+", d="M+ S+", e="M-"), requests_for(spark, *"abcde")
+    preview = group_closures.close_planned(replace(run, commit=False), *inputs, frame(spark, "account_holds", [("d", "MAIN")]))
+    holds = frame(spark, "account_holds", [("a", "SUB"), ("b", "main "), ("c", "SUB"), ("e", "MAIN")])
+    result = group_closures.close_planned(run, *inputs, holds, approved_plan=preview.table("close_plan"))
+    assert set(bag(result.table("plan_results"), "acct_number", "status", "fail_phase", "rows_closed")) == {
+        ("a", "FAIL", "SUB", 0),
+        ("b", "FAIL", "MAIN", 0),
+        ("c", "SUCCESS", None, 1),
+        ("d", "SUCCESS", None, 2),
+        ("e", "ALREADY_CLOSED", None, 0),
+    }
+    assert closed_now(warehouse.read("accounts")) == [5, 6, 7]
+
+
 def test_a_plan_with_an_unknown_reason_is_refused(spark, run, warehouse):
     inputs = master(spark, a="M+"), requests_for(spark, "a")
     plan = group_closures.close_with_reasons(replace(run, commit=False), *inputs).table("close_plan")
@@ -171,7 +201,7 @@ def test_a_main_never_closes_over_a_sub_that_an_edited_plan_leaves_active(spark,
     group_closures.close_planned(run, accounts, requests_for(spark))
     for source in (accounts, warehouse.read("accounts")):
         with pytest.raises(CheckFailed, match="expected 0 targeted rows left active, not 1"):
-            group_closures.close_planned(replace(run, id=2), source, requests, approved_plan=edited)
+            group_closures.close_planned(replace(run, id=2, reload=True), source, requests, approved_plan=edited)
     assert bag(warehouse.read("accounts")) == bag(accounts)
 
 

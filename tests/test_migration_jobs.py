@@ -41,6 +41,20 @@ def test_a_migration_copies_extra_columns_and_audits_exact_states(run, warehouse
     assert json.loads(closed.after_state) == before | {"Status": "CLOSED", "CloseDate": NOW.isoformat()}
 
 
+def test_a_chain_through_an_existing_number_opens_nothing_and_skipped_rows_are_logged(spark, run, warehouse):
+    numbers = ["a", "b", "p", "u", "loop", "self", "back"]
+    accounts = frame(spark, "customer_accounts", [(number, "MAIN", number) for number in numbers])
+    steps = ["a b", "b c", "p fed", "fed r", "u v", "v w", "loop x", "x loop", "self self", "back y", "y back", "y z"]
+    account_map = frame(spark, "account_map", [*map(str.split, steps), ("a", None)])
+    migrations.migrate_accounts(run, accounts, account_map, frame(spark, "migrated_feed", [("fed",)]), follow_chains=True)
+    still_open = bag(warehouse.read("customer_accounts").where("close_date IS NULL"), "account_number", "customer_name")
+    assert still_open == dict.fromkeys([("c", "b"), ("w", "u"), ("z", "back"), ("loop", "loop"), ("self", "self")], 1)
+    skipped = warehouse.read("migration_log").where("message LIKE 'Skipped%' AND event_code <> 'LEGACY_NOT_FOUND'")
+    assert set(bag(skipped, "legacy_acct", "event_code")) == {
+        ("a", "INCOMPLETE_MAPPING"), ("self", "SELF_MAPPING"), ("loop", "ONLY_LOOPS"), ("x", "ONLY_LOOPS"),
+    }
+
+
 def test_close_and_open_adds_bare_rows_and_reports_one_run(run, warehouse, inputs):
     migrations.close_and_open(run, *inputs)
     after = warehouse.read("customer_accounts")
@@ -92,11 +106,17 @@ def test_a_sync_commits_only_if_its_counts_agree(spark, run, warehouse):
     assert bag(warehouse.read("set_aside_customers")) == bag(repeated.where("customer_number = 'a'"))
     assert bag(warehouse.read("customer_records")) == bag(repeated.replace("stale", "b"))
 
-    committed = syncs.sync_validated(replace(run, id=3), frame(spark, "customer_records", rows), accounts)
+    committed = syncs.sync_validated(replace(run, id=3, reload=True), frame(spark, "customer_records", rows), accounts)
     assert tuple(committed.table("sync_counts").first())[:4] == (2, 2, True, None)
     assert values(warehouse.read("customer_records"), "acct") == [None, "a", "b", "kept", "kept"]
 
 
+def test_a_count_of_pairs_beyond_a_bigint_is_stored_exactly(spark, run, monkeypatch):
+    huge = spark.range(1).selectExpr(f"{2**70 + 1}BD AS expected_updates", "2L AS actual_updates")
+    monkeypatch.setattr(syncs, "plan_sync", lambda *inputs: huge)
+    assert values(syncs.sync_validated(run, huge, huge).table("sync_counts"), "expected_update_count") == [2**70 + 1]
+
+
 def test_a_sync_works_on_any_pair_of_columns(spark, run, warehouse):
     target, source = frame(spark, "k bigint, link bigint", [(1, None), (2, 5)]), frame(spark, "id bigint", [(1,)])
     syncs.sync_validated(run, target, source, Link("k", "link", "id"))

@@ -8,9 +8,9 @@ import pytest
 
 from closeout import CheckFailed, Run
 from closeout.operators.history import run_status
-from closeout.plans import runs
 from closeout.plans.runs import Cancelled, Expect, job
 from closeout.sources.scratch import materialize, scratch_folder
+from closeout.streaming.state import upsert
 from tests.support import NOW, bag, frame, values
 
 
@@ -28,7 +28,13 @@ def count_up(run, upto, fail=None):
 
 @job
 def put(run, rows):
-    run.upsert("pairs", frame(run.warehouse.spark, "k string, v int", rows), ["k"])
+    upsert(run, "pairs", frame(run.warehouse.spark, "k string, v int", rows), ["k"])
+
+
+@pytest.fixture
+def run(run):
+    """These jobs make each master from nothing, rather than from the one before."""
+    return replace(run, reload=True)
 
 
 def files(warehouse):
@@ -131,23 +137,22 @@ def test_a_run_id_belongs_to_one_job(run):
         put(run, [])
 
 
-def test_upserts_keep_the_newest_row_across_rewrites(run, warehouse, monkeypatch):
-    monkeypatch.setattr(runs, "MAX_UPSERT_FOLDERS", 3)
+def test_upserts_keep_the_newest_row_across_rewrites(run, warehouse):
     expected = {}
     for version, keys in enumerate([["a", None], ["a", "b"], [None, "b"], ["c"], ["a"]]):
         put(replace(run, id=version), [(key, version) for key in keys])
         expected |= dict.fromkeys(keys, version)
         assert bag(warehouse.read("pairs")) == dict.fromkeys(expected.items(), 1)
-    assert len(warehouse.current_outputs("pairs")) == 2
+    assert [output.mode for output in warehouse.outputs("pairs")].count("replace") == 2
 
 
 def test_a_run_time_with_a_zone_becomes_utc(warehouse):
     assert Run(warehouse, 1, datetime(2024, 1, 31, 2, tzinfo=timezone(timedelta(hours=2)))).time == NOW
 
 
-def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
+def test_scratch_tables_lie_in_a_shared_folder_that_the_session_names(spark):
     shared = scratch_folder(spark, "probe").rsplit("/", 2)[0]
-    assert shared.removeprefix("file:") in spark.sparkContext.getCheckpointDir()
+    assert shared == spark.conf.get("spark.checkpoint.dir")
     stored = materialize(spark.range(5), total="sum(id)")
     assert stored.totals == {"total": 10}
     assert all(shared.removeprefix("file:") in file for file in stored.rows.inputFiles())

@@ -12,7 +12,7 @@ from closeout.operators import joins, numbering, policies
 from closeout.plans.group_closures import close_matrix
 from closeout.queries.catalog import QUERIES
 from closeout.queries.sql import statements
-from tests.support import bag, in_duckdb, large_scale_joins, settings
+from tests.support import bag, in_duckdb, large_scale_joins, plan_of, settings
 
 PARTITIONS = 16
 
@@ -38,10 +38,6 @@ def largest_share(rows):
     return max(sizes.values()) / sizes.total()
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join_but_is_balanced(spark, shuffling, how):
     rows, lookup = skewed(spark), spark.range(0, 90_000, 2).selectExpr("id AS key", "-id AS value")
@@ -51,6 +47,24 @@ def test_a_lookup_join_equals_a_plain_join_but_is_balanced(spark, shuffling, how
     assert largest_share(salted) < 2 / PARTITIONS
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_join(spark, shuffling, how):
+    rows, lookup = skewed(spark), spark.range(4, 90_000, 100).selectExpr("int(id) AS key", "-id AS value")
+    assert bag(joins.sparse_join(rows, lookup, "key", how, spread="id")) == bag(rows.join(lookup, "key", how))
+
+
+def test_screening_passes_every_wanted_row_and_few_others(spark):
+    likely, others = joins.screen(spark.range(200_000), "id", spark.range(0, 200_000, 100))
+    assert 2_000 <= likely.count() < 2_500 and others.where("id % 100 = 0").isEmpty()
+
+
+def test_running_totals_and_unique_ids_need_no_single_task(spark, shuffling):
+    totals = numbering.with_total_before(spark.range(3_000).repartition(7), "before", "id", "id")
+    assert bag(totals) == {(n * (n - 1) // 2, n): 1 for n in range(3_000)}
+    ids = bag(numbering.with_unique_id(spark.range(3_000).repartition(40), "number", above=99), "number")
+    assert len(ids) == 3_000 and min(ids) == (100,)
+
+
 def test_exact_copies_from_one_file_are_spread_too(spark, shuffling, tmp_path):
     skewed(spark).select("key").coalesce(1).write.parquet(str(tmp_path / "copies"))
     rows, lookup = spark.read.parquet(str(tmp_path / "copies")), spark.range(90_000).toDF("key")
@@ -110,7 +124,7 @@ def test_tasks_that_die_halfway_change_neither_rows_nor_checked_counts(spark, di
     unsteady = accounts.mapInArrow(die_once, accounts.schema)
     for run_id, joining in enumerate([nullcontext(), large_scale_joins(spark)]):
         with joining:
-            result = close_matrix(replace(run, id=run_id), unsteady, requests)
+            result = close_matrix(replace(run, id=run_id, reload=True), unsteady, requests)
         assert bag(warehouse.read("accounts")) == bag(steady.table("accounts"))
         assert bag(result.table("close_outcomes").drop("run_id")) == bag(steady.table("close_outcomes").drop("run_id"))
 

@@ -10,13 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from closeout import Stream, Tables
-from closeout.plans import runs
 from closeout.plans.sample_data import generate_ids
 from closeout.queries import streams
 from closeout.queries.sql import statements
 from closeout.streaming import monitors
+from closeout.streaming.state import stored
 from tests.dirty_tables import dirty_tables
-from tests.support import NOW, arrow, bag, in_duckdb, large_scale_joins, values, write_tables
+from tests.support import NOW, arrow, bag, frame, in_duckdb, large_scale_joins, plan_of, settings, values, write_tables
 
 STREAMED = {
     "stream_close_requests": ["close_requests"],
@@ -37,7 +37,6 @@ def deliver(folder, table, rows):
 def test_shuffled_deliveries_and_crashes_change_nothing(spark, warehouse, tmp_path, monkeypatch, name):
     tables, inbox = dirty_tables(seed=2), tmp_path / "inbox"
     expected = in_duckdb(write_tables(tmp_path / "whole", **tables), statements()[name])
-    monkeypatch.setattr(runs, "MAX_UPSERT_FOLDERS", 3)
     monkeypatch.setattr(streams, "new_stream", lambda spark: Stream(warehouse, time=NOW))
     for table, rows in tables.items():
         random.Random(0).shuffle(rows)
@@ -66,6 +65,7 @@ def test_shuffled_deliveries_and_crashes_change_nothing(spark, warehouse, tmp_pa
         before, after = bag(arrow("accounts", tables["accounts"])), bag(warehouse.read("accounts"))
         assert after.total() == before.total()
         assert sorted(row[0] for row in after - before) == values(result, "acct_id")
+        assert values(warehouse.read("close_audit").where("status_flag = 'SUCCESS'"), "acct_id") == values(result, "acct_id")
 
 
 def test_a_stream_refuses_a_warehouse_whose_run_ids_another_job_has_used(spark, run, warehouse, dirty):
@@ -75,6 +75,21 @@ def test_a_stream_refuses_a_warehouse_whose_run_ids_another_job_has_used(spark,
         monitors.watch_stalled_runs(Stream(warehouse), events).awaitTermination()
 
 
+def test_a_stream_cannot_be_resumed_with_other_run_ids(spark, run, warehouse, dirty):
+    generate_ids(replace(run, id=100), rows=1)
+    with pytest.raises(ValueError, match="count from 100"):
+        monitors.watch_stalled_runs(Stream(warehouse), Tables(spark, dirty).stream("run_events"))
+
+
+def test_a_batch_asks_the_stored_files_only_for_the_runs_that_it_touches(spark, run, warehouse):
+    events = frame(spark, "run_events", [(run_id, NOW, "STARTED") for run_id in range(1_000)])
+    monitors.update_alerts(run, events.select("run_id", "event_dt", "status"), 60)
+    found = stored(run, "seen_events", events, events.where("run_id = 700").select("run_id"))
+    assert values(found, "run_id") == [700]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(run_id,640), LessThanOrEqual(run_id,703)" in plan_of(found)
+
+
 def test_a_late_end_withdraws_an_alert(spark, warehouse, tmp_path):
     def alerts_after(*events):
         rows = [(run_id, NOW + timedelta(minutes=minute), status) for run_id, minute, status in events]
