@@ -7,6 +7,8 @@ as rows, one per rare shingle, and pairs them by an equi-join. Each pair that is
 traversed in a task, which prunes node pairs by their largest possible overlap (``signature_tree``).
 
 Links never become rows: a task returns one row per set, with a count and one set it is connected to.
+A group of near copies can fill many subtrees. Those first meet only their neighbours, which ties the
+group together, and then only where they hold sets that are not connected yet.
 """
 
 from fractions import Fraction
@@ -29,17 +31,25 @@ from closeout.sources.scratch import Stored, materialize
 SUBTREE_SHINGLES = 2**19
 # However short the texts are, a subtree has no more leaves than this.
 SUBTREE_LEAVES = 1024
+# Of the subtrees that hold a rare shingle, each first meets this many on either side.
+NEIGHBOURS = 3
 
 
 def jaccard_classes(
-    documents: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, subtree_shingles: int = SUBTREE_SHINGLES
+    documents: DataFrame,
+    *,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    subtree_shingles: int = SUBTREE_SHINGLES,
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, n_links)`` for every row.
+    """``(doc_id, n_shingles, component_id)`` for every row, and with ``count_links`` its ``n_links``.
 
     Words lie between ASCII white space, with A-Z in lower case. A text's set is its distinct shingles
     of ``shingle_words`` words, compared by 64-bit hash; a shorter text is one shingle. Two rows link if
     their sets' intersection is at least ``threshold`` of their union. ``component_id`` is the smallest
     id that links lead to, and ``n_links`` counts the other rows that link to this one directly.
+    Counting has to compare all the different near copies in a group with each other; components do not.
 
     Texts of any length count whole. A null or wordless text links with nothing, and so does a row
     without an id, whose component is null. Repeated rows link with each other. Different texts under
@@ -53,17 +63,25 @@ def jaccard_classes(
 
     roles = members.groupBy("doc_id").agg(F.expr("every(doc_id <> set_id) AS is_copy"))
     originals = join_by_id(texts, materialize(roles.where("is_copy").select("doc_id")).rows, "left_anti")
-    prefixes = rare_prefixes(originals, totals["shingles"] or 0, shingle_words, ratio)
     sets = members.where("doc_id = set_id AND digest IS NOT NULL").drop("set_id").distinct()
-    leaves = _pair_subtrees(materialize(prefixes.join(sets, "doc_id")).rows, subtree_shingles)
-    found = materialize(_traverse(texts, leaves, shingle_words, ratio)).rows
-
-    return lookup_join(members, _components(found), "set_id", "left", spread="doc_id").selectExpr(
+    prefixes = rare_prefixes(originals, totals["shingles"] or 0, shingle_words, ratio)
+    leaves = materialize(prefixes.join(sets, "doc_id")).rows.selectExpr("*", "bigint(NULL) AS component_id")
+    paired, totals = _pair_subtrees(leaves, subtree_shingles, None if count_links else NEIGHBOURS)
+    found = materialize(_traverse(texts, paired, shingle_words, ratio)).rows
+    components = _components(found)
+    if totals["unfinished"]:
+        known = components.selectExpr("set_id AS doc_id", "component_id")
+        rest = paired.where("unfinished").drop("component_id").join(known, "doc_id", "left").select(leaves.columns)
+        paired = _pair_subtrees(rest, subtree_shingles, None).rows
+        components = _components(found.union(materialize(_traverse(texts, paired, shingle_words, ratio)).rows))
+
+    classes = lookup_join(members, components, "set_id", "left", spread="doc_id").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(component_id, set_id) AS component_id",
         "copies - 1 + coalesce(links, 0) AS n_links",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -71,8 +89,8 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
 
     Of rows that repeat that id, one stays. Texts without words all stay. Rows without an id go.
     """
-    linked = jaccard_classes(documents, **options).where("n_links > 0")
-    verdicts = linked.groupBy("doc_id").agg(F.expr("every(doc_id = component_id) AS stays"), F.expr("count(*) AS n"))
+    classes = jaccard_classes(documents, count_links=False, **options)
+    verdicts = classes.groupBy("doc_id").agg(F.expr("every(doc_id = component_id) AS stays"), F.expr("count(*) AS n"))
     affected, totals = materialize(verdicts.where("NOT stays OR n > 1"), repeated="count_if(stays)")
     rows = pack(documents, doc_id=F.col("doc_id"), content=row_hash(documents)).where("doc_id IS NOT NULL")
     kept = join_by_id(rows, affected, "left_anti").select("row")
@@ -100,17 +118,34 @@ def _equal_sets(texts: DataFrame, width: int) -> Stored:
     )
 
 
-def _pair_subtrees(sets: DataFrame, subtree_shingles: int) -> DataFrame:
-    """Give each set its ``place`` among the leaves, its ``subtree``, and the subtrees that it has to meet."""
+def _pair_subtrees(leaves: DataFrame, subtree_shingles: int, neighbours: int | None) -> Stored:
+    """Give each leaf its ``place``, its ``subtree``, and as ``partners`` the subtrees that it has to meet.
+
+    Those hold one of its rare shingles in a leaf that is not known to have its ``component_id``. If only
+    some ``neighbours`` among the holders are taken and there are more, the leaf is ``unfinished``.
+    """
     weight = f"greatest(n_shingles, {subtree_shingles // SUBTREE_LEAVES})"
-    placed = with_total_before(sets, "place", weight, "anchor", "n_shingles", "digest")
-    leaves = materialize(placed.withColumn("subtree", F.expr(f"place DIV {subtree_shingles}"))).rows
-    bits = leaves.selectExpr("place", "subtree", "n_shingles", "explode(prefix) AS rank")
-    roots = bits.groupBy("rank", F.col("subtree").alias("other")).agg(F.expr("count(*) AS holders"))
-    meetings = bits.join(roots, "rank").where("other <> subtree OR holders > 1")
-    partners = meetings.groupBy("place").agg(F.expr("collect_set(other) AS partners"))
-    columns = "doc_id", "digest", "copies", "place", "subtree", "partners"
-    return materialize(leaves.join(partners, "place").select(*columns)).rows
+    placed = with_total_before(leaves, "place", weight, "component_id", "anchor", "n_shingles", "digest")
+    placed = materialize(placed.withColumn("subtree", F.expr(f"place DIV {subtree_shingles}"))).rows
+    bits = placed.selectExpr("place", "subtree", "component_id", "explode(prefix) AS rank")
+    one_component = "count(component_id) = count(*) AND min(component_id) = max(component_id)"
+    roots = bits.groupBy("rank", "subtree").agg(
+        F.expr("count(*) AS holders"), F.expr(f"IF({one_component}, min(component_id), NULL) AS only")
+    )
+    side = neighbours or "UNBOUNDED"
+    frame = f"PARTITION BY rank ORDER BY subtree ROWS BETWEEN {side} PRECEDING AND {side} FOLLOWING"
+    roots = roots.selectExpr(
+        "rank",
+        "subtree",
+        f"collect_list(struct(subtree AS other, holders, only)) OVER ({frame}) AS others",
+        f"count(*) OVER (PARTITION BY rank) > count(*) OVER ({frame}) AS unfinished",
+    )
+    meetings = bits.join(roots, ["rank", "subtree"]).selectExpr("*", "inline(others)")
+    needed = "(other <> subtree OR holders > 1) AND (only = component_id) IS NOT TRUE"
+    partners = meetings.groupBy("place").agg(
+        F.expr(f"collect_set(IF({needed}, other, NULL)) AS partners"), F.expr("any(unfinished) AS unfinished")
+    )
+    return materialize(placed.join(partners.where("size(partners) > 0"), "place"), unfinished="count_if(unfinished)")
 
 
 def _traverse(texts: DataFrame, leaves: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -130,6 +165,7 @@ def _traverse(texts: DataFrame, leaves: DataFrame, width: int, threshold: Fracti
         links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
         return pa.table({"set_id": ids, "root": ids[_roots(len(ids), a, b)], "links": links}).filter(links > 0)
 
+    leaves = leaves.select("doc_id", "digest", "copies", "place", "subtree", "partners")
     fetched = join_by_id(texts, leaves).withColumn("content", F.xxhash64("text")).dropDuplicates(["place", "content"])
     schema = "doc_id long, copies long, place long, subtree long, partners array<long>, tokens binary, is_leaf boolean"
     sent = map_texts(fetched, with_tokens, schema).where("is_leaf").withColumn("other", F.explode("partners"))

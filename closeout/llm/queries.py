@@ -47,8 +47,8 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def similarity_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's component and number of links, at 85% similarity of four-word shingles."""
-    return jaccard_classes(read(spark, folder), shingle_words=4, threshold=0.85)
+    """Each document's component, where texts link at 85% similarity of their four-word shingles."""
+    return jaccard_classes(read(spark, folder), shingle_words=4, threshold=0.85, count_links=False)
 
 
 def contamination(spark: SparkSession, folder: str) -> DataFrame:

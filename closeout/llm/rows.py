@@ -33,4 +33,4 @@ def row_hash(documents: DataFrame, seed: int = 0) -> Column:
 
 def join_by_id(rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
     """Join on ``doc_id`` to a stored table that names few documents. Only their texts are shuffled."""
-    return sparse_join(rows, lookup, "doc_id", how, spread="spark_partition_id()")
+    return sparse_join(rows, lookup, "doc_id", how)

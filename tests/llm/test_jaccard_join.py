@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from closeout.llm import shingle_sets
+from closeout.llm import jaccard_join, shingle_sets
 from closeout.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from closeout.llm.shingle_sets import ShingleSets
 from closeout.llm.signature_tree import similar_pairs
@@ -64,6 +64,12 @@ def test_small_subtrees_and_frequent_shingles_change_nothing(spark, no_broadcast
     assert listed(found, *COLUMNS) == brute_force(families(), 5, Fraction(4, 5))
 
 
+def test_subtrees_that_first_meet_only_their_neighbours_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "NEIGHBOURS", 1)
+    found = jaccard_classes(corpus(spark, families()), count_links=False, subtree_shingles=64)
+    assert listed(found, *COLUMNS[:3]) == in_order(row[:3] for row in brute_force(families(), 5, Fraction(4, 5)))
+
+
 def test_one_row_of_each_group_stays(spark):
     words = random_words(Random(2), 14)
     # Eight of ten shingles are exactly the threshold; seven of ten are not, nor six of eight.
