@@ -3,8 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterator
-from functools import cache
 from pathlib import Path
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -19,24 +19,22 @@ from closeout.sources.scratch import temporary_folder
 SLICE_BYTES = 2**20
 
 SliceFunction = Callable[[pa.RecordBatch], dict | pa.RecordBatch]
+_shipped_to: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let the application's Python workers import this library, even where it is not installed."""
-    _ship(spark.sparkContext.applicationId)
-
-
-@cache
-def _ship(application: str) -> None:
-    spark, package, archive = SparkSession.active(), Path(__file__).parents[1], io.BytesIO()
-    if not package.is_dir():
-        return  # It was imported from an archive, which is how Spark itself ships it.
+    application, package, archive = spark.sparkContext.applicationId, Path(__file__).parents[1], io.BytesIO()
+    # A package that is no folder was imported from an archive, which is how Spark itself ships it.
+    if application in _shipped_to or not package.is_dir():
+        return
     with zipfile.ZipFile(archive, "w") as files:
         for path in package.rglob("*.py"):
             files.writestr(str(path.relative_to(package.parent)), path.read_bytes())
-    folder, name = Folder(spark, temporary_folder(spark, "library")), f"{package.name}-{application}.zip"
+    folder, name = Folder(spark, temporary_folder(spark, "library")), f"{package.name}-{uuid4().hex}.zip"
     folder.create(name, archive.getvalue())
     spark.sparkContext.addPyFile(f"{folder.path}/{name}")
+    _shipped_to.add(application)
 
 
 def slices(column: pa.Array) -> Iterator[slice]:

@@ -62,7 +62,7 @@ class ChatTemplate:
     def __post_init__(self):
         firsts, rests = {marker[0] for marker in self.markers}, [marker[1:] for marker in self.markers]
         if len(set(self.markers)) < len(self.markers) or not all(rests) or (firsts | {"\\"}) & set("".join(rests)):
-            raise ValueError("Markers must differ, and each must go on without a backslash or a marker's first character")
+            raise ValueError("Markers must differ, and go on without a backslash or any marker's first character")
 
     @cached_property
     def markers(self) -> list[str]:
@@ -185,8 +185,8 @@ def read_chats(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
         }
 
     rows = formatted.selectExpr("conv_id", "part", "input_ids", "loss_mask", "bigint(length(formatted)) AS size")
-    schema = "conv_id long, part long, turns array<struct<role string, text string>>, loss_text string, formatted_chars long"
-    return map_slices(rows, "size", decode, schema)
+    decoded = "turns array<struct<role string, text string>>, loss_text string, formatted_chars long"
+    return map_slices(rows, "size", decode, f"conv_id long, part long, {decoded}")
 
 
 def digest_chats(formatted: DataFrame, template: ChatTemplate) -> DataFrame:

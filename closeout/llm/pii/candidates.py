@@ -85,12 +85,18 @@ def _by_generator(values: list[str]) -> str:
     return f"CASE generator {' '.join(f'WHEN {index} THEN {value}' for index, value in enumerate(values))} END"
 
 
-_LUHN = """length(digits) BETWEEN 13 AND 19 AND aggregate(
-    transform(split(reverse(digits), ''), (digit, n) -> IF(n % 2 = 0, digit, translate(digit, '12345678', '24681357'))),
-    0, (total, digit) -> total + int(digit)) % 10 = 0"""
-_MOD_97 = """kind = 'iban' AND aggregate(
-    split(replace(concat(substr(value, 5), left(value, 4)), ' '), ''),
-    0, (rest, sign) -> int(concat(rest, conv(sign, 36, 10))) % 97) = 1"""
+def luhn_sum(digits: str) -> str:
+    """SQL for the Luhn sum of a string of digits, which is a multiple of 10 for a card number."""
+    doubled = "translate(digit, '12345678', '24681357')"
+    terms = f"transform(split(reverse({digits}), ''), (digit, n) -> IF(n % 2 = 0, digit, {doubled}))"
+    return f"aggregate({terms}, 0, (total, term) -> total + int(term))"
+
+
+def iban_remainder(iban: str) -> str:
+    """SQL for the remainder by 97 that is 1 for a valid IBAN."""
+    signs = f"split(replace(concat(substr({iban}, 5), left({iban}, 4)), ' '), '')"
+    return f"aggregate({signs}, 0, (rest, sign) -> int(concat(rest, conv(sign, 36, 10))) % 97)"
+
 
 FEATURES = {
     **{f"is_{kind}": f"kind = '{kind}'" for kind in KINDS},
@@ -101,7 +107,7 @@ FEATURES = {
     "n_switches": f"regexp_count(value, {text('[0-9](?=[A-Za-z])|[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])')})",
     "is_hex": _like("value", "^[0-9a-f-]++$"),
     "has_word": _like("value", "[g-z][a-z]{4}"),
-    "checks_out": f"(kind = 'card' AND passes_luhn) OR ({_MOD_97})",
+    "checks_out": f"(kind = 'card' AND passes_luhn) OR (kind = 'iban' AND {iban_remainder('value')} = 1)",
     "usual_shape": f"""CASE kind
         WHEN 'email' THEN {_like("value", r"(?i)[\[(]at|\b(?:com|org|net|edu|gov|de|fr|es|uk|io)$")}
         WHEN 'ip' THEN {_like("value", "^(?=.*::|(?:[^:]*+:){7})[0-9A-Fa-f]{4}:")}
@@ -133,7 +139,7 @@ def propose(texts: DataFrame) -> DataFrame:
         texts.selectExpr(*carried, f"inline({everything})")
         .withColumn("kind", F.expr(_by_generator([text(generator.kind) for generator in GENERATORS])))
         .withColumn("digits", F.regexp_replace("value", "[^0-9]", ""))
-        .withColumn("passes_luhn", F.expr(_LUHN))
+        .withColumn("passes_luhn", F.expr(f"length(digits) BETWEEN 13 AND 19 AND {luhn_sum('digits')} % 10 = 0"))
         .withColumn("certain", F.expr(_by_generator([generator.certain for generator in GENERATORS])))
         .withColumns({name: F.expr(f"double({feature})") for name, feature in FEATURES.items()})
     )

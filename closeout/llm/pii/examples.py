@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.functions.sql_text import text
-from closeout.llm.pii.candidates import CUES, HARMLESS_CUES, UNITS
+from closeout.llm.pii.candidates import CUES, HARMLESS_CUES, UNITS, iban_remainder, luhn_sum
 from closeout.sources.literals import literal_rows
 
 # In a format, each of these signs stands for one random character of its alphabet.
@@ -60,6 +60,7 @@ HARMLESS = [
     "~~~~~~~~~~~~##",
     "~~~~ at ~~~~~.^~~~~",
 ]
+_RECIPE = "kind string, format string, cues array<string>, units array<string>"
 _CONTEXT_WORDS = r"^\W*((?:\p{L}{1,20}[ ,.]{1,2}){1,4})((?:\p{L}{1,20}[ ,.]{1,2}){0,3})"
 
 
@@ -77,24 +78,21 @@ def planted_examples(documents: DataFrame, *, n_examples: int = 10_000, n_contex
     recipes = _recipes()
 
     def numbered(rows: list[dict], name: str, schema: str) -> DataFrame:
-        return F.broadcast(literal_rows(spark, f"{name} long, {schema}", ({name: n} | row for n, row in enumerate(rows))))
+        with_numbers = ({name: number} | row for number, row in enumerate(rows))
+        return F.broadcast(literal_rows(spark, f"{name} long, {schema}", with_numbers))
 
     drawn = (
         spark.range(n_examples)
         .selectExpr("id", f"id % {len(recipes)} AS recipe", f"pmod(xxhash64(id), {len(contexts)}) AS context")
-        .join(numbered(recipes, "recipe", "kind string, format string, cues array<string>, units array<string>"), "recipe")
+        .join(numbered(recipes, "recipe", _RECIPE), "recipe")
         .join(numbered(contexts, "context", "lead string, trail string"), "context")
     )
     signs = " ".join(
         f"WHEN {text(sign)} THEN substr('{alphabet}', pmod(hash(id, n), {len(alphabet)}) + 1, 1)"
         for sign, alphabet in ALPHABETS.items()
     )
-    luhn_digit = """pmod(-aggregate(
-        transform(split(reverse(regexp_replace(drawn, '[^0-9]', '')), ''),
-            (digit, n) -> IF(n % 2 = 1, digit, translate(digit, '12345678', '24681357'))),
-        0, (total, digit) -> total + int(digit)), 10)"""
-    iban_digits = """98 - aggregate(split(replace(concat(substr(drawn, 5), left(drawn, 2), '00'), ' '), ''),
-        0, (rest, sign) -> int(concat(rest, conv(sign, 36, 10))) % 97)"""
+    luhn_digit = f"string(pmod(-{luhn_sum("regexp_replace(replace(drawn, '!', '0'), '[^0-9]', '')")}, 10))"
+    iban_digits = f"lpad(98 - {iban_remainder("replace(drawn, '??', '00')")}, 2, '0')"
     link = """array(' ', ': ', ' is ', '=', ' = "', ' no. ')[pmod(hash(id, 'link'), 6)]"""
     pieces = drawn.selectExpr(
         "kind",
@@ -103,11 +101,12 @@ def planted_examples(documents: DataFrame, *, n_examples: int = 10_000, n_contex
         "concat_ws(' ', array('', '.', ',')[id % 3], units[pmod(hash(id, 'unit'), size(units))], trail) AS after",
     ).selectExpr(
         "*",
-        f"""CASE WHEN contains(drawn, '!') THEN replace(drawn, '!', string({luhn_digit}))
-            WHEN contains(drawn, '??') THEN replace(drawn, '??', lpad({iban_digits}, 2, '0')) ELSE drawn END AS value""",
+        f"""CASE WHEN contains(drawn, '!') THEN replace(drawn, '!', {luhn_digit})
+            WHEN contains(drawn, '??') THEN replace(drawn, '??', {iban_digits}) ELSE drawn END AS value""",
     )
     span = "named_struct('kind', kind, 'start', length(before), 'end', length(before) + length(drawn))"
-    return pieces.selectExpr("concat(before, value, after) AS text", f"IF(kind IS NULL, array(), array({span})) AS spans")
+    spans = f"IF(kind IS NULL, array(), array({span})) AS spans"
+    return pieces.selectExpr("concat(before, value, after) AS text", spans)
 
 
 def _recipes() -> list[dict]:

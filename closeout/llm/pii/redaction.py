@@ -33,7 +33,8 @@ def redact(documents: DataFrame, detector: Detector) -> DataFrame:
     rows = sparse_join(pack(documents, **key), found, list(key), "left", spread="spark_partition_id()")
 
     since_last = narrow(wide_slice("wide", "span.reach", "span.start - span.reach"))
-    pieces = f"transform(found, span -> IF(span.start < span.reach, '', concat({since_last}, '[', upper(span.kind), ']')))"
+    replaced = f"concat({since_last}, '[', upper(span.kind), ']')"
+    pieces = f"transform(found, span -> IF(span.start < span.reach, '', {replaced}))"
     rest = narrow(wide_slice("wide", "array_max(found.end)", "length(row.text)"))
     redacted = let("wide", widen("row.text"), f"concat(array_join({pieces}, ''), {rest})")
     spans = "transform(found, span -> struct(span.start, span.end, span.kind, span.certain, span.score))"
@@ -46,9 +47,8 @@ def redact(documents: DataFrame, detector: Detector) -> DataFrame:
 def _select_spans(candidates: DataFrame, detector: Detector) -> DataFrame:
     """The spans ``found`` in each text that has any. ``reach`` is how far the spans before one extend."""
     limits = " ".join(f"WHEN {text(kind)} THEN {detector.thresholds.get(kind, 2.0)}D" for kind in KINDS)
-    narrow_rows = candidates.selectExpr(
-        *_TEXT_KEY, "generator", "number", "gap", "size", "kind", "certain", f"IF(certain, 1, {detector.score}) AS score"
-    )
+    score = f"IF(certain, 1, {detector.score}) AS score"
+    narrow_rows = candidates.selectExpr(*_TEXT_KEY, "generator", "number", "gap", "size", "kind", "certain", score)
     # Copies of a text collapse before the windows, which therefore never hold more than one text's candidates.
     located = locate(narrow_rows.distinct().repartition(*_TEXT_KEY), *_TEXT_KEY)
     order = f"PARTITION BY {', '.join(_TEXT_KEY)} ORDER BY start, `end` DESC, certain DESC, score DESC, generator"

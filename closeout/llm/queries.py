@@ -17,10 +17,13 @@ from closeout.llm.sharding import write_shards
 from closeout.llm.token_counts import count_tokens, title_and_body
 from closeout.llm.vector_search import exact_top_k, quantize
 from closeout.llm.vocabulary import Vocabulary
+from closeout.operators.joins import estimated_bytes
 from closeout.sources.scratch import temporary_folder
 from closeout.sources.tables import Tables
 
 SOURCE_WEIGHTS = (5, 2, 1)
+# A Parquet file of this size is usually one row group, which only one task can read.
+SMALL_FILE_BYTES = 128 * 2**20
 
 
 def read(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -28,6 +31,13 @@ def read(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame
     return Tables(spark, folder).read_as_stored(name)
 
 
+def read_for_all_cores(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents, for work that costs far more than a shuffle: those of a few small files are dealt out first."""
+    documents, cores = read(spark, folder), spark.sparkContext.defaultParallelism
+    is_few = estimated_bytes(documents) < cores * SMALL_FILE_BYTES and len(documents.inputFiles()) < cores
+    return documents.repartition(cores) if is_few else documents
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the corpus's own size takes, with no text over three times."""
     documents = read(spark, folder)
@@ -41,7 +51,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document. A quarter is ``held_out`` of training, so that accuracy can be measured."""
-    documents = read(spark, folder).withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 <=> 2"))
+    documents = read_for_all_cores(spark, folder).withColumn("held_out", F.expr("crc32(string(doc_id)) % 4 <=> 2"))
     models = fit_language_models(documents.where("NOT held_out"))
     return identify_languages(documents.select("doc_id", "held_out", "text"), models).drop("text")
 
@@ -77,7 +87,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the certain ones."""
-    documents = read(spark, folder).select("doc_id", "text")
+    documents = read_for_all_cores(spark, folder).select("doc_id", "text")
     found = redact(documents, fit_detector(planted_examples(documents)))
 
     def listed(spans: str) -> str:
@@ -96,4 +106,4 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of each document's title and body. One that spans both goes where most of it lies."""
-    return count_tokens(read(spark, folder), title_and_body(F.col("text")), Vocabulary())
+    return count_tokens(read_for_all_cores(spark, folder), title_and_body(F.col("text")), Vocabulary())

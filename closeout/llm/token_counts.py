@@ -26,7 +26,7 @@ _COUNTS = (
 
 
 def title_and_body(text: Column) -> Column:
-    """Sections for plain prose: a ``title`` through the first sentence or line and the space after it, and a ``body``."""
+    """Sections for plain prose: a ``title`` up to the start of the second sentence or line, and a ``body``."""
     title = F.regexp_extract(F.coalesce(text, F.lit("")), r"^[^.!?\n]*+[.!?\s]*+", 0)
     return F.array(_section("title", F.lit(0)), _section("body", F.length(title)))
 

@@ -11,7 +11,8 @@ from closeout.llm.chat import ChatTemplate, digest_chats, format_chats
 from tests.llm.corpora import in_order, listed, table
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-HOSTILE = st.lists(st.sampled_from(["</s>", "[INST]", "[", "<", "\\", "/s>", "INST]", "[/ROLE]", "é🙂", " ", "\n"])).map("".join)
+PIECES = ["</s>", "[INST]", "[", "<", "\\", "/s>", "INST]", "[/ROLE]", "é🙂", " ", "\n"]
+HOSTILE = st.lists(st.sampled_from(PIECES)).map("".join)
 
 
 @pytest.fixture(scope="module")

@@ -7,7 +7,8 @@ import corpus_pipeline
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, samples, tmp_path):
-    documents, benchmark = (pq.read_table(samples / "sf0.001" / f"{name}.parquet") for name in ("documents", "benchmark"))
+    folder = samples / "sf0.001"
+    documents, benchmark = (pq.read_table(folder / f"{name}.parquet") for name in ("documents", "benchmark"))
     longest = max(documents["text"].to_pylist(), key=len)
     # Made-up documents, each of which the stage that it is listed under must remove.
     planted = {
@@ -21,7 +22,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, samples, tmp_path):
     docs, ids = spark.read.parquet(str(tmp_path / "in")), {}
     before = [row.doc_id for row in docs.collect()]
     for name, stage in corpus_pipeline.STAGES:
-        stage(spark, docs, str(samples / "sf0.001")).write.parquet(str(tmp_path / name))
+        stage(spark, docs, str(folder)).write.parquet(str(tmp_path / name))
         docs = spark.read.parquet(str(tmp_path / name))
         ids[name] = [row.doc_id for row in docs.collect()]
         assert docs.columns == documents.column_names or name == "sharding"

@@ -60,9 +60,11 @@ def test_a_benchmark_too_large_to_broadcast_drops_the_same_documents(spark, no_b
 def test_the_share_is_inclusive_and_windows_do_not_span_documents(spark):
     rows = [(1, "red fox" + " x" * 38), (2, "red fox" + " x" * 39), (3, "x red"), (4, "fox x")]
     found = find_contamination(corpus(spark, rows).orderBy("doc_id").coalesce(1), benchmark(spark, [(1, "Red fox")]))
-    assert listed(found, "doc_id", "n_hit", "contaminated") == [(1, 2, True), (2, 2, False), (3, 0, False), (4, 0, False)]
+    expected = [(1, 2, True), (2, 2, False), (3, 0, False), (4, 0, False)]
+    assert listed(found, "doc_id", "n_hit", "contaminated") == expected
 
 
 def test_empty_tables(spark):
-    assert listed(find_contamination(corpus(spark, [(1, "a b")]), benchmark(spark, [])), *COLUMNS) == [(1, 2, 0, [], False)]
+    unchallenged = find_contamination(corpus(spark, [(1, "a b")]), benchmark(spark, []))
+    assert listed(unchallenged, *COLUMNS) == [(1, 2, 0, [], False)]
     assert find_contamination(corpus(spark, []), benchmark(spark, [(1, "a")])).count() == 0

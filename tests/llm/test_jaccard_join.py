@@ -105,4 +105,5 @@ def test_the_traversal_prunes_no_similar_pair(sets, tenths, data):
     tokens = np.array([token for members in sets for token in members], np.uint64)
     found = similar_pairs(tokens, np.array(list(map(len, sets))), split, threshold)
     pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if split is None or a < split <= b]
-    assert sorted(zip(*found)) == [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    similar = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    assert sorted(zip(*found)) == similar

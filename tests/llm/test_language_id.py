@@ -11,7 +11,12 @@ from closeout.llm.language_id import drop_unidentified, fit_language_models, ide
 from tests.llm.corpora import corpus, listed, table
 
 # Made-up languages, each with syllables of its own.
-SYLLABLES = {"aa": "ka ki ko na mi to ra", "bb": "str ung ich ber sch ein", "cc": "ção nh ei ou ra lh", "unseen": "zyx vq wj"}
+SYLLABLES = {
+    "aa": "ka ki ko na mi to ra",
+    "bb": "str ung ich ber sch ein",
+    "cc": "ção nh ei ou ra lh",
+    "unseen": "zyx vq wj",
+}
 
 
 def sentence(random, lang, words=40):

@@ -43,7 +43,8 @@ def brute_force(rows, max_edits, min_length):
 def test_the_bit_parallel_distance_agrees_with_the_built_in_one(spark, limit):
     random = Random(limit)
     lines = ["".join(random.choices(LETTERS, k=random.choice((0, 1, 2, 5, 30, 150)))) for _ in range(1_500)]
-    pairs = table(spark, "a string, b string", [(line, edited(random, line, random.randrange(3 * limit + 2))) for line in lines])
+    others = (edited(random, line, random.randrange(3 * limit + 2)) for line in lines)
+    pairs = table(spark, "a string, b string", list(zip(lines, others)))
     judged = pairs.selectExpr(f"{within_edits('a', 'b', limit)} AS ours", f"levenshtein(a, b) <= {limit} AS theirs")
     assert listed(judged.distinct(), "ours", "theirs") == [(False, False), (True, True)]
 
@@ -62,11 +63,12 @@ def test_the_same_lines_go_as_by_comparing_all_pairs(spark, no_broadcasts, max_e
 def test_odd_rows_and_very_long_lines(spark):
     long = "".join(Random(1).choices("abcdef ", k=200_000))
     first = f"{long}\n\nshort"
-    rows = [(1, first), (1, first), (2, f"x{long[:-1]}\n\nshort\nshorn"), (None, "short"), (3, None), (4, ""), (5, "y\n" * 20_000)]
+    rows = [(1, first), (1, first), (2, f"x{long[:-1]}\n\nshort\nshorn")]
+    rows += [(None, "short"), (3, None), (4, ""), (5, "y\n" * 20_000)]
     documents = corpus(spark, rows).withColumn("n_lines", F.lit("replaced"))
     cleaned = dedup_lines(documents)
-    expected = [(1, first, 3, 0)] * 2 + [(2, "\nshorn", 4, 2), (3, None, 0, 0), (4, "", 1, 0), (5, "y\n", 20_001, 19_999)]
-    assert listed(cleaned, *COLUMNS) == [*expected, (None, "", 1, 1)]
+    expected = [(1, first, 3, 0)] * 2 + [(2, "\nshorn", 4, 2), (3, None, 0, 0), (4, "", 1, 0)]
+    assert listed(cleaned, *COLUMNS) == [*expected, (5, "y\n", 20_001, 19_999), (None, "", 1, 1)]
     assert cleaned.columns == [*documents.columns, "n_removed"]
 
 

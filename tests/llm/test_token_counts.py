@@ -32,7 +32,8 @@ def test_fields_get_the_tokens_that_the_rule_gives_them(spark, vocabulary, rule)
     random = Random(10)
     pieces = ["inter", "nation", "al", " the", " ", "\n", "é", "日本", "🙂", "<|endoftext|>", "a", "s"]
     records = [
-        (doc_id, *("".join(random.choices(pieces, k=random.randrange(4))) or None for _ in FIELDS)) for doc_id in range(300)
+        (doc_id, *("".join(random.choices(pieces, k=random.randrange(4))) or None for _ in FIELDS))
+        for doc_id in range(300)
     ]
     joined = join_fields(table(spark, "doc_id long, title string, summary string, body string", records), FIELDS, "")
     counts = count_tokens(joined, F.col("sections"), vocabulary, rule)
