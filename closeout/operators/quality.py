@@ -47,7 +47,8 @@ def group_profile(accounts: DataFrame) -> DataFrame:
             f"sum({kind}_closed_count) AS {kind}_closed_count",
         ]
     sizes = materialize(accounts.groupBy(NUMBER).count().where(f"count > {LARGE_GROUP_ROWS}")).rows
-    rows = sparse_join(accounts.select("acct_id", NUMBER, "acct_type", "status"), sizes, NUMBER, "left", spread="acct_id")
+    needed = accounts.select("acct_id", NUMBER, "acct_type", "status")
+    rows = sparse_join(needed, sizes, NUMBER, "left", spread="acct_id")
     is_large = f"({NUMBER} IS NULL OR count IS NOT NULL)"
     large = group_pages(rows.where(is_large)).groupBy(NUMBER).agg(*map(F.expr, measures))
     return _list_ids(rows.where(f"NOT {is_large}"), NUMBER).unionByName(large)

@@ -16,9 +16,10 @@ EARLIER = datetime(2024, 1, 5)
 
 @pytest.fixture
 def logs(spark):
-    """An audit and events that know only the unfinished run 7."""
+    """An audit and events that know only the unfinished runs 7 and 9."""
     row = {"audit_id": 500, "run_id": 7, "run_dt": EARLIER, "eligibility_reason": "NOT_IN_STAGE"}
-    return frame(spark, "close_audit", [row]), frame(spark, "run_events", [(7, EARLIER, "STARTED"), (9, EARLIER, "FAILED")])
+    events = [(7, EARLIER, "STARTED"), (9, EARLIER, "FAILED")]
+    return frame(spark, "close_audit", [row]), frame(spark, "run_events", events)
 
 
 @pytest.mark.parametrize(

@@ -45,8 +45,9 @@ def test_the_nightly_job_previews_commits_and_hands_its_master_on(tmp_path, ware
 
 def test_the_id_of_a_run_in_the_input_history_is_refused(tmp_path, warehouse):
     tables = write_tables(tmp_path / "tables", run_events=[(104, NOW, "STARTED")])
+    folders = ["--input", str(tables), "--warehouse", warehouse.root]
     with pytest.raises(ValueError, match="already has a run 104"):
-        cli.main(["run", "close_matrix", "--input", str(tables), "--warehouse", warehouse.root, "--run-id", "104", "--commit"])
+        cli.main(["run", "close_matrix", *folders, "--run-id", "104", "--commit"])
 
 
 def test_a_stream_catches_up_and_stops(tmp_path, warehouse, folders):

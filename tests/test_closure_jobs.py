@@ -150,8 +150,10 @@ def test_a_group_that_changed_since_its_plan_was_approved_fails_alone(spark, run
 
 
 def test_a_faulty_update_fails_its_group_alone(spark, run, warehouse, monkeypatch):
-    update = closing.update_where
-    monkeypatch.setattr(closing, "update_where", lambda rows, chosen, new: update(rows, f"{chosen} AND acct_id <> 3", new))
+    def miss_one_row(rows, condition, new_values, update=closing.update_where):
+        return update(rows, f"{condition} AND acct_id <> 3", new_values)
+
+    monkeypatch.setattr(closing, "update_where", miss_one_row)
     inputs = master(spark, a="M+", b="M+ S+"), requests_for(spark, "a", "b")
     with pytest.raises(CheckFailed, match="expected 3 rows closed, not 2"):
         tracked_closures.close_tracked(run, *inputs)
@@ -164,7 +166,8 @@ def test_a_faulty_update_fails_its_group_alone(spark, run, warehouse, monkeypatc
 
 def test_an_approved_plan_meets_the_holds_of_the_day_it_is_carried_out(spark, run, warehouse):
     inputs = master(spark, a="M+ S+", b="M+ S+", c="M+", d="M+ S+", e="M-"), requests_for(spark, *"abcde")
-    preview = group_closures.close_planned(replace(run, commit=False), *inputs, frame(spark, "account_holds", [("d", "MAIN")]))
+    lifted = frame(spark, "account_holds", [("d", "MAIN")])
+    preview = group_closures.close_planned(replace(run, commit=False), *inputs, lifted)
     holds = frame(spark, "account_holds", [("a", "SUB"), ("b", "main "), ("c", "SUB"), ("e", "MAIN")])
     result = group_closures.close_planned(run, *inputs, holds, approved_plan=preview.table("close_plan"))
     assert set(bag(result.table("plan_results"), "acct_number", "status", "fail_phase", "rows_closed")) == {

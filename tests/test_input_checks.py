@@ -55,34 +55,39 @@ def test_each_hold_is_judged_by_its_own_phase(spark):
 def test_conflicts_between_a_working_copy_and_the_master(spark):
     rows = [(1, "a", 1, "ACTIVE"), (2, "moved", 1, "ACTIVE"), (4, "a", 1, "FROZEN"), (5, "a", 1, "ACTIVE")]
     rows += [(acct_id, "a", 1, "CLOSED", None, None, None, closed) for acct_id, closed in ((3, LATE), (6, EARLY))]
-    reviewed = [(acct_id, "a", "CLOSE_MAIN", "CLOSED", None if acct_id == 5 else EARLY, acct_id < 8) for acct_id in range(1, 9)]
+    reviewed = [(n, "a", "CLOSE_MAIN", "CLOSED", None if n == 5 else EARLY, n < 8) for n in range(1, 9)]
     found = input_checks.merge_conflicts(frame(spark, "accounts", rows), frame(spark, "reviewed_changes", reviewed * 2))
     expected = {2: "RENUMBERED", 3: "CLOSED_MEANWHILE", 4: "NO_LONGER_ACTIVE", 5: "INCOMPLETE", 7: "MISSING"}
     assert bag(found, "acct_id", "conflict") == dict.fromkeys(expected.items(), 1)
 
 
 def test_dates_that_contradict_the_status_each_other_or_the_clock(spark):
-    tomorrow = NOW + timedelta(days=1)
-    dates = [
-        ("ACTIVE", NOW, None), ("closed ", EARLY, EARLY), ("ACTIVE", EARLY, LATE), ("CLOSED", EARLY, None),
-        ("CLOSED", LATE, EARLY), ("CLOSED", EARLY, tomorrow), ("FROZEN", None, LATE),
-    ]
-    rows = [{"acct_id": n, "status": status, "open_dt": opened, "closed_dt": closed} for n, (status, opened, closed) in enumerate(dates)]
-    found = quality.date_anomalies(frame(spark, "accounts", rows), NOW)
-    expected = ["ACTIVE_WITH_CLOSE_DATE", "CLOSED_WITHOUT_DATE", "CLOSED_BEFORE_OPENED", "IN_THE_FUTURE", "NO_OPEN_DATE"]
-    assert bag(found, "acct_id", "anomaly") == dict.fromkeys(enumerate(expected, 2), 1)
+    cases = {
+        ("ACTIVE", NOW, None): None,
+        ("closed ", EARLY, EARLY): None,
+        ("ACTIVE", EARLY, LATE): "ACTIVE_WITH_CLOSE_DATE",
+        ("CLOSED", EARLY, None): "CLOSED_WITHOUT_DATE",
+        ("CLOSED", LATE, EARLY): "CLOSED_BEFORE_OPENED",
+        ("CLOSED", EARLY, NOW + timedelta(days=1)): "IN_THE_FUTURE",
+        ("FROZEN", None, LATE): "NO_OPEN_DATE",
+    }
+    columns = "status", "open_dt", "closed_dt"
+    found = quality.date_anomalies(frame(spark, "accounts", [dict(zip(columns, case)) for case in cases]), NOW)
+    assert bag(found, *columns, "anomaly") == {(*case, anomaly): 1 for case, anomaly in cases.items() if anomaly}
 
 
 def test_a_number_disagrees_only_if_one_table_has_it_open_and_another_closed(spark):
     accounts = master(spark, agreed="M+ S-", stale="M-", alone="M+", unknown="M?")
     others = frame(spark, "customer_accounts", [("agreed", "MAIN"), ("stale", "MAIN"), ("unknown", "MAIN")])
     customers = frame(spark, "customer_records", [("agreed", None, 1), ("stale", None, 2)])
-    assert bag(dialects.status_disagreements(accounts, others, customers)) == {("stale", "CLOSED", "ACTIVE", "CLOSED"): 1}
+    found = dialects.status_disagreements(accounts, others, customers)
+    assert bag(found) == {("stale", "CLOSED", "ACTIVE", "CLOSED"): 1}
 
 
 def test_large_groups_are_listed_in_pages_that_join_up_in_order(spark, monkeypatch):
-    rows = [(acct_id, "big", 2, "ACTIVE") for acct_id in (700_000, 65_536, 9, 65_535, 10)] + [(1, "big", 1), (2, "small", 2)]
-    accounts, shown = frame(spark, "accounts", rows), ("acct_number", "main_acct_ids", "sub_acct_ids", "sub_active_count")
+    rows = [(acct_id, "big", 2, "ACTIVE") for acct_id in (700_000, 65_536, 9, 65_535, 10)]
+    accounts = frame(spark, "accounts", [*rows, (1, "big", 1), (2, "small", 2)])
+    shown = "acct_number", "main_acct_ids", "sub_acct_ids", "sub_active_count"
     assert set(bag(quality.group_pages(accounts), "page", *shown)) == {
         (0, "big", "1", "9,10,65535", 3),
         (1, "big", None, "65536", 1),

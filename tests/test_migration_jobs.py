@@ -46,7 +46,8 @@ def test_a_chain_through_an_existing_number_opens_nothing_and_skipped_rows_are_l
     accounts = frame(spark, "customer_accounts", [(number, "MAIN", number) for number in numbers])
     steps = ["a b", "b c", "p fed", "fed r", "u v", "v w", "loop x", "x loop", "self self", "back y", "y back", "y z"]
     account_map = frame(spark, "account_map", [*map(str.split, steps), ("a", None)])
-    migrations.migrate_accounts(run, accounts, account_map, frame(spark, "migrated_feed", [("fed",)]), follow_chains=True)
+    feed = frame(spark, "migrated_feed", [("fed",)])
+    migrations.migrate_accounts(run, accounts, account_map, feed, follow_chains=True)
     still_open = bag(warehouse.read("customer_accounts").where("close_date IS NULL"), "account_number", "customer_name")
     assert still_open == dict.fromkeys([("c", "b"), ("w", "u"), ("z", "back"), ("loop", "loop"), ("self", "self")], 1)
     skipped = warehouse.read("migration_log").where("message LIKE 'Skipped%' AND event_code <> 'LEGACY_NOT_FOUND'")

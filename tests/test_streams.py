@@ -65,7 +65,8 @@ def test_shuffled_deliveries_and_crashes_change_nothing(spark, warehouse, tmp_pa
         before, after = bag(arrow("accounts", tables["accounts"])), bag(warehouse.read("accounts"))
         assert after.total() == before.total()
         assert sorted(row[0] for row in after - before) == values(result, "acct_id")
-        assert values(warehouse.read("close_audit").where("status_flag = 'SUCCESS'"), "acct_id") == values(result, "acct_id")
+        audited = warehouse.read("close_audit").where("status_flag = 'SUCCESS'")
+        assert values(audited, "acct_id") == values(result, "acct_id")
 
 
 def test_a_stream_refuses_a_warehouse_whose_run_ids_another_job_has_used(spark, run, warehouse, dirty):
