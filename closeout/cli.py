@@ -39,6 +39,7 @@ from closeout.plans import (
     whole_run_closures,
 )
 from closeout.plans.runs import Run, utc_now
+from closeout.session import session_builder
 from closeout.sources.csv_files import read_csv, read_lines, write_csv
 from closeout.sources.history import History
 from closeout.sources.schemas import SCHEMAS
@@ -133,7 +134,7 @@ _OPTION_TYPES = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Carry out one command, and return the exit status."""
     options = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName("closeout").getOrCreate()
+    spark = session_builder().getOrCreate()
     return options.handler(spark, options)
 
 

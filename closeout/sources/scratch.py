@@ -23,11 +23,11 @@ class Stored(NamedTuple):
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path, not used before, inside ``spark.checkpoint.dir``, or else in Spark's SQL warehouse."""
     context = spark.sparkContext
-    root = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or context.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir")
-    )
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith("file:") and not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     return f"{root.rstrip('/')}/closeout-{context.applicationId}/{purpose}-{uuid4().hex}"
 
 

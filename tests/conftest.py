@@ -4,9 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from closeout import Run, Warehouse
+from closeout.session import session_builder
 from tests.dirty_tables import dirty_tables
 from tests.support import NOW, write_tables
 
@@ -15,7 +15,7 @@ from tests.support import NOW, write_tables
 def spark(tmp_path_factory):
     session = (
         # As on a cluster, a failed task gets another attempt.
-        SparkSession.builder.master("local[*, 2]")
+        session_builder().master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
