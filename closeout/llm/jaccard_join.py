@@ -64,7 +64,7 @@ def jaccard_classes(
     roles = members.groupBy("doc_id").agg(F.expr("every(doc_id <> set_id) AS is_copy"))
     originals = join_by_id(texts, materialize(roles.where("is_copy").select("doc_id")).rows, "left_anti")
     sets = members.where("doc_id = set_id AND digest IS NOT NULL").drop("set_id").distinct()
-    prefixes = rare_prefixes(originals, totals["shingles"] or 0, shingle_words, ratio)
+    prefixes = rare_prefixes(originals, sets, totals["shingles"] or 0, shingle_words, ratio)
     leaves = materialize(prefixes.join(sets, "doc_id")).rows.selectExpr("*", "bigint(NULL) AS component_id")
     paired, totals = _pair_subtrees(leaves, subtree_shingles, None if count_links else NEIGHBOURS)
     found = materialize(_traverse(texts, paired, shingle_words, ratio)).rows

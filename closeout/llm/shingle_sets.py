@@ -1,5 +1,6 @@
 """Documents as sets of word shingles, and the rarest shingles of each, by counts over the whole corpus."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple
 
@@ -7,10 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.llm.batches import from_blobs, lists, map_texts, offsets_of, places_in_runs, run_offsets, to_blobs
+from closeout.llm.batches import lists, map_texts, offsets_of, places_in_runs, run_offsets, to_blobs
 from closeout.llm.words import BETWEEN_SPACES, scramble, split_words
 from closeout.operators.joins import shuffle_partitions
 
@@ -27,6 +29,7 @@ MAX_FREQUENT = 2**20
 _MAX_BUCKETS = 2**23
 _LEVEL_SHIFT = 55
 _TOP_LEVEL = 255
+_DEALT = "bucket int, id_steps binary, values binary"
 
 
 class ShingleSets(NamedTuple):
@@ -60,17 +63,20 @@ class ShingleSets(NamedTuple):
         return pa.array(map(xxhash.xxh3_128_digest, self.blobs().to_pylist()), pa.binary())
 
 
-def rare_prefixes(texts: DataFrame, total_shingles: int, width: int, threshold: Fraction) -> DataFrame:
+def rare_prefixes(
+    texts: DataFrame, sizes: DataFrame, total_shingles: int, width: int, threshold: Fraction
+) -> DataFrame:
     """``(doc_id, prefix, anchor)`` for each document that shares enough shingles to have a partner.
 
     With all shingles ranked from rare to frequent, two sets that reach the threshold have a rank in
     common among the first ``size - ceil(threshold * size) + 1`` of each. ``prefix`` lists those
     ranks, less the ones that occur only once. ``anchor`` is a value that similar sets tend to agree in.
 
-    Shingles are shuffled once, to be counted, and the shared ones once more to meet their document.
+    Shingles are shuffled once, to be counted. The shared ones are shuffled once more, to meet their
+    document's row of ``sizes`` (``doc_id``, ``n_shingles``).
     """
     buckets = min(max(total_shingles // SHINGLES_PER_BUCKET, shuffle_partitions(texts.sparkSession)), _MAX_BUCKETS)
-    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, width))
+    frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, total_shingles, width))
 
     def bucket_of(ids: np.ndarray) -> np.ndarray:
         return scramble(ids.view(np.uint64)) % buckets
@@ -80,53 +86,73 @@ def rare_prefixes(texts: DataFrame, total_shingles: int, width: int, threshold:
         listed = pc.index_in(sets.tokens, pa.array(frequent.value)).fill_null(-1).to_numpy()
         cell = np.where(listed < 0, sets.tokens.astype(np.uint32) | MAX_FREQUENT, listed.astype(np.uint32))
         bucket = np.where(listed < 0, (sets.tokens >> 32) * buckets >> 32, np.repeat(bucket_of(ids), sets.sizes))
-        needed = -(-sets.sizes * threshold.numerator // threshold.denominator).astype(np.int32)
-        return _deal(bucket, cell=cell, doc_id=np.repeat(ids, sets.sizes), needed=np.repeat(needed, sets.sizes))
+        return _deal(bucket, np.repeat(ids, sets.sizes), cell)
+
+    def post_needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, size = batch["doc_id"].to_numpy(), batch["n_shingles"].to_numpy()
+            yield pa.record_batch(_deal(bucket_of(ids), ids, -(-size * threshold.numerator // threshold.denominator)))
 
     def rank_shared(bucket: pa.Table) -> pa.Table:
-        cells, cell, count = np.unique(from_blobs(bucket["cell"], np.uint32), return_inverse=True, return_counts=True)
+        ids, posted = _gather(bucket, np.uint32)
+        cells, cell, count = np.unique(posted, return_inverse=True, return_counts=True)
         level = np.minimum(8 * np.log2(count), _TOP_LEVEL - 1).astype(np.int64)
         counted = (level << _LEVEL_SHIFT) | (bucket["bucket"][0].as_py() << 32)
         ranks = np.where(cells < MAX_FREQUENT, _TOP_LEVEL << _LEVEL_SHIFT, counted) | cells
         shared = np.flatnonzero(((count > 1) | (cells < MAX_FREQUENT))[cell])
-        ids, needed = from_blobs(bucket["doc_id"], np.int64)[shared], from_blobs(bucket["needed"], np.int32)[shared]
-        return pa.table(_deal(bucket_of(ids), rank=ranks[cell[shared]], doc_id=ids, needed=needed))
+        return pa.table(_deal(bucket_of(ids[shared]), ids[shared], ranks[cell[shared]]))
 
-    postings = map_texts(texts, post, "bucket int, cell binary, doc_id binary, needed binary")
-    ranked = postings.groupBy("bucket").applyInArrow(
-        rank_shared, "bucket int, rank binary, doc_id binary, needed binary"
-    )
-    return ranked.groupBy("bucket").applyInArrow(_cut_prefixes, "doc_id long, prefix array<long>, anchor long")
+    ranked = map_texts(texts, post, _DEALT).groupBy("bucket").applyInArrow(rank_shared, _DEALT)
+    needed = sizes.select("doc_id", "n_shingles").mapInArrow(post_needed, _DEALT)
+    both = ranked.groupBy("bucket").cogroup(needed.groupBy("bucket"))
+    return both.applyInArrow(_cut_prefixes, "doc_id long, prefix array<long>, anchor long")
 
 
-def _cut_prefixes(bucket: pa.Table) -> pa.Table:
+def _cut_prefixes(ranked: pa.Table, needed: pa.Table) -> pa.Table:
     """Leave out each document's most frequent shingles: one fewer than a partner would have to share."""
-    ids, ranks = from_blobs(bucket["doc_id"], np.int64), from_blobs(bucket["rank"], np.int64)
-    order = np.lexsort((ranks, ids))
-    ids, ranks, needed = ids[order], ranks[order], from_blobs(bucket["needed"], np.int32)[order]
+    (ids, ranks), (all_ids, overlaps) = (_in_order(*_gather(side, np.int64)) for side in (ranked, needed))
     offsets = run_offsets(ids)
     firsts = offsets[:-1]
-    lengths = np.maximum(np.diff(offsets) - np.minimum.reduceat(needed, firsts) + 1, 0)
+    lengths = np.maximum(np.diff(offsets) - overlaps[np.searchsorted(all_ids, ids[firsts])] + 1, 0)
     prefixes = lists(offsets_of(lengths), ranks[np.repeat(firsts, lengths) + places_in_runs(lengths)])
     anchors = np.minimum.reduceat(scramble(ranks.view(np.uint64)).view(np.int64), firsts)
     return pa.table({"doc_id": ids[firsts], "prefix": prefixes, "anchor": anchors}).filter(lengths > 0)
 
 
-def _frequent_shingles(texts: DataFrame, width: int) -> np.ndarray:
+def _frequent_shingles(texts: DataFrame, total_shingles: int, width: int) -> np.ndarray:
     """At most ``MAX_FREQUENT`` shingles, the most frequent last."""
 
     def shingles(batch: pa.RecordBatch) -> dict:
         return {"token": ShingleSets.of(batch["text"], width).tokens.view(np.int64)}
 
     counts = map_texts(texts.sample(SAMPLE_FRACTION, seed=0), shingles, "token long").groupBy("token").count()
-    top = counts.where(f"count >= {MIN_FREQUENT_IN_SAMPLE}").orderBy(F.desc("count"), "token").limit(MAX_FREQUENT)
+    least = max(MIN_FREQUENT_IN_SAMPLE, total_shingles * SAMPLE_FRACTION / MAX_FREQUENT)
+    top = counts.where(f"count >= {least}").orderBy(F.desc("count"), "token").limit(MAX_FREQUENT)
     return top.toArrow()["token"].to_numpy()[::-1].astype(np.uint64)
 
 
-def _deal(bucket: np.ndarray, **columns: np.ndarray) -> dict:
-    """One row per bucket, with that bucket's part of each column as a binary value."""
+def _deal(bucket: np.ndarray, ids: np.ndarray, values: np.ndarray) -> dict:
+    """One row per bucket, with its ids and values packed. As steps from one to the next, the ids all but vanish."""
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    ordered = bucket[order]
-    offsets = run_offsets(ordered)
-    parts = {name: to_blobs(offsets, values[order]) for name, values in columns.items()}
-    return {"bucket": ordered[offsets[:-1]].astype(np.int32), **parts}
+    ordered, ids, values = bucket[order], ids[order], values[order]
+    offsets, steps = run_offsets(ordered), np.diff(ids, prepend=0)
+    steps[offsets[:-1]] = ids[offsets[:-1]]
+    compress = zstandard.ZstdCompressor(level=1).compress
+
+    def packed(column: np.ndarray) -> pa.Array:
+        return pa.array(map(compress, to_blobs(offsets, column).to_pylist()), pa.binary())
+
+    return {"bucket": ordered[offsets[:-1]].astype(np.int32), "id_steps": packed(steps), "values": packed(values)}
+
+
+def _gather(dealt: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and values in some rows of ``_deal``."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    steps, values = (map(decompress, dealt[name].to_pylist()) for name in ("id_steps", "values"))
+    ids = b"".join(np.frombuffer(part, np.int64).cumsum() for part in steps)
+    return np.frombuffer(ids, np.int64), np.frombuffer(b"".join(values), dtype)
+
+
+def _in_order(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((values, ids))
+    return ids[order], values[order]
