@@ -31,8 +31,8 @@ from closeout.sources.scratch import Stored, materialize
 SUBTREE_SHINGLES = 2**19
 # However short the texts are, a subtree has no more leaves than this.
 SUBTREE_LEAVES = 1024
-# Of the subtrees that hold a rare shingle, each first meets this many on either side.
-NEIGHBOURS = 3
+# Up to this many subtrees that hold one rare shingle all meet at once, which is cheaper than two passes.
+FEW_SUBTREES = 8
 
 
 def jaccard_classes(
@@ -63,25 +63,22 @@ def jaccard_classes(
 
     roles = members.groupBy("doc_id").agg(F.expr("every(doc_id <> set_id) AS is_copy"))
     originals = join_by_id(texts, materialize(roles.where("is_copy").select("doc_id")).rows, "left_anti")
-    sets = members.where("doc_id = set_id AND digest IS NOT NULL").drop("set_id").distinct()
+    sets = members.where("doc_id = set_id AND digest IS NOT NULL").distinct()
     prefixes = rare_prefixes(originals, sets, totals["shingles"] or 0, shingle_words, ratio)
-    leaves = materialize(prefixes.join(sets, "doc_id")).rows.selectExpr("*", "bigint(NULL) AS component_id")
-    paired, totals = _pair_subtrees(leaves, subtree_shingles, None if count_links else NEIGHBOURS)
-    found = materialize(_traverse(texts, paired, shingle_words, ratio)).rows
-    components = _components(found)
+    leaves = materialize(prefixes.join(sets, "doc_id")).rows
+    paired, totals = _pair_subtrees(leaves, subtree_shingles, exhaustive=count_links)
+    classes = _follow(members, materialize(_traverse(texts, paired, shingle_words, ratio)).rows)
     if totals["unfinished"]:
-        known = components.selectExpr("set_id AS doc_id", "component_id")
-        rest = paired.where("unfinished").drop("component_id").join(known, "doc_id", "left").select(leaves.columns)
-        paired = _pair_subtrees(rest, subtree_shingles, None).rows
-        components = _components(found.union(materialize(_traverse(texts, paired, shingle_words, ratio)).rows))
-
-    classes = lookup_join(members, components, "set_id", "left", spread="doc_id").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(component_id, set_id) AS component_id",
-        "copies - 1 + coalesce(links, 0) AS n_links",
-    )
-    return classes if count_links else classes.drop("n_links")
+        classes = materialize(classes.drop("links")).rows
+        known = classes.selectExpr("doc_id", "digest", "set_id").distinct()
+        rest = paired.where("unfinished").drop("set_id").join(known, ["doc_id", "digest"]).select(leaves.columns)
+        by_component = rest.withColumn("anchor", F.struct("set_id", "anchor"))
+        paired, totals = _pair_subtrees(by_component, subtree_shingles, exhaustive=True)
+        if totals["leaves"]:
+            classes = _follow(classes, materialize(_traverse(texts, paired, shingle_words, ratio)).rows)
+
+    n_links = ["copies - 1 + coalesce(links, 0) AS n_links"] if count_links else []
+    return classes.selectExpr("doc_id", "n_shingles", "set_id AS component_id", *n_links)
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
@@ -111,41 +108,39 @@ def _equal_sets(texts: DataFrame, width: int) -> Stored:
     linkable = F.expr("IF(n_shingles > 0 AND doc_id IS NOT NULL, digest, NULL)")
     profiles = materialize(profiles.withColumn("digest", linkable)).rows
     counted = profiles.dropna().groupBy("digest").agg(F.expr("min(doc_id) AS set_id"), F.expr("count(*) AS copies"))
-    members = lookup_join(profiles, materialize(counted.where("copies > 1")).rows, "digest", "left", spread="doc_id")
+    members = lookup_join(profiles, counted.where("copies > 1"), "digest", "left", spread="doc_id")
     return materialize(
         members.withColumns({"set_id": F.coalesce("set_id", "doc_id"), "copies": F.expr("coalesce(copies, 1)")}),
         shingles="sum(IF(doc_id = set_id, n_shingles, 0))",
     )
 
 
-def _pair_subtrees(leaves: DataFrame, subtree_shingles: int, neighbours: int | None) -> Stored:
+def _pair_subtrees(leaves: DataFrame, subtree_shingles: int, exhaustive: bool) -> Stored:
     """Give each leaf its ``place``, its ``subtree``, and as ``partners`` the subtrees that it has to meet.
 
-    Those hold one of its rare shingles in a leaf that is not known to have its ``component_id``. If only
-    some ``neighbours`` among the holders are taken and there are more, the leaf is ``unfinished``.
+    Those hold one of its rare shingles under another ``set_id``. Unless the pass is ``exhaustive``, only
+    the two nearest of many such subtrees are taken, and the leaf is ``unfinished``.
     """
     weight = f"greatest(n_shingles, {subtree_shingles // SUBTREE_LEAVES})"
-    placed = with_total_before(leaves, "place", weight, "component_id", "anchor", "n_shingles", "digest")
-    placed = materialize(placed.withColumn("subtree", F.expr(f"place DIV {subtree_shingles}"))).rows
-    bits = placed.selectExpr("place", "subtree", "component_id", "explode(prefix) AS rank")
-    one_component = "count(component_id) = count(*) AND min(component_id) = max(component_id)"
-    roots = bits.groupBy("rank", "subtree").agg(
-        F.expr("count(*) AS holders"), F.expr(f"IF({one_component}, min(component_id), NULL) AS only")
-    )
-    side = neighbours or "UNBOUNDED"
-    frame = f"PARTITION BY rank ORDER BY subtree ROWS BETWEEN {side} PRECEDING AND {side} FOLLOWING"
-    roots = roots.selectExpr(
-        "rank",
-        "subtree",
-        f"collect_list(struct(subtree AS other, holders, only)) OVER ({frame}) AS others",
-        f"count(*) OVER (PARTITION BY rank) > count(*) OVER ({frame}) AS unfinished",
-    )
-    meetings = bits.join(roots, ["rank", "subtree"]).selectExpr("*", "inline(others)")
-    needed = "(other <> subtree OR holders > 1) AND (only = component_id) IS NOT TRUE"
-    partners = meetings.groupBy("place").agg(
-        F.expr(f"collect_set(IF({needed}, other, NULL)) AS partners"), F.expr("any(unfinished) AS unfinished")
+    placed = with_total_before(leaves, "place", weight, "anchor", "n_shingles", "digest")
+    placed = placed.withColumn("subtree", F.expr(f"place DIV {subtree_shingles}"))
+    bits = placed.selectExpr("place", "subtree", "set_id", "explode(prefix) AS rank")
+    root = F.expr("struct(subtree AS other, min(set_id) AS lowest, max(set_id) AS highest) AS root")
+
+    def around(reach: int | str) -> str:
+        frame = f"ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
+        return f"collect_list(root) OVER (PARTITION BY rank ORDER BY subtree {frame})"
+
+    unfinished = F.expr(f"NOT {exhaustive} AND count(*) OVER (PARTITION BY rank) > {FEW_SUBTREES}")
+    others = around("UNBOUNDED") if exhaustive else f"IF(unfinished, {around(1)}, {around(FEW_SUBTREES)})"
+    roots = bits.groupBy("rank", "subtree").agg(root).withColumn("unfinished", unfinished)
+    meetings = bits.join(roots.withColumn("others", F.expr(others)), ["rank", "subtree"])
+    partners = meetings.selectExpr("*", "inline(others)").groupBy("place").agg(
+        F.expr("collect_set(IF(lowest = set_id AND highest = set_id, NULL, other)) AS partners"),
+        F.expr("any(unfinished) AS unfinished"),
     )
-    return materialize(placed.join(partners.where("size(partners) > 0"), "place"), unfinished="count_if(unfinished)")
+    paired = placed.join(partners.where("size(partners) > 0"), "place")
+    return materialize(paired, leaves="count(*)", unfinished="count_if(unfinished)")
 
 
 def _traverse(texts: DataFrame, leaves: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -153,21 +148,21 @@ def _traverse(texts: DataFrame, leaves: DataFrame, width: int, threshold: Fracti
 
     def with_tokens(batch: pa.RecordBatch) -> dict:
         sets = ShingleSets.of(batch["text"], width)
-        carried = {name: batch[name] for name in ("doc_id", "copies", "place", "subtree", "partners")}
+        carried = {name: batch[name] for name in ("set_id", "copies", "place", "subtree", "partners")}
         return carried | {"tokens": sets.blobs(), "is_leaf": pc.equal(sets.digests(), batch["digest"])}
 
     def link(pair: pa.Table) -> pa.Table:
         pair = pair.sort_by("place")
-        ids, copies, subtree = (pair[name].to_numpy() for name in ("doc_id", "copies", "subtree"))
+        ids, copies, subtree = (pair[name].to_numpy() for name in ("set_id", "copies", "subtree"))
         sizes = pc.binary_length(pair["tokens"]).to_numpy().astype(np.int64) // 8
         split = int(np.searchsorted(subtree, subtree[-1])) or None
         a, b = similar_pairs(from_blobs(pair["tokens"], np.uint64), sizes, split, threshold)
         links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
         return pa.table({"set_id": ids, "root": ids[_roots(len(ids), a, b)], "links": links}).filter(links > 0)
 
-    leaves = leaves.select("doc_id", "digest", "copies", "place", "subtree", "partners")
+    leaves = leaves.select("doc_id", "digest", "set_id", "copies", "place", "subtree", "partners")
     fetched = join_by_id(texts, leaves).withColumn("content", F.xxhash64("text")).dropDuplicates(["place", "content"])
-    schema = "doc_id long, copies long, place long, subtree long, partners array<long>, tokens binary, is_leaf boolean"
+    schema = "set_id long, copies long, place long, subtree long, partners array<long>, tokens binary, is_leaf boolean"
     sent = map_texts(fetched, with_tokens, schema).where("is_leaf").withColumn("other", F.explode("partners"))
     pairs = sent.withColumns({"low": F.least("subtree", "other"), "high": F.greatest("subtree", "other")})
     return pairs.drop("partners").groupBy("low", "high").applyInArrow(link, "set_id long, root long, links long")
@@ -184,11 +179,12 @@ def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _components(found: DataFrame) -> DataFrame:
-    """``(set_id, component_id, links)`` of the sets that have links."""
+def _follow(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """Replace each ``set_id`` by the smallest that a traversal has ``found`` it connected to, and add its ``links``."""
     edges = found.where("set_id <> root").selectExpr("set_id AS src", "root AS dst").distinct()
-    nodes = materialize(connected_components(edges).withColumnRenamed("node", "set_id")).rows
-    smallest = nodes.groupBy("component").agg(F.expr("min(set_id) AS component_id"))
-    named = lookup_join(nodes, smallest, "component", spread="set_id")
-    both = named.unionByName(found, allowMissingColumns=True).groupBy("set_id")
-    return materialize(both.agg(F.expr("min(component_id) AS component_id"), F.expr("sum(links) AS links"))).rows
+    nodes = connected_components(edges).withColumnRenamed("node", "set_id")
+    smallest = nodes.groupBy("component").agg(F.expr("min(set_id) AS smallest"))
+    both = lookup_join(nodes, smallest, "component", spread="set_id").unionByName(found, allowMissingColumns=True)
+    linked = both.groupBy("set_id").agg(F.expr("min(smallest) AS smallest"), F.expr("sum(links) AS links"))
+    joined = lookup_join(rows, linked, "set_id", "left", spread="doc_id")
+    return joined.withColumn("set_id", F.coalesce("smallest", "set_id")).drop("smallest")

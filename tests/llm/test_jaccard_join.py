@@ -65,7 +65,7 @@ def test_small_subtrees_and_frequent_shingles_change_nothing(spark, no_broadcast
 
 
 def test_subtrees_that_first_meet_only_their_neighbours_lose_no_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "NEIGHBOURS", 1)
+    monkeypatch.setattr(jaccard_join, "FEW_SUBTREES", 2)
     found = jaccard_classes(corpus(spark, families()), count_links=False, subtree_shingles=64)
     assert listed(found, *COLUMNS[:3]) == in_order(row[:3] for row in brute_force(families(), 5, Fraction(4, 5)))
 
