@@ -18,7 +18,7 @@ from closeout.functions.codes import IS_ACTIVE
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
 from closeout.functions.sql_text import moment, quoted, text
 from closeout.operators.groups import NUMBER, held_phases
-from closeout.operators.joins import HotKeys, sparse_join
+from closeout.operators.joins import HotKeys, lookup_join, prefilter, sparse_join
 from closeout.operators.updates import update_where
 
 CLOSURE_NOTES = ("changed", "in_closed_group")
@@ -111,7 +111,7 @@ def planned_rows(accounts: DataFrame, plan: DataFrame, hot: HotKeys | None = Non
     """The rows of planned groups with their group's columns, and whether each one ``closes``."""
     shown = ("acct_id", NUMBER, "acct_type", "status", "closed_dt", "customer_name")
     rows = accounts.select(*(name for name in accounts.columns if name in shown))
-    joined = sparse_join(rows, plan, NUMBER, spread="acct_id", hot=hot)
+    joined = lookup_join(prefilter(rows, NUMBER, plan), plan, NUMBER, spread="acct_id", hot=hot)
     return joined.selectExpr("*", f"{_CLOSES} AS closes")
 
 

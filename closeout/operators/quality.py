@@ -10,7 +10,7 @@ from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB
 from closeout.functions.decision_table import DecisionTable
 from closeout.functions.sql_text import moment
 from closeout.operators.groups import NUMBER, profile_groups
-from closeout.operators.joins import lookup_join, sparse_join
+from closeout.operators.joins import lookup_join
 from closeout.sources.scratch import materialize
 
 _KINDS = {"main": IS_MAIN, "sub": IS_SUB}
@@ -48,7 +48,7 @@ def group_profile(accounts: DataFrame) -> DataFrame:
         ]
     sizes = materialize(accounts.groupBy(NUMBER).count().where(f"count > {LARGE_GROUP_ROWS}")).rows
     needed = accounts.select("acct_id", NUMBER, "acct_type", "status")
-    rows = sparse_join(needed, sizes, NUMBER, "left", spread="acct_id")
+    rows = lookup_join(needed, sizes, NUMBER, "left", spread="acct_id")
     is_large = f"({NUMBER} IS NULL OR count IS NOT NULL)"
     large = group_pages(rows.where(is_large)).groupBy(NUMBER).agg(*map(F.expr, measures))
     return _list_ids(rows.where(f"NOT {is_large}"), NUMBER).unionByName(large)

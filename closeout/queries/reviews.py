@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closeout.operators import closure_logs, groups, input_checks, policies, reconcile, review
 from closeout.operators.closing import planned_rows
+from closeout.operators.joins import prefilter
 from closeout.queries.settings import RUN_TIME, RUN_USER, read
 
 _LISTED = ("accounts", "close_requests")
@@ -14,7 +15,8 @@ def preview_changes(spark: SparkSession, folder: str) -> DataFrame:
     accounts, requests, holds = read(spark, folder, *_LISTED, "account_holds")
     closing = policies.decide_matrix(accounts, requests, holds).where("rows_closed > 0")
     flags = closing.select("acct_number", "close_subs", "close_mains", "close_others")
-    return closure_logs.changed_rows(planned_rows(accounts, flags), RUN_TIME).drop("action_type")
+    rows = planned_rows(prefilter(accounts, "acct_number", requests), flags)
+    return closure_logs.changed_rows(rows, RUN_TIME).drop("action_type")
 
 
 def scope_accounts(spark: SparkSession, folder: str) -> DataFrame:
