@@ -76,12 +76,13 @@ def plan_mix(
 def mix_sources(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """The mix itself: each row, with all its columns, as often as ``plan_mix`` says."""
     plan = plan_mix(documents, weights, **options).where("copies > 0")
-    wanted = plan.groupBy(F.struct("doc_id", "content").alias("key")).agg(F.expr("sum(copies) AS copies"))
+    # On plain columns, the join reuses the shuffle that drops the repeats, so the texts move only once.
+    key, row_id = ["row_id", "content"], F.expr("coalesce(string(doc_id), '')")
+    wanted = plan.withColumn("row_id", row_id).groupBy(key).agg(F.expr("sum(copies) AS copies"))
     wanted, totals = materialize(wanted, most="coalesce(max(copies), 0)")
-    rows = pack(documents, key=F.struct("doc_id", row_hash(documents).alias("content")))
-    chosen = rows.dropDuplicates(["key"]).join(wanted, "key")
+    chosen = pack(documents, row_id=row_id, content=row_hash(documents)).dropDuplicates(key).join(wanted, key)
     if totals["most"] > _COPIES_IN_PLACE:
-        return unpack(repeat_rows(chosen, "copies", "copy", key="key"))
+        return unpack(repeat_rows(chosen, "copies", "copy", key="content"))
     return unpack(chosen.withColumn("copy", F.expr("explode(sequence(1, copies))")))
 
 

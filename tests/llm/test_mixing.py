@@ -9,6 +9,7 @@ import pytest
 from closeout.llm import mixing
 from closeout.llm.mixing import cyclic_weights, mix_sources, plan_mix
 from tests.llm.corpora import listed, table
+from tests.support import plan_of
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -48,6 +49,7 @@ def test_each_source_comes_within_one_document_of_its_target_on_any_partitioning
 
     mixed = mix_sources(documents.repartition(7), stated)
     assert mixed.columns == documents.columns
+    assert plan_of(mixed).count("Exchange hashpartitioning") == 2
     assert Counter(listed(mixed, "doc_id")) == Counter((row.doc_id,) for row in plan for _ in range(row.copies))
 
 
