@@ -125,17 +125,9 @@ def _pair_subtrees(leaves: DataFrame, subtree_shingles: int, exhaustive: bool) -
     placed = with_total_before(leaves, "place", weight, "anchor", "n_shingles", "digest")
     placed = placed.withColumn("subtree", F.expr(f"place DIV {subtree_shingles}"))
     bits = placed.selectExpr("place", "subtree", "set_id", "explode(prefix) AS rank")
-    root = F.expr("struct(subtree AS other, min(set_id) AS lowest, max(set_id) AS highest) AS root")
-
-    def around(reach: int | str) -> str:
-        frame = f"ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
-        return f"collect_list(root) OVER (PARTITION BY rank ORDER BY subtree {frame})"
-
-    unfinished = F.expr(f"NOT {exhaustive} AND count(*) OVER (PARTITION BY rank) > {FEW_SUBTREES}")
-    others = around("UNBOUNDED") if exhaustive else f"IF(unfinished, {around(1)}, {around(FEW_SUBTREES)})"
-    roots = bits.groupBy("rank", "subtree").agg(root).withColumn("unfinished", unfinished)
-    meetings = bits.join(roots.withColumn("others", F.expr(others)), ["rank", "subtree"])
-    partners = meetings.selectExpr("*", "inline(others)").groupBy("place").agg(
+    roots = bits.groupBy("rank", "subtree").agg(F.expr("min(set_id) AS lowest"), F.expr("max(set_id) AS highest"))
+    pairs = _unsettled_pairs(roots) if exhaustive else _near_pairs(roots)
+    partners = bits.join(pairs, ["rank", "subtree"]).groupBy("place").agg(
         F.expr("collect_set(IF(lowest = set_id AND highest = set_id, NULL, other)) AS partners"),
         F.expr("any(unfinished) AS unfinished"),
     )
@@ -143,6 +135,27 @@ def _pair_subtrees(leaves: DataFrame, subtree_shingles: int, exhaustive: bool) -
     return materialize(paired, leaves="count(*)", unfinished="count_if(unfinished)")
 
 
+def _near_pairs(roots: DataFrame) -> DataFrame:
+    """Each subtree that holds a rank with each ``other`` one, or, if there are many, with its two neighbours."""
+
+    def around(reach: int) -> str:
+        frame = f"PARTITION BY rank ORDER BY subtree ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
+        return f"collect_list(struct(subtree AS other, lowest, highest)) OVER ({frame})"
+
+    marked = roots.selectExpr("*", f"count(*) OVER (PARTITION BY rank) > {FEW_SUBTREES} AS unfinished")
+    listed = marked.selectExpr("*", f"IF(unfinished, {around(1)}, {around(FEW_SUBTREES)}) AS others")
+    return listed.selectExpr("rank", "subtree", "unfinished", "inline(others)")
+
+
+def _unsettled_pairs(roots: DataFrame) -> DataFrame:
+    """Each subtree that holds a rank with each ``other`` one, unless both hold it only under its commonest set id."""
+    commonest = "mode(IF(lowest = highest, lowest, NULL), true) OVER (PARTITION BY rank)"
+    marked = roots.selectExpr("*", f"lowest = highest AND lowest = {commonest} AS settled")
+    met_by = "explode(IF(settled, array(false), array(false, true))) AS settled"
+    others = marked.selectExpr("rank", "subtree AS other", "lowest", "highest", met_by)
+    return marked.selectExpr("rank", "subtree", "settled", "false AS unfinished").join(others, ["rank", "settled"])
+
+
 def _traverse(texts: DataFrame, leaves: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """``(set_id, root, links)`` for each set and each pair of subtrees in which it has a link."""
 
