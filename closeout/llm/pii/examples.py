@@ -115,7 +115,8 @@ def _recipes() -> list[dict]:
     def recipe(kind: str | None, form: str, cues: list, units: list | None = None) -> dict:
         return {"kind": kind, "format": form, "cues": cues, "units": units or [None]}
 
-    recipes = [recipe(None, form, cues, [None] * 8 + UNITS) for form, cues in product(HARMLESS, ([None], HARMLESS_CUES))]
+    rare_units = [None] * 8 + UNITS
+    recipes = [recipe(None, form, cues, rare_units) for form, cues in product(HARMLESS, ([None], HARMLESS_CUES))]
     for kind, forms in TELLING.items():
         recipes += [recipe(kind, form, cues) for form, cues in product(forms, ([None], CUES[kind]))]
     for kind, forms in AMBIGUOUS.items():

@@ -3,6 +3,7 @@
 import pytest
 
 from closeout.llm.vocabulary import Vocabulary
+from tests.support import large_scale_joins
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +13,6 @@ def vocabulary() -> Vocabulary:
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Make the joins take the plans that they take on large tables."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    """Make the joins take the plans that they take on large tables, with their frequent keys salted."""
+    with large_scale_joins(spark):
+        yield

@@ -10,7 +10,7 @@ from closeout.llm.sql_strings import within_edits
 from tests.llm.corpora import corpus, in_order, listed, table
 
 COLUMNS = "doc_id", "text", "n_lines", "n_removed"
-LETTERS = "ab é𠀀﻿"
+LETTERS = "ab é𠀀\ufeff"
 
 
 def within(a, b, edits):
