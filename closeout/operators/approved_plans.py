@@ -10,7 +10,7 @@ from closeout.operators.tracking import ACTUAL_COUNTS, closed_counts
 
 
 def approved_rows(reviewed: DataFrame) -> DataFrame:
-    """The distinct ``(acct_id, acct_number, action_code)`` that reviewers marked to close."""
+    """The distinct ``(acct_id, acct_number, action_code)`` that were approved for closing."""
     rows = reviewed.selectExpr("acct_id", NUMBER, f"{code('action_code')} AS action_code")
     return rows.where(f"action_code IN ('CLOSE_SUB', 'CLOSE_MAIN') AND {NUMBER} IS NOT NULL").distinct()
 

@@ -178,7 +178,7 @@ def close_quarantine(
 
 @job
 def execute_approved_plan(run: Attempt, accounts: DataFrame, reviewed: DataFrame, holds: DataFrame) -> None:
-    """Close exactly the rows that reviewers approved on an older copy, all or none of each number.
+    """Close exactly the rows that were approved on an older copy, all or none of each number.
 
     A number fails if it is held today or one of its approved rows is no longer active. This job has no
     ``close_plan``. It appends ``plan_outcomes``, with counts measured on the new master.
