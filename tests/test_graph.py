@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict, deque
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
@@ -82,8 +83,11 @@ def writes(monkeypatch):
 
 
 def test_paths_through_a_long_chain_take_few_passes(spark, writes):
-    assert_paths_are_right(spark, [*chain("c", 1000), *BRANCHING])
-    assert len(writes) <= 2 * 13
+    with patch.object(graph, "_extend", wraps=graph._extend) as passes:
+        assert_paths_are_right(spark, [*chain("c", 1000), *BRANCHING])
+    assert passes.call_count <= 2 * 12
+    # A pass stores its paths, and the nodes that open paths touch.
+    assert len(writes) <= 2 * (passes.call_count + 2)
 
 
 def test_paths_stay_exact_when_doubling_exceeds_its_budget(spark, monkeypatch, writes):
