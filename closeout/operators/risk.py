@@ -7,8 +7,7 @@ any amount of history. The fitted model is a small table of weights.
 
 from itertools import groupby
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,6 @@ from closeout.operators.groups import NUMBER
 from closeout.operators.history import IS_ATTEMPT
 from closeout.operators.joins import lookup_join, prefilter
 from closeout.sources.literals import literal_rows
-from closeout.sources.scratch import materialize
 
 # For each feature, how many levels it has and SQL for an attempt's level, counted from 0.
 FEATURES = {
@@ -32,6 +30,7 @@ FEATURES = {
 }
 # The ridge penalty, in attempts: a level seen much less often than this stays near the average.
 SHRINKAGE = 50
+MAX_NEWTON_STEPS = 100
 
 
 def attempts(audit: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -49,26 +48,16 @@ def fit(history: DataFrame) -> DataFrame:
     Two further rows hold the ``intercept`` and the overall ``failure_share``. Without any history
     all weights are 0, which scores every attempt 0.5.
     """
-    counts = history.groupBy(*FEATURES).agg(F.expr("count(*) AS n"), F.expr("count_if(failed) AS failures"))
-    # One sorted partition fixes the order of floating-point sums, so that reruns agree exactly.
-    cells, totals = materialize(
-        counts.repartition(1).sortWithinPartitions(*FEATURES), n="sum(n)", failures="sum(failures)"
-    )
+    counts = history.groupBy(*FEATURES).agg(F.expr("count(*)"), F.expr("count_if(failed)"))
+    # Sorting fixes the order of floating-point sums, so that reruns agree exactly.
+    cells = np.array(sorted(counts.collect()))
     terms = [(name, level) for name, (levels, _) in FEATURES.items() for level in range(levels)]
     weights, intercept, share = [0.0] * len(terms), 0.0, 0.5
-    if totals["n"]:
-        one_hot = ", ".join(f"double({name} = {level})" for name, level in terms)
-        training = cells.select(
-            array_to_vector(F.expr(f"array({one_hot})")).alias("features"),
-            # A label of exactly 0 or 1 in every cell would send the intercept to infinity.
-            F.expr("least(greatest(failures / n, 1e-4), 1 - 1e-4) AS label"),
-            "n",
-        )
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="n", regParam=SHRINKAGE / totals["n"], tol=1e-3
-        ).fit(training)
-        weights, intercept = regression.coefficients.toArray().tolist(), regression.intercept
-        share = totals["failures"] / totals["n"]
+    if len(cells):
+        *features, tried, failures = cells.T
+        one_hot = np.hstack([np.eye(levels)[feature] for feature, (levels, _) in zip(features, FEATURES.values())])
+        intercept, *weights = _regress(one_hot, tried, failures).tolist()
+        share = float(failures.sum() / tried.sum())
     rows = [*zip(terms, weights), (("intercept", 0), intercept), (("failure_share", 0), share)]
     model = ({"feature": name, "level": level, "weight": weight} for (name, level), weight in rows)
     return literal_rows(history.sparkSession, "feature string, level int, weight double", model)
@@ -93,3 +82,23 @@ def evaluate(scores: DataFrame) -> DataFrame:
         "avg(pow(risk - double(failed), 2)) AS model_error",
         "avg(pow(baseline - double(failed), 2)) AS baseline_error",
     )
+
+
+def _regress(one_hot: np.ndarray, tried: np.ndarray, failures: np.ndarray) -> np.ndarray:
+    """The intercept and then the weights of a ridge logistic regression on counts, by Newton's method."""
+    design = np.insert(one_hot, 0, 1, axis=1)
+    # A share of exactly 0 or 1 in every cell would send the intercept to infinity.
+    shares = np.clip(failures / tried, 1e-4, 1 - 1e-4)
+    mean = np.average(shares, weights=tried)
+    penalty = np.diag([0] + [SHRINKAGE * mean * (1 - mean)] * one_hot.shape[1])
+    weights = np.array([np.log(mean / (1 - mean))] + [0] * one_hot.shape[1])
+    for _ in range(MAX_NEWTON_STEPS):
+        risks = 1 / (1 + np.exp(-design @ weights))
+        slope = design.T @ (tried * (shares - risks)) - penalty @ weights
+        step = np.linalg.solve((design.T * tried * risks * (1 - risks)) @ design + penalty, slope)
+        longest = np.abs(step).max()
+        # A full step overshoots for a level whose risk is far from the average.
+        weights += step / max(longest, 1)
+        if longest < 1e-6:
+            break
+    return weights

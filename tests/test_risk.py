@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closeout import Tables
+from closeout.operators.risk import attempts, fit, score
 from closeout.plans.reports import score_failure_risk
 from closeout.queries.audits import SCORE_FROM, close_failure_risk
 from tests.support import NOW, bag, frame, in_duckdb, master, values
@@ -55,3 +56,14 @@ def test_a_thin_or_one_sided_history_still_gives_a_probability(spark, run, histo
     ]
     result = score_failure_risk(run, frame(spark, "close_audit", audit), master(spark), SCORE_FROM)
     assert values(result.table("risk_scores"), "risk") == [pytest.approx(risk, abs=0.01 if history else 0)]
+
+
+def test_a_long_history_gives_each_level_its_own_share_however_far_from_the_average(spark):
+    # One attempt in a hundred is on a sub. Nine in ten of those fail, and one in a thousand of the others.
+    audit = spark.range(1_000_000).selectExpr(
+        "id AS audit_id", "string(NULL) AS acct_number", f"TIMESTAMP_NTZ '{NOW}' AS run_dt", "'CLOSE' AS action_type",
+        "IF(id < 10000, 2, 1) AS acct_type", "IF(id < 9000 OR id > 999009, 'FAIL', 'SUCCESS') AS status_flag",
+    )
+    history = attempts(audit, master(spark))
+    risks = dict(score(history.where("audit_id IN (0, 10000)"), fit(history)).select("audit_id", "risk").collect())
+    assert risks == pytest.approx({0: 0.9, 10_000: 0.001}, rel=0.01)
