@@ -175,28 +175,34 @@ def _with_traits(rows: DataFrame, traits: DataFrame, seed: int) -> DataFrame:
     """
     measured = traits.groupBy("trait", "kind").agg(F.expr("sum(count)"), F.expr("ceil(avg(count))")).collect()
     sizes = {(trait, kind): (total, width) for trait, kind, total, width in measured}
-    for name, meaning in _TRAITS.items():
+    draws, widths = [], {}
+    for name in _TRAITS:
         by_kind = zip(*(sizes.get((name, kind), (1, 1)) for kind in range(len(_KIND_COUNTS))))
-        total, width = (f"array({', '.join(f'{size}L' for size in own)})[{_kind_for(name)}]" for own in by_kind)
-        draw = f"{Draws(seed, 'holder' if name in _TEXTS else 'acct_id').between(name, 0, 2**62)} % {total}"
-        drawn = rows.selectExpr("*", f"{draw} AS draw", f"draw DIV {width} AS bucket", f"{_kind_for(name)} AS of_kind")
+        total, widths[name] = (f"array({', '.join(f'{size}L' for size in own)})[{_kind_for(name)}]" for own in by_kind)
+        draw = Draws(seed, "holder" if name in _TEXTS else "acct_id").between(name, 0, 2**62)
+        draws.append(f"{draw} % {total} AS {name}_draw")
+    # Fused with the joins, the draws would make a generated method too large for the JVM to compile.
+    rows = materialize(rows.selectExpr("*", *draws)).rows
+    for name, width in widths.items():
+        drawn = rows.selectExpr("*", f"{name}_draw DIV {width} AS bucket", f"{_kind_for(name)} AS of_kind")
         histogram = traits.where(f"trait = '{name}'").selectExpr(
-            "kind AS of_kind", "first_draw", "last_draw", f"{meaning} AS {name}",
+            "kind AS of_kind", "first_draw", "last_draw", f"{_TRAITS[name]} AS {name}",
             f"explode(sequence(first_draw DIV {width}, last_draw DIV {width})) AS bucket",
         )
         found = lookup_join(drawn, histogram, ["bucket", "of_kind"], spread="acct_id")
-        rows = found.where("draw BETWEEN first_draw AND last_draw").select(*rows.columns, name)
+        rows = found.where(f"{name}_draw BETWEEN first_draw AND last_draw").select(*rows.columns, name)
     return rows
 
 
 def _as_accounts(rows: DataFrame, now: datetime, seed: int) -> DataFrame:
     """Turn drawn traits into exact times and made-up texts."""
-    by_row, by_holder = Draws(seed, "acct_id"), Draws(seed, "holder")
+    by_row = Draws(seed, "acct_id")
     words = f"array({', '.join(map(text, _WORDS))})"
 
     def invented(name: str) -> str:
-        chosen = (f"{words}[int({by_holder.between(f'{name} {n}', 0, len(_WORDS) - 1)})]" for n in range(3))
-        return f"rpad('Zz' || {name}.flaws, {name}.length, concat({', '.join(chosen)})) AS {name}"
+        word = Draws(seed, "holder", "n").between(name, 0, len(_WORDS) - 1)
+        chosen = f"transform(array(0, 1, 2), n -> {words}[int({word})])"
+        return f"rpad('Zz' || {name}.flaws, {name}.length, array_join({chosen}, '')) AS {name}"
 
     def at_part(part: str) -> str:
         return f"{moment(now)} - INTERVAL 1 SECOND * bigint(age * (1 - ({part}) / {LIFE_PARTS}))"
