@@ -6,6 +6,8 @@ of its substrings that could be such an untouched segment of a line of nearly it
 are verified by banded bit-parallel edit distance, in a semi join that stops at a line's first match.
 
 The join first runs on hashes alone, to find the few lines that meet any other. Only their texts move.
+Where a crowd shares a segment, each line first meets one tile of it. That settles nearly all of a group
+of near copies in linear work, and only the lines still without a match go on to meet the other tiles.
 """
 
 from pyspark.sql import DataFrame
@@ -78,23 +80,43 @@ def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _near_repeats(suspects: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
-    """The suspects that are within ``max_edits`` of an earlier one, some more than once."""
+    """The ``place`` of each suspect that is within ``max_edits`` of an earlier one, some more than once."""
     entries = _substrings(suspects, max_edits, [-max_edits, max_edits])
     counts = entries.groupBy("key").agg(F.expr("count_if(indexed) AS n_indexed"), F.expr("count(*) AS n_probes"))
-    grids = counts.where("n_indexed > 0 AND n_probes > 1").selectExpr(
-        "key", f"ceil(n_indexed / {tile_lines}) AS across", f"ceil(n_probes / {tile_lines}) AS down"
+    shared = counts.where("n_indexed > 0 AND n_probes > 1").selectExpr(
+        "key", f"ceil(n_indexed / {tile_lines}) AS across", f"ceil(n_probes / {tile_lines}) AS tiles"
     )
-    entries = sparse_join(entries, materialize(grids).rows, "key", spread="line_hash")
-    compared = "key", "place", "size", "pairs", "triples", "line"
-    probes = entries.selectExpr(*compared, "pmod(line_hash, down) AS y", "explode(sequence(0, across - 1)) AS x")
-    index = entries.where("indexed").selectExpr(
-        *compared, "pmod(line_hash, across) AS x", "explode(sequence(0, down - 1)) AS y"
+    shared, totals = materialize(shared, crowds="count_if(tiles > 1)")
+    tiled = sparse_join(entries, shared, "key", spread="line_hash").withColumn("tile", F.pmod("line_hash", "tiles"))
+    settled = _with_earlier_match(tiled, tiled.where("indexed"), max_edits)
+    if not totals["crowds"]:
+        return settled
+    settled, crowds = materialize(settled).rows, materialize(tiled.where("tiles > 1").drop("tile")).rows
+    unsettled = materialize(crowds.join(settled, "place", "left_anti")).rows
+    return settled.union(_with_earlier_match(*_grid(unsettled, crowds.where("indexed"), tile_lines), max_edits))
+
+
+def _grid(probes: DataFrame, index: DataFrame, tile_lines: int) -> tuple[DataFrame, DataFrame]:
+    """Copy both sides so that each probe shares one ``tile`` with each indexed line of its key."""
+    heights = materialize(probes.groupBy("key").agg(F.expr(f"ceil(count(*) / {tile_lines}) AS down"))).rows
+
+    def copied(side: DataFrame, times: str, tile: str) -> DataFrame:
+        sized = lookup_join(side, heights, "key", spread="line_hash")
+        return sized.selectExpr("*", f"explode(sequence(0, {times} - 1)) AS copy").withColumn("tile", F.expr(tile))
+
+    return (
+        copied(probes, "across", "pmod(line_hash, down) * across + copy"),
+        copied(index, "down", "copy * across + pmod(line_hash, across)"),
     )
+
+
+def _with_earlier_match(probes: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
+    """The ``place`` of each probe that is within ``max_edits`` of an earlier line of its key and tile."""
     matches = F.expr(f"""
-        a.key = b.key AND a.x = b.x AND a.y = b.y AND abs(a.size - b.size) <= {max_edits}
+        a.key = b.key AND a.tile = b.tile AND abs(a.size - b.size) <= {max_edits}
         AND bit_count(a.pairs ^ b.pairs) <= {4 * max_edits} AND bit_count(a.triples ^ b.triples) <= {6 * max_edits}
         AND b.place < a.place AND {within_edits("a.line", "b.line", max_edits)}""")
-    return probes.alias("a").join(index.alias("b"), matches, "left_semi")
+    return probes.alias("a").join(index.alias("b"), matches, "left_semi").select("place")
 
 
 def _substrings(lines: DataFrame, max_edits: int, reach: list[int]) -> DataFrame:

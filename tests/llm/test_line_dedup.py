@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from closeout.llm import line_dedup
 from closeout.llm.line_dedup import dedup_lines
 from closeout.llm.sql_strings import within_edits
 from tests.llm.corpora import corpus, in_order, listed, table
@@ -60,6 +61,21 @@ def test_the_same_lines_go_as_by_comparing_all_pairs(spark, no_broadcasts, max_e
     assert listed(cleaned, *COLUMNS) == in_order(brute_force(rows, max_edits, 8))
 
 
+def test_few_lines_of_a_crowd_of_near_copies_meet_more_than_one_tile(spark, monkeypatch):
+    # Made-up footers that differ from each other in at most two letters.
+    rows = [(n, f"all rights reserved, see page {chr(0x400 + n % 50)}{chr(0x400 + n // 50)}") for n in range(2_500)]
+    grid, unsettled = line_dedup._grid, []
+
+    def watched_grid(probes, *others):
+        unsettled.append(probes.select("place").distinct().count())
+        return grid(probes, *others)
+
+    monkeypatch.setattr(line_dedup, "_grid", watched_grid)
+    cleaned = dedup_lines(corpus(spark, rows), tile_lines=100)
+    assert listed(cleaned.where("n_removed = 0"), "doc_id", "text") == rows[:1]
+    assert unsettled == [25]
+
+
 def test_odd_rows_and_very_long_lines(spark):
     long = "".join(Random(1).choices("abcdef ", k=200_000))
     first = f"{long}\n\nshort"
