@@ -37,24 +37,26 @@ def ship_library(spark: SparkSession) -> None:
     _shipped_to.add(application)
 
 
-def slices(column: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows with about ``SLICE_BYTES`` each, by a column of texts or of their sizes."""
+def slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows with about ``slice_bytes`` each, by a column of texts or of their sizes."""
     sizes = column if pa.types.is_integer(column.type) else pc.binary_length(column)
     ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
     start = 0
     while start < len(ends):
-        limit = (ends[start - 1] if start else 0) + SLICE_BYTES
+        limit = (ends[start - 1] if start else 0) + slice_bytes
         stop = max(start + 1, int(np.searchsorted(ends, limit, side="right")))
         yield slice(start, stop)
         start = stop
 
 
-def map_slices(rows: DataFrame, by: str, function: SliceFunction, schema: str) -> DataFrame:
+def map_slices(
+    rows: DataFrame, by: str, function: SliceFunction, schema: str, slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """Replace each slice of ``rows``, cut ``by`` one of their columns, by the columns that ``function`` returns."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch[by]):
+            for part in slices(batch[by], slice_bytes):
                 yield pa.record_batch(function(batch[part]))
 
     ship_library(rows.sparkSession)

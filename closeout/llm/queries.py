@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout.functions.sql_text import text
+from closeout.llm.collocations import mine_collocations
 from closeout.llm.decontamination import find_contamination
 from closeout.llm.jaccard_join import jaccard_classes
 from closeout.llm.language_id import fit_language_models, identify_languages
@@ -13,9 +14,11 @@ from closeout.llm.pii.candidates import KINDS
 from closeout.llm.pii.examples import planted_examples
 from closeout.llm.pii.model import fit_detector
 from closeout.llm.pii.redaction import redact
+from closeout.llm.quality.classifier import THRESHOLD, fit_quality_model, score_quality
 from closeout.llm.sharding import write_shards
 from closeout.llm.token_counts import count_tokens, title_and_body
-from closeout.llm.vector_search import exact_top_k, quantize
+from closeout.llm.vector_search import exact_top_k
+from closeout.llm.vectors import quantize
 from closeout.llm.vocabulary import Vocabulary
 from closeout.operators.joins import estimated_bytes
 from closeout.sources.scratch import temporary_folder
@@ -107,3 +110,17 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The tokens of each document's title and body. One that spans both goes where most of it lies."""
     return count_tokens(read_for_all_cores(spark, folder), title_and_body(F.col("text")), Vocabulary())
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, among those that occur 100 times."""
+    return mine_collocations(read_for_all_cores(spark, folder), max_words=5, min_count=100, absorption=1.0, top=2000)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document. A fifth is ``held_out`` of training, so that accuracy can be measured."""
+    is_held_out = F.expr("crc32(string(doc_id)) % 5 <=> 0")
+    model = fit_quality_model(read(spark, folder), read(spark, folder, "labels").where(~is_held_out))
+    scored = score_quality(read_for_all_cores(spark, folder).select("doc_id", "text"), model)
+    predicted = F.expr(f"int(score >= {THRESHOLD}D) AS predicted")
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", predicted)

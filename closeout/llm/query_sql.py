@@ -72,3 +72,40 @@ scored AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 5
 """
+
+COLLOCATIONS = rf"""
+WITH
+piece AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_FOLDED}, '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+),
+split AS MATERIALIZED (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM piece),
+total AS (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang),
+occurrence AS (
+    SELECT lang, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS run
+    FROM (SELECT *, unnest(range(1, 6)) AS size FROM split)
+),
+frequent AS MATERIALIZED (
+    SELECT lang, run, array_to_string(run, ' ') AS phrase, count(*) AS f
+    FROM occurrence GROUP BY lang, run HAVING f >= 100
+),
+cut AS (SELECT *, unnest(range(1, len(run))) AS k FROM frequent),
+weakest AS (
+    SELECT cut.lang, cut.phrase, cut.f AS a, head.f AS l, tail.f AS r, n,
+        ((1000::HUGEINT * cut.f * n) // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cut
+    JOIN total ON total.lang = cut.lang
+    JOIN frequent head ON head.lang = cut.lang AND head.run = cut.run[:k]
+    JOIN frequent tail ON tail.lang = cut.lang AND tail.run = cut.run[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cut.lang, cut.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest
+WHERE NOT EXISTS (
+    FROM frequent longer
+    WHERE longer.lang = weakest.lang AND longer.phrase <> weakest.phrase AND longer.f >= a
+        AND contains(' ' || longer.phrase || ' ', ' ' || weakest.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""

@@ -4,23 +4,16 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from closeout.llm.batches import lists, offsets_of, places_in_runs, ship_library, structs
+from closeout.llm.batches import lists, offsets_of, ship_library, structs
+from closeout.llm.vectors import is_usable, products, score_type, to_matrix
 from closeout.sources.scratch import materialize
 
 # How many scores a task holds at a time, and how many lists of a query one merge takes.
 SCORES_AT_ONCE = 2**22
 MERGE_FAN_IN = 64
-_LONG = np.iinfo(np.int64)
-
-
-def quantize(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component, or null for a vector with a null or non-finite one."""
-    return F.when(_is_usable(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
 def exact_top_k(
@@ -46,8 +39,7 @@ def exact_top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    components = (side.schema["embedding"].dataType.elementType for side in (queries, corpus))
-    kind = "long" if all(isinstance(component, IntegralType) for component in components) else "double"
+    kind = score_type(queries, corpus)
     queries, asked = materialize(_numbered(_vectors(queries, kind).distinct()), count="count(*)")
     corpus, stored = materialize(_numbered(_vectors(corpus, kind)), count="count(*)")
     blocks = max(ceil(asked["count"] / block_rows), 1)
@@ -76,12 +68,8 @@ def exact_top_k(
             return found.selectExpr("query_id", "place + 1 AS rank", "hit.vec_id", "hit.score")
 
 
-def _is_usable(vector: Column) -> Column:
-    return F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
-
-
 def _vectors(rows: DataFrame, kind: str) -> DataFrame:
-    usable = rows.where(F.col("vec_id").isNotNull() & _is_usable(F.col("embedding")))
+    usable = rows.where(F.col("vec_id").isNotNull() & is_usable(F.col("embedding")))
     return usable.selectExpr("bigint(vec_id) AS vec_id", f"CAST(embedding AS array<{kind}>) AS embedding")
 
 
@@ -92,10 +80,10 @@ def _numbered(rows: DataFrame) -> DataFrame:
 def _search_tile(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) -> pa.Table:
     """The best ``k`` rows of a shard, which is in order of id, for each query of a block."""
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
-    queries, vectors = _matrix(block["embedding"]), _matrix(shard["embedding"])
+    queries, vectors = to_matrix(block["embedding"]), to_matrix(shard["embedding"])
     counts, columns, best = np.zeros(len(block), np.int64), [np.empty(0, np.int64)], [np.empty(0, queries.dtype)]
     step = SCORES_AT_ONCE // max(len(ids), 1) + 1
-    for start, scores in _products(queries, vectors, step) if len(ids) else ():
+    for start, scores in products(queries, vectors, step) if len(ids) else ():
         part = slice(start, start + step)
         allowed = (query_ids[part, None] != ids) | (not skip_own_id)
         scores[~allowed] = scores.min()
@@ -107,21 +95,3 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool) ->
         best.append(scores[chosen])
     hits = lists(offsets_of(counts), structs(vec_id=ids[np.concatenate(columns)], score=np.concatenate(best)))
     return pa.table({"row_id": block["row_id"], "query_id": query_ids, "shard": block["shard"], "best": hits})
-
-
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    lengths, values = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), values.dtype)
-    matrix[np.repeat(np.arange(len(lengths)), lengths), places_in_runs(lengths)] = values
-    return matrix
-
-
-def _products(queries: np.ndarray, vectors: np.ndarray, step: int):
-    """Yield the first row and the scores of ``step`` queries at a time, in the fastest type that is exact."""
-    width, result = min(queries.shape[1], vectors.shape[1]), queries.dtype
-    largest = width * np.prod([np.abs(side.astype(float)).max(initial=0) for side in (queries, vectors)])
-    working = float if result == float or largest < 2**53 else np.int64 if largest < 2**62 else object
-    queries, vectors = queries[:, :width].astype(working), vectors[:, :width].astype(working)
-    for start in range(0, len(queries), step):
-        scores = queries[start : start + step] @ vectors.T
-        yield start, (scores.clip(_LONG.min, _LONG.max) if working is object else scores).astype(result)

@@ -5,7 +5,8 @@ from random import Random
 from pyspark.sql import functions as F
 
 from closeout.llm import vector_search
-from closeout.llm.vector_search import exact_top_k, quantize
+from closeout.llm.vector_search import exact_top_k
+from closeout.llm.vectors import quantize
 from tests.llm.corpora import in_order, listed, table
 
 COLUMNS = "query_id", "rank", "vec_id", "score"
