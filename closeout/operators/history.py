@@ -237,9 +237,9 @@ def decide_retry(audit: DataFrame, accounts: DataFrame, holds: DataFrame | None
     )
 
 
-def retry_audit(rows: DataFrame, time: datetime, last_audit_id: int) -> DataFrame:
+def retry_audit(rows: DataFrame, time: datetime) -> DataFrame:
     """New audit rows for a retry: one per row closed, and all rows of groups that did not close."""
-    entries = rows.where("closes OR NOT close_mains").selectExpr(
+    return rows.where("closes OR NOT close_mains").selectExpr(
         "acct_id", NUMBER, "acct_type", "eligibility_reason", "action_type",
         "status AS prev_status",
         "IF(closes, 'CLOSED', NULL) AS new_status",
@@ -248,5 +248,3 @@ def retry_audit(rows: DataFrame, time: datetime, last_audit_id: int) -> DataFram
         "IF(closes, 'SUCCESS', 'FAIL') AS status_flag",
         f"coalesce({HOLD_TEXT}, outcome) AS status_details",
     )
-    numbered = with_position(entries, "audit_id", NUMBER, "acct_id")
-    return numbered.withColumn("audit_id", F.expr(f"audit_id + {last_audit_id}"))

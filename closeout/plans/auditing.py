@@ -1,19 +1,32 @@
 """Appending to ``close_audit``, the history that the audit reports, the retry and the undo read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from closeout.operators.numbering import with_unique_id
+from closeout.operators.numbering import with_position, with_unique_id
 from closeout.plans.runs import Attempt, Write
+from closeout.sources.history import History
+
 
+def append_audit(run: Attempt, attempts: DataFrame, order: Sequence[str] = ()) -> Write:
+    """Append rows of ``audit_trail`` under new ids, which have gaps unless an ``order`` is given.
 
-def append_audit(run: Attempt, attempts: DataFrame) -> Write:
-    """Append rows of ``audit_trail`` under new ids."""
-    return run.append("close_audit", with_unique_id(attempts, "audit_id", above=last_audit_id(run)))
+    The highest id is measured during the write and published with it, so no append reads earlier rows.
+    """
+    last = _last_audit_id(run)
+    if order:
+        numbered = with_position(attempts, "audit_id", *order).withColumn("audit_id", F.col("audit_id") + last)
+    else:
+        numbered = with_unique_id(attempts, "audit_id", above=last)
+    return run.append("close_audit", numbered, last_id=f"greatest(max(audit_id), {last}L)")
 
 
-def last_audit_id(run: Attempt) -> int:
-    """The highest id in the run's history or warehouse. Ids only grow, so the newest rows there have it."""
-    for output in run.warehouse.outputs("close_audit"):
-        if (last := run.warehouse.load(output).selectExpr("max(audit_id)").first()[0]) is not None:
-            return max(last, run.history.last_audit_id)
-    return run.history.last_audit_id
+def _last_audit_id(run: Attempt) -> int:
+    newest = run.warehouse.newest("close_audit")
+    published = newest.last_id if newest else 0
+    # Rows that were appended in some other way come without their highest id.
+    if published is None:
+        published = History(run.warehouse.read("close_audit")).last_audit_id
+    return max(published, run.history.last_audit_id)

@@ -34,6 +34,7 @@ class Closure:
     """
 
     def __init__(self, run: Attempt, accounts: DataFrame, plan: DataFrame, **totals: str):
+        run.require_current("accounts", accounts)
         stored = run.replace("close_plan", plan, to_close="coalesce(sum(rows_closed), 0)", **totals)
         self.plan, self.totals = stored.rows, stored.totals
         self.hot = HotKeys(accounts, NUMBER)
@@ -69,6 +70,7 @@ class Closure:
             [*CLOSURE_NOTES, *notes],
             Expect("rows closed", f"count_if({NOTES}.changed AND {IS_CLOSED})", self.totals["to_close"]),
             Expect("targeted rows left active", left_active, 0),
+            source=self._accounts,
         )
 
     def audit(self) -> Write:

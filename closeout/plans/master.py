@@ -13,7 +13,7 @@ from closeout.sources.warehouse import NOTES
 
 def apply_changes(run: Attempt, accounts: DataFrame, changes: DataFrame, count: int) -> Write:
     """Merge ``count`` changes into the master, and fail the run unless all of them arrive."""
-    return run.replace_master("accounts", merge_changes(accounts, changes), MERGE_NOTES, _merged(count))
+    return run.replace_master("accounts", merge_changes(accounts, changes), MERGE_NOTES, _merged(count), source=accounts)
 
 
 def closing_changes(rows: DataFrame, run: Attempt) -> DataFrame:
@@ -26,7 +26,7 @@ def close_rows(run: Attempt, accounts: DataFrame, changes: DataFrame, count: int
     """Merge ``count`` of the ``closing_changes``, and audit them with the ``(acct_id, failure)`` of refused ones."""
     merged = merge_changes(accounts, changes)
     none_left = Expect("targeted rows left active", f"count_if({NOTES}.merged AND {IS_ACTIVE})", 0)
-    master = run.replace_master("accounts", merged, MERGE_NOTES, _merged(count), none_left)
+    master = run.replace_master("accounts", merged, MERGE_NOTES, _merged(count), none_left, source=accounts)
     append_audit(run, merge_attempts(merged, accounts, refused))
     return master
 

@@ -50,6 +50,7 @@ def migrate_accounts(
         migration.migrated_master(customer_accounts, plan.rows, run.time),
         ["row_action", "prev_status"],
         Expect("rows inserted", f"count_if({NOTES}.row_action = 'INSERTED')", plan.totals["to_insert"]),
+        source=customer_accounts,
     )
     log = migration.migration_log(migration.count_check(plan.rows), customer_accounts, account_map)
     run.append("migration_log", log if unfollowed is None else log.unionByName(unfollowed))
@@ -77,7 +78,7 @@ def close_and_open(
     failure = {"action_taken": "ERROR"}
     run.log_errors_to("close_open_audit", _AUDIT, lambda message: failure | {"error_message": message})
     rows = migration.close_and_open(customer_accounts, account_map, feed, run.time)
-    master = run.replace_master("customer_accounts", rows, ["row_action", "is_mapped"])
+    master = run.replace_master("customer_accounts", rows, ["row_action", "is_mapped"], source=customer_accounts)
     run.append("close_open_audit", migration.close_and_open_audit(master.rows))
 
 
@@ -99,4 +100,5 @@ def repoint_customers(
         migration.repoint_customers(customers, moves),
         ["old_acct", "successor_count", "outcome"],
         Expect("rows updated", f"count_if(NOT acct <=> {NOTES}.old_acct)", expected),
+        source=customers,
     )

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame
 from closeout.functions.codes import UNKNOWN_REASON
 from closeout.operators import history
 from closeout.operators.audit_trail import merge_attempts
+from closeout.operators.groups import NUMBER
 from closeout.operators.status_history import status_history
 from closeout.operators.updates import MERGE_NOTES, merge_changes
-from closeout.plans.auditing import append_audit, last_audit_id
+from closeout.plans.auditing import append_audit
 from closeout.plans.closure import Closure
 from closeout.plans.master import apply_changes
 from closeout.plans.runs import Attempt, Cancelled, job
@@ -19,7 +20,7 @@ def merge_reviewed_changes(
 ) -> None:
     """Apply reviewed rows to ``accounts`` by id, and audit them. ``pick`` is applied, status or action."""
     merged = merge_changes(accounts, reviewed, pick)
-    run.replace_master("accounts", merged, MERGE_NOTES)
+    run.replace_master("accounts", merged, MERGE_NOTES, source=accounts)
     append_audit(run, merge_attempts(merged, accounts))
 
 
@@ -49,7 +50,7 @@ def retry_failed_groups(
     run.continue_audit(audit)
     closure = Closure(run, accounts, history.decide_retry(audit, accounts, holds))
     closure.publish_master()
-    run.append("close_audit", history.retry_audit(closure.rows_and_unknown_numbers, run.time, last_audit_id(run)))
+    append_audit(run, history.retry_audit(closure.rows_and_unknown_numbers, run.time), order=[NUMBER, "acct_id"])
 
 
 @job

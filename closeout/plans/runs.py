@@ -3,7 +3,9 @@
 import getpass
 from collections.abc import Callable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
-from dataclasses import dataclass, field
+from contextlib import nullcontext
+from contextvars import copy_context
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import cached_property, wraps
 from typing import Any, NamedTuple
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 from closeout.functions.sql_text import moment
 from closeout.sources.history import History
 from closeout.sources.literals import literal_rows
-from closeout.sources.scratch import scratch_folder, write_table
+from closeout.sources.scratch import scratch_folder, scratch_scope, write_table
+from closeout.sources.versions import versions_of, with_version
 from closeout.sources.warehouse import NOTES, Event, Mode, Output, Warehouse
 
 CONCURRENT_WRITES = 4
@@ -84,7 +87,9 @@ class RunResult:
 
     def table(self, name: str) -> DataFrame:
         """The rows that this run wrote to a table. For a preview, a master as it would become."""
-        return self._rows(name).drop(NOTES)
+        rows = self._rows(name).drop(NOTES)
+        output = self._outputs.get(name)
+        return with_version(rows, output.folder) if output and output.mode == Mode.REPLACE else rows
 
     def annotated(self, name: str) -> DataFrame:
         """A master with further columns that say what this run did to each row."""
@@ -130,7 +135,7 @@ class Attempt:
     def append(
         self, table: str, rows: DataFrame, *, expect: Sequence[Expect] = (), **totals: str
     ) -> Write:
-        """Add rows to a log, stamped with ``run_id`` and ``run_dt``."""
+        """Add rows to a log, stamped with ``run_id`` and ``run_dt``. A total named ``last_id`` is published too."""
         stamped = rows.selectExpr("*", f"{self.id}L AS run_id", f"{moment(self.time)} AS run_dt")
         return self._write(table, Mode.APPEND, stamped, expect, totals)
 
@@ -140,8 +145,10 @@ class Attempt:
         """Give a table new contents."""
         return self._write(table, Mode.REPLACE, rows, expect, totals)
 
-    def replace_master(self, table: str, rows: DataFrame, notes: Sequence[str], *expect: Expect) -> Write:
-        """Give a master new contents, unless this is a preview.
+    def replace_master(
+        self, table: str, rows: DataFrame, notes: Sequence[str], *expect: Expect, source: DataFrame
+    ) -> Write:
+        """Give a master new contents, made from its current version ``source``, unless this is a preview.
 
         The ``notes`` columns say what the run did to each row. They are kept beside the master's
         own columns, in the struct ``NOTES``, so that reporting on the run takes no second join.
@@ -150,10 +157,16 @@ class Attempt:
         if not self.commit:
             self._previews[table] = noted
             return Write(dict, lambda: rows)
-        self._require_current(table, rows)
+        self.require_current(table, source)
         written = self.replace(table, noted, expect=expect)
         return Write(lambda: written.totals, lambda: _unpack_notes(written.rows))
 
+    def require_current(self, table: str, source: DataFrame) -> None:
+        """Refuse a master of any other version than the current one: it would silently undo the runs since."""
+        current = self.warehouse.newest(table)
+        if current and not self._reload and versions_of(source) != {current.folder}:
+            raise CheckFailed(f"The given {table} is not the warehouse's current version; read that, or reload")
+
     def patch(self, table: str, rows: DataFrame, key: Sequence[str]) -> Write:
         """Give a stream's table a new patch (see ``streaming.state``)."""
         return self._write(table, Mode.PATCH, rows, (), {}, key)
@@ -175,9 +188,8 @@ class Attempt:
 
     def publish(self, status: str, comments: str | None = None, *, final: bool = False) -> None:
         """Wait for the writes so far and make them visible, in one event."""
-        for _, future in self._unpublished:
-            future.result()
-        outputs = [output for output, _ in self._unpublished]
+        written = [(output, future.result() or {}) for output, future in self._unpublished]
+        outputs = [replace(output, last_id=totals.get("last_id")) for output, totals in written]
         if outputs:
             tables = {output.table for output in outputs}
             if overtaken := tables & self.warehouse.changed_since(self._events[0]):
@@ -189,8 +201,11 @@ class Attempt:
         self._unpublished = []
 
     def execute(self, body: Callable[["Attempt"], None]) -> RunResult:
-        """Record STARTED, run the job, and record SUCCESS or FAILED."""
-        with self._threads:
+        """Record STARTED, run the job, and record SUCCESS or FAILED.
+
+        The run's scratch tables end with it. Those of a preview stay, since its master is computed on demand.
+        """
+        with scratch_scope(self.warehouse.spark) if self.commit else nullcontext(), self._threads:
             self.publish("STARTED")
             try:
                 self._decide(body)
@@ -199,12 +214,6 @@ class Attempt:
                 raise
         return RunResult(self.warehouse, self._events, self._previews)
 
-    def _require_current(self, table: str, rows: DataFrame) -> None:
-        """A master made from any other version than the current one would silently undo the runs since."""
-        current = next(self.warehouse.outputs(table), None)
-        if current and not self._reload and not any(f"/{current.folder}/" in file for file in rows.inputFiles()):
-            raise CheckFailed(f"The given {table} is not the warehouse's current version; read that, or reload")
-
     def _decide(self, body: Callable[["Attempt"], None]) -> None:
         try:
             body(self)
@@ -236,7 +245,8 @@ class Attempt:
 
         def write() -> dict[str, Any]:
             measures = {name: check.measure for name, check in checks.items()}
-            measured = write_table(rows, self.warehouse.path(output), **totals, **measures)
+            versioned = with_version(rows, output.folder) if mode == Mode.REPLACE else rows
+            measured = write_table(versioned, self.warehouse.path(output), **totals, **measures)
             for name, check in checks.items():
                 found = measured[name]
                 if found != check.value:
@@ -246,7 +256,7 @@ class Attempt:
         return Write(self._start(output, write).result, lambda: self.warehouse.load(output))
 
     def _start(self, output: Output, write: Callable[[], Any]) -> Future:
-        future = self._threads.submit(inheritable_thread_target(self.warehouse.spark)(write))
+        future = self._threads.submit(copy_context().run, inheritable_thread_target(self.warehouse.spark)(write))
         self._unpublished.append((output, future))
         return future
 

@@ -50,4 +50,4 @@ def _sync(
         raise Cancelled(f"Error {SYNC_COUNT_MISMATCH}: expected {expected} updates, found {actual}")
     synced = apply_sync(customers, plan.rows, link, set_aside)
     updated = Expect("rows updated", f"count_if({NOTES}.outcome = 'UPDATED')", expected)
-    return run.replace_master("customer_records", synced, ["outcome"], updated)
+    return run.replace_master("customer_records", synced, ["outcome"], updated, source=customers)

@@ -37,4 +37,4 @@ def close_tracked_resume(
     closure = Closure(run, accounts, tracking.decide_resumed(accounts, requests, progress, holds))
     master = closure.apply().master.rows
     state = tracking.resumed_state(progress, closure.plan, master, run.time)
-    run.replace_master("close_progress", state, ["origin", "rows_closed"])
+    run.replace_master("close_progress", state, ["origin", "rows_closed"], source=progress)

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from contextlib import closing
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -49,6 +49,19 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name}")
 
+    @contextmanager
+    def for_a_while(self) -> Iterator[None]:
+        """Create the folder, which must be new, and remove it with its contents when the block ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.make()
+        self.discard_on_exit()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
     def discard_on_exit(self) -> None:
         """Have the folder removed when the application ends. For scratch tables that it made."""
         self._files.deleteOnExit(self._path)

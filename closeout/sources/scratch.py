@@ -1,9 +1,13 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 A written table survives the loss of any executor, cuts the lineage of iterative work, and gives
-Spark a true size to plan the next join with.
+Spark a true size to plan the next join with. It ends with the ``scratch_scope`` in which it was
+written, such as a run or a micro-batch, or else with the application.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -12,6 +16,8 @@ from pyspark.sql import functions as F
 
 from closeout.sources.folders import Folder
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 class Stored(NamedTuple):
     """Rows as read back from storage, and the totals measured while they were written."""
@@ -39,6 +45,21 @@ def temporary_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread materializes inside the block when it ends, however it ends.
+
+    A DataFrame that is built on them must be written or collected before that. Scopes can be nested.
+    """
+    folder = Folder(spark, scratch_folder(spark, "scope"))
+    with folder.for_a_while():
+        outer = _scope_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def write_table(rows: DataFrame, path: str, **totals: str) -> dict[str, Any]:
     """Write rows to a new folder, and return the SQL aggregates ``totals`` from the same pass."""
     observation = Observation()
@@ -49,9 +70,10 @@ def write_table(rows: DataFrame, path: str, **totals: str) -> dict[str, Any]:
 
 
 def materialize(rows: DataFrame, **totals: str) -> Stored:
-    """Compute rows once into a new scratch table, which lasts until the application ends."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
+    """Compute rows once into a new scratch table."""
+    spark, scope = rows.sparkSession, _scope_folder.get()
+    path = f"{scope}/table-{uuid4().hex}" if scope else scratch_folder(spark, "table")
     measured = write_table(rows, path, **totals)
-    Folder(spark, path).discard_on_exit()
+    if not scope:
+        Folder(spark, path).discard_on_exit()
     return Stored(spark.read.schema(rows.schema).parquet(path), measured)

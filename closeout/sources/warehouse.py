@@ -11,6 +11,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 from enum import StrEnum
+from functools import lru_cache
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,12 @@ from pyspark.sql import functions as F
 from closeout.operators.joins import sparse_join
 from closeout.sources.folders import Folder
 from closeout.sources.schemas import SCHEMAS
+from closeout.sources.versions import with_version
 
 # A struct column in which a run notes what it did to each row of a master. Readers drop it.
 NOTES = "_run_notes"
+# Events never change, so this many of them are kept in memory once they have been read.
+CACHED_EVENTS = 2**14
 
 
 class Mode(StrEnum):
@@ -37,13 +41,18 @@ class Mode(StrEnum):
 
 @dataclass(frozen=True)
 class Output:
-    """One folder that a run wrote. Exported files, which are no table, have no schema."""
+    """One folder that a run wrote, which also names that version of its table.
+
+    Exported files, which are no table, have no schema. In a log whose rows are numbered, ``last_id`` is
+    the highest number so far, even if this folder is empty.
+    """
 
     table: str
     mode: Mode
     folder: str
     schema: str | None = None
     key: list[str] = field(default_factory=list)
+    last_id: int | None = None
 
 
 @dataclass(frozen=True)
@@ -67,19 +76,26 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._journal = Folder(spark, f"{self.root}/run_events")
+        self._event = lru_cache(CACHED_EVENTS)(self._read_event)
 
     def read(self, table: str) -> DataFrame:
-        """The current contents of a table or log."""
+        """The current contents of a table or log, tagged with their version (see ``versions``)."""
         outputs = self.current_outputs(table)
         if not outputs:
             raise LookupError(f"No run has published {table} in {self.root}")
         if outputs[0].mode == Mode.PATCH:
-            return overlay(self.load(outputs[-1]).drop(NOTES), self.load(outputs[0]), outputs[0].key)
-        return self.load(*outputs).drop(NOTES)
+            rows = overlay(self.load(outputs[-1]).drop(NOTES), self.load(outputs[0]), outputs[0].key)
+        else:
+            rows = self.load(*outputs).drop(NOTES)
+        return with_version(rows, outputs[0].folder)
 
     def has(self, table: str) -> bool:
         """Whether any run has published the table."""
-        return any(self.outputs(table))
+        return self.newest(table) is not None
+
+    def newest(self, table: str) -> Output | None:
+        """The folder that was published last for a table, if any was."""
+        return next(self.outputs(table), None)
 
     def events(self) -> DataFrame:
         """All run events, in the shape of the ``run_events`` table plus the job's name."""
@@ -129,9 +145,11 @@ class Warehouse:
 
     def _events(self, pattern: str = "*.json") -> Iterator[Event]:
         """Events from the newest back."""
-        for name in self._journal.names_descending(pattern):
-            fields = json.loads(self._journal.read(name))
-            yield Event(**fields | {"outputs": [Output(**item) for item in fields["outputs"]]})
+        return map(self._event, self._journal.names_descending(pattern))
+
+    def _read_event(self, name: str) -> Event:
+        fields = json.loads(self._journal.read(name))
+        return Event(**fields | {"outputs": [Output(**item) for item in fields["outputs"]]})
 
 
 def overlay(base: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:

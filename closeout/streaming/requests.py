@@ -33,14 +33,14 @@ def close_arrivals(
     """One micro-batch, on the master that the batches before it have left.
 
     The first batch has to write the whole master. A later one reads it once, for the rows of the
-    requested groups, and works on those alone.
+    requested groups, and works on those alone. One that closes nothing leaves the stored master as it is.
     """
     is_first = not run.warehouse.has("accounts")
     accounts = first_master if is_first else materialize(scope_accounts(run.warehouse.read("accounts"), requests)).rows
     closure = Closure(run, accounts, policies.decide_matrix(accounts, requests, holds))
     if is_first:
         closure.publish_master()
-    else:
+    elif closure.totals["to_close"]:
         closed = apply_closure(accounts, closure.plan, run.time).where("changed").drop(*CLOSURE_NOTES)
         upsert(run, "accounts", materialize(closed).rows, ["acct_id"])
     closure.audit()

@@ -1,10 +1,12 @@
 """Helpers for building small tables and comparing results."""
 
 from collections import Counter
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closeout.operators import joins
 from closeout.sources.schemas import SCHEMAS
+from closeout.sources.scratch import scratch_folder
 
 NOW = datetime(2024, 1, 31)
 
@@ -84,6 +87,28 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def closed_now(accounts: DataFrame) -> list[int]:
+    """The ids of the rows of a ``master`` that have been closed since it was made."""
+    return values(accounts.where("closed_dt IS NOT NULL"), "acct_id")
+
+
+def scratch_entries(spark: SparkSession) -> set[Path]:
+    """What lies in the application's scratch space."""
+    return set(Path(scratch_folder(spark, "probe")).parent.glob("*"))
+
+
+def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action starts, in its own thread or in those of a run."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def in_duckdb(folder: Path, sql: str) -> pa.Table:
     """The result of SQL over views of a folder's tables."""
     with duckdb.connect() as database:

@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from closeout import CheckFailed
 from closeout.operators import closing, tracking
 from closeout.plans import group_closures, recovery, tracked_closures, whole_run_closures
-from tests.support import NOW, bag, frame, master, requests_for, values
+from tests.support import NOW, bag, closed_now, frame, master, requests_for, values
 
 # Ids:       1       2  3       4  5       6       7  8       9  10      11 12 13      14 (not requested)
 GROUPS = dict(a="M+", b="M+ S+", c="M- S+", d="S+", e="M+ M+", f="M+ X+", g="M+ S+ S+", z="M+")
 REQUESTED = (*"abcdefg", "unknown", None)
 
 
-def closed_now(accounts):
-    return values(accounts.where("closed_dt IS NOT NULL"), "acct_id")
-
-
 @pytest.mark.parametrize(
     ("job", "options", "closes", "stamps"),
     [

@@ -23,7 +23,8 @@ def count_up(run, upto, fail=None):
     if fail == "task":
         numbers = numbers.selectExpr("IF(id = 1, raise_error('broken'), id) AS id")
     rows = numbers.selectExpr("id", "id > 0 AS big")
-    run.replace_master("master", rows, ["big"], Expect("rows", "count(*)", 0 if fail == "check" else upto))
+    counted = Expect("rows", "count(*)", 0 if fail == "check" else upto)
+    run.replace_master("master", rows, ["big"], counted, source=numbers)
 
 
 @job
