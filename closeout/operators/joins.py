@@ -116,6 +116,8 @@ def screen(rows: DataFrame, key: str, wanted: DataFrame) -> tuple[DataFrame, Dat
     word = F.expr(f"pmod(shiftright(xxhash64({key}), 24), {words})")
     bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (0, 6, 12, 18))
     bloom = materialize(keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))).rows
+    # Behind an alias, the filter's file metadata no longer clashes with that which tells the rows apart.
+    bloom = bloom.select("_word", "_bits").alias("_bloom")
     tested = rows.join(F.broadcast(bloom), word == F.col("_word"), "left")
     passes = F.expr(f"{key} IS NOT NULL AND (({bits}) & ~coalesce(_bits, 0L)) = 0")
     return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
@@ -132,24 +134,28 @@ def sparse_join(
 ) -> DataFrame:
     """A ``lookup_join`` for wide rows of which few match: only the likely matches are shuffled.
 
-    Without ``spread`` the key is taken to be nearly unique, and any skew is left to adaptive execution.
-    The lookup is read more than once, so it should be stored. A left or anti join with a lookup too
-    large to broadcast scans ``rows`` twice.
+    Without ``spread`` or ``hot`` the key is taken to be nearly unique, and any skew is left to adaptive
+    execution. The lookup is read more than once, so it should be stored. A left or anti join with a lookup
+    too large to broadcast scans ``rows`` twice.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     likely, others = screen(rows, on if isinstance(on, str) else on[0], lookup)
-    joined = lookup_join(likely, lookup, on, how, spread=spread, hot=hot) if spread else likely.join(lookup, on, how)
+    if spread or hot:
+        joined = lookup_join(likely, lookup, on, how, spread=spread, hot=hot)
+    else:
+        joined = likely.join(lookup, on, how)
     return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join in which either side may have hot keys."""
+    """An inner join in which either side may have hot keys. Only the likely matches of ``left`` are shuffled."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), key)
     if fits_broadcast(left):
         return F.broadcast(left).join(right, key)
     hot_left, hot_right = HotKeys(left, key), HotKeys(right, key)
+    left, _ = screen(left, key, right)
     left, right = _salt(left, right, key, hot_left, _row_identity(left), "_left_salt")
     right, left = _salt(right, left, key, hot_right, _row_identity(right), "_right_salt")
     return left.join(right, [key, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")

@@ -3,6 +3,8 @@
 The master here is ``customer_accounts``. It has no row id, and a row is active while its
 ``close_date`` is null. Every decision rests on the master as it was before the run, so chains of
 mappings are not followed; ``lineage`` deals with those.
+
+Only the rows of mapped numbers are ever shuffled. The others go straight from the scan to the writer.
 """
 
 from datetime import datetime
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from closeout.functions.codes import code
 from closeout.functions.sql_text import moment, quoted
-from closeout.operators.joins import HotKeys, lookup_join, many_to_many_join, prefilter
+from closeout.operators.joins import HotKeys, lookup_join, many_to_many_join, prefilter, sparse_join
 from closeout.operators.updates import update_where
 from closeout.sources.scratch import materialize
 
@@ -65,7 +67,8 @@ def classify_mappings(customer_accounts: DataFrame, account_map: DataFrame, feed
 
 def rows_to_close(accounts: DataFrame, mappings: DataFrame) -> DataFrame:
     """Each active row of a mapped number, once, whether or not a successor is created."""
-    return lookup_join(accounts.where(IS_OPEN), _legacy_numbers(mappings), "account_number", "left_semi")
+    hot = HotKeys(accounts, "account_number")
+    return sparse_join(accounts.where(IS_OPEN), _legacy_numbers(mappings), "account_number", "left_semi", hot=hot)
 
 
 def rows_to_insert(accounts: DataFrame, mappings: DataFrame, time: datetime) -> DataFrame:
@@ -180,8 +183,10 @@ def close_and_open(
     pairs = account_map.select("legacy_acct", "new_acct").dropna()
     known = _known_numbers(accounts, account_map)
     targets = lookup_join(pairs, known, "legacy_acct", "left_semi")
+    candidates = pairs.selectExpr("new_acct AS account_number").union(feed.select("new_acct"))
     sightings = (
-        accounts.selectExpr("account_number", "true AS in_master", "false AS is_target")
+        prefilter(accounts, "account_number", candidates)
+        .selectExpr("account_number", "true AS in_master", "false AS is_target")
         .union(targets.selectExpr("new_acct", "false", "true"))
         .union(feed.selectExpr("new_acct", "false", "false"))
     )
@@ -230,7 +235,7 @@ def repoint_customers(customers: DataFrame, moves: DataFrame) -> DataFrame:
 
     ``moves`` comes from ``successors``. Adds ``old_acct``, ``successor_count`` and ``outcome``.
     """
-    rows = lookup_join(customers, moves, "acct", "left").selectExpr(
+    rows = sparse_join(customers, moves, "acct", "left", hot=HotKeys(customers, "acct")).selectExpr(
         *map(quoted, customers.columns),
         "acct AS old_acct",
         "coalesce(successor_count, 0) AS successor_count",
@@ -252,7 +257,7 @@ def _legacy_numbers(mappings: DataFrame) -> DataFrame:
 
 def _mark_closing(accounts: DataFrame, mappings: DataFrame) -> DataFrame:
     mapped = _legacy_numbers(mappings).selectExpr("*", "true AS is_mapped")
-    return lookup_join(accounts, mapped, "account_number", "left").selectExpr(
+    return sparse_join(accounts, mapped, "account_number", "left", hot=HotKeys(accounts, "account_number")).selectExpr(
         *map(quoted, accounts.columns),
         "is_mapped",
         f"IF(is_mapped AND {IS_OPEN}, 'CLOSED', 'KEPT') AS row_action",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.functions.sql_text import quoted
-from closeout.operators.joins import lookup_join, prefilter
+from closeout.operators.joins import HotKeys, lookup_join, prefilter, sparse_join
 from closeout.operators.updates import update_where
 
 
@@ -66,15 +66,27 @@ def plan_sync(target: DataFrame, source: DataFrame, link: Link = ACCOUNT_LINK) -
 def apply_sync(
     target: DataFrame, plan: DataFrame, link: Link = ACCOUNT_LINK, set_aside: str = "false"
 ) -> DataFrame:
-    """The whole target after a sync, with ``outcome``. Keys for which ``set_aside`` holds stay."""
-    flags = plan.selectExpr(link.key, "matched", f"{set_aside} AS set_aside")
-    rows = lookup_join(target, flags, link.key, "left").selectExpr(
+    """The whole target after a sync. Keys for which ``set_aside`` holds stay as they are.
+
+    ``outcome`` is UPDATED, SET_ASIDE or null. Only rows with a key of the first two kinds are shuffled.
+    """
+    flags = plan.where(f"actual_updates > 0 OR {set_aside}").selectExpr(link.key, f"{set_aside} AS set_aside")
+    rows = sparse_join(target, flags, link.key, "left", hot=HotKeys(target, link.key)).selectExpr(
         *map(quoted, target.columns),
-        f"""CASE WHEN set_aside THEN 'SET_ASIDE' WHEN matched AND {link.is_stale} THEN 'UPDATED'
-                 WHEN matched THEN 'UNCHANGED' ELSE 'NO_MATCH' END AS outcome""",
+        f"CASE WHEN set_aside THEN 'SET_ASIDE' WHEN NOT set_aside AND {link.is_stale} THEN 'UPDATED' END AS outcome",
     )
     return update_where(rows, "outcome = 'UPDATED'", {link.column: F.col(link.key)})
 
 
+def explain_untouched(synced: DataFrame, plan: DataFrame, link: Link = ACCOUNT_LINK) -> DataFrame:
+    """Give the rows that ``apply_sync`` left without an outcome theirs: UNCHANGED, or else NO_MATCH.
+
+    This report joins every row, so select the columns that it should show first.
+    """
+    rows = lookup_join(synced, plan.where("matched").select(link.key, "matched"), link.key, "left")
+    explained = rows.withColumn("outcome", F.expr("coalesce(outcome, IF(matched, 'UNCHANGED', 'NO_MATCH'))"))
+    return explained.select(*map(quoted, synced.columns))
+
+
 def _source_keys(target: DataFrame, source: DataFrame, link: Link) -> DataFrame:
     return prefilter(source.selectExpr(f"{link.source_key} AS {link.key}"), link.key, target)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.operators import lineage, migration
-from closeout.operators.joins import lookup_join
+from closeout.operators.joins import lookup_join, prefilter
 from closeout.plans.runs import Attempt, Expect, job
 from closeout.sources.scratch import materialize
 from closeout.sources.warehouse import NOTES
@@ -93,7 +93,8 @@ def repoint_customers(
     """Point the account links in ``customer_records`` at their successors, holding back splits."""
     mappings = migration.classify_mappings(customer_accounts, account_map, feed)
     moves = materialize(migration.successors(mappings)).rows
-    to_move = customers.groupBy("acct").count().join(moves.where("successor_count = 1"), "acct")
+    links = prefilter(customers, "acct", moves).groupBy("acct").count()
+    to_move = links.join(moves.where("successor_count = 1"), "acct")
     (expected,) = to_move.selectExpr("coalesce(sum(count), 0)").first()
     run.replace_master(
         "customer_records",

@@ -118,5 +118,6 @@ def sync_validated(spark: SparkSession, folder: str) -> DataFrame:
 def sync_retry(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table after a sync that sets repeated customer numbers aside."""
     inputs = read_for_update(spark, folder, "customer_records", "accounts")
-    customers = syncs.sync_retry(new_run(spark), *inputs).annotated("customer_records")
-    return customers.select("customer_number", "acct", "status", "modify_date", "outcome")
+    result = syncs.sync_retry(new_run(spark), *inputs)
+    shown = result.annotated("customer_records").select("customer_number", "acct", "status", "modify_date", "outcome")
+    return sync.explain_untouched(shown, result.table("sync_plan"))

@@ -109,6 +109,18 @@ def count_jobs(spark: SparkSession, action: Callable[[], object]) -> int:
     return len(context.statusTracker().getJobIdsForGroup(group))
 
 
+def shuffled_rows(rows: DataFrame, column: str) -> int:
+    """Compute some rows, with adaptive execution off, and count those that carry a column through a shuffle."""
+    rows.toArrow()
+    count, nodes = 0, [rows._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        nodes.extend(node.children().apply(index) for index in range(node.children().size()))
+    return count
+
+
 def in_duckdb(folder: Path, sql: str) -> pa.Table:
     """The result of SQL over views of a folder's tables."""
     with duckdb.connect() as database:

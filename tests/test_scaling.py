@@ -8,11 +8,12 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from closeout import Tables
-from closeout.operators import joins, numbering, policies
+from closeout.operators import joins, migration, numbering, policies, sync
 from closeout.plans.group_closures import close_matrix
 from closeout.queries.catalog import QUERIES
 from closeout.queries.sql import statements
-from tests.support import bag, in_duckdb, large_scale_joins, plan_of, settings
+from closeout.sources.scratch import materialize
+from tests.support import NOW, bag, in_duckdb, large_scale_joins, plan_of, settings, shuffled_rows
 
 PARTITIONS = 16
 
@@ -68,9 +69,32 @@ def test_running_totals_and_unique_ids_need_no_single_task(spark, shuffling):
 def test_exact_copies_from_one_file_are_spread_too(spark, shuffling, tmp_path):
     skewed(spark).select("key").coalesce(1).write.parquet(str(tmp_path / "copies"))
     rows, lookup = spark.read.parquet(str(tmp_path / "copies")), spark.range(90_000).toDF("key")
-    salted = joins.lookup_join(rows.where("key > 0"), lookup, "key")
-    assert bag(salted) == bag(rows.join(lookup, "key"))
-    assert largest_share(salted) < 2 / PARTITIONS
+    for join in (joins.lookup_join, joins.sparse_join):
+        salted = join(rows.where("key > 0"), lookup, "key", hot=joins.HotKeys(rows, "key"))
+        assert bag(salted) == bag(rows.join(lookup, "key"))
+        assert largest_share(salted) < 2 / PARTITIONS
+
+
+def test_migrations_and_syncs_shuffle_only_the_rows_that_they_change(spark, shuffling):
+    def stored(step, *columns):
+        return materialize(spark.range(0, 20_000, step, 2).selectExpr(*columns)).rows
+
+    dates = (f"CAST(NULL AS TIMESTAMP_NTZ) AS {name}" for name in ("open_date", "close_date"))
+    accounts = stored(1, "string(id) AS account_number", "'MAIN' AS account_type", "'OPEN' AS status", *dates, "id")
+    customers = stored(1, "string(id) AS customer_number", "IF(id % 100 = 1, 'stale', string(id)) AS acct", "id")
+    account_map = stored(100, "string(id) AS legacy_acct", "'new' || id AS new_acct")
+    feed = account_map.select("new_acct").limit(0)
+    mappings = materialize(migration.classify_mappings(accounts, account_map, feed)).rows
+    sync_plan = materialize(sync.plan_sync(customers, accounts.selectExpr("account_number AS acct_number"))).rows
+    # A migration closes 200 rows and copies them.
+    changes = [
+        (400, migration.migrated_master(accounts, mappings, NOW)),
+        (200, migration.close_and_open(accounts, account_map, feed, NOW)),
+        (200, migration.repoint_customers(customers, migration.successors(mappings))),
+        (200, sync.apply_sync(customers, sync_plan)),
+    ]
+    for changed, rows in changes:
+        assert changed <= shuffled_rows(rows, "id") < 1.25 * changed
 
 
 def test_a_many_to_many_join_is_balanced_whichever_side_is_hot(spark, shuffling):

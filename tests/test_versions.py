@@ -25,7 +25,7 @@ def test_an_outdated_master_is_refused_whatever_else_comes_from_the_current_one(
     outdated = warehouse.read("accounts")
     close(run, 2, outdated, "b")
     current = warehouse.read("accounts")
-    reviewed = current.where("acct_id = 3").withColumns({"action_code": F.lit("NO_ACTION"), "close_applied": F.lit(True)})
+    reviewed = current.where("acct_id = 3").selectExpr("*", "'NO_ACTION' AS action_code", "true AS close_applied")
     stale_masters = [
         outdated,
         outdated.select("*").cache(),
