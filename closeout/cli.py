@@ -2,7 +2,8 @@
 
 Each command is a library function, and its options are that function's parameters. A table is
 taken from the path given for it, else from the warehouse if a run has published it, else from the
-input folder. So each run sees the master that the run before it left.
+input folder. So each run sees the master that the run before it left. An argument ``@FILE``
+stands for the lines of that file, which keeps a secret off the command line.
 """
 
 import argparse
@@ -23,6 +24,7 @@ from closeout.operators import (
     migration,
     quality,
     reconcile,
+    retries,
     review,
     sketches,
     sync,
@@ -83,6 +85,7 @@ REPORTS = [
     history.recent_audit,
     history.unfinished_audit,
     history.master_drift,
+    retries.open_failures,
     migration.classify_mappings,
     lineage.resolve_successors,
     lineage.migration_waves,
@@ -226,7 +229,7 @@ def _current(spark: SparkSession, options: argparse.Namespace, table: str) -> Da
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="closeout", description=__doc__)
+    parser = argparse.ArgumentParser(prog="closeout", description=__doc__, fromfile_prefix_chars="@")
     kinds = parser.add_subparsers(required=True)
 
     for command in _commands(kinds, "run", "preview or commit a job", JOBS, _run):

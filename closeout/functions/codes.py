@@ -15,6 +15,9 @@ IS_MAIN_OR_SUB = f"({IS_MAIN} OR {IS_SUB})"
 IS_ACTIVE = f"({code('status')} <=> 'ACTIVE')"
 IS_CLOSED = f"({code('status')} <=> 'CLOSED')"
 
+# The start of every audit action that concerns one row, and not its group.
+ROW_SCOPE = "ROW_"
+
 # Error numbers that appear in logs and failure messages.
 SYNC_COUNT_MISMATCH = 50001
 SUB_HOLD = 60001

@@ -1,13 +1,52 @@
-"""Judging a plan of single rows, approved on an older copy of the master, against today's master and holds."""
+"""Judging what was approved on an older copy of the master against today's master and holds.
+
+Either single rows are approved, or an action per number. Nothing is decided anew: a number is carried out
+as approved, or fails whole.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import CLOSE_COUNT_MISMATCH, IS_ACTIVE, MAIN_HOLD, SUB_HOLD, code
-from closeout.operators.groups import NUMBER, held_phases
-from closeout.operators.joins import prefilter
+from closeout.functions.codes import CLOSE_COUNT_MISMATCH, IS_ACTIVE, MAIN_HOLD, ROW_SCOPE, SUB_HOLD, code
+from closeout.operators.closing import HOLD_TEXT, MISMATCH_TEXT, apply_holds, to_plan
+from closeout.operators.groups import NUMBER, profile_requests, with_holds
+from closeout.operators.joins import lookup_join, prefilter
+from closeout.operators.policies import ACTIONS, HAS_CLOSE_ACTION
 from closeout.operators.tracking import ACTUAL_COUNTS, closed_counts
 
+_WITH_SUBS = "action_code = 'CLOSE_SUB_THEN_MAIN'"
+
+
+def judge_actions(approved: DataFrame, accounts: DataFrame, holds: DataFrame | None = None) -> DataFrame:
+    """The plan that carries out the stored actions of ``decide_action_plan`` on today's master.
+
+    Both closing codes target a number's active mains, and only CLOSE_SUB_THEN_MAIN its active subs. A number
+    fails if it is held, or has more or fewer targets than ``expected_to_close``. Without ``holds``, those found
+    in planning still apply. Of several actions for one number, the one that closes less counts.
+    """
+    if holds is None:
+        holds = approved.selectExpr(NUMBER, "fail_phase AS fail_on")
+    coded = approved.withColumn("action_code", F.expr(f"coalesce({code('action_code')}, 'UNKNOWN')"))
+    least = f"min(struct({HAS_CLOSE_ACTION} AS runs, action_code, expected_to_close, action_desc)) AS action"
+    actions = coded.groupBy(NUMBER).agg(F.expr(least)).select(NUMBER, "action.*")
+    groups = profile_requests(accounts, approved, holds).join(actions, NUMBER).withColumns(
+        {
+            "sub_hold": F.expr(f"sub_hold AND {_WITH_SUBS}"),
+            "drifted": F.expr(f"runs AND NOT expected_to_close <=> active_mains + IF({_WITH_SUBS}, active_subs, 0)"),
+        }
+    )
+    closes = "runs AND fail_phase IS NULL AND NOT drifted"
+    plan = to_plan(
+        apply_holds(groups, "runs"),
+        closes,
+        *ACTIONS.outputs, "expected_to_close", "fail_phase",
+        f"""CASE WHEN drifted THEN 'INVESTIGATE'
+                 WHEN active_subs > 0 AND NOT {_WITH_SUBS} THEN '{ROW_SCOPE}CLOSE_MAIN' END AS narrower_action""",
+        closes_subs=f"{closes} AND {_WITH_SUBS}",
+        failure=f"coalesce({HOLD_TEXT}, IF(drifted, {MISMATCH_TEXT}, NULL))",
+    )
+    return plan.withColumn("audit_action", F.coalesce("narrower_action", "audit_action")).drop("narrower_action")
+
 
 def approved_rows(reviewed: DataFrame) -> DataFrame:
     """The distinct ``(acct_id, acct_number, action_code)`` that were approved for closing."""
@@ -15,7 +54,7 @@ def approved_rows(reviewed: DataFrame) -> DataFrame:
     return rows.where(f"action_code IN ('CLOSE_SUB', 'CLOSE_MAIN') AND {NUMBER} IS NOT NULL").distinct()
 
 
-def judge(approved: DataFrame, accounts: DataFrame, holds: DataFrame) -> DataFrame:
+def judge_rows(approved: DataFrame, accounts: DataFrame, holds: DataFrame | None) -> DataFrame:
     """Per number, its rows ``expected_to_close``, how many are still ``closable``, and any ``error_num``."""
     active = prefilter(accounts, "acct_id", approved).where(IS_ACTIVE).selectExpr("acct_id", "true AS active")
     counted = approved.join(active, "acct_id", "left").groupBy(NUMBER).agg(
@@ -23,13 +62,19 @@ def judge(approved: DataFrame, accounts: DataFrame, holds: DataFrame) -> DataFra
         F.expr("count(active) AS closable"),
         F.expr("any(action_code = 'CLOSE_SUB') AS closes_sub"),
     )
-    return counted.join(held_phases(holds), NUMBER, "left").selectExpr(
+    return with_holds(counted, holds).selectExpr(
         NUMBER, "expected_to_close", "closable",
         f"""CASE WHEN sub_hold AND closes_sub THEN {SUB_HOLD} WHEN main_hold THEN {MAIN_HOLD}
                  WHEN expected_to_close <> closable THEN {CLOSE_COUNT_MISMATCH} END AS error_num""",
     )
 
 
+def with_failures(approved: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The approved rows, each with the ``failure`` of its number in ``judge_rows``, if any."""
+    failures = verdicts.selectExpr(NUMBER, "'Error ' || error_num AS failure")
+    return lookup_join(approved.select("acct_id", NUMBER, "action_code"), failures, NUMBER, spread="acct_id")
+
+
 def measure(verdicts: DataFrame, master: DataFrame) -> DataFrame:
     """Add each number's outcome and, if it succeeded, how many closed rows it has in the updated ``master``."""
     actual = closed_counts(prefilter(master, NUMBER, verdicts))

@@ -1,18 +1,26 @@
-"""Closure attempts in the one shape of ``close_audit``, whichever policy made them.
+"""Attempts and changes in the one shape of ``close_audit``, whichever job made them.
 
 A row that changes is a SUCCESS with both images. A row that a hold or a count check keeps open is a FAIL
-with null new values. Action and reason describe the row's group as it was before the run.
+with null new values. The reason describes the row's group as it was before the run.
+
+The ``action_type`` carries the attempt's scope, which is all that a retry may ever close:
+
+- ``CLOSE_MAIN`` and ``CLOSE_SUB_AND_MAIN``: all active mains and subs of the group were to close.
+- ``ROW_CLOSE_MAIN`` and ``ROW_CLOSE_SUB``: this row was staged or approved, whatever else its group has.
+- ``ROW_CLOSE``, ``ROW_REOPEN``, ``ROW_OTHER`` and ``ROW_RESTORE``: a merge or an undo changed this row.
+- ``INVESTIGATE``: the group is no longer what was approved, so it needs a new decision and no retry.
 """
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from closeout.functions.codes import IS_ACTIVE, IS_MAIN_OR_SUB, code
+from closeout.functions.codes import IS_ACTIVE, IS_MAIN, IS_SUB, ROW_SCOPE
 from closeout.functions.sql_text import moment
 from closeout.operators.closing import AUDIT_LABELS
 from closeout.operators.groups import NUMBER, profile_groups
-from closeout.operators.joins import lookup_join, prefilter, sparse_join
+from closeout.operators.joins import HotKeys, lookup_join, prefilter
+from closeout.operators.updates import label_changes
 from closeout.sources.scratch import materialize
 
 _ROW = ("acct_id", NUMBER, "acct_type")
@@ -21,24 +29,42 @@ _BEFORE = ("status AS prev_status", "closed_dt AS prev_closed_dt")
 
 def planned_attempts(rows: DataFrame, time: datetime) -> DataFrame:
     """The attempts among the ``planned_rows`` of a closure."""
-    attempted = rows.where(f"closes OR (failure IS NOT NULL AND {IS_ACTIVE} AND {IS_MAIN_OR_SUB})")
-    after = "IF(closes, 'CLOSED', NULL) AS new_status", f"IF(closes, {moment(time)}, NULL) AS new_closed_dt"
-    return _entries(attempted.selectExpr(*_ROW, *_BEFORE, *after, "failure", *AUDIT_LABELS.outputs))
+    is_target = f"{IS_ACTIVE} AND ({IS_MAIN} OR {IS_SUB} AND audit_action <> '{ROW_SCOPE}CLOSE_MAIN')"
+    attempted = rows.where(f"closes OR (failure IS NOT NULL AND {is_target})")
+    return _entries(attempted.selectExpr(*_ROW, *_BEFORE, *_after("closes", time), "failure", *AUDIT_LABELS.outputs))
+
+
+def row_attempts(targets: DataFrame, accounts: DataFrame, time: datetime) -> DataFrame:
+    """The attempts on single rows, given as stored ``(acct_id, acct_number, action_code, failure)``.
+
+    A refused id that the master lacks is logged too, so that a retry still finds its number incomplete.
+    """
+    before = prefilter(accounts, "acct_id", targets).selectExpr("acct_id", "acct_type", *_BEFORE)
+    rows = targets.select("acct_id", NUMBER, "action_code", "failure").join(before, "acct_id", "left")
+    action = f"'{ROW_SCOPE}' || action_code AS audit_action"
+    attempts = rows.selectExpr("*", *_after("failure IS NULL", time), action)
+    return _entries(_with_reasons(attempts, accounts, targets))
 
 
-def merge_attempts(merged: DataFrame, accounts: DataFrame, refused: DataFrame | None = None) -> DataFrame:
-    """The rows of ``accounts`` that ``merge_changes`` really changed, and those ``refused`` with a ``failure``."""
-    differs = f"NOT ({code('status')} <=> {code('prev_status')} AND closed_dt <=> prev_closed_dt)"
-    rows = merged.where(f"merged AND {differs}").selectExpr(
-        *_ROW, "prev_status", "prev_closed_dt",
-        "status AS new_status", "closed_dt AS new_closed_dt", "string(NULL) AS failure",
+def merge_attempts(merged: DataFrame, accounts: DataFrame, action: str = "merge_action") -> DataFrame:
+    """The rows of ``accounts`` that ``merge_changes`` really changed. ``action`` is SQL for the kind of change."""
+    changes = label_changes(merged).where("merge_action IS NOT NULL").selectExpr(
+        *_ROW, "prev_status", "prev_closed_dt", "status AS new_status", "closed_dt AS new_closed_dt",
+        "string(NULL) AS failure", f"'{ROW_SCOPE}' || {action} AS audit_action",
     )
-    if refused is not None:
-        kept_open = sparse_join(accounts.selectExpr(*_ROW, *_BEFORE), refused, "acct_id")
-        rows = rows.unionByName(kept_open, allowMissingColumns=True)
-    rows = materialize(rows).rows
-    groups = AUDIT_LABELS.label(profile_groups(prefilter(accounts, NUMBER, rows)))
-    return _entries(lookup_join(rows, groups.select(NUMBER, *AUDIT_LABELS.outputs), NUMBER, "left", spread="acct_id"))
+    changes = materialize(changes).rows
+    return _entries(_with_reasons(changes, accounts, changes))
+
+
+def _after(closes: str, time: datetime) -> tuple[str, str]:
+    return f"IF({closes}, 'CLOSED', NULL) AS new_status", f"IF({closes}, {moment(time)}, NULL) AS new_closed_dt"
+
+
+def _with_reasons(rows: DataFrame, accounts: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Add each row's ``audit_reason``. ``numbers`` is a stored table with the same numbers as the rows."""
+    reasons = AUDIT_LABELS.label(profile_groups(prefilter(accounts, NUMBER, numbers))).select(NUMBER, "audit_reason")
+    joined = lookup_join(rows, reasons, NUMBER, "left", spread="acct_id", hot=HotKeys(numbers, NUMBER))
+    return joined.fillna({"audit_reason": "NOT_FOUND_IN_SYSTEM"})
 
 
 def _entries(rows: DataFrame) -> DataFrame:

@@ -14,15 +14,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE
+from closeout.functions.codes import CLOSE_COUNT_MISMATCH, IS_ACTIVE, IS_CLOSED
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
 from closeout.functions.sql_text import moment, quoted, text
-from closeout.operators.groups import NUMBER, held_phases
+from closeout.operators.groups import NUMBER
 from closeout.operators.joins import HotKeys, lookup_join, prefilter, sparse_join
 from closeout.operators.updates import update_where
 
 CLOSURE_NOTES = ("changed", "in_closed_group")
 HOLD_TEXT = "CASE fail_phase WHEN 'SUB' THEN 'Sub closure failed' WHEN 'MAIN' THEN 'Main closure failed' END"
+MISMATCH_TEXT = text(f"Error {CLOSE_COUNT_MISMATCH}: the rows closed are not as many as planned")
 # The audit's reason and action codes for a group that a run tries to close.
 AUDIT_LABELS = DecisionTable(
     ["audit_reason", "audit_action"],
@@ -87,20 +88,6 @@ def plan_unless_held(groups: DataFrame, attempted: str, *columns: str) -> DataFr
     return to_plan(apply_holds(groups, attempted), closes, *columns, "fail_phase", failure=HOLD_TEXT)
 
 
-def renew_holds(plan: DataFrame, holds: DataFrame) -> DataFrame:
-    """Judge a plan of ``plan_unless_held`` by today's holds. It needs ``active_mains`` and ``active_subs``.
-
-    A group that is held now does not close, and one whose hold was lifted does. The others stay as planned.
-    """
-    groups = plan.withColumnRenamed("fail_phase", "held_before").join(held_phases(holds), NUMBER, "left")
-    unheld = groups.withColumns(
-        {flag: F.expr(f"{flag} OR held_before IS NOT NULL") for flag in ("close_subs", "close_mains")}
-        | {"rows_closed": F.expr("IF(held_before IS NULL, rows_closed, active_mains + active_subs)")}
-    )
-    judged = withdraw(apply_holds(unheld, "close_subs OR close_mains"), "fail_phase IS NOT NULL")
-    return judged.withColumn("failure", F.expr(HOLD_TEXT)).select(plan.columns)
-
-
 def withdraw(plan: DataFrame, condition: str = "true") -> DataFrame:
     """The same plan, except that nothing closes in groups where ``condition`` holds."""
     withdrawn = {flag: F.expr(f"{flag} AND NOT ({condition})") for flag in _FLAGS}
@@ -145,3 +132,8 @@ def apply_closure(
     if user is not None:
         values |= {"modify_dt": F.expr(moment(time)), "modify_user": F.lit(user)}
     return update_where(rows, "changed", values)
+
+
+def count_closed(updated: DataFrame) -> DataFrame:
+    """Per number, how many rows of a result of ``apply_closure`` are really ``closed_now``."""
+    return updated.where(f"changed AND {IS_CLOSED}").groupBy(NUMBER).agg(F.expr("count(*) AS closed_now"))

@@ -1,6 +1,6 @@
 """The reports and audit trails of the closure jobs.
 
-Each is a projection of a plan or of its planned rows (see ``closing``), so none shuffles.
+Most are a projection of a plan or of its planned rows (see ``closing``), and do not shuffle.
 """
 
 from datetime import datetime
@@ -8,13 +8,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import IS_ACTIVE, IS_SUB, MAIN_HOLD, SUB_HOLD
+from closeout.functions.codes import CLOSE_COUNT_MISMATCH, IS_ACTIVE, IS_SUB, MAIN_HOLD, ROW_SCOPE, SUB_HOLD
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
 from closeout.functions.sql_text import moment
-from closeout.operators.closing import HOLD_TEXT
+from closeout.operators.closing import HOLD_TEXT, count_closed
 from closeout.operators.groups import NUMBER
+from closeout.operators.joins import sparse_join
 from closeout.operators.policies import ELIGIBLE, HAS_CLOSE_ACTION, ROW_ACTIONS, ROW_VALIDITY
 from closeout.sources.literals import literal_rows
+from closeout.sources.scratch import materialize
 
 _ROW = ("acct_id", NUMBER, "acct_type")
 _PREV_STATUS = "status AS prev_status"
@@ -123,12 +125,40 @@ def failure_log(plan: DataFrame) -> DataFrame:
     )
 
 
-def plan_results(plan: DataFrame) -> DataFrame:
-    """What came of each planned action. Codes that close nothing are their own status."""
-    status = f"IF({HAS_CLOSE_ACTION}, IF(fail_phase IS NULL, 'SUCCESS', 'FAIL'), action_code)"
-    return plan.selectExpr(
-        NUMBER, "action_code", "action_desc", f"{status} AS status", "fail_phase", "rows_closed"
+def plan_results(plan: DataFrame, updated: DataFrame) -> DataFrame:
+    """What came of each planned action, with the rows closed as counted in the ``updated`` master.
+
+    Codes that close nothing are their own status.
+    """
+    return plan.join(count_closed(updated), NUMBER, "left").selectExpr(
+        NUMBER, "action_code", "action_desc",
+        f"IF({HAS_CLOSE_ACTION}, IF(failure IS NULL, 'SUCCESS', 'FAIL'), action_code) AS status",
+        "fail_phase",
+        "coalesce(closed_now, 0) AS rows_closed",
+        "expected_to_close",
+        f"""CASE WHEN fail_phase = 'SUB' THEN {SUB_HOLD} WHEN fail_phase = 'MAIN' THEN {MAIN_HOLD}
+                 WHEN failure IS NOT NULL THEN {CLOSE_COUNT_MISMATCH} END AS error_num""",
+    )
+
+
+def trace_review(
+    accounts: DataFrame, results: DataFrame, audit: DataFrame, closure_run_id: int, merge_run_id: int
+) -> DataFrame:
+    """Add to the master what a planned closure with these ``plan_results``, and a later merge, did to each row.
+
+    The columns are ``plan_action`` and ``plan_status`` of numbers with a closing code, ``closed_by_plan``
+    and ``merge_action``.
+    """
+    changes = audit.where(f"status_flag = 'SUCCESS' AND run_id IN ({closure_run_id}, {merge_run_id})")
+    kind = f"substring(action_type, {len(ROW_SCOPE) + 1})"
+    traces = changes.groupBy("acct_id").agg(
+        F.expr(f"any(run_id = {closure_run_id}) AS closed_by_plan"),
+        F.expr(f"max({kind}) FILTER (WHERE run_id = {merge_run_id}) AS merge_action"),
     )
+    actions = results.where(HAS_CLOSE_ACTION).selectExpr(NUMBER, "action_code AS plan_action", "status AS plan_status")
+    planned = sparse_join(accounts, actions, NUMBER, "left", spread="acct_id")
+    traced = sparse_join(planned, materialize(traces).rows, "acct_id", "left").fillna({"closed_by_plan": False})
+    return traced.select(*accounts.columns, "plan_action", "plan_status", "closed_by_plan", "merge_action")
 
 
 def batch_log(listings: DataFrame) -> DataFrame:

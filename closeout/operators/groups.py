@@ -76,12 +76,15 @@ def profile_requests(
     return groups.where("requested")
 
 
-def held_phases(holds: DataFrame) -> DataFrame:
-    """Each number of ``holds`` once, with ``sub_hold`` and ``main_hold``."""
-    return holds.groupBy(NUMBER).agg(
+def with_holds(rows: DataFrame, holds: DataFrame | None) -> DataFrame:
+    """Add ``sub_hold`` and ``main_hold``, true where a number has one, to a table with few rows per number."""
+    if holds is None:
+        return rows.selectExpr("*", "false AS sub_hold", "false AS main_hold")
+    phases = holds.groupBy(NUMBER).agg(
         F.expr(f"any({code('fail_on')} = 'SUB') AS sub_hold"),
         F.expr(f"any({code('fail_on')} = 'MAIN') AS main_hold"),
     )
+    return rows.join(phases, NUMBER, "left")
 
 
 def narrow_requests(

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from closeout.functions.codes import IS_CLOSED, UNKNOWN_REASON, code
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
 from closeout.functions.sql_text import moment
-from closeout.operators.closing import HOLD_TEXT, plan_unless_held
-from closeout.operators.groups import NUMBER, profile_requests
+from closeout.operators.groups import NUMBER
 from closeout.operators.joins import HotKeys, lookup_join, prefilter
 from closeout.operators.numbering import with_position
-from closeout.operators.policies import ELIGIBLE, MATRIX, REASONS
+from closeout.operators.policies import REASONS
 from closeout.sources.scratch import materialize
 
 IS_CHANGE = "status_flag = 'SUCCESS' AND acct_id IS NOT NULL"
+# An attempt to close a whole group. Those on single rows have other actions (see ``audit_trail``).
 IS_ATTEMPT = "startswith(action_type, 'CLOSE') AND status_flag IN ('SUCCESS', 'FAIL')"
 KNOWN_REASONS = tuple(REASONS.values("eligibility_reason"))
 HAS_UNKNOWN_REASON = f"NOT coalesce({code('eligibility_reason')} IN {KNOWN_REASONS}, false)"
@@ -204,47 +204,3 @@ def undo_changes(audit: DataFrame, events: DataFrame, accounts: DataFrame) -> Da
 
 def _states(accounts: DataFrame) -> DataFrame:
     return accounts.selectExpr("acct_id", "status", "closed_dt", "true AS in_master")
-
-
-def failed_numbers(audit: DataFrame) -> DataFrame:
-    """Numbers whose latest closure attempt failed, with its time and their count of failures."""
-    attempts = audit.where(f"{IS_ATTEMPT} AND {NUMBER} IS NOT NULL").groupBy(NUMBER)
-    numbers = attempts.agg(
-        F.expr("max(struct(run_dt, audit_id, status_flag = 'FAIL' AS failed)) AS latest"),
-        F.expr("count_if(status_flag = 'FAIL') AS failed_attempts"),
-    )
-    return numbers.where("latest.failed").selectExpr(
-        NUMBER, "latest.run_dt AS last_failed_dt", "failed_attempts"
-    )
-
-
-_RETRY_OUTCOMES = DecisionTable(
-    ["outcome"],
-    ("total_rows = 0", "NOT_FOUND"),
-    (f"NOT {ELIGIBLE}", "NOT_ELIGIBLE"),
-    ("fail_phase IS NOT NULL", "FAIL"),
-    (OTHERWISE, "SUCCESS"),
-)
-
-
-def decide_retry(audit: DataFrame, accounts: DataFrame, holds: DataFrame | None = None) -> DataFrame:
-    """The default policy's plan for the ``failed_numbers``, with an ``outcome`` for each."""
-    history = {"last_failed_dt": "max(last_failed_dt)", "failed_attempts": "max(failed_attempts)"}
-    groups = profile_requests(accounts, materialize(failed_numbers(audit)).rows, holds, **history)
-    columns = (*history, "total_rows", *MATRIX.outputs, *REASONS.outputs)
-    return _RETRY_OUTCOMES.label(
-        plan_unless_held(MATRIX.label(REASONS.label(groups)), ELIGIBLE, *columns)
-    )
-
-
-def retry_audit(rows: DataFrame, time: datetime) -> DataFrame:
-    """New audit rows for a retry: one per row closed, and all rows of groups that did not close."""
-    return rows.where("closes OR NOT close_mains").selectExpr(
-        "acct_id", NUMBER, "acct_type", "eligibility_reason", "action_type",
-        "status AS prev_status",
-        "IF(closes, 'CLOSED', NULL) AS new_status",
-        "closed_dt AS prev_closed_dt",
-        f"IF(closes, {moment(time)}, NULL) AS new_closed_dt",
-        "IF(closes, 'SUCCESS', 'FAIL') AS status_flag",
-        f"coalesce({HOLD_TEXT}, outcome) AS status_details",
-    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB
 from closeout.functions.decision_table import OTHERWISE, DecisionTable
 from closeout.operators.closing import AUDIT_LABELS, plan_unless_held, to_plan
-from closeout.operators.groups import NUMBER, held_phases, profile_groups, profile_requests, repeated_types
+from closeout.operators.groups import NUMBER, profile_groups, profile_requests, repeated_types, with_holds
 from closeout.operators.joins import HotKeys, lookup_join, prefilter
 
 ELIGIBLE = "eligibility = 'ELIGIBLE_CLOSE'"
@@ -128,9 +128,10 @@ TRACKED_ACTIONS = REVIEW_ACTIONS.preceded_by(
 def decide_action_plan(
     accounts: DataFrame, requests: DataFrame, holds: DataFrame | None = None
 ) -> DataFrame:
-    """One action code and its description for each requested number."""
+    """For each requested number an action code, its description, and how many rows it is ``expected_to_close``."""
     groups = ACTIONS.label(profile_requests(accounts, requests, holds))
-    return plan_unless_held(groups, HAS_CLOSE_ACTION, *ACTIONS.outputs, "active_mains", "active_subs")
+    expected = "active_mains + active_subs AS expected_to_close"
+    return plan_unless_held(groups, HAS_CLOSE_ACTION, *ACTIONS.outputs, expected)
 
 
 def decide_tracked(
@@ -354,10 +355,6 @@ def label_quarantine_results(decisions: DataFrame, holds: DataFrame | None = Non
     is_closing = "action_code IN ('CLOSE_SUB', 'CLOSE_MAIN')"
     # Duplicates never close, so a number has at most two rows in this window.
     closes_sub = F.expr("any(action_code = 'CLOSE_SUB')").over(Window.partitionBy(NUMBER))
-    closing = decisions.where(is_closing).withColumn("closes_sub", closes_sub)
-    if holds is None:
-        closing = closing.selectExpr("*", "false AS sub_hold", "false AS main_hold")
-    else:
-        closing = closing.join(held_phases(holds), NUMBER, "left")
+    closing = with_holds(decisions.where(is_closing).withColumn("closes_sub", closes_sub), holds)
     rows = decisions.where(f"NOT {is_closing}").unionByName(closing, allowMissingColumns=True)
     return QUARANTINE_RESULTS.label(rows).select(*decisions.columns, *QUARANTINE_RESULTS.outputs)

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import CLOSE_COUNT_MISMATCH, IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code
+from closeout.functions.codes import IS_ACTIVE, IS_CLOSED, IS_MAIN, IS_SUB, code
 from closeout.functions.sql_text import moment
-from closeout.operators.closing import withdraw
+from closeout.operators.closing import MISMATCH_TEXT, count_closed, withdraw
 from closeout.operators.groups import NUMBER
 from closeout.operators.joins import prefilter
 from closeout.operators.policies import decide_checked
@@ -17,17 +17,20 @@ def verify_counts(plan: DataFrame, updated: DataFrame) -> DataFrame:
     """Withdraw the groups of which a trial of ``apply_closure`` closed more or fewer rows than planned.
 
     It adds ``expected_to_close`` and ``actual_closed``, which are null for groups that were not to close.
+    A withdrawn group is audited for investigation, so that no retry closes it as it now is.
     """
-    closed = updated.where(f"changed AND {IS_CLOSED}").groupBy(NUMBER).agg(F.expr("count(*) AS closed_now"))
-    counted = plan.join(closed, NUMBER, "left").withColumns(
+    counted = plan.join(count_closed(updated), NUMBER, "left").withColumns(
         {
             "expected_to_close": F.expr("IF(close_mains, rows_closed, NULL)"),
             "actual_closed": F.expr("IF(close_mains, coalesce(closed_now, 0), NULL)"),
         }
     )
     differ = "NOT expected_to_close <=> actual_closed"
-    failure = f"IF({differ}, 'Error {CLOSE_COUNT_MISMATCH}: the rows closed are not as many as planned', failure)"
-    return withdraw(counted, differ).withColumn("failure", F.expr(failure)).drop("closed_now")
+    labels = {
+        "failure": F.expr(f"IF({differ}, {MISMATCH_TEXT}, failure)"),
+        "audit_action": F.expr(f"IF({differ}, 'INVESTIGATE', audit_action)"),
+    }
+    return withdraw(counted, differ).withColumns(labels).drop("closed_now")
 
 
 def against_audit(plan: DataFrame, audit: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import code
+from closeout.functions.codes import IS_CLOSED, code
+from closeout.functions.decision_table import OTHERWISE, DecisionTable
 from closeout.functions.sql_text import quoted
 from closeout.operators.joins import sparse_join
 
@@ -13,7 +14,16 @@ PICKS = {
     "applied": "reviewed_close_applied",
     "action": f"{code('reviewed_action_code')} IN ('CLOSE_SUB', 'CLOSE_MAIN')",
     "status": f"{code('reviewed_status')} <> {code('status')}",
+    "all": "is_reviewed",
 }
+_WAS_CLOSED = f"({code('prev_status')} <=> 'CLOSED')"
+_MERGE_ACTIONS = DecisionTable(
+    ["merge_action"],
+    (f"NOT merged OR ({code('status')} <=> {code('prev_status')} AND closed_dt <=> prev_closed_dt)", None),
+    (f"{IS_CLOSED} AND NOT {_WAS_CLOSED}", "CLOSE"),
+    (f"{_WAS_CLOSED} AND NOT {IS_CLOSED}", "REOPEN"),
+    (OTHERWISE, "OTHER"),
+)
 
 
 def update_where(rows: DataFrame, condition: str, values: dict[str, Column]) -> DataFrame:
@@ -31,12 +41,28 @@ def update_where(rows: DataFrame, condition: str, values: dict[str, Column]) ->
 def merge_changes(accounts: DataFrame, reviewed: DataFrame, pick: str = "applied") -> DataFrame:
     """The master with the status and close time of reviewed rows taken over, and the ``MERGE_NOTES``.
 
-    ``pick`` is a key of ``PICKS``. Reviewed rows with the same id must be copies of each other.
-    Ids that the master lacks are not inserted, and rows that were not reviewed are never shuffled.
+    ``pick`` is a key of ``PICKS``, and the reviewed rows need only the columns that it uses. Those with the
+    same id must be copies of each other. Ids that the master lacks are not inserted, and rows that were not
+    reviewed are never shuffled.
     """
-    columns = ("status", "closed_dt", "action_code", "close_applied")
+    state = ("status", "closed_dt")
+    columns = [name for name in (*state, "action_code", "close_applied") if name in reviewed.columns]
     changes = reviewed.selectExpr("acct_id", *(f"{name} AS reviewed_{name}" for name in columns)).distinct()
-    rows = sparse_join(accounts, changes, "acct_id", "left").selectExpr("*", f"({PICKS[pick]}) <=> true AS merged")
-    noted = rows.selectExpr("*", *(f"IF(merged, {name}, NULL) AS prev_{name}" for name in columns[:2]))
-    values = {name: F.col(f"reviewed_{name}") for name in columns[:2]}
+    rows = sparse_join(accounts, changes.selectExpr("*", "true AS is_reviewed"), "acct_id", "left")
+    picked = rows.selectExpr("*", f"({PICKS[pick]}) <=> true AS merged")
+    noted = picked.selectExpr("*", *(f"IF(merged, {name}, NULL) AS prev_{name}" for name in state))
+    values = {name: F.col(f"reviewed_{name}") for name in state}
     return update_where(noted, "merged", values).select(*map(quoted, accounts.columns), *MERGE_NOTES)
+
+
+def label_changes(merged: DataFrame) -> DataFrame:
+    """Add to a merged master the ``merge_action`` that each row's two images show: CLOSE, REOPEN or OTHER.
+
+    It is null if neither the status code nor the close time has changed.
+    """
+    return _MERGE_ACTIONS.label(merged)
+
+
+def working_copy(accounts: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """The master as those who made the ``reviewed`` rows saw it: with all of their states in place of its own."""
+    return merge_changes(accounts, reviewed, "all").drop(*MERGE_NOTES)

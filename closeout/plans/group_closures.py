@@ -1,24 +1,23 @@
 """Closure jobs in which each group succeeds or fails on its own.
 
-Every job publishes ``close_plan``, the whole new ``accounts``, its attempts in ``close_audit``, and the
-tables that its docstring names.
+Every job that closes publishes ``close_plan``, the whole new ``accounts``, its attempts in ``close_audit``,
+and the tables that its docstring names.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closeout.functions.codes import UNKNOWN_REASON
+from closeout.functions.codes import IS_MAIN, IS_SUB, UNKNOWN_REASON
 from closeout.operators import approved_plans, history, policies, reconcile
 from closeout.operators import closure_logs as logs
-from closeout.operators.closing import apply_closure, renew_holds
-from closeout.operators.groups import NUMBER
-from closeout.operators.joins import lookup_join
+from closeout.operators.closing import apply_closure
 from closeout.operators.review import batch_listings
 from closeout.plans.closure import Closure
-from closeout.plans.master import close_rows, closing_changes
+from closeout.plans.row_closure import JudgedRows, as_closed, close_rows
 from closeout.plans.runs import Attempt, Cancelled, Expect, job
 from closeout.sources.literals import literal_rows
 from closeout.sources.scratch import materialize
+from closeout.sources.warehouse import NOTES
 
 
 @job
@@ -103,6 +102,16 @@ def log_failures(run: Attempt, accounts: DataFrame, requests: DataFrame, holds:
     run.append("close_failures", logs.failure_log(policies.decide_direct(accounts, requests, holds)))
 
 
+@job
+def plan_closures(run: Attempt, accounts: DataFrame, requests: DataFrame, holds: DataFrame | None = None) -> None:
+    """Replace ``action_plan``: each request's action and expected count, for review and then ``close_planned``.
+
+    Nothing is closed, so ``accounts`` may be any copy of the master.
+    """
+    plan = policies.decide_action_plan(accounts, requests, holds)
+    run.replace("action_plan", plan.select("acct_number", *policies.ACTIONS.outputs, "expected_to_close", "fail_phase"))
+
+
 @job
 def close_planned(
     run: Attempt,
@@ -113,18 +122,18 @@ def close_planned(
 ) -> None:
     """Publish an action plan before any account changes, carry it out, replace ``plan_results``.
 
-    ``approved_plan`` is the ``close_plan`` of an earlier preview, to be carried out in place of a
-    new one. If ``holds`` are given, they apply in place of those at the preview. The run fails if the
-    groups that then close have more or fewer active rows than were approved.
+    ``approved_plan`` is an ``action_plan``, or the ``close_plan`` of a preview, to be carried out in place of
+    a new one. Its codes decide what closes: subs only under CLOSE_SUB_THEN_MAIN. A number that now has more or
+    fewer such rows than were approved fails alone. If ``holds`` are given, they replace those of the plan.
     """
     if approved_plan is None:
-        approved_plan = policies.decide_action_plan(accounts, requests, holds)
-    elif holds is not None:
-        approved_plan = renew_holds(approved_plan, holds)
-    closure = Closure(run, accounts, approved_plan)
+        plan = policies.decide_action_plan(accounts, requests, holds)
+    else:
+        plan = approved_plans.judge_actions(approved_plan, accounts, holds)
+    closure = Closure(run, accounts, plan)
     run.publish("PLANNED")
-    closure.apply()
-    run.replace("plan_results", logs.plan_results(closure.plan))
+    applied = closure.apply(must_close=f"({IS_MAIN} OR {IS_SUB} AND {NOTES}.with_subs)", with_subs="close_subs")
+    run.replace("plan_results", logs.plan_results(closure.plan, applied.master.rows))
 
 
 @job
@@ -170,10 +179,10 @@ def close_quarantine(
     decisions = run.replace("row_decisions", policies.label_quarantine(accounts, requests)).rows
     labelled, closes = policies.label_quarantine_results(decisions, holds), "result = 'SUCCESS'"
     results = run.replace("row_results", labelled, to_close=f"count_if({closes})")
-    changes = closing_changes(results.rows.where(closes), run)
-    run.replace("proposed_changes", changes)
-    refused = results.rows.where("result = 'FAIL'").selectExpr("acct_id", "details AS failure")
-    close_rows(run, accounts, changes, results.totals["to_close"], refused)
+    rows = results.rows.selectExpr("acct_id", "acct_number", "action_code", f"IF({closes}, NULL, details) AS failure")
+    targets = rows.where("action_code IN ('CLOSE_SUB', 'CLOSE_MAIN')")
+    run.replace("proposed_changes", as_closed(targets.where("failure IS NULL").drop("failure"), run))
+    close_rows(run, accounts, targets, results.totals["to_close"])
 
 
 @job
@@ -183,14 +192,9 @@ def execute_approved_plan(run: Attempt, accounts: DataFrame, reviewed: DataFrame
     A number fails if it is held today or one of its approved rows is no longer active. This job has no
     ``close_plan``. It appends ``plan_outcomes``, with counts measured on the new master.
     """
-    approved = materialize(approved_plans.approved_rows(reviewed)).rows
-    to_close = "coalesce(sum(IF(error_num IS NULL, closable, 0)), 0)"
-    verdicts, totals = materialize(approved_plans.judge(approved, accounts, holds), to_close=to_close)
-    rows = materialize(lookup_join(approved, verdicts.select(NUMBER, "error_num"), NUMBER, spread="acct_id")).rows
-    refused = rows.where("error_num IS NOT NULL").selectExpr("acct_id", "'Error ' || error_num AS failure")
-    changes = closing_changes(rows.where("error_num IS NULL"), run)
-    master = close_rows(run, accounts, changes, totals["to_close"], refused)
-    run.append("plan_outcomes", approved_plans.measure(verdicts, master.rows))
+    judged = JudgedRows(materialize(approved_plans.approved_rows(reviewed)).rows, accounts, holds)
+    master = close_rows(run, accounts, judged.targets, judged.to_close)
+    run.append("plan_outcomes", approved_plans.measure(judged.verdicts, master.rows))
 
 
 @job

@@ -3,22 +3,26 @@
 from pyspark.sql import DataFrame
 
 from closeout.functions.codes import UNKNOWN_REASON
-from closeout.operators import history
-from closeout.operators.audit_trail import merge_attempts
+from closeout.operators import approved_plans, history, retries
+from closeout.operators.audit_trail import merge_attempts, row_attempts
 from closeout.operators.groups import NUMBER
 from closeout.operators.status_history import status_history
 from closeout.operators.updates import MERGE_NOTES, merge_changes
 from closeout.plans.auditing import append_audit
 from closeout.plans.closure import Closure
-from closeout.plans.master import apply_changes
+from closeout.plans.row_closure import JudgedRows, close_ids, rows_merged
 from closeout.plans.runs import Attempt, Cancelled, job
+from closeout.sources.scratch import materialize
 
 
 @job
 def merge_reviewed_changes(
     run: Attempt, accounts: DataFrame, reviewed: DataFrame, pick: str = "applied"
 ) -> None:
-    """Apply reviewed rows to ``accounts`` by id, and audit them. ``pick`` is applied, status or action."""
+    """Apply reviewed rows to the current ``accounts`` by id. ``pick`` is applied, status, action or all.
+
+    Each row that changes is audited as what its two images show: closed, reopened or otherwise changed.
+    """
     merged = merge_changes(accounts, reviewed, pick)
     run.replace_master("accounts", merged, MERGE_NOTES, source=accounts)
     append_audit(run, merge_attempts(merged, accounts))
@@ -42,29 +46,48 @@ def check_rule_coverage(run: Attempt, audit: DataFrame) -> None:
 def retry_failed_groups(
     run: Attempt, audit: DataFrame, accounts: DataFrame, holds: DataFrame | None = None
 ) -> None:
-    """Run the default closure again for numbers whose latest attempt failed.
+    """Run the default closure again for numbers whose latest attempt as a whole group failed.
 
     The attempts are appended to ``close_audit``, so that the next retry sees them. The run id must
     be one that the audit doesn't have yet.
     """
     run.continue_audit(audit)
-    closure = Closure(run, accounts, history.decide_retry(audit, accounts, holds))
+    closure = Closure(run, accounts, retries.decide_retry(audit, accounts, holds))
     closure.publish_master()
-    append_audit(run, history.retry_audit(closure.rows_and_unknown_numbers, run.time), order=[NUMBER, "acct_id"])
+    append_audit(run, retries.retry_audit(closure.rows_and_unknown_numbers, run.time), order=[NUMBER, "acct_id"])
+
+
+@job
+def retry_failures(run: Attempt, audit: DataFrame, accounts: DataFrame, holds: DataFrame | None = None) -> None:
+    """Retry every open failure in its own scope: groups as ``retry_failed_groups`` does, and refused rows alone.
+
+    The refused rows that no group takes along close all or none of each number, unless it is still held or one
+    of them is no longer active. Their numbers' verdicts are appended to ``row_retries``.
+    """
+    run.continue_audit(audit)
+    groups = Closure(run, accounts, retries.decide_retry(audit, accounts, holds))
+    of_groups = groups.rows.where("closes").select("acct_id")
+    alone = materialize(retries.refused_rows(audit).join(of_groups, "acct_id", "left_anti")).rows
+    judged = JudgedRows(alone, accounts, holds)
+    closing = materialize(of_groups.union(judged.targets.where("failure IS NULL").select("acct_id"))).rows
+    master = close_ids(run, accounts, closing, groups.totals["to_close"] + judged.to_close)
+    attempts = retries.retry_audit(groups.rows_and_unknown_numbers, run.time)
+    append_audit(run, attempts.unionByName(row_attempts(judged.targets, accounts, run.time)))
+    run.append("row_retries", approved_plans.measure(judged.verdicts, master.rows))
 
 
 @job
 def undo_unfinished_runs(
     run: Attempt, audit: DataFrame, events: DataFrame, accounts: DataFrame
 ) -> None:
-    """Restore rows that stopped or failed runs left changed in ``accounts``; append ``undo_log``.
+    """Restore rows that stopped or failed runs left changed in ``accounts``, audit them, and append ``undo_log``.
 
-    No other run may be in progress: its changes would be taken back too.
+    No other run may be in progress: its changes would be taken back too. The run id must be one that the
+    audit doesn't have yet.
     """
+    run.continue_audit(audit)
     restored = "outcome = 'RESTORED'"
-    changes = history.undo_changes(audit, events, accounts)
-    log = run.append("undo_log", changes, to_restore=f"count_if({restored})")
-    before_images = log.rows.where(restored).selectExpr(
-        "acct_id", "status", "closed_dt", "outcome AS action_code", "true AS close_applied"
-    )
-    apply_changes(run, accounts, before_images, log.totals["to_restore"])
+    log = run.append("undo_log", history.undo_changes(audit, events, accounts), to_restore=f"count_if({restored})")
+    merged = merge_changes(accounts, log.rows.where(restored), "all")
+    run.replace_master("accounts", merged, MERGE_NOTES, rows_merged(log.totals["to_restore"]), source=accounts)
+    append_audit(run, merge_attempts(merged, accounts, action="'RESTORE'"))

@@ -90,7 +90,8 @@ def retry_failed_groups(spark: SparkSession, folder: str) -> DataFrame:
 def undo_unfinished_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The rows last changed by a run that never succeeded, and their state after recovery."""
     accounts, audit, events = read_for_update(spark, folder, "accounts", "close_audit", "run_events")
-    log = recovery.undo_unfinished_runs(new_run(spark), audit, events, accounts).table("undo_log")
+    run = new_run(spark, History(audit, events))
+    log = recovery.undo_unfinished_runs(run, audit, events, accounts).table("undo_log")
     return log.selectExpr(
         "acct_id", "audit_id", "unfinished_run_id AS run_id", "outcome", "status", "closed_dt"
     )

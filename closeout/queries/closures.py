@@ -58,7 +58,7 @@ def failure_log(spark: SparkSession, folder: str) -> DataFrame:
 def close_planned(spark: SparkSession, folder: str) -> DataFrame:
     """The stored action per request, and what came of it."""
     result = group_closures.close_planned(new_run(spark), *read_for_update(spark, folder, *_HELD))
-    return result.table("plan_results")
+    return result.table("plan_results").drop("expected_to_close", "error_num")
 
 
 def execute_approved_plan(spark: SparkSession, folder: str) -> DataFrame:

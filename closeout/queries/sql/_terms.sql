@@ -50,6 +50,53 @@ inconsistent AS (
 ),
 logged_change AS (FROM close_audit WHERE status_flag = 'SUCCESS' AND acct_id IS NOT NULL),
 succeeded_run AS (SELECT DISTINCT run_id FROM run_events WHERE status = 'SUCCESS'),
+failed_group AS (
+    SELECT acct_number, run_dt AS last_failed_dt,
+        count(*) FILTER (status_flag = 'FAIL') OVER (PARTITION BY acct_number) AS failed_attempts
+    FROM close_audit
+    WHERE acct_number IS NOT NULL AND action_type LIKE 'CLOSE%' AND status_flag IN ('SUCCESS', 'FAIL')
+    QUALIFY row_number() OVER (PARTITION BY acct_number ORDER BY run_dt DESC, audit_id DESC) = 1
+        AND status_flag = 'FAIL'
+),
+-- The rows that a closure by number and type attempts, and the failed groups of which it closes none.
+staged_row AS (
+    SELECT acct_id, acct_number, main_hold OR (sub_hold AND bool_or(is_sub) OVER (PARTITION BY acct_number)) AS refused
+    FROM (FROM member QUALIFY count(*) OVER (PARTITION BY acct_number, acct_type) = 1)
+        SEMI JOIN close_requests USING (acct_number, acct_type)
+    WHERE active AND (is_main OR is_sub)
+),
+still_failed_group AS (FROM failed_group ANTI JOIN (FROM staged_row WHERE NOT refused) USING (acct_number)),
+-- The actions planned on the working copy, and each row on its way through that closure and the merge.
+review AS (SELECT DISTINCT acct_id, status AS reviewed_status, closed_dt AS reviewed_closed_dt FROM reviewed_changes),
+planned_action AS (
+    SELECT acct_number, if(bool_or(is_sub), 'CLOSE_SUB_THEN_MAIN', 'CLOSE_MAIN_ONLY') AS plan_action,
+        count(*) AS expected
+    FROM acct LEFT JOIN review r USING (acct_id) SEMI JOIN requested USING (acct_number)
+    WHERE (is_main OR is_sub) AND upper(rtrim(if(r.acct_id IS NULL, status, reviewed_status), ' ')) = 'ACTIVE'
+    GROUP BY acct_number
+),
+reviewed_row AS (
+    SELECT *,
+        targeted AND plan_status = 'SUCCESS' AS closed_by_plan,
+        if(closed_by_plan, 'CLOSED', status) AS status_between,
+        if(closed_by_plan, TIMESTAMP '2024-01-31', closed_dt) AS closed_dt_between,
+        upper(rtrim(status_between, ' ')) AS code_between,
+        upper(rtrim(reviewed_status, ' ')) AS code_reviewed,
+        CASE WHEN code_between <> code_reviewed
+            THEN if(code_reviewed = 'CLOSED', 'CLOSE', if(code_between = 'CLOSED', 'REOPEN', 'OTHER'))
+        END AS merge_action
+    FROM (
+        SELECT *,
+            CASE expected = count(*) FILTER (targeted) OVER (PARTITION BY acct_number)
+                WHEN true THEN 'SUCCESS' WHEN false THEN 'FAIL' END AS plan_status
+        FROM (
+            SELECT *,
+                active AND plan_action IS NOT NULL AND (is_main OR is_sub AND plan_action = 'CLOSE_SUB_THEN_MAIN')
+                    AS targeted
+            FROM acct LEFT JOIN planned_action USING (acct_number) LEFT JOIN review USING (acct_id)
+        )
+    )
+),
 mapping AS (
     SELECT *, NOT bool_or(in_feed OR in_master) OVER (PARTITION BY legacy_acct) AS needs_creation
     FROM (

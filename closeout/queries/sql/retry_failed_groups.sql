@@ -1,13 +1,5 @@
-WITH failed AS (
-    SELECT acct_number, run_dt AS last_failed_dt,
-        count(*) FILTER (status_flag = 'FAIL') OVER (PARTITION BY acct_number) AS failed_attempts
-    FROM close_audit
-    WHERE acct_number IS NOT NULL AND action_type LIKE 'CLOSE%' AND status_flag IN ('SUCCESS', 'FAIL')
-    QUALIFY row_number() OVER (PARTITION BY acct_number ORDER BY run_dt DESC, audit_id DESC) = 1
-        AND status_flag = 'FAIL'
-)
-SELECT failed.*,
+SELECT failed_group.*,
     CASE WHEN n IS NULL THEN 'NOT_FOUND' WHEN active_mains <> 1 THEN 'NOT_ELIGIBLE'
          WHEN main_hold OR (sub_hold AND active_subs > 0) THEN 'FAIL' ELSE 'SUCCESS' END AS outcome,
     if(outcome = 'SUCCESS', 1 + active_subs, 0) AS rows_closed
-FROM failed LEFT JOIN grp USING (acct_number)
+FROM failed_group LEFT JOIN grp USING (acct_number)

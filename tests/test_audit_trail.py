@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from closeout import History
-from closeout.operators import history
+from closeout.operators import history, retries
 from closeout.operators.status_history import status_history
 from closeout.plans import group_closures, recovery, tracked_closures, whole_run_closures
 from tests.support import NOW, bag, frame, master, requests_for, values
@@ -26,7 +26,7 @@ def logs(spark):
     ("job", "takes_holds"),
     [
         (group_closures.close_matrix, True),
-        (group_closures.close_quarantine, True),
+        (group_closures.close_planned, True),
         (tracked_closures.close_tracked, True),
         (group_closures.close_with_reasons, False),
         (whole_run_closures.close_set_based, False),
@@ -45,7 +45,23 @@ def test_a_closure_shows_in_the_audit_reports(spark, run, warehouse, logs, job,
         *((acct_id, "CLOSE_SUB_AND_MAIN", "MAIN_ACTIVE_SUB_ACTIVE", "ACTIVE", *of_b) for acct_id in (3, 4)),
     }
     assert history.master_drift(audit, warehouse.events(), warehouse.read("accounts")).isEmpty()
-    assert values(history.failed_numbers(audit), "acct_number") == ["b"] * takes_holds
+    assert values(retries.failed_numbers(audit), "acct_number") == ["b"] * takes_holds
+
+
+def test_a_closure_of_single_rows_shows_in_the_audit_reports_as_such(spark, run, warehouse, logs):
+    holds = frame(spark, "account_holds", [("b", "SUB")])
+    inputs = master(spark, a="M+ S-", b="M+ S+", c="M+"), requests_for(spark, "a", "b"), holds
+    group_closures.close_quarantine(replace(run, history=History(*logs)), *inputs)
+
+    audit = logs[0].unionByName(warehouse.read("close_audit"))
+    shown = "acct_id", "action_type", "eligibility_reason", "prev_status", "status_flag", "new_status", "new_closed_dt"
+    assert set(bag(history.recent_audit(audit, NOW), *shown)) == {
+        (1, "ROW_CLOSE_MAIN", "MAIN_ACTIVE_SUB_CLOSED", "ACTIVE", "SUCCESS", "CLOSED", NOW),
+        (3, "ROW_CLOSE_MAIN", "MAIN_ACTIVE_SUB_ACTIVE", "ACTIVE", "FAIL", None, None),
+        (4, "ROW_CLOSE_SUB", "MAIN_ACTIVE_SUB_ACTIVE", "ACTIVE", "FAIL", None, None),
+    }
+    assert history.master_drift(audit, warehouse.events(), warehouse.read("accounts")).isEmpty()
+    assert bag(retries.open_failures(audit)) == {("ROW", "b", 3, NOW, 1): 1, ("ROW", "b", 4, NOW, 1): 1}
 
 
 def test_audit_ids_keep_growing_through_closures_merges_and_retries(spark, run, warehouse, logs):

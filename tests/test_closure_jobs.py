@@ -186,22 +186,44 @@ def test_a_plan_with_an_unknown_reason_is_refused(spark, run, warehouse):
 
 def test_an_outdated_action_plan_is_stored_but_not_carried_out(spark, run, warehouse):
     requests = requests_for(spark, "a")
-    plan = group_closures.close_planned(replace(run, commit=False), master(spark, a="M+"), requests).table("close_plan")
-    with pytest.raises(CheckFailed, match="expected 1 rows closed, not 2"):
-        group_closures.close_planned(run, master(spark, a="M+ S+"), requests, approved_plan=plan)
-    assert warehouse.has("close_plan")
-    assert not warehouse.has("accounts") and not warehouse.has("plan_results")
+    preview = group_closures.close_planned(replace(run, commit=False), master(spark, a="M+ S+"), requests)
+    group_closures.close_planned(run, master(spark, a="M+ S+ S+"), requests, approved_plan=preview.table("close_plan"))
+    assert [event.status for event in warehouse.events_of(1)] == ["STARTED", "PLANNED", "SUCCESS"]
+    assert values(warehouse.read("plan_results"), "error_num") == [90002]
+    assert closed_now(warehouse.read("accounts")) == []
+
+
+def test_drift_in_one_group_of_an_approved_plan_cannot_offset_drift_in_another(spark, run, warehouse):
+    requests = requests_for(spark, *"abcdefg")
+    then = master(spark, a="M+", b="M+", c="M+ S+", d="M+ S+ S+", e="M+ S+", f="M-", g="M+")
+    # Ids:                   1  2        3       4  5  6        7  8  9        10 11       12
+    today = master(spark, a="M+ S+", b="M-", c="M+ S+ S+", d="M+ S+ S-", e="M+ S+", f="M+")
+    plan = group_closures.plan_closures(run, then, requests).table("action_plan")
+    assert not warehouse.has("accounts")
+    no_sub_is_to_close = frame(spark, "account_holds", [("a", "SUB")])
+    result = group_closures.close_planned(replace(run, id=2), today, requests, no_sub_is_to_close, plan)
+    shown = "acct_number", "status", "expected_to_close", "rows_closed", "error_num"
+    assert set(bag(result.table("plan_results"), *shown)) == {
+        ("a", "SUCCESS", 1, 1, None),
+        ("b", "FAIL", 1, 0, 90002),
+        ("c", "FAIL", 2, 0, 90002),
+        ("d", "FAIL", 3, 0, 90002),
+        ("e", "SUCCESS", 2, 2, None),
+        ("f", "ALREADY_CLOSED", 0, 0, None),
+        ("g", "FAIL", 1, 0, 90002),
+    }
+    assert closed_now(warehouse.read("accounts")) == [1, 10, 11]
 
 
-def test_a_main_never_closes_over_a_sub_that_an_edited_plan_leaves_active(spark, run, warehouse):
-    accounts, requests = master(spark, a="M+ S+"), requests_for(spark, "a")
+def test_only_the_action_code_and_the_count_of_an_edited_plan_decide_what_closes(spark, run, warehouse):
+    accounts, requests = master(spark, a="M+ S+", b="M+ S+", c="M+ S+"), requests_for(spark, *"abc")
     plan = group_closures.close_planned(replace(run, commit=False), accounts, requests).table("close_plan")
-    edited = plan.withColumns({"close_subs": F.lit(False), "rows_closed": F.lit(1)})
-    group_closures.close_planned(run, accounts, requests_for(spark))
-    for source in (accounts, warehouse.read("accounts")):
-        with pytest.raises(CheckFailed, match="expected 0 targeted rows left active, not 1"):
-            group_closures.close_planned(replace(run, id=2, reload=True), source, requests, approved_plan=edited)
-    assert bag(warehouse.read("accounts")) == bag(accounts)
+    flags_edited = plan.withColumns({"close_subs": F.lit(False), "rows_closed": F.lit(1)})
+    narrowed = {"action_code": F.lit("close_main_only "), "expected_to_close": F.lit(1)}
+    struck_out = plan.where("acct_number = 'c'").withColumn("action_code", F.lit(None))
+    edited = flags_edited.union(plan.where("acct_number = 'b'").withColumns(narrowed)).union(struck_out)
+    after = group_closures.close_planned(run, accounts, requests, approved_plan=edited).table("accounts")
+    assert (closed_now(after), after.count()) == ([1, 2, 3], 6)
 
 
 def test_a_stopped_tracked_run_resumes_to_the_same_end(spark, run, warehouse, monkeypatch):

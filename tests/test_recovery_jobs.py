@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from closeout.operators import history
+from closeout.operators import history, retries
 from closeout.plans import recovery
 from tests.support import NOW, bag, frame, master, values
 
@@ -16,8 +16,10 @@ def audit_row(audit_id, **fields):
     return {"audit_id": audit_id, "run_id": 7, "run_dt": EARLIER, "action_type": "CLOSE_MAIN"} | fields
 
 
-@pytest.mark.parametrize(("pick", "merged"), [("applied", [1]), ("status", [1, 2]), ("action", [1, 3])])
-def test_reviewed_rows_can_be_picked_three_ways(spark, run, warehouse, pick, merged):
+@pytest.mark.parametrize(
+    ("pick", "merged"), [("applied", [1]), ("status", [1, 2]), ("action", [1, 3]), ("all", [1, 2, 3])]
+)
+def test_reviewed_rows_can_be_picked_four_ways(spark, run, warehouse, pick, merged):
     reviewed = [
         (1, "a", "CLOSE_MAIN", "CLOSED", EARLIER, True),
         (2, "a", "NO_ACTION", "CLOSED", EARLIER, False),
@@ -34,6 +36,21 @@ def test_reviewed_rows_can_be_picked_three_ways(spark, run, warehouse, pick, mer
     assert once.count() == 4
 
 
+def test_a_merge_is_audited_as_what_the_two_images_show(spark, run, warehouse):
+    steps = [
+        ("ACTIVE", "closed ", "ROW_CLOSE"), (None, "CLOSED", "ROW_CLOSE"), ("CLOSED", "ACTIVE", "ROW_REOPEN"),
+        ("Closed", None, "ROW_REOPEN"), ("ACTIVE", "FROZEN", "ROW_OTHER"), ("CLOSED", "closed", None),
+    ]
+    accounts = [(n, "a" if n else None, 2, before) for n, (before, _, _) in enumerate(steps)] + [(9, "a", 1, "CLOSED")]
+    reviewed = [(n, "a", None, after, None, True) for n, (_, after, _) in enumerate(steps)]
+    redated = (9, "a", None, "CLOSED", EARLIER, True)
+    inputs = frame(spark, "accounts", accounts), frame(spark, "reviewed_changes", [*reviewed, redated])
+    audit = recovery.merge_reviewed_changes(run, *inputs).table("close_audit")
+    logged = bag(audit, "prev_status", "new_status", "action_type")
+    assert logged == dict.fromkeys([*steps[:5], ("CLOSED", "CLOSED", "ROW_OTHER")], 1)
+    assert audit.where(history.IS_ATTEMPT).isEmpty() and history.unknown_reasons(audit).isEmpty()
+
+
 def test_a_retry_extends_the_audit_so_that_the_next_one_skips_its_successes(spark, run, warehouse):
     failures = [audit_row(10 + n, acct_number=number, status_flag="FAIL") for n, number in enumerate("ab")]
     audit = frame(spark, "close_audit", failures)
@@ -43,7 +60,7 @@ def test_a_retry_extends_the_audit_so_that_the_next_one_skips_its_successes(spar
     extended, accounts = audit.unionByName(warehouse.read("close_audit")), warehouse.read("accounts")
     assert values(extended, "audit_id") == [10, 11, 12, 13, 14]
     assert values(accounts.where("status = 'ACTIVE'"), "acct_number") == ["b", "c"]
-    assert bag(history.failed_numbers(extended)) == {("b", NOW, 2): 1}
+    assert bag(retries.failed_numbers(extended)) == {("b", NOW, 2): 1}
     assert history.master_drift(extended, warehouse.events(), accounts).isEmpty()
     assert history.unknown_reasons(warehouse.read("close_audit")).isEmpty()
 
@@ -63,6 +80,12 @@ def test_undo_restores_only_rows_that_still_show_the_unfinished_change(spark, ru
     after = bag(warehouse.read("accounts"), "customer_name", "status", "closed_dt")
     assert after == {("Ann", "Active", None): 1, ("Bo", "CLOSED", NOW): 1}
 
+    extended = audit.unionByName(warehouse.read("close_audit"))
+    recent, all_events = history.recent_audit(extended, NOW), events.union(warehouse.events().drop("job"))
+    images = "acct_id", "action_type", "prev_status", "prev_closed_dt", "new_status", "new_closed_dt"
+    assert bag(recent, *images) == {(1, "ROW_RESTORE", "closed", EARLIER, "Active", None): 1}
+    assert values(history.undo_changes(extended, all_events, warehouse.read("accounts")), "acct_id") == [2, 3]
+
 
 @pytest.mark.parametrize(("reason", "passes"), [("not_in_stage ", True), ("OTHER", False), (None, False)])
 def test_the_coverage_check_fails_on_an_unknown_reason(spark, run, reason, passes):
