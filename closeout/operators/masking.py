@@ -16,14 +16,17 @@ from closeout.functions.sql_text import quoted
 PERSONAL_COLUMNS = ("acct_number", "customer_name", "address")
 
 
-def mask_columns(rows: DataFrame, columns: Sequence[str], seed: int, key: str = "acct_id") -> DataFrame:
-    """Mask text columns; null becomes empty. ``key`` is a unique column that is not masked."""
+def mask_columns(
+    rows: DataFrame, columns: Sequence[str], seed: int, key: str = "acct_id", *, keep_nulls: bool = False
+) -> DataFrame:
+    """Mask text columns; null becomes empty, unless it is kept. ``key`` is a unique column that is not masked."""
     if key.lower() in (name.lower() for name in columns):
         raise ValueError(f"{key} decides the digits, so it cannot be one of the masked columns")
     draws = Draws(seed, quoted(key))
-    return rows.withColumns(
-        {name: F.expr(draws.digits(name, f"length({quoted(name)})")) for name in columns}
-    )
+    masked = {name: F.expr(draws.digits(name, f"length({quoted(name)})")) for name in columns}
+    if keep_nulls:
+        masked = {name: F.when(F.col(quoted(name)).isNotNull(), digits) for name, digits in masked.items()}
+    return rows.withColumns(masked)
 
 
 def mask_csv_lines(lines: DataFrame, seed: int, fields: int = 4) -> DataFrame:

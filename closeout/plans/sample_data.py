@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from closeout.operators import lookalike, masking, synthetic
-from closeout.plans.runs import Attempt, job
+from closeout.functions.stand_ins import StandIns
+from closeout.operators import lookalike, masking, rehearsal, synthetic
+from closeout.plans.runs import Attempt, CheckFailed, job
 from closeout.sources.csv_files import write_lines
+from closeout.sources.tables import Tables
 
 DEFAULT_SEED = 42
 
@@ -29,6 +31,28 @@ def mask_csv_files(run: Attempt, extracts: DataFrame, seed: int = DEFAULT_SEED)
     run.export("masked_files", lambda folder: write_lines(masked, "masked_line", folder))
 
 
+@job
+def export_rehearsal_tables(
+    run: Attempt, accounts: DataFrame, requests: DataFrame, holds: DataFrame, secret: str
+) -> None:
+    """Export ``rehearsal_tables``: an input folder with a masked master, request list and holds that still join.
+
+    Each number becomes a stand-in of its shape, the same in every export with this ``secret``. Nothing is
+    published unless each stand-in has as many rows in the written tables as its number has in the real ones.
+    Neither the secret nor any pair of number and stand-in is stored.
+    """
+    stand_ins = StandIns(secret)
+    originals = dict(zip(rehearsal.ROW_COUNTS, (accounts, requests, holds)))
+
+    def write_and_check(folder: str) -> None:
+        export = Tables(run.warehouse.spark, folder)
+        copies = {name: export.add(name, rows) for name, rows in rehearsal.mask_tables(originals, stand_ins).items()}
+        if wrong := rehearsal.compare_copies(originals, copies, stand_ins).where("NOT agree").count():
+            raise CheckFailed(f"rehearsal_tables: the row counts of {wrong} numbers differ from the real ones")
+
+    run.export("rehearsal_tables", write_and_check)
+
+
 @job
 def generate_ids(run: Attempt, rows: int, seed: int = DEFAULT_SEED) -> None:
     """Replace ``generated_ids`` with rows of random identifiers."""

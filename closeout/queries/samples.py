@@ -2,8 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closeout.functions.stand_ins import StandIns
+from closeout.operators import rehearsal
 from closeout.plans import sample_data
 from closeout.queries.settings import new_run, read
+from closeout.sources.tables import Tables
+
+# Good for samples only: a real export needs a long random secret.
+SAMPLE_SECRET = "42"
 
 
 def mask_account_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,6 +29,18 @@ def mask_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     return result.table("masked_lines")
 
 
+def export_rehearsal_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Each number with its stand-in, and how many rows that has in the exported master, request list and holds."""
+
+    def tables_in(path: str) -> dict[str, DataFrame]:
+        return {name: Tables(spark, path).read_as_stored(name) for name in rehearsal.ROW_COUNTS}
+
+    originals = tables_in(folder)
+    result = sample_data.export_rehearsal_tables(new_run(spark), *originals.values(), SAMPLE_SECRET)
+    copies = tables_in(result.locations["rehearsal_tables"])
+    return rehearsal.compare_copies(originals, copies, StandIns(SAMPLE_SECRET)).drop("agree")
+
+
 def generate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Random identifiers of four widths."""
     (accounts,) = read(spark, folder, "accounts")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closeout.sources.folders import Folder, escape_glob
 from closeout.sources.schemas import SCHEMAS
+from closeout.sources.versions import with_version
 
 
 class Tables:
@@ -25,6 +26,11 @@ class Tables:
         """A table with whatever columns it has, so that a job that rewrites it loses none."""
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
+    def add(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write a table that the folder lacks, and return its stored rows. No warehouse takes them for its own."""
+        with_version(rows, "input").write.mode("errorifexists").parquet(f"{self.folder}/{name}.parquet")
+        return self.read_as_stored(name)
+
     def stream(self, name: str, **options: str) -> DataFrame:
         """A table as a stream of its files; ``options`` such as ``maxBytesPerTrigger`` pace it."""
         reader = self.spark.readStream.schema(SCHEMAS[name]).options(**options)

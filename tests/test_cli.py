@@ -80,7 +80,7 @@ def test_every_job_finds_all_of_its_arguments(folders, monkeypatch):
         return 0
 
     monkeypatch.setattr(cli, "_run", bind)
-    required = {"score_failure_risk": ["--score-from", "2024-01-01"]}
+    required = {"score_failure_risk": ["--score-from", "2024-01-01"], "export_rehearsal_tables": ["--secret", "x"]}
     required |= dict.fromkeys(["generate_ids", "generate_accounts"], ["--rows", "5"])
     for job in cli.JOBS:
         assert cli.main(["run", job.__name__, *folders, "--run-id", "1", *required.get(job.__name__, [])]) == 0
