@@ -1,7 +1,7 @@
 """Language identification with one interpolated Kneser-Ney character model per language.
 
-Spark counts the n-grams of all labelled texts. The smoothed models are sorted arrays of n-gram hashes
-with a bounded size; they are broadcast, and each text goes to the language that needs the fewest bits
+Spark counts all n-grams of a bounded sample of labelled texts. The smoothed models are sorted arrays of
+n-gram hashes; they are broadcast, and each text goes to the language that needs the fewest bits
 per character for it. Only letters and word boundaries count, in lower case.
 """
 
@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closeout.llm.batches import map_texts, offsets_of, structs, text_function
+from closeout.llm.ranking import first_rows
 from closeout.llm.rows import pack, unpack
 from closeout.llm.words import scramble
-from closeout.operators.joins import lookup_join
+from closeout.operators.joins import sparse_join
 from closeout.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -32,6 +33,8 @@ CALIBRATION_FOLDS = 10
 SHORT_TEXT = 100
 # However alike the calibration texts are, cross-entropies are taken to vary by this many bits.
 MIN_DEVIATION = 0.15
+# Models with more n-grams than this are refused, as too large to broadcast.
+MAX_NGRAMS = 10_000_000
 
 _SYMBOL_BITS = 16
 _BOUNDARY = 0
@@ -91,18 +94,20 @@ class LanguageModels:
 
 
 def fit_language_models(
-    labelled: DataFrame, *, max_ngrams: int = 2_000_000, false_rejection_rate: float = 0.02
+    labelled: DataFrame, *, max_texts: int = 5_000, false_rejection_rate: float = 0.02
 ) -> LanguageModels:
-    """Learn from the ``text`` and ``lang`` of every row that has both. Repeated rows count each time.
+    """Learn from the rows that have a ``text`` and a ``lang``. Copies of a text count once.
 
-    Each language keeps its most frequent n-grams, up to an equal share of ``max_ngrams``, which bounds
-    what is collected and broadcast. Rejection is calibrated on a tenth of the texts, scored by models
-    of the others: by Cantelli's inequality, at most ``false_rejection_rate`` of such texts are rejected,
-    however their cross-entropies are distributed. Without such texts, none with a letter is rejected.
+    Each language learns from at most ``max_texts`` whole texts, chosen by hash, and keeps every n-gram in them.
+    Rejection is calibrated on a tenth of the texts, scored by models of the others: by Cantelli's inequality,
+    at most ``false_rejection_rate`` of such texts are rejected, however their cross-entropies are distributed.
+    Without such texts, none with a letter is rejected. An empty table teaches no language.
     """
-    texts = labelled.selectExpr("string(text) AS text", "string(lang) AS lang").dropna()
-    texts = texts.withColumn("aside", F.expr(f"pmod(xxhash64(text), {CALIBRATION_FOLDS}) = 0"))
-    counts = _most_frequent(_count_ngrams(texts), max_ngrams).toArrow()
+    texts = _sample(labelled, max_texts)
+    counts, totals = materialize(_count_ngrams(texts), ngrams="count(*)")
+    if totals["ngrams"] > MAX_NGRAMS:
+        raise ValueError(f"Models of {totals['ngrams']} n-grams are too large to broadcast; lower max_texts")
+    counts = counts.toArrow()
     models, trial = _smooth(counts, "total"), _smooth(counts, "without_aside")
 
     verdicts = texts.where("aside").select("lang", _verdict(texts.sparkSession, trial).alias("verdict"))
@@ -127,7 +132,8 @@ def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFram
     ``lang_pred`` is the best of the learnt languages, the first by name in a tie, and ``score``, from 0
     to 1, says how clearly it beats the others. ``rejected`` says that even this language fits too badly.
     A text that is null or has no letter is ``und`` with score 0, and rejected. If no language was learnt,
-    other texts are ``und`` too, but not rejected. Input columns named like the results are replaced.
+    other texts are ``und`` too, but not rejected. Repeated rows get the same verdict, input columns named
+    like the results are replaced, and an empty table stays empty.
     """
     judged = pack(documents, verdict=_verdict(documents.sparkSession, models)).select("row", "verdict.*")
     return unpack(judged, "lang_pred", "score", "rejected", "cross_entropy")
@@ -143,6 +149,16 @@ def _verdict(spark: SparkSession, models: LanguageModels) -> Column:
     return text_function(spark, lambda texts: shared.value.judge(texts), _VERDICT)(F.col("text").cast("string"))
 
 
+def _sample(labelled: DataFrame, max_texts: int) -> DataFrame:
+    """Each language's distinct texts with the lowest hashes, and whether they are set ``aside``. Only they move."""
+    both = labelled.selectExpr("string(text) AS text", "string(lang) AS lang").dropna()
+    texts, key = both.withColumn("key", F.xxhash64("text")), ["key", "lang"]
+    chosen = materialize(first_rows(texts.select(key).distinct(), "lang", [F.asc("key")], max_texts).select(key)).rows
+    sample = sparse_join(texts, chosen, key, "left_semi", spread="spark_partition_id()")
+    aside = f"pmod(key, {CALIBRATION_FOLDS}) = 0 AS aside"
+    return materialize(sample.selectExpr("text", "lang", aside).distinct()).rows
+
+
 def _count_ngrams(texts: DataFrame) -> DataFrame:
     """How often each n-gram occurs in each language: in ``total``, and ``without_aside`` texts."""
 
@@ -165,48 +181,25 @@ def _count_ngrams(texts: DataFrame) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """Prune each language to its share, and add its ``coverage``: how much of its text the n-grams kept make up.
-
-    The cut comes from a histogram of the counts, so no task sorts all n-grams of a language.
-    """
-    counts, totals = materialize(counts, ngrams="count(*)")
-    if totals["ngrams"] <= max_ngrams:
-        return counts.withColumn("coverage", F.lit(1.0))
-    share = max_ngrams // counts.select("lang").distinct().count()
-    graded = counts.withColumn("grade", F.expr("floor(4 * log2(total)) * 64 + pmod(hash(ngram), 64)"))
-    histogram = graded.groupBy("lang", "grade").agg(F.expr("count(*) AS ngrams"), F.expr("sum(total) AS mass"))
-    ranked = histogram.selectExpr("*", f"sum(ngrams) OVER (PARTITION BY lang ORDER BY grade DESC) <= {share} AS kept")
-    coverage = "double(sum(IF(kept, mass, 0)) OVER (PARTITION BY lang) / sum(mass) OVER (PARTITION BY lang))"
-    kept = ranked.withColumn("coverage", F.expr(coverage)).where("kept").select("grade", "lang", "coverage")
-    return lookup_join(graded, materialize(kept).rows, ["grade", "lang"], spread="ngram")
-
-
 def _smooth(counts: pa.Table, column: str) -> LanguageModels:
     counts = counts.filter(pc.greater(counts[column], 0))
     languages = sorted(counts["lang"].unique().to_pylist())
     own = (counts.filter(pc.equal(counts["lang"], lang)) for lang in languages)
-    orders = [
-        _kneser_ney(rows["ngram"].to_numpy().view(np.uint64), rows[column].to_numpy(), rows["coverage"][0].as_py())
-        for rows in own
-    ]
+    orders = [_kneser_ney(rows["ngram"].to_numpy().view(np.uint64), rows[column].to_numpy()) for rows in own]
     symbols = np.unique(_ending(counts["ngram"].to_numpy().view(np.uint64), 1))
     return LanguageModels(languages, orders, len(symbols) + 1, np.zeros(max(len(languages), 1)))
 
 
-def _kneser_ney(ngrams: np.ndarray, counts: np.ndarray, coverage: float) -> list[_Order]:
-    """The orders from 1 up. Below the highest, an n-gram counts the different symbols seen before it.
-
-    What pruning took away is left over for the lower orders, like the discounts.
-    """
+def _kneser_ney(ngrams: np.ndarray, counts: np.ndarray) -> list[_Order]:
+    """The orders from 1 up. Below the highest, an n-gram counts the different symbols seen before it."""
     orders = []
     for length in range(ORDER, 0, -1):
         once, twice = np.sum(counts == 1) + 1, np.sum(counts == 2) + 1
         discount = once / (once + 2 * twice)
         contexts, context, followers = np.unique(ngrams >> _SYMBOL_BITS, return_inverse=True, return_counts=True)
         totals = np.bincount(context, counts)
-        discounted = _by_hash(ngrams, coverage * (counts - discount) / totals[context])
-        left_over = _by_hash(contexts, 1 - coverage * (1 - discount * followers / totals))
+        discounted = _by_hash(ngrams, (counts - discount) / totals[context])
+        left_over = _by_hash(contexts, discount * followers / totals)
         orders.insert(0, _Order(*discounted, *left_over))
         ngrams, counts = np.unique(_ending(ngrams, length - 1), return_counts=True)
     return orders

@@ -1,12 +1,13 @@
 """Held-out accuracy, rejection, and the arithmetic of the smoothing."""
 
+from collections import Counter
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from closeout.llm import queries
+from closeout.llm import language_id, queries
 from closeout.llm.language_id import drop_unidentified, fit_language_models, identify_languages
 from tests.llm.corpora import corpus, listed, table
 
@@ -69,11 +70,42 @@ def test_the_probabilities_after_any_context_add_up_to_one(models, context):
     assert np.exp2(-models._bits(models.orders[0], ngrams)).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_pruned_models_keep_their_bound_and_their_answers(labelled):
-    pruned = fit_language_models(labelled, max_ngrams=150)
-    assert 100 < sum(len(orders[-1].ngram_hashes) for orders in pruned.orders) <= 150
-    texts = pa.array(sentence(Random(9), lang) for lang in pruned.languages)
-    assert pruned.judge(texts).field("lang_pred").to_pylist() == ["aa", "bb", "cc"]
+def textbook_cross_entropy(training, text, alphabet):
+    """Interpolated Kneser-Ney over lower-case words and single spaces, with strings for n-grams."""
+
+    def ngrams(words):
+        return [f"   {words} "[start : start + 4] for start in range(len(words) + 1)]
+
+    orders = [Counter(ngram for words in training for ngram in ngrams(words))]
+    for _ in range(3):
+        orders.insert(0, Counter(ngram[1:] for ngram in orders[0]))
+
+    def probability(ngram):
+        if not ngram:
+            return 1 / alphabet
+        counts, lower = orders[len(ngram) - 1], probability(ngram[1:])
+        once, twice = (list(counts.values()).count(times) + 1 for times in (1, 2))
+        discount, alike = once / (once + 2 * twice), [n for other, n in counts.items() if other[:-1] == ngram[:-1]]
+        return (max(counts[ngram] - discount, 0) + discount * len(alike) * lower) / sum(alike) if alike else lower
+
+    return -np.mean(np.log2(list(map(probability, ngrams(text)))))
+
+
+def test_each_model_is_the_textbook_one_of_a_bounded_number_of_whole_texts(labelled, no_broadcasts):
+    bounded = fit_language_models(labelled, max_texts=12)
+    by_hash = labelled.selectExpr("xxhash64(text)", "text", "lang").dropna().distinct().collect()
+    for lang in ("aa", "bb", "cc"):
+        training = [row.text for row in sorted(by_hash) if row.lang == lang][:12]
+        text = sentence(Random(9), lang) + " q"
+        verdict = bounded.judge(pa.array([text]))[0].as_py()
+        expected = textbook_cross_entropy(training, text, bounded.alphabet)
+        assert (verdict["lang_pred"], verdict["cross_entropy"]) == (lang, pytest.approx(expected, rel=1e-5))
+
+
+def test_models_too_large_to_broadcast_are_refused_and_not_pruned(labelled, monkeypatch):
+    monkeypatch.setattr(language_id, "MAX_NGRAMS", 150)
+    with pytest.raises(ValueError, match="lower max_texts"):
+        fit_language_models(labelled)
 
 
 def test_ties_go_to_the_first_language_and_no_labels_teach_nothing(spark):
