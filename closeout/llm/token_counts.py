@@ -50,7 +50,7 @@ def count_tokens(documents: DataFrame, sections: Column, vocabulary: Vocabulary,
     Texts of any length are encoded whole, and null is empty. Text before the first section, or without
     any, forms a section with a null name, so every row has a result, repeated or not. Starts outside the
     text are moved to its ends, a null start counts as 0, and of equal starts all but the last are empty.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table has no sections.
     """
     if rule not in get_args(Rule):
         raise ValueError(f"The rule must be one of {get_args(Rule)}")

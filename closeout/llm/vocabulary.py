@@ -4,9 +4,11 @@ import base64
 import os
 import re
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import regex
 import tiktoken
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
@@ -14,8 +16,8 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_FILE_BYTES = 64 * 2**20
 # The encoder's pattern matcher gives up on a million white space characters in a row.
-_LONGEST_BLANK = 500_000
-_PIECE = re.compile(rf"(?:\S++|\s{{1,{_LONGEST_BLANK}}}+(?!\s))++|\s{{{_LONGEST_BLANK}}}")
+_LONG_RUN = 500_000
+_LONG_BLANK = re.compile(rf"(?<!\s)\s{{{_LONG_RUN}}}")
 
 
 class Vocabulary:
@@ -45,9 +47,11 @@ class Vocabulary:
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text. No string in it has a special meaning."""
-        pieces = _PIECE.findall(text) if len(text) > _LONGEST_BLANK else [text]
-        encoded = [self._encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces]
-        return np.concatenate(encoded).view(np.int32)
+        if len(text) >= _LONG_RUN and _LONG_BLANK.search(text):
+            # A slower matcher without that limit cuts the same pieces.
+            pieces = (match[0] for match in regex.finditer(self._split_pattern, text))
+            return np.fromiter(chain.from_iterable(map(self._piece_encoding.encode_ordinary, pieces)), np.int32)
+        return self._encoding.encode_to_numpy(text, disallowed_special=()).view(np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids."""
@@ -60,3 +64,7 @@ class Vocabulary:
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("ranks", pat_str=self._split_pattern, mergeable_ranks=self._ranks, special_tokens={})
+
+    @cached_property
+    def _piece_encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("one piece", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})

@@ -1,6 +1,9 @@
 """Fixtures of the corpus operators' tests."""
 
+import os
+
 import pytest
+from tokenizers import Tokenizer
 
 from closeout.llm.vocabulary import Vocabulary
 from tests.support import large_scale_joins
@@ -11,6 +14,14 @@ def vocabulary() -> Vocabulary:
     return Vocabulary()
 
 
+@pytest.fixture(scope="session")
+def tokenizer() -> Tokenizer:
+    """The same vocabulary in a second library."""
+    second = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    second.encode_special_tokens, second.post_processor = True, None
+    return second
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     """Make the joins take the plans that they take on large tables, with their frequent keys salted."""

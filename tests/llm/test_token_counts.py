@@ -1,12 +1,10 @@
 """Attribution against the character offsets of a second tokenizer library."""
 
-import os
 from collections import Counter
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from closeout.llm.token_counts import count_tokens, join_fields, title_and_body
 from tests.llm.corpora import corpus, in_order, listed, table
@@ -15,9 +13,7 @@ FIELDS = ["title", "summary", "body"]
 RULES = {"first": min, "last": max, "majority": lambda owners: Counter(owners).most_common(1)[0][0]}
 
 
-def brute_force(records, rule):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens, tokenizer.post_processor = True, None
+def brute_force(tokenizer, records, rule):
     for doc_id, *values in records:
         owner = [index for index, value in enumerate(values) for _ in value or ""]
         offsets = tokenizer.encode("".join(value or "" for value in values), add_special_tokens=False).offsets
@@ -28,7 +24,7 @@ def brute_force(records, rule):
 
 
 @pytest.mark.parametrize("rule", RULES)
-def test_fields_get_the_tokens_that_the_rule_gives_them(spark, vocabulary, rule):
+def test_fields_get_the_tokens_that_the_rule_gives_them(spark, vocabulary, tokenizer, rule):
     random = Random(10)
     pieces = ["inter", "nation", "al", " the", " ", "\n", "é", "日本", "🙂", "<|endoftext|>", "a", "s"]
     records = [
@@ -37,7 +33,7 @@ def test_fields_get_the_tokens_that_the_rule_gives_them(spark, vocabulary, rule)
     ]
     joined = join_fields(table(spark, "doc_id long, title string, summary string, body string", records), FIELDS, "")
     counts = count_tokens(joined, F.col("sections"), vocabulary, rule)
-    expected = in_order(brute_force(records, rule))
+    expected = in_order(brute_force(tokenizer, records, rule))
     assert listed(counts, "doc_id", "section", "n_tokens", "n_crossing", "doc_tokens") == expected
     assert any(crossing for *_, crossing, _ in expected)
 
@@ -69,6 +65,8 @@ def test_sections_are_completed_to_cover_the_text(spark, vocabulary):
     assert count_tokens(corpus(spark, []), sections, vocabulary).count() == 0
 
 
-def test_a_million_spaces_are_encoded_without_loss(vocabulary):
-    text = "a" + " " * 1_100_000 + "b"
+@pytest.mark.parametrize("blank, count", [(" ", 1_100_000), ("\n", 600_001), ("\n", 1_100_001)])
+def test_very_long_runs_of_white_space_are_encoded_exactly(vocabulary, tokenizer, blank, count):
+    text = f"It's a {blank * count}b, é 12."
+    assert vocabulary.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
     assert vocabulary.decode(vocabulary.encode(text)) == text
