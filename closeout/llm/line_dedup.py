@@ -1,21 +1,17 @@
 """Removing lines that repeat an earlier line of the corpus up to a few edits. Only Spark's own functions run.
 
-This is a segment-partition edit join (Li, Deng, Wang and Feng, "Pass-Join", 2011). A line is indexed by
-``max_edits + 1`` of its segments, which that many edits cannot all touch. It probes the index with those
-of its substrings that could be such an untouched segment of a line of nearly its length. Lines that meet
-are verified by banded bit-parallel edit distance, in a semi join that stops at a line's first match.
-
-The join first runs on hashes alone, to find the few lines that meet any other. Only their texts move.
-Where a crowd shares a segment, each line first meets one tile of it. That settles nearly all of a group
-of near copies in linear work, and only the lines still without a match go on to meet the other tiles.
+Equal lines are found by their hashes, and nearly equal ones by the segment join of ``edit_join``.
 """
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closeout.llm.edit_join import EditJoin
 from closeout.llm.rows import pack, unpack
-from closeout.llm.sql_strings import let, wide_slice, widen, within_edits
-from closeout.operators.joins import lookup_join, screen, sparse_join
+from closeout.llm.sql_strings import let
+from closeout.operators.joins import lookup_join, sparse_join
 from closeout.sources.scratch import materialize
 
 # A segment that many lines share is joined in tiles of about this many lines a side.
@@ -27,33 +23,38 @@ _MAX_EDITS = 15
 
 
 def dedup_lines(
-    documents: DataFrame, *, max_edits: int = 2, min_length: int = 20, tile_lines: int = TILE_LINES
+    documents: DataFrame, *, max_edits: int = 2, edit_share: float = 0.1, tile_lines: int = TILE_LINES
 ) -> DataFrame:
     """Every row with its repeated lines taken out of ``text``, its former ``n_lines`` and ``n_removed``.
 
     Lines end at a line feed, and are ordered by ``doc_id`` (null last) and place. A line goes if any
-    earlier line, removed or not, is equal to it, or is at most ``max_edits`` code points' insertion,
-    deletion or substitution away while both have ``min_length`` code points. Blank lines always stay.
+    earlier line, removed or not, is within their budget of insertions, deletions and substitutions of code
+    points. At every length, that is ``edit_share`` of the longer line, rounded down, and at most ``max_edits``.
+    So by default two lines may differ in one character of ten, and with a share of 1 even the shortest get
+    all edits. Blank lines always stay.
 
     Lines of any length are compared whole. A null text stays null and has no lines; a text that loses all
     its lines becomes empty. Rows that repeat both id and text are one document and get the same result;
     different texts under one id are ordered by hash. Input columns named like the results are replaced.
+    An empty table stays empty.
     """
-    if not 0 <= max_edits <= _MAX_EDITS or min_length <= max_edits:
-        raise ValueError(f"max_edits must be from 0 to {_MAX_EDITS}, and min_length above it")
+    if not 0 <= max_edits <= _MAX_EDITS or not 0 <= edit_share <= 1:
+        raise ValueError(f"max_edits must be from 0 to {_MAX_EDITS}, and edit_share from 0 to 1")
     rows = pack(documents, doc=F.expr(f"coalesce(bigint(doc_id), {2**63 - 1}L)"), version=F.hash("text"))
     lines = (
         rows.selectExpr(*_DOCUMENT, r"posexplode(split(row.text, '\n')) AS (line_no, line)")
         .where(r"line RLIKE '\\S'")
         .withColumns({"line_hash": F.xxhash64("line"), "line_check": F.crc32("line")})
+        .withColumn("place", F.struct(*_DOCUMENT, "line_no"))
     )
-    occurrences = materialize(lines.select(*_LINE, F.struct(*_DOCUMENT, "line_no").alias("place"))).rows
+    occurrences = materialize(lines.select(*_LINE, "place")).rows
     firsts = occurrences.groupBy(*_LINE).agg(F.expr("min(place) AS first"), F.expr("count(*) AS times"))
     repeated = materialize(firsts.where("times > 1").drop("times")).rows
     removed = lookup_join(occurrences, repeated, _LINE, spread="place").where("place > first").select("place.*")
     if max_edits:
-        suspects = _suspects(lines.withColumn("size", F.length("line")).where(f"size >= {min_length}"), max_edits)
-        removed = removed.union(_near_repeats(suspects, max_edits, tile_lines).select("place.*"))
+        join = EditJoin(max_edits, Fraction(edit_share).limit_denominator(10**6), tile_lines)
+        for near in join.near_repeats(lines):
+            removed = removed.union(near.select("place.*"))
 
     by_document = materialize(removed.groupBy(*_DOCUMENT).agg(F.expr("collect_set(line_no) AS removed"))).rows
     kept = "transform(array_except(sequence(0, size(lines) - 1), removed), n -> lines[n])"
@@ -65,93 +66,3 @@ def dedup_lines(
         "bigint(coalesce(array_size(removed), 0)) AS n_removed",
     )
     return unpack(results, "text", "n_lines", "n_removed")
-
-
-def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Each distinct line that may share a segment with another, with its first ``place`` and its sketches."""
-    # Of two lines, the longer one's probes are enough to make them meet.
-    buckets = _substrings(lines, max_edits, [-max_edits]).groupBy("key")
-    meet = F.expr("any(indexed) AND min(line_hash) < max(line_hash) AS meet")
-    shared = materialize(buckets.agg(meet).where("meet").select("key")).rows
-    likely, _ = screen(_substrings(lines, max_edits, [-max_edits]), "key", shared)
-    first = F.expr("min(struct(doc, version, line_no)) AS place")
-    distinct = likely.groupBy("line_hash", "line", "size").agg(first)
-    return materialize(distinct.selectExpr("*", f"inline(array({_sketches('line')}))")).rows
-
-
-def _near_repeats(suspects: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
-    """The ``place`` of each suspect that is within ``max_edits`` of an earlier one, some more than once."""
-    entries = _substrings(suspects, max_edits, [-max_edits, max_edits])
-    counts = entries.groupBy("key").agg(F.expr("count_if(indexed) AS n_indexed"), F.expr("count(*) AS n_probes"))
-    shared = counts.where("n_indexed > 0 AND n_probes > 1").selectExpr(
-        "key", f"ceil(n_indexed / {tile_lines}) AS across", f"ceil(n_probes / {tile_lines}) AS tiles"
-    )
-    shared, totals = materialize(shared, crowds="count_if(tiles > 1)")
-    tiled = sparse_join(entries, shared, "key", spread="line_hash").withColumn("tile", F.pmod("line_hash", "tiles"))
-    settled = _with_earlier_match(tiled, tiled.where("indexed"), max_edits)
-    if not totals["crowds"]:
-        return settled
-    settled, crowds = materialize(settled).rows, materialize(tiled.where("tiles > 1").drop("tile")).rows
-    unsettled = materialize(crowds.join(settled, "place", "left_anti")).rows
-    return settled.union(_with_earlier_match(*_grid(unsettled, crowds.where("indexed"), tile_lines), max_edits))
-
-
-def _grid(probes: DataFrame, index: DataFrame, tile_lines: int) -> tuple[DataFrame, DataFrame]:
-    """Copy both sides so that each probe shares one ``tile`` with each indexed line of its key."""
-    heights = materialize(probes.groupBy("key").agg(F.expr(f"ceil(count(*) / {tile_lines}) AS down"))).rows
-
-    def copied(side: DataFrame, times: str, tile: str) -> DataFrame:
-        sized = lookup_join(side, heights, "key", spread="line_hash")
-        return sized.selectExpr("*", f"explode(sequence(0, {times} - 1)) AS copy").withColumn("tile", F.expr(tile))
-
-    return (
-        copied(probes, "across", "pmod(line_hash, down) * across + copy"),
-        copied(index, "down", "copy * across + pmod(line_hash, across)"),
-    )
-
-
-def _with_earlier_match(probes: DataFrame, index: DataFrame, max_edits: int) -> DataFrame:
-    """The ``place`` of each probe that is within ``max_edits`` of an earlier line of its key and tile."""
-    matches = F.expr(f"""
-        a.key = b.key AND a.tile = b.tile AND abs(a.size - b.size) <= {max_edits}
-        AND bit_count(a.pairs ^ b.pairs) <= {4 * max_edits} AND bit_count(a.triples ^ b.triples) <= {6 * max_edits}
-        AND b.place < a.place AND {within_edits("a.line", "b.line", max_edits)}""")
-    return probes.alias("a").join(index.alias("b"), matches, "left_semi").select("place")
-
-
-def _substrings(lines: DataFrame, max_edits: int, reach: list[int]) -> DataFrame:
-    """One row per ``key`` with which a line probes lines of its own size, and of sizes up to ``reach`` from it.
-
-    Of the untouched segments, one has no more edits before it than segments, nor after it. So segment
-    ``i`` from the nearer end of the line has moved by at most ``i``. A key is ``indexed`` if it is one
-    of the line's own segments.
-    """
-    steps = {step for end in reach for step in range(min(end, 0), max(end, 0) + 1)}
-    widths = ", ".join(_segment_width(f"size + {step}", max_edits) for step in sorted(steps))
-    probes = []
-    for segment in range(max_edits + 1):
-        after = max_edits - segment
-        start = f"{segment} * width" if segment <= after else f"size - {after + 1} * width"
-        for shift in range(-min(segment, after), min(segment, after) + 1):
-            key = f"xxhash64({segment}, {wide_slice('wide', f'greatest({start} + {shift}, 0)', 'width')})"
-            probes.append(f"named_struct('key', {key}, 'indexed', {shift} = 0 AND width = own_width)")
-    widened = lines.selectExpr("*", f"{widen('line')} AS wide", f"{_segment_width('size', max_edits)} AS own_width")
-    by_width = widened.selectExpr("*", f"explode(array_distinct(array({widths}))) AS width")
-    return by_width.selectExpr(*lines.columns, f"inline(array({', '.join(probes)}))")
-
-
-def _segment_width(size: str, max_edits: int) -> str:
-    """An even share of a line, rounded down to four significant bits so that long lines need fewer probes."""
-    share = f"int(({size}) DIV {max_edits + 1})"
-    return f"({share} & shiftleft(-1, greatest(int(log2({share} + 0.5D)) - 3, 0)))"
-
-
-def _sketches(line: str) -> str:
-    """The parities of a line's character ``pairs`` and ``triples`` in 64 classes. An edit flips at most 4 and 6."""
-    return f"""aggregate(
-        split({line}, ''), named_struct('pairs', 0L, 'triples', 0L, 'last', '', 'before', ''),
-        (s, next) -> named_struct(
-            'pairs', s.pairs ^ shiftleft(1L, hash(s.last, next) & 63),
-            'triples', s.triples ^ shiftleft(1L, hash(s.before, s.last, next) & 63),
-            'last', next, 'before', s.last),
-        s -> named_struct('pairs', s.pairs, 'triples', s.triples))"""

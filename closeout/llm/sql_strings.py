@@ -25,8 +25,14 @@ def narrow(wide: str) -> str:
     return f"substr(decode(concat(X'00000020', {wide}), 'UTF-32'), 2)"
 
 
-def within_edits(first: str, second: str, limit: int) -> str:
-    """Whether two strings are at most ``limit`` insertions, deletions or substitutions apart.
+def common_start(first: str, second: str) -> str:
+    """How many code points two strings start with in common."""
+    agree = f"same + step <= length({first}) AND left({first}, same + step) = left({second}, same + step)"
+    return _bisect(f"length({first})", agree)
+
+
+def within_edits(first: str, second: str, limit: int, budget: str | None = None) -> str:
+    """Whether two strings are at most ``limit`` insertions, deletions or substitutions apart, or a lower ``budget``.
 
     This is Myers' bit-parallel edit distance in Hyyrö's banded form ("A bit-vector algorithm for
     computing Levenshtein and Damerau edit distances", 2003). A column of the distance matrix is held as
@@ -42,9 +48,7 @@ def within_edits(first: str, second: str, limit: int) -> str:
         f"'width', length({second}), 'gap', length({first}) - length({second}))"
     )
     agree = f"{wide_slice('s.rows', f'same + {limit}', 'step')} = {wide_slice('s.columns', 'same', 'step')}"
-    common_start = f"""aggregate(
-        transform(sequence(int(log2(s.width + 1)), 0, -1), power -> shiftleft(1, power)), 0,
-        (same, step) -> IF(same + step < s.width AND {agree}, same + step, same))"""
+    skipped = _bisect("s.width", f"same + step < s.width AND {agree}")
 
     tests = (f"IF({wide_slice('s.rows', f'j + {bit}', 1)} = letter, {1 << bit}L, 0L)" for bit in range(2 * limit + 1))
     matches = let("letter", wide_slice("s.columns", "j", 1), " | ".join(tests))
@@ -55,7 +59,14 @@ def within_edits(first: str, second: str, limit: int) -> str:
         'down', shiftright(level, 1) & {rises} & {band}L,
         'score', c.score + 1 - int(shiftright(level, {limit} + s.gap) & 1))"""
     distance = f"""aggregate(
-        sequence({common_start}, s.width - 1),
+        sequence({skipped}, s.width - 1),
         named_struct('up', {band - rows_above}L, 'down', {rows_above}L, 'score', abs(s.gap)),
         (c, j) -> IF(c.score > {limit}, c, {let("level", level, next_column)})).score"""
-    return let("s", strings, f"abs(s.gap) <= {limit} AND (s.width = 0 OR {distance} <= {limit})")
+    most = budget or limit
+    return let("s", strings, f"abs(s.gap) <= {most} AND (s.width = 0 OR {distance} <= {most})")
+
+
+def _bisect(most: str, holds: str) -> str:
+    """The largest ``same + step``, up to ``most``, for which a condition ``holds``. It must hold for all below."""
+    steps = f"transform(sequence(int(log2({most} + 1)), 0, -1), power -> shiftleft(1, power))"
+    return f"aggregate({steps}, 0, (same, step) -> IF({holds}, same + step, same))"

@@ -5,7 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from closeout.llm import line_dedup
+from closeout.llm import edit_join
 from closeout.llm.line_dedup import dedup_lines
 from closeout.llm.sql_strings import within_edits
 from tests.llm.corpora import corpus, in_order, listed, table
@@ -28,12 +28,12 @@ def edited(random, line, edits):
     return line
 
 
-def brute_force(rows, max_edits, min_length):
+def brute_force(rows, max_edits, edit_share):
     seen = []
     for doc_id, text in sorted(rows):
         lines, kept = text.split("\n"), []
         for line in lines:
-            allowed = (max_edits * (min(len(line), len(other)) >= min_length) for other in seen)
+            allowed = (min(max_edits, int(edit_share * max(len(line), len(other)))) for other in seen)
             if not line.strip(" ") or not any(map(within, [line] * len(seen), seen, allowed)):
                 kept.append(line)
             seen += [line] if line.strip(" ") else []
@@ -50,30 +50,49 @@ def test_the_bit_parallel_distance_agrees_with_the_built_in_one(spark, limit):
     assert listed(judged.distinct(), "ours", "theirs") == [(False, False), (True, True)]
 
 
-@pytest.mark.parametrize("max_edits, tile_lines", [(2, 1_024), (3, 3)])
-def test_the_same_lines_go_as_by_comparing_all_pairs(spark, no_broadcasts, max_edits, tile_lines):
+@pytest.fixture
+def gridded(monkeypatch):
+    """For each pass, how many lines go on to meet all of a crowd, and the most tiles on both sides of one."""
+    grid, counts = edit_join._grid, []
+
+    def watched_grid(probes, index):
+        counts.append(tuple(probes.selectExpr("count(DISTINCT place)", "max(least(down, across))").first()))
+        return grid(probes, index)
+
+    monkeypatch.setattr(edit_join, "_grid", watched_grid)
+    return counts
+
+
+@pytest.mark.parametrize("max_edits, edit_share, tile_lines", [(2, 1, 1_024), (3, 0.125, 8)])
+def test_the_same_lines_go_as_by_comparing_all_pairs(spark, no_broadcasts, max_edits, edit_share, tile_lines):
     random = Random(max_edits)
-    # These lengths lie on both sides of places where the width of the segments changes.
-    bases = ["".join(random.choices(LETTERS, k=size)) for size in (0, 3, 8, 9, 20, 47, 48, 54, 63, 64, 96, 128) * 6]
+    # These lengths lie on both sides of places where the budget or the width of the segments changes.
+    sizes = 0, 1, 3, 7, 8, 16, 23, 47, 48, 54, 63, 64, 96, 128
+    bases = ["".join(random.choices(LETTERS, k=size)) for size in sizes * 5]
     lines = [edited(random, random.choice(bases), random.randrange(max_edits + 2)) for _ in range(400)]
     rows = [(doc_id, "\n".join(lines[doc_id::80])) for doc_id in range(80)]
-    cleaned = dedup_lines(corpus(spark, rows), max_edits=max_edits, min_length=8, tile_lines=tile_lines)
-    assert listed(cleaned, *COLUMNS) == in_order(brute_force(rows, max_edits, 8))
+    cleaned = dedup_lines(corpus(spark, rows), max_edits=max_edits, edit_share=edit_share, tile_lines=tile_lines)
+    assert listed(cleaned, *COLUMNS) == in_order(brute_force(rows, max_edits, edit_share))
 
 
-def test_few_lines_of_a_crowd_of_near_copies_meet_more_than_one_tile(spark, monkeypatch):
+def test_few_lines_of_a_crowd_of_near_copies_meet_more_than_one_tile(spark, gridded):
     # Made-up footers that differ from each other in at most two letters.
     rows = [(n, f"all rights reserved, see page {chr(0x400 + n % 50)}{chr(0x400 + n // 50)}") for n in range(2_500)]
-    grid, unsettled = line_dedup._grid, []
-
-    def watched_grid(probes, *others):
-        unsettled.append(probes.select("place").distinct().count())
-        return grid(probes, *others)
-
-    monkeypatch.setattr(line_dedup, "_grid", watched_grid)
     cleaned = dedup_lines(corpus(spark, rows), tile_lines=100)
     assert listed(cleaned.where("n_removed = 0"), "doc_id", "text") == rows[:1]
-    assert unsettled == [25]
+    assert gridded == [(25, 1)]
+
+
+def test_crowds_that_share_only_a_template_are_split_and_lose_no_match(spark, gridded):
+    random = Random(6)
+    # Made-up lines with a common opening, and with a common middle.
+    templates = "posted in the weekly newsletter: {}{}", "{} was sent on to {}"
+    fields = (["".join(random.choices("abcdefghé𠀀", k=random.randint(6, 7))) for _ in "ab"] for _ in range(400))
+    lines = [random.choice(templates).format(*pair) for pair in fields]
+    lines += [edited(random, line, random.randrange(1, 4)) for line in lines[:150]]
+    rows = list(enumerate(random.sample(lines, len(lines))))
+    assert listed(dedup_lines(corpus(spark, rows), tile_lines=24), *COLUMNS) == in_order(brute_force(rows, 2, 0.1))
+    assert len(gridded) > 1 and all(not lines or tiles <= edit_join.FEW_TILES for lines, tiles in gridded)
 
 
 def test_odd_rows_and_very_long_lines(spark):
