@@ -2,8 +2,10 @@
 
 Each window of a benchmark item is a set of short shingles, ordered by how rare they are in the corpus.
 A text that contains the window contains all of them, so the prefix that it must share is the rarest
-one alone. Occurrences of prefixes are joined to their windows, bounded by length and position, and
-verified word for word. No table of the benchmark is broadcast unchecked, so it may have any size.
+one alone. An occurrence of a prefix is joined to the few places that it can have in a window, which are
+bounded by length and position. The words that such a window would cover are then looked up exactly, so
+the work does not grow with the number of windows that share a prefix. No table of the benchmark is
+broadcast unchecked, so it may have any size.
 """
 
 import numpy as np
@@ -38,7 +40,8 @@ def find_contamination(
 
     Texts of any length are searched whole, and a null text has no words. Each row is judged by its
     own text, whether its id is null or repeated. Repeated items count once; an item without an id
-    causes hits but is not listed. An empty benchmark hits nothing. Other columns are ignored.
+    causes hits but is not listed. An empty benchmark hits nothing, and an empty corpus gives no rows.
+    Other columns are ignored.
     """
     width = min(SHINGLE_WORDS, window_words)
     windows, totals = materialize(
@@ -49,13 +52,13 @@ def find_contamination(
     scanned = _scan(texts, _sieve(prefixes), widths, window_words)
     scanned = materialize(scanned.withColumn("row_id", F.monotonically_increasing_id())).rows
 
-    candidates = many_to_many_join(scanned.selectExpr("row_id", "n_words", "inline(probes)"), prefixes, "token")
-    bounded = candidates.withColumn("start", F.expr("place - offset")).where("start BETWEEN 0 AND n_words - length")
-    verified = bounded.where("array_join(slice(split(context, ' '), lead - offset + 1, length), ' ') = passage")
-    occurrences = materialize(verified.select("row_id", "passage", "start", "length")).rows
+    verified = lookup_join(_candidates(scanned, prefixes), prefixes, ["passage", "offset"], spread="row_id, start")
+    hit = "struct(start, start + length AS end) AS hit"
+    occurrences = materialize(verified.selectExpr("row_id", "passage", hit)).rows
     owners = windows.select("passage", "item_id").distinct()
-    per_row = many_to_many_join(occurrences, owners, "passage").groupBy("row_id").agg(
-        F.expr("sort_array(collect_set(struct(start, start + length AS end))) AS hits"),
+    items = many_to_many_join(occurrences.select("row_id", "passage").distinct(), owners, "passage")
+    per_row = occurrences.unionByName(items, allowMissingColumns=True).groupBy("row_id").agg(
+        F.expr("sort_array(collect_set(hit)) AS hits"),
         F.expr("sort_array(collect_set(item_id)) AS item_ids"),
     )
     judged = scanned.drop("probes").join(per_row, "row_id", "left")
@@ -134,6 +137,20 @@ def _scan(texts: DataFrame, sieve: Broadcast, widths: list[int], window_words: i
     return map_texts(texts, probe, f"doc_id long, n_words long, probes array<{probe_type}>")
 
 
+def _candidates(scanned: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The ``passage`` of each window that a probe may be the prefix of: one per offset and length, at most."""
+    shapes = prefixes.groupBy("token").agg(F.expr("collect_set(struct(offset, length)) AS shapes"))
+    probes = scanned.selectExpr("row_id", "n_words", "inline(probes)")
+    return (
+        lookup_join(probes, materialize(shapes).rows, "token", spread="row_id, place")
+        .selectExpr("row_id", "n_words", "place", "lead", "split(context, ' ') AS words", "shapes")
+        .selectExpr("*", "inline(shapes)")
+        .withColumn("start", F.expr("place - offset"))
+        .where("start BETWEEN 0 AND n_words - length")
+        .selectExpr("row_id", "start", "offset", "array_join(slice(words, lead - offset + 1, length), ' ') AS passage")
+    )
+
+
 def _sieve(tokens: DataFrame) -> Broadcast:
     """A bitmap of bounded size in which every ``token`` has set two bits of one word."""
     size = min(max(1 << tokens.count().bit_length(), MIN_SIEVE_WORDS), MAX_SIEVE_WORDS)

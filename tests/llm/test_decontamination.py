@@ -2,6 +2,7 @@
 
 from random import Random
 
+from closeout.llm import decontamination
 from closeout.llm.decontamination import drop_contaminated, find_contamination
 from closeout.llm.words import BETWEEN_PUNCTUATION
 from tests.llm.corpora import corpus, in_order, listed, random_words, table, words_of
@@ -64,6 +65,22 @@ def test_the_share_is_inclusive_and_windows_do_not_span_documents(spark):
     assert listed(found, "doc_id", "n_hit", "contaminated") == expected
 
 
+def test_candidates_do_not_grow_with_the_windows_that_share_a_prefix(spark, monkeypatch):
+    random, find, counts = Random(5), decontamination._candidates, []
+    # Two words make only eight shingles, so each is the prefix of hundreds of windows.
+    rows = [(1, " ".join(random_words(random, 5_000, vocabulary=2)))]
+    items = [(n, " ".join(random_words(random, 60, vocabulary=2))) for n in range(50)]
+
+    def counted(*tables):
+        counts.append(find(*tables).count())
+        return find(*tables)
+
+    monkeypatch.setattr(decontamination, "_candidates", counted)
+    found = find_contamination(corpus(spark, rows), benchmark(spark, items))
+    assert listed(found, *COLUMNS) == list(brute_force(rows, items))
+    assert counts[0] <= 11 * 5_000
+
+
 def test_empty_tables(spark):
     unchallenged = find_contamination(corpus(spark, [(1, "a b")]), benchmark(spark, []))
     assert listed(unchallenged, *COLUMNS) == [(1, 2, 0, [], False)]
