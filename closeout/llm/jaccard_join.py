@@ -2,9 +2,10 @@
 
 Each distinct set that can have a partner is a leaf of one tree over the corpus, next to sets like it.
 A node holds the OR of the token bitmaps below it and the range of their sizes. The tree is cut into
-subtrees that fit a task. Their roots would need bitmaps as wide as the corpus, so Spark holds those
-as rows, one per rare shingle, and pairs them by an equi-join. Each pair that is left is then
-traversed in a task, which prunes node pairs by their largest possible overlap (``signature_tree``).
+subtrees that fit a task. A whole subtree's bitmap would be full, so Spark holds its root as rows: one
+node per rare shingle, over the leaves that have it. Leaves meet those nodes in an equi-join, and a set
+is sent to another subtree only if its largest possible overlap with one of them is enough. Each pair
+of subtrees is then traversed in a task, which prunes node pairs in the same way (``signature_tree``).
 
 Links never become rows: a task returns one row per set, with a count and one set it is connected to.
 A group of near copies can fill many subtrees. Those first meet only their neighbours, which ties the
@@ -21,10 +22,10 @@ from pyspark.sql import functions as F
 
 from closeout.llm.batches import from_blobs, map_texts
 from closeout.llm.rows import join_by_id, pack, row_hash, texts_of, unpack
-from closeout.llm.shingle_sets import ShingleSets, rare_prefixes
+from closeout.llm.shingle_sets import SIGNATURE_WORDS, ShingleSets, rare_prefixes
 from closeout.llm.signature_tree import similar_pairs
 from closeout.operators.graph import connected_components
-from closeout.operators.joins import lookup_join
+from closeout.operators.joins import lookup_join, sparse_join
 from closeout.operators.numbering import with_total_before
 from closeout.sources.scratch import Stored, materialize
 
@@ -34,6 +35,9 @@ SUBTREE_LEAVES = 1024
 # Up to this many subtrees that hold one rare shingle all meet at once, which is cheaper than two passes.
 FEW_SUBTREES = 8
 
+# A leaf meets the nodes of a rank that are offered to its own subtree, or to one of these two audiences.
+_EVERYONE, _COMMONEST = -1, -2
+
 
 def jaccard_classes(
     documents: DataFrame,
@@ -53,7 +57,7 @@ def jaccard_classes(
 
     Texts of any length count whole. A null or wordless text links with nothing, and so does a row
     without an id, whose component is null. Repeated rows link with each other. Different texts under
-    one id share a component and a count of links. Other columns are ignored.
+    one id share a component and a count of links. Other columns are ignored, and an empty table has no classes.
     """
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("The threshold must be in (0, 1], and a shingle needs at least one word")
@@ -66,14 +70,14 @@ def jaccard_classes(
     sets = members.where("doc_id = set_id AND digest IS NOT NULL").distinct()
     prefixes = rare_prefixes(originals, sets, totals["shingles"] or 0, shingle_words, ratio)
     leaves = materialize(prefixes.join(sets, "doc_id")).rows
-    paired, totals = _pair_subtrees(leaves, subtree_shingles, exhaustive=count_links)
+    paired, totals = _pair_subtrees(leaves, subtree_shingles, ratio, exhaustive=count_links)
     classes = _follow(members, materialize(_traverse(texts, paired, shingle_words, ratio)).rows)
     if totals["unfinished"]:
         classes = materialize(classes.drop("links")).rows
         known = classes.selectExpr("doc_id", "digest", "set_id").distinct()
         rest = paired.where("unfinished").drop("set_id").join(known, ["doc_id", "digest"]).select(leaves.columns)
         by_component = rest.withColumn("anchor", F.struct("set_id", "anchor"))
-        paired, totals = _pair_subtrees(by_component, subtree_shingles, exhaustive=True)
+        paired, totals = _pair_subtrees(by_component, subtree_shingles, ratio, exhaustive=True)
         if totals["leaves"]:
             classes = _follow(classes, materialize(_traverse(texts, paired, shingle_words, ratio)).rows)
 
@@ -115,45 +119,63 @@ def _equal_sets(texts: DataFrame, width: int) -> Stored:
     )
 
 
-def _pair_subtrees(leaves: DataFrame, subtree_shingles: int, exhaustive: bool) -> Stored:
+def _pair_subtrees(leaves: DataFrame, subtree_shingles: int, threshold: Fraction, exhaustive: bool) -> Stored:
     """Give each leaf its ``place``, its ``subtree``, and as ``partners`` the subtrees that it has to meet.
 
-    Those hold one of its rare shingles under another ``set_id``. Unless the pass is ``exhaustive``, only
-    the two nearest of many such subtrees are taken, and the leaf is ``unfinished``.
+    Those hold one of its rare shingles under another ``set_id``, in a node that it may match. Unless the pass
+    is ``exhaustive``, only the two nearest of many such subtrees are tried, and the leaf is ``unfinished``.
     """
     weight = f"greatest(n_shingles, {subtree_shingles // SUBTREE_LEAVES})"
     placed = with_total_before(leaves, "place", weight, "anchor", "n_shingles", "digest")
     placed = placed.withColumn("subtree", F.expr(f"place DIV {subtree_shingles}"))
-    bits = placed.selectExpr("place", "subtree", "set_id", "explode(prefix) AS rank")
-    roots = bits.groupBy("rank", "subtree").agg(F.expr("min(set_id) AS lowest"), F.expr("max(set_id) AS highest"))
-    pairs = _unsettled_pairs(roots) if exhaustive else _near_pairs(roots)
-    partners = bits.join(pairs, ["rank", "subtree"]).groupBy("place").agg(
-        F.expr("collect_set(IF(lowest = set_id AND highest = set_id, NULL, other)) AS partners"),
-        F.expr("any(unfinished) AS unfinished"),
+    ranked = placed.selectExpr("*", "explode(prefix) AS rank")
+    ranked = sparse_join(ranked, _crowded_ranks(ranked), "rank", "left", spread="place")
+    bitmap = ", ".join(f"bit_or(signature[{word}])" for word in range(SIGNATURE_WORDS))
+    nodes = ranked.groupBy("rank", "commonest", F.expr("subtree AS other")).agg(
+        F.expr("IF(min(set_id) = max(set_id), min(set_id), NULL) AS only_set"),
+        F.expr("min(n_shingles) AS smallest"),
+        F.expr("max(n_shared) AS largest"),
+        F.expr(f"array({bitmap}) AS bitmap"),
+    )
+    asking, offered = _meet_all(ranked, nodes) if exhaustive else _meet_neighbours(ranked, nodes)
+    is_partner = f"NOT only_set <=> set_id AND {_may_match(threshold)}"
+    partners = asking.join(offered.drop("commonest"), ["rank", "audience"]).groupBy("place").agg(
+        F.expr(f"collect_set(IF({is_partner}, other, NULL)) AS partners"), F.expr("any(audience >= 0) AS unfinished")
     )
-    paired = placed.join(partners.where("size(partners) > 0"), "place")
+    paired = placed.join(partners.where("size(partners) > 0 OR unfinished"), "place")
     return materialize(paired, leaves="count(*)", unfinished="count_if(unfinished)")
 
 
-def _near_pairs(roots: DataFrame) -> DataFrame:
-    """Each subtree that holds a rank with each ``other`` one, or, if there are many, with its two neighbours."""
+def _crowded_ranks(ranked: DataFrame) -> DataFrame:
+    """The ranks that many subtrees hold, each with the set id that is ``commonest`` among those."""
+    held = ranked.groupBy("rank", "subtree").agg(F.expr("min(set_id) AS set_id")).groupBy("rank", "set_id").count()
+    ranks = held.groupBy("rank").agg(F.expr("sum(count) AS subtrees"), F.expr("max_by(set_id, count) AS commonest"))
+    return materialize(ranks.where(f"subtrees > {FEW_SUBTREES}").drop("subtrees")).rows
+
+
+def _meet_neighbours(leaves: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with an ``audience``: a node of a crowded rank meets only its own subtree and the two next to it."""
+    order = "OVER (PARTITION BY rank ORDER BY other)"
+    near = f"array(lag(other) {order}, other, lead(other) {order}) AS near"
+    of_crowds = nodes.dropna(subset="commonest").selectExpr("*", near)
+    of_crowds = of_crowds.selectExpr(*nodes.columns, "explode(near) AS audience")
+    offered = of_crowds.union(nodes.where("commonest IS NULL").selectExpr("*", f"{_EVERYONE}L"))
+    return leaves.selectExpr("*", f"IF(commonest IS NULL, {_EVERYONE}, subtree) AS audience"), offered
 
-    def around(reach: int) -> str:
-        frame = f"PARTITION BY rank ORDER BY subtree ROWS BETWEEN {reach} PRECEDING AND {reach} FOLLOWING"
-        return f"collect_list(struct(subtree AS other, lowest, highest)) OVER ({frame})"
 
-    marked = roots.selectExpr("*", f"count(*) OVER (PARTITION BY rank) > {FEW_SUBTREES} AS unfinished")
-    listed = marked.selectExpr("*", f"IF(unfinished, {around(1)}, {around(FEW_SUBTREES)}) AS others")
-    return listed.selectExpr("rank", "subtree", "unfinished", "inline(others)")
+def _meet_all(leaves: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with an ``audience``: all meet, but for leaves and nodes that have only their rank's commonest set."""
+    audiences = f"IF(only_set <=> commonest OR commonest IS NULL, array({_EVERYONE}), array({_EVERYONE}, {_COMMONEST}))"
+    asking = leaves.selectExpr("*", f"IF(set_id = commonest, {_COMMONEST}, {_EVERYONE}) AS audience")
+    return asking, nodes.selectExpr("*", f"explode({audiences}) AS audience")
 
 
-def _unsettled_pairs(roots: DataFrame) -> DataFrame:
-    """Each subtree that holds a rank with each ``other`` one, unless both hold it only under its commonest set id."""
-    commonest = "mode(IF(lowest = highest, lowest, NULL), true) OVER (PARTITION BY rank)"
-    marked = roots.selectExpr("*", f"lowest = highest AND lowest = {commonest} AS settled")
-    met_by = "explode(IF(settled, array(false), array(false, true))) AS settled"
-    others = marked.selectExpr("rank", "subtree AS other", "lowest", "highest", met_by)
-    return marked.selectExpr("rank", "subtree", "settled", "false AS unfinished").join(others, ["rank", "settled"])
+def _may_match(threshold: Fraction) -> str:
+    """Whether a leaf can reach the threshold with a set of a node. Each bit that the node lacks is a shingle lost."""
+    lost = " + ".join(f"bit_count(signature[{word}] & ~bitmap[{word}])" for word in range(SIGNATURE_WORDS))
+    overlap, (part, whole) = f"least(n_shared - ({lost}), largest)", threshold.as_integer_ratio()
+    of_leaf = f"{overlap} * {whole} >= n_shingles * {part}"
+    return f"{of_leaf} AND {overlap} * {whole + part} >= (n_shingles + smallest) * {part}"
 
 
 def _traverse(texts: DataFrame, leaves: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -169,10 +191,14 @@ def _traverse(texts: DataFrame, leaves: DataFrame, width: int, threshold: Fracti
         ids, copies, subtree = (pair[name].to_numpy() for name in ("set_id", "copies", "subtree"))
         sizes = pc.binary_length(pair["tokens"]).to_numpy().astype(np.int64) // 8
         split = int(np.searchsorted(subtree, subtree[-1])) or None
-        a, b = similar_pairs(from_blobs(pair["tokens"], np.uint64), sizes, split, threshold)
+        # Of two subtrees, one may have sent nothing. The other then has nothing to meet here.
+        is_alone = split is None and pair["low"][0] != pair["high"][0]
+        tokens = from_blobs(pair["tokens"], np.uint64)
+        a, b = np.empty((2, 0), int) if is_alone else similar_pairs(tokens, sizes, split, threshold)
         links = (np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))).astype(np.int64)
         return pa.table({"set_id": ids, "root": ids[_roots(len(ids), a, b)], "links": links}).filter(links > 0)
 
+    leaves = leaves.where("size(partners) > 0")
     leaves = leaves.select("doc_id", "digest", "set_id", "copies", "place", "subtree", "partners")
     fetched = join_by_id(texts, leaves).withColumn("content", F.xxhash64("text")).dropDuplicates(["place", "content"])
     schema = "set_id long, copies long, place long, subtree long, partners array<long>, tokens binary, is_leaf boolean"

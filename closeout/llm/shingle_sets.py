@@ -22,6 +22,8 @@ SHINGLES_PER_BUCKET = 2**20
 SAMPLE_FRACTION = 0.01
 MIN_FREQUENT_IN_SAMPLE = 10
 MAX_FREQUENT = 2**20
+# A signature has this many 64-bit words. It tells sets of up to some hundred shared shingles apart.
+SIGNATURE_WORDS = 8
 
 # A shingle is counted in a 32-bit cell of its bucket. Its rank, from the highest bits down, is 8 bits
 # for the logarithm of the count, 23 for the bucket and 32 for the cell. Shingles that share a cell
@@ -66,11 +68,12 @@ class ShingleSets(NamedTuple):
 def rare_prefixes(
     texts: DataFrame, sizes: DataFrame, total_shingles: int, width: int, threshold: Fraction
 ) -> DataFrame:
-    """``(doc_id, prefix, anchor)`` for each document that shares enough shingles to have a partner.
+    """``(doc_id, prefix, anchor, n_shared, signature)`` for each document that shares enough to have a partner.
 
     With all shingles ranked from rare to frequent, two sets that reach the threshold have a rank in
     common among the first ``size - ceil(threshold * size) + 1`` of each. ``prefix`` lists those
     ranks, less the ones that occur only once. ``anchor`` is a value that similar sets tend to agree in.
+    Each of the ``n_shared`` shingles that occur more than once sets one bit of the ``signature``.
 
     Shingles are shuffled once, to be counted. The shared ones are shuffled once more, to meet their
     document's row of ``sizes`` (``doc_id``, ``n_shingles``).
@@ -105,18 +108,27 @@ def rare_prefixes(
     ranked = map_texts(texts, post, _DEALT).groupBy("bucket").applyInArrow(rank_shared, _DEALT)
     needed = sizes.select("doc_id", "n_shingles").mapInArrow(post_needed, _DEALT)
     both = ranked.groupBy("bucket").cogroup(needed.groupBy("bucket"))
-    return both.applyInArrow(_cut_prefixes, "doc_id long, prefix array<long>, anchor long")
+    schema = "doc_id long, prefix array<long>, anchor long, n_shared long, signature array<long>"
+    return both.applyInArrow(_cut_prefixes, schema)
 
 
 def _cut_prefixes(ranked: pa.Table, needed: pa.Table) -> pa.Table:
     """Leave out each document's most frequent shingles: one fewer than a partner would have to share."""
     (ids, ranks), (all_ids, overlaps) = (_in_order(*_gather(side, np.int64)) for side in (ranked, needed))
     offsets = run_offsets(ids)
-    firsts = offsets[:-1]
-    lengths = np.maximum(np.diff(offsets) - overlaps[np.searchsorted(all_ids, ids[firsts])] + 1, 0)
-    prefixes = lists(offsets_of(lengths), ranks[np.repeat(firsts, lengths) + places_in_runs(lengths)])
-    anchors = np.minimum.reduceat(scramble(ranks.view(np.uint64)).view(np.int64), firsts)
-    return pa.table({"doc_id": ids[firsts], "prefix": prefixes, "anchor": anchors}).filter(lengths > 0)
+    firsts, n_shared, hashes = offsets[:-1], np.diff(offsets), scramble(ranks.view(np.uint64)).view(np.int64)
+    lengths = np.maximum(n_shared - overlaps[np.searchsorted(all_ids, ids[firsts])] + 1, 0)
+    words = SIGNATURE_WORDS * np.arange(len(offsets))
+    signatures = np.zeros(words[-1], np.int64)
+    np.bitwise_or.at(signatures, np.repeat(words[:-1], n_shared) + (hashes >> 6) % SIGNATURE_WORDS, 1 << (hashes & 63))
+    documents = {
+        "doc_id": ids[firsts],
+        "prefix": lists(offsets_of(lengths), ranks[np.repeat(firsts, lengths) + places_in_runs(lengths)]),
+        "anchor": np.minimum.reduceat(hashes, firsts),
+        "n_shared": n_shared,
+        "signature": lists(words, signatures),
+    }
+    return pa.table(documents).filter(lengths > 0)
 
 
 def _frequent_shingles(texts: DataFrame, total_shingles: int, width: int) -> np.ndarray:

@@ -70,6 +70,23 @@ def test_subtrees_that_first_meet_only_their_neighbours_lose_no_link(spark, monk
     assert listed(found, *COLUMNS[:3]) == in_order(row[:3] for row in brute_force(families(), 5, Fraction(4, 5)))
 
 
+def test_texts_made_of_stock_sentences_rarely_travel_to_other_subtrees(spark, monkeypatch):
+    random, traverse, copies = Random(3), jaccard_join._traverse, []
+    sentences = [" ".join(random_words(random, 12)) for _ in range(30)]
+    texts = [random.sample(sentences, 8) for _ in range(800)]
+    rows = list(enumerate(map(" ".join, texts + [[*text, "more"] for text in texts[:20]])))
+
+    def counted(texts, leaves, *options):
+        copies.append(leaves.selectExpr("sum(size(partners))", "count(DISTINCT subtree)").first())
+        return traverse(texts, leaves, *options)
+
+    monkeypatch.setattr(jaccard_join, "_traverse", counted)
+    found = jaccard_classes(corpus(spark, rows), subtree_shingles=5_000)
+    assert listed(found, *COLUMNS) == brute_force(rows, 5, Fraction(4, 5))
+    ((sent, subtrees),) = copies
+    assert subtrees > 10 and sent < 1.5 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark):
     words = random_words(Random(2), 14)
     # Eight of ten shingles are exactly the threshold; seven of ten are not, nor six of eight.
