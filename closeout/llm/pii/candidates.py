@@ -15,6 +15,25 @@ from closeout.llm.sql_strings import let
 CONTEXT_BEFORE = 32
 CONTEXT_AFTER = 12
 
+# Words that announce personal data of each kind, in English, German, French and Spanish.
+PASSWORD_CUES = [
+    "password", "passwd", "pwd", "passphrase", "passcode", "passwort", "kennwort", "mot de passe", "contraseña",
+]
+KEY_CUES = ["secret", "token", "key", "apikey", "bearer", "authorization", "credential", "schlüssel", "clé", "clave"]
+CUES = {
+    "email": ["email", "mail", "contact", "write", "courriel", "correo"],
+    "ip": ["ip", "host", "client", "login", "server"],
+    "card": ["card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"],
+    "phone": ["phone", "telephone", "tel", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono"],
+    "national_id": ["ssn", "social security", "tax id", "passport"],
+    "iban": ["iban", "account", "bank", "konto", "compte", "cuenta"],
+    "birth_date": ["born", "birth", "birthday", "dob", "geboren", "geburtsdatum", "naissance", "nacimiento"],
+    "secret": PASSWORD_CUES + KEY_CUES,
+}
+# Words that announce, and units that follow, numbers and codes that are not personal.
+HARMLESS_CUES = ["order", "invoice", "version", "isbn", "ref", "total", "commit", "sha", "checksum", "published", "sku"]
+UNITS = ["usd", "eur", "km", "kg", "ms", "bytes", "items", "views"]
+
 
 class Generator(NamedTuple):
     """Proposes the leftmost matches of ``pattern`` that do not overlap, in texts for which ``worthwhile`` holds.
@@ -44,6 +63,32 @@ _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | AT | @ )", r"(?: ?[\[(]dot[\])] ?| dot |
 _SPELLS_ADDRESS = " OR ".join(
     f"contains(text, {text(sign)})" for sign in ("at]", "at)", "dot]", "dot)", " dot ", " DOT ", " @ ")
 )
+_ANY_LOCAL = r"[\p{L}\p{M}\p{N}._%+-]"
+_ANY_LABEL = r"[\p{L}\p{M}\p{N}-]++"
+_ANY_ADDRESS = rf"(?<!{_ANY_LOCAL}'?){_ANY_LOCAL}++(?:'{_ANY_LOCAL}++)*+@{_ANY_LABEL}(?:\.{_ANY_LABEL})++"
+
+_DAY = r"[0-9]{1,2}+(?:st|nd|rd|th|er|\.)?"
+_WRITTEN_DATE = (
+    rf"(?<![\p{{L}}\p{{N}}])(?:{_DAY}(?: of| de)?[ -]\p{{L}}{{3,10}}+\.?|\p{{Lu}}\p{{L}}{{2,9}}+\.? {_DAY})"
+    r",?(?: de)?[ -](?:19|20)[0-9]{2}\b"
+)
+
+# A token is taken with all its dots and base64 signs, so that no part of it is left readable.
+_SIGN = r"[\w+/-]"
+_TOKEN = (
+    rf"{_SIGN}(?<!{_SIGN}.)(?=(?:\.?{_SIGN}){{11}})(?<!{_SIGN}\..)(?=(?:\.?[A-Za-z_+/-])*+\.?[0-9])"
+    rf"{_SIGN}*+(?:\.{_SIGN}++)*+={{0,2}}"
+)
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,64}:)[^\s/@]++(?:@[^\s/@]++(?=@))*+(?=@)"
+_QUOTE = """["']"""
+_IS_SET_TO = f"{_QUOTE}?(?: ?[:=] {{0,2}}| is:? | was )"
+_NAMED = rf"(?iu:{'|'.join(CUES['secret'])}){_IS_SET_TO}"
+_NAMES_CREDENTIAL = _like("text", rf"(?:[:=]|s )(?<={_NAMED})")
+_UNSPACED = r"(?:[^\s.,;]|[.,;](?=\S))++"
+_CREDENTIAL = (
+    rf"""(?<=[:= "'])(?<={_NAMED}{_QUOTE}?)(?:(?<=")[^"\n]++|(?<=')[^'\n]++"""
+    rf"|(?!{_QUOTE})(?:(?<=(?i:phrase){_IS_SET_TO}){_UNSPACED}(?: {_UNSPACED})*+|{_UNSPACED}))"
+)
 
 GENERATORS = [
     Generator("email", "contains(text, '@')", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++", "true"),
@@ -57,25 +102,14 @@ GENERATORS = [
     Generator("national_id", "has_digit", r"[0-9](?<![\w-].)[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![\w-])"),
     Generator("iban", "has_digit", r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?\b"),
     Generator("birth_date", "has_digit", r"[0-9](?<![\w./-].)[0-9]{0,3}+[./-][0-9]{1,2}+[./-][0-9]{2,4}+\b(?!\.[0-9])"),
-    Generator("secret", "has_digit", r"[\w-](?<![\w-].)(?=[A-Za-z_-]*+[0-9])[\w-]{11,}+"),
+    Generator("secret", "has_digit", _TOKEN),
+    Generator("secret", _NAMES_CREDENTIAL, _CREDENTIAL),
+    Generator("secret", "contains(text, '@') AND contains(text, '://')", _URL_PASSWORD),
+    Generator("email", "contains(text, '@')", _ANY_ADDRESS),
+    Generator("birth_date", "has_digit AND (contains(text, '19') OR contains(text, '20'))", _WRITTEN_DATE),
 ]
 KINDS = list(dict.fromkeys(generator.kind for generator in GENERATORS))
 
-# Words that announce personal data of each kind, in English, German, French and Spanish.
-CUES = {
-    "email": ["email", "mail", "contact", "write", "courriel", "correo"],
-    "ip": ["ip", "host", "client", "login", "server"],
-    "card": ["card", "visa", "mastercard", "amex", "karte", "carte", "tarjeta"],
-    "phone": ["phone", "tel", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono"],
-    "national_id": ["ssn", "social security", "tax id", "passport"],
-    "iban": ["iban", "account", "bank", "konto", "compte", "cuenta"],
-    "birth_date": ["born", "birth", "birthday", "dob", "geboren", "naissance", "nacimiento"],
-    "secret": ["password", "passwd", "secret", "token", "key", "bearer", "passwort", "contraseña"],
-}
-# Words that announce, and units that follow, numbers and codes that are not personal.
-HARMLESS_CUES = ["order", "invoice", "version", "isbn", "ref", "total", "commit", "sha", "checksum", "published", "sku"]
-UNITS = ["usd", "eur", "km", "kg", "ms", "bytes", "items", "views"]
-
 
 def _announced_by(words: list[str]) -> str:
     return _like("lower(before)", rf"(?<!\p{{L}})(?:{'|'.join(words)})(?!\p{{L}})[^0-9]*$")
@@ -109,14 +143,19 @@ FEATURES = {
     "has_word": _like("value", "[g-z][a-z]{4}"),
     "checks_out": f"(kind = 'card' AND passes_luhn) OR (kind = 'iban' AND {iban_remainder('value')} = 1)",
     "usual_shape": f"""CASE kind
-        WHEN 'email' THEN {_like("value", r"(?i)[\[(]at|\b(?:com|org|net|edu|gov|de|fr|es|uk|io)$")}
+        WHEN 'email' THEN {_like("value", r"(?i)\S@|[\[(]at|\b(?:com|org|net|edu|gov|de|fr|es|uk|io)$")}
         WHEN 'ip' THEN {_like("value", "^(?=.*::|(?:[^:]*+:){7})[0-9A-Fa-f]{4}:")}
         WHEN 'card' THEN {_like("value", "^[3-6]")}
         WHEN 'phone' THEN {_like("value", r"^(?:\(?[2-9]\d\d(?:\) ?|[.-])\d{3}[.-]\d{4}|0\d(?:[ .]\d\d){4})$")}
         WHEN 'national_id' THEN {_like("value", r"^[0-8]\d\d-\d\d-\d{4}$")}
-        WHEN 'secret' THEN {_like("value", "^(?:AKIA|ASIA|AIza|gh[pousr]_|[sp]k[_-]|xox[abp]-)")}
+        WHEN 'secret' THEN {_like("value", r"^[sp]k[_-]|\b(?:AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abp]-|eyJ)")}
         ELSE false END""",
     "announced": f"CASE kind {' '.join(f'WHEN {text(kind)} THEN {_announced_by(CUES[kind])}' for kind in KINDS)} END",
+    "is_password": f"""{_like("lower(before)", f"(?:{'|'.join(PASSWORD_CUES)}){_IS_SET_TO}{_QUOTE}?$")}
+        OR (endswith(before, ':') AND startswith(after, '@'))""",
+    "is_assigned": _like("before", f"[:=] *{_QUOTE}?$"),
+    "is_plain_word": _like("value", r"^\p{L}\p{Ll}*+[!?]?$"),
+    "is_placeholder": _like("value", r"^(?:<.*>|\$?\{.*\}|\$[A-Z_]++|[*•]++|(?i:null|none|true|false))$"),
     "announced_harmless": _announced_by(HARMLESS_CUES),
     "has_unit": _like("lower(after)", rf"^ ?(?:%|(?:{'|'.join(UNITS)})\b)"),
     "in_longer_number": f"{_like('before', '[0-9][ .,:/-]?$')} OR {_like('after', '^[ .,:/-]?[0-9]')}",

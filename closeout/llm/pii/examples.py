@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.functions.sql_text import text
-from closeout.llm.pii.candidates import CUES, HARMLESS_CUES, UNITS, iban_remainder, luhn_sum
+from closeout.llm.pii.candidates import CUES, HARMLESS_CUES, KEY_CUES, PASSWORD_CUES, UNITS, iban_remainder, luhn_sum
 from closeout.sources.literals import literal_rows
 
 # In a format, each of these signs stands for one random character of its alphabet.
@@ -24,21 +24,40 @@ ALPHABETS = {
 }
 # Formats that are personal wherever they stand. "!" is a Luhn digit, and "??" the check digits of an IBAN.
 TELLING = {
-    "email": ["~~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~(at)~~~~~~.de", "~~~~## at ~~~~~ dot org", "~~~~ @ ~~~~~.net"],
+    "email": [
+        "~~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~(at)~~~~~~.de", "~~~~## at ~~~~~ dot org", "~~~~ @ ~~~~~.net",
+        "~~é~.~~~ñ~@~~~~~.~~", "~~~@~ü~~~.~~~", "~'~~~~~@~~~~~~~.com",
+    ],
     "ip": ["2&&&:&&&:&&&&:&&:&&&&:&&&&:&&&:&&&&", "2&&&:&&&::&&&&:&&", "fe80::&&&&:&&&&:&&&:&&&&", "2&&&:&&&::#"],
-    "card": ["37## ###### ####!", "34############!", "4###.####.####.###!", "5### #### #### ###!", "4###########!"],
+    "card": [
+        "37## ###### ####!", "34############!", "4###.####.####.###!", "5### #### #### ###!", "4###########!",
+        "36## ###### ###!", "38###########!", "4###-###-###-##!",
+    ],
     "phone": ["(%##) ###-####", "%##-###-####", "%##.###.####", "0% ## ## ## ##"],
     "national_id": ["1##-##-####", "5##-##-####"],
-    "iban": ["DE?? #### #### #### #### ##", "ES??####################", "GB?? ^^^^ #### #### #### ##"],
-    "secret": ["AKIA^^^^^^^#^^^^^^^^", "ghp_*****************#******************", "sk-******#*****************"],
+    "iban": [
+        "DE?? #### #### #### #### ##", "ES??####################", "GB?? ^^^^ #### #### #### ##",
+        "NO?? #### #### ###", "DK??##############", "AT?? #### #### #### ####", "IT?? ^### #### #### #### #### ###",
+    ],
+    "secret": [
+        "AKIA^^^^^^^#^^^^^^^^", "ghp_*****************#******************", "sk-******#*****************",
+        "xoxb-##########-************", "eyJ********#********.eyJ" + "*" * 40 + "." + "*" * 20 + "_" + "*" * 22,
+    ],
 }
 # Formats that are personal only after a cue.
 AMBIGUOUS = {
     "phone": ["%#########", "0## #######", "%## ### ###", "0###/######", "###-####"],
     "national_id": ["#########", "### ## ####"],
-    "birth_date": ["19##-0%-1#", "1#.0%.19##", "0%/2#/200#"],
-    "secret": ["&&&&&#&&&&&&&&&&&&", "&&&&&#" + "&" * 26, "&&&&&#" + "&" * 34, "*****#*******", "****#" + "*" * 24],
+    "birth_date": ["19##-0%-1#", "1#.0%.19##", "0%/2#/200#", "1# April 19##", "July 2#, 19##", "%. Mai 200#"],
+    "secret": [
+        "&&&&&#&&&&&&&&&&&&", "&&&&&#" + "&" * 26, "&&&&&#" + "&" * 34, "*****#*******", "****#" + "*" * 24,
+        "******#***/**********+*********=", "***#******************==", "****#***.******.***************",
+    ],
 }
+# Formats of passwords, and of ordinary words, which are passwords only where they are assigned to one.
+PASSWORDS = ["~~~~~#", "~~~~~~##$", "^~~~@~~##", "**#*****", "~~~~-~~~~~-~~~~", "######", "~~~~~_~~~~~_20##"]
+WORDS = ["~~~~", "~~~~~~~~", "~" * 22]
+PLACEHOLDERS = ["${^^^^^^}", "<~~~~~~~~>", "null", "False"]
 # Formats that resemble personal data and are none: versions, times, amounts, product codes and names in code.
 HARMLESS = [
     "#.##.%###.###",
@@ -54,21 +73,30 @@ HARMLESS = [
     "+#.##",
     "+## ###",
     "XQ00 #### #### ####",
+    "XQ00 #### #### #### #### ##",
+    "XQ00################",
     "&&&&&&&&-&&&&-4&&&-&&&&-&&&&&&&&&&&&",
     "~~~~~~_~~~~~_v#",
     "~~~~~-~~~~~~-20##",
     "~~~~~~~~~~~~##",
     "~~~~ at ~~~~~.^~~~~",
 ]
-_RECIPE = "kind string, format string, cues array<string>, units array<string>"
+# Formats of links and file names, which are harmless even after a cue.
+LOCATIONS = ["https://~~~~~~~.org/~~~~~/20##/~~~~~~-~~~~~", "/~~~/~~~~~~~/v#/~~~~~~.~~~", "~~~~~~~_20##.~~~~~.pdf"]
+# What stands between a cue and its value.
+ASSIGNMENTS = [": ", "=", ' = "', '": "']
+LINKS = [" ", " is ", " no. ", *ASSIGNMENTS]
+
+_RECIPE = "kind string, format string, cues array<string>, links array<string>, units array<string>, closer string"
 _CONTEXT_WORDS = r"^\W*((?:\p{L}{1,20}[ ,.]{1,2}){1,4})((?:\p{L}{1,20}[ ,.]{1,2}){0,3})"
 
 
 def planted_examples(documents: DataFrame, *, n_examples: int = 10_000, n_contexts: int = 1_000) -> DataFrame:
-    """``n_examples`` rows of ``(text, spans)``, in words from at most ``n_contexts`` documents chosen by hash.
+    """``n_examples`` rows of ``(text, spans, family)``, in words from at most ``n_contexts`` documents.
 
     ``spans`` lists the ``(kind, start, end)`` of the planted value, or nothing if that is a look-alike.
-    Null texts give no words, and without any documents the values stand alone.
+    Its format is its ``family``. The documents are chosen by hash. Null texts give no words, and without any
+    documents the values stand alone.
     """
     spark = documents.sparkSession
     words = [F.regexp_extract(F.col("text").cast("string"), _CONTEXT_WORDS, group) for group in (1, 2)]
@@ -93,12 +121,13 @@ def planted_examples(documents: DataFrame, *, n_examples: int = 10_000, n_contex
     )
     luhn_digit = f"string(pmod(-{luhn_sum("regexp_replace(replace(drawn, '!', '0'), '[^0-9]', '')")}, 10))"
     iban_digits = f"lpad(98 - {iban_remainder("replace(drawn, '??', '00')")}, 2, '0')"
-    link = """array(' ', ': ', ' is ', '=', ' = "', ' no. ')[pmod(hash(id, 'link'), 6)]"""
+    link = "links[pmod(hash(id, 'link'), size(links))]"
+    mark = "array('', '.', ',')[pmod(hash(id, 'mark'), 3)]"
     pieces = drawn.selectExpr(
-        "kind",
+        "kind", "format", "closer",
         f"array_join(transform(split(format, ''), (sign, n) -> CASE sign {signs} ELSE sign END), '') AS drawn",
         f"concat(lead, coalesce(concat(cues[pmod(hash(id, 'cue'), size(cues))], {link}), '')) AS before",
-        "concat_ws(' ', array('', '.', ',')[id % 3], units[pmod(hash(id, 'unit'), size(units))], trail) AS after",
+        f"concat_ws(' ', {mark}, units[pmod(hash(id, 'unit'), size(units))], trail) AS after",
     ).selectExpr(
         "*",
         f"""CASE WHEN contains(drawn, '!') THEN replace(drawn, '!', {luhn_digit})
@@ -106,20 +135,33 @@ def planted_examples(documents: DataFrame, *, n_examples: int = 10_000, n_contex
     )
     span = "named_struct('kind', kind, 'start', length(before), 'end', length(before) + length(drawn))"
     spans = f"IF(kind IS NULL, array(), array({span})) AS spans"
-    return pieces.selectExpr("concat(before, value, after) AS text", spans)
+    whole = """concat(before, value, IF(endswith(before, '"'), '"', closer), after) AS text"""
+    return pieces.selectExpr(whole, spans, "format AS family")
 
 
 def _recipes() -> list[dict]:
     """Each format with the cues before it and the units after it that decide its label. None is no word."""
 
-    def recipe(kind: str | None, form: str, cues: list, units: list | None = None) -> dict:
-        return {"kind": kind, "format": form, "cues": cues, "units": units or [None]}
+    def recipe(kind: str | None, form: str, cues: list, **others) -> dict:
+        return {"kind": kind, "format": form, "cues": cues, "links": LINKS, "units": [None], "closer": ""} | others
 
-    rare_units = [None] * 8 + UNITS
-    recipes = [recipe(None, form, cues, rare_units) for form, cues in product(HARMLESS, ([None], HARMLESS_CUES))]
+    rare_units, harmless = [None] * 8 + UNITS, product(HARMLESS + LOCATIONS, ([None], HARMLESS_CUES))
+    recipes = [recipe(None, form, cues, units=rare_units) for form, cues in harmless]
     for kind, forms in TELLING.items():
         recipes += [recipe(kind, form, cues) for form, cues in product(forms, ([None], CUES[kind]))]
     for kind, forms in AMBIGUOUS.items():
         recipes += [recipe(kind, form, CUES[kind]) for form in forms * 2]
         recipes += [recipe(None, form, cues) for form, cues in product(forms, ([None], HARMLESS_CUES))]
-    return recipes
+    verbs, logins = [" is ", " was "], ["postgres://admin", "https://me", "redis://"]
+    return [
+        *recipes,
+        *(recipe("secret", form, PASSWORD_CUES, links=verbs + ASSIGNMENTS) for form in PASSWORDS),
+        *(recipe("secret", form, KEY_CUES, links=ASSIGNMENTS) for form in PASSWORDS[1:4]),
+        *(recipe("secret", form, PASSWORD_CUES, links=ASSIGNMENTS) for form in WORDS),
+        *(recipe("secret", form, logins, links=[":"], closer="@host") for form in PASSWORDS[:2] + WORDS[:2]),
+        recipe("secret", " ".join(WORDS[:2] * 2), ["passphrase"], links=ASSIGNMENTS),
+        *(recipe(None, form, PASSWORD_CUES, links=verbs) for form in WORDS[:2]),
+        *(recipe(None, form, KEY_CUES, links=verbs + ASSIGNMENTS) for form in [*WORDS[:2], "##", "~~~~_~~~~"]),
+        *(recipe(None, form, CUES["secret"], links=ASSIGNMENTS) for form in PLACEHOLDERS),
+        *(recipe(None, form, CUES["secret"], links=[" at ", " in "]) for form in LOCATIONS),
+    ]

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from closeout.llm.pii.candidates import FEATURES, KINDS, locate, propose
 from closeout.sources.scratch import materialize
 
-# One labelled text in this many is set aside to calibrate the thresholds.
+# For calibration, each of this many parts of the labelled texts is scored by trees fitted on the others.
 CALIBRATION_FOLDS = 4
-# Scores below this are never accepted, however clean the texts set aside happen to be.
-MIN_THRESHOLD = 0.5
+# The thresholds that calibration chooses from.
+THRESHOLDS = np.arange(5, 96) / 100
 LEARNING_RATE = 0.6
 # A leaf's value is shrunk as if it had this much more evidence for 0, and a split must gain this much.
 LEAF_PENALTY = 1.0
@@ -30,68 +30,96 @@ class Detector(NamedTuple):
 
 
 def fit_detector(
-    labelled: DataFrame, *, max_examples: int = 100_000, precision: float = 0.98, n_trees: int = 16, depth: int = 5
+    labelled: DataFrame, *, max_examples: int = 100_000, miss_cost: float = 2.0, n_trees: int = 20, depth: int = 6
 ) -> Detector:
     """Learn from rows of ``(text, spans)``, where ``spans`` lists the ``(kind, start, end)`` of all personal data.
 
     At most ``max_examples`` distinct texts are used, and as many distinct rows of features, both chosen by
-    hash. A candidate is right if it is one of the spans and wrong if it touches none; the others teach
-    nothing. On the texts set aside, each kind gets the lowest threshold at which at least ``precision`` of
-    the accepted candidates are right. Without any candidates, the detector adds no spans.
+    hash. A candidate is right if it is one of the spans and wrong if it touches none; the others teach nothing.
+
+    Each kind gets the threshold with the lowest cost on texts that the trees have not seen, where a miss
+    costs ``miss_cost`` false alarms. Texts with the same ``family``, if there is such a column, are left out
+    together, so that thresholds allow for unknown formats. Without any candidates, as from an empty table,
+    the detector adds no spans.
     """
-    distinct = labelled.selectExpr("xxhash64(text) AS example", "text", "coalesce(spans, array()) AS spans")
+    family = "coalesce(string(family), text)" if "family" in labelled.columns else "text"
+    fold = f"double(pmod(xxhash64({family}), {CALIBRATION_FOLDS})) AS fold"
+    distinct = labelled.selectExpr("xxhash64(text) AS example", "text", "coalesce(spans, array()) AS spans", fold)
     sample = materialize(distinct.dropDuplicates(["example"]).orderBy("example").limit(max_examples)).rows
     spread = sample.repartition(sample.sparkSession.sparkContext.defaultParallelism)
-    aside = F.expr(f"double(pmod(example, {CALIBRATION_FOLDS}) = 0) AS aside")
     counted = (
         locate(propose(spread), "example")
         .where("NOT certain")
-        .groupBy(*FEATURES, aside)
+        .groupBy(*FEATURES, "fold")
         .agg(
             F.expr("count_if(exists(spans, s -> s.kind = kind AND s.start = start AND s.end = `end`))"),
             F.expr("count_if(NOT exists(spans, s -> s.start < `end` AND start < s.end))"),
         )
     )
-    cases = np.array(counted.orderBy(F.xxhash64(*FEATURES, "aside")).limit(max_examples).collect())
+    cases = np.array(counted.orderBy(F.xxhash64(*FEATURES, "fold")).limit(max_examples).collect())
     if not len(cases):
         return Detector("0D", {})
 
-    *columns, aside, right, wrong = cases.T
-    features, margin, trees = dict(zip(FEATURES, columns)), np.zeros(len(cases)), []
-    for _ in range(n_trees):
-        chance, weight = 1 / (1 + np.exp(-margin)), (right + wrong) * (1 - aside)
-        tree, step = _grow(features, right * (1 - aside) - weight * chance, weight * chance * (1 - chance), depth)
-        margin += step
-        trees.append(tree)
-    accepted = 1 / (1 + np.exp(-margin)) >= (limits := np.arange(MIN_THRESHOLD, 1, 0.01).round(2))[:, None]
-    thresholds = {}
+    *columns, folds, right, wrong = cases.T
+    features, unseen = dict(zip(FEATURES, columns)), np.empty(len(cases))
+    booster = Booster(features, n_trees, depth)
+    for is_left_out in folds == np.arange(CALIBRATION_FOLDS)[:, None]:
+        unseen[is_left_out] = booster.fit(right * ~is_left_out, wrong * ~is_left_out)[1][is_left_out]
+    errors, thresholds = np.where(unseen >= THRESHOLDS[:, None], wrong, miss_cost * right), {}
     for kind in KINDS:
-        judged = accepted * aside * features[f"is_{kind}"]
-        if (precise := judged @ right >= precision * (judged @ (right + wrong))).any():
-            thresholds[kind] = float(limits[precise.argmax()])
-    return Detector(f"1 / (1 + exp(-({' + '.join(trees)})))", thresholds)
-
-
-def _grow(features: dict, slope: np.ndarray, curvature: np.ndarray, depth: int) -> tuple[str, np.ndarray]:
-    """One tree of Newton steps on the logistic loss: its SQL, and its value for each case."""
-
-    def worth(slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
-        return slopes**2 / (curvatures + LEAF_PENALTY)
-
-    best, split = worth(slope.sum(), curvature.sum()) + MIN_GAIN, None
-    for name, column in features.items() if depth else ():
-        values, place = np.unique(column, return_inverse=True)
-        slopes, curvatures = np.bincount(place, slope).cumsum(), np.bincount(place, curvature).cumsum()
-        gains = worth(slopes, curvatures) + worth(slopes[-1] - slopes, curvatures[-1] - curvatures)
-        if gains[cut := gains.argmax()] > best:
-            best, split = gains[cut], (name, values[cut : cut + 2].mean())
-    if not split:
-        value = round(LEARNING_RATE * slope.sum() / (curvature.sum() + LEAF_PENALTY), 4)
-        return f"{value}D", np.full(len(slope), value)
-
-    (name, limit), step, branches = split, np.empty(len(slope)), []
-    for side in (features[name] <= limit, features[name] > limit):
-        own = {feature: column[side] for feature, column in features.items()}
-        branch, step[side] = _grow(own, slope[side], curvature[side], depth - 1)
-        branches.append(branch)
-    return f"IF({name} <= {limit}D, {', '.join(branches)})", step
+        if right @ features[f"is_{kind}"]:
+            costs = errors @ features[f"is_{kind}"]
+            thresholds[kind] = float(_middle(THRESHOLDS[costs == costs.min()]))
+    return Detector(booster.fit(right, wrong)[0], thresholds)
+
+
+class Booster:
+    """Gradient boosting with Newton steps on the logistic loss, over cases with the given values of each feature."""
+
+    def __init__(self, features: dict[str, np.ndarray], n_trees: int, depth: int):
+        self._names, self._n_trees, self._depth = list(features), n_trees, depth
+        self._values, places = zip(*(np.unique(column, return_inverse=True) for column in features.values()))
+        self._places, self._most_values = np.stack(places), max(map(len, self._values))
+
+    def fit(self, right: np.ndarray, wrong: np.ndarray) -> tuple[str, np.ndarray]:
+        """Given how often each case was right and wrong: SQL for the chance of being right, and each case's."""
+        trees, margin = [], np.zeros(len(right))
+        for _ in range(self._n_trees):
+            chance, weight = 1 / (1 + np.exp(-margin)), right + wrong
+            tree, step = self._grow(self._places, right - weight * chance, weight * chance * (1 - chance), self._depth)
+            margin += step
+            trees.append(tree)
+        return f"1 / (1 + exp(-({' + '.join(trees)})))", 1 / (1 + np.exp(-margin))
+
+    def _grow(self, places: np.ndarray, slope: np.ndarray, curvature: np.ndarray, depth: int) -> tuple[str, np.ndarray]:
+        """One tree: its SQL, and its value for each case."""
+        split = self._best_split(places, slope, curvature) if depth else None
+        if split is None:
+            value = round(LEARNING_RATE * slope.sum() / (curvature.sum() + LEAF_PENALTY), 4)
+            return f"{value}D", np.full(len(slope), value)
+        (feature, cut), step, branches = split, np.empty(len(slope)), []
+        for side in (places[feature] <= cut, places[feature] > cut):
+            branch, step[side] = self._grow(places[:, side], slope[side], curvature[side], depth - 1)
+            branches.append(branch)
+        limit = self._values[feature][cut : cut + 2].mean()
+        return f"IF({self._names[feature]} <= {limit}D, {', '.join(branches)})", step
+
+    def _best_split(self, places: np.ndarray, slope: np.ndarray, curvature: np.ndarray) -> tuple[int, int] | None:
+        """The feature to split, and the last of its values that goes left. None if too little is gained."""
+
+        def worth(slopes: np.ndarray, curvatures: np.ndarray) -> np.ndarray:
+            return slopes**2 / (curvatures + LEAF_PENALTY)
+
+        def up_to_each_value(amounts: np.ndarray) -> np.ndarray:
+            return np.cumsum([np.bincount(column, amounts, self._most_values) for column in places], axis=1)
+
+        slopes, curvatures = up_to_each_value(slope), up_to_each_value(curvature)
+        gains = worth(slopes, curvatures) + worth(slope.sum() - slopes, curvature.sum() - curvatures)
+        if gains.max() <= worth(slope.sum(), curvature.sum()) + MIN_GAIN:
+            return None
+        feature = gains.max(axis=1).argmax()
+        return feature, _middle(np.flatnonzero(gains[feature] == gains.max()))
+
+
+def _middle(equally_good: np.ndarray) -> np.generic:
+    return equally_good[len(equally_good) // 2]

@@ -25,7 +25,8 @@ def redact(documents: DataFrame, detector: Detector) -> DataFrame:
     In ``redacted``, each run of overlapping spans becomes the first one's kind, such as ``[EMAIL]``.
 
     Texts of any length are searched whole. A null text has no spans and stays null. The result of a row
-    depends on its text alone, so ids may be null or repeated. Columns named like the results are replaced.
+    depends on its text alone, so ids may be null or repeated. Columns named like the results are replaced,
+    and an empty table stays empty.
     """
     key = {name: F.expr(value) for name, value in _TEXT_KEY.items()}
     texts = documents.select(F.col("text").cast("string")).withColumns(key)

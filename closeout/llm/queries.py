@@ -103,6 +103,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *(f"bigint(size(filter(spans, s -> s.certain AND s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS[:4]),
         f"sha2({listed('filter(spans, s -> s.certain)')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
+        "bigint(size(spans)) AS n_spans",
         "bigint(coalesce(length(redacted), 0)) AS redacted_chars",
     )
 
