@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``documents`` and
 ``benchmark`` tables. Its result is written as Parquet and read back for the next stage, so a lost executor
 costs part of one stage at most. All stages but the last return the columns that they were given.
+
+Every stage works on whole texts of any length, passes further columns through whatever they are called,
+and leaves an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,31 +16,46 @@ from closeout.llm.language_id import drop_unidentified, fit_language_models
 from closeout.llm.mixing import cyclic_weights, mix_sources
 from closeout.llm.queries import SOURCE_WEIGHTS, read
 from closeout.llm.sharding import arrange_shards
-from closeout.sources.scratch import materialize
+from closeout.sources.scratch import scratch_scope, temporary_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop the texts that fit none or have no letter."""
+    """Learn the languages from the labelled documents, and drop the texts that fit none or have no letter.
+
+    So null and empty texts go. Repeated rows stay or go together, and a row without a ``lang`` is judged too.
+    """
     return drop_unidentified(docs, fit_language_models(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of texts linked by 80% of their five-word shingles. Rows without an id go."""
+    """Keep the first of each group of texts linked by 80% of their five-word shingles.
+
+    Of repeated rows one stays. Null and empty texts all stay, and rows without an id go.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with 5% of their words in 13-word windows of the benchmark. Rows without an id go."""
+    """Drop the documents with 5% of their words in 13-word windows of the benchmark.
+
+    Repeated rows stay or go together. Null and empty texts stay, and rows without an id go.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents until the sources have their target shares of the same number of words."""
+    """Thin out or repeat documents until the sources have their target shares of the same number of words.
+
+    Null is a source like any other. Null and empty texts go, and repeated rows are each sampled.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its shard, and bring the rows of each shard together."""
+    """Give every row its shard, and bring the rows of each shard together.
+
+    Null and empty texts weigh nothing, and repeated rows all stay. Columns named like the results are replaced.
+    """
     return arrange_shards(docs)
 
 
@@ -51,8 +69,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order to the ``documents`` of a folder. An empty table stays empty."""
-    docs = read(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir)).rows
+    """Apply the stages in order to the ``documents`` of a folder. A stage's scratch tables end with it."""
+    docs, results = read(spark, sf_dir), temporary_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.parquet(f"{results}/{name}")
+        docs = spark.read.schema(kept.schema).parquet(f"{results}/{name}")
     return docs
