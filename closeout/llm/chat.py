@@ -134,7 +134,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate, *, turns_per_part: in
 
     Every row is a turn, repeated or not. Turns are in order of ``turn`` with null last, then of role and
     text. A null role or text is empty, and the rows without a ``conv_id`` are one conversation. Other
-    columns are ignored.
+    columns are ignored, and an empty table has no conversations.
     """
     shared = turns.sparkSession.sparkContext.broadcast(template)
 

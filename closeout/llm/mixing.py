@@ -41,7 +41,7 @@ def plan_mix(
 
     Null is a source like any other, and one without a positive weight gets nothing. A null or
     wordless text has size 0 and no copies. Repeated rows and rows without an id are each sampled.
-    Other columns enter only ``content``, the hash of a row that breaks ties.
+    Other columns enter only ``content``, the hash of a row that breaks ties. An empty table has no rows.
     """
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(BETWEEN_SPACES)), F.lit(0)).cast("long")
     sized = documents.select("doc_id", F.expr(_SOURCE_KEY), size.alias("size"), row_hash(documents).alias("content"))
@@ -74,7 +74,11 @@ def plan_mix(
 
 
 def mix_sources(documents: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """The mix itself: each row, with all its columns, as often as ``plan_mix`` says."""
+    """The mix itself: each row, with all its columns, as often as ``plan_mix`` says.
+
+    So null and wordless texts go, long ones are copied whole, and the copies of repeated rows add up. Other
+    columns may have any name and hold nulls. An empty table stays empty.
+    """
     plan = plan_mix(documents, weights, **options).where("copies > 0")
     # On plain columns, the join reuses the shuffle that drops the repeats, so the texts move only once.
     key, row_id = ["row_id", "content"], F.expr("coalesce(string(doc_id), '')")

@@ -33,6 +33,7 @@ def assign_shards(documents: DataFrame, *, max_bytes: int = SHARD_BYTES, seed: i
 
     The hash covers all columns, null or not, so copies of a text spread evenly. Exact repeats of a row
     stay together unless they would overfill a shard. Input columns named like the results are replaced.
+    An empty table has no shards.
     """
     weight = F.expr("bigint(coalesce(octet_length(string(text)), 0))")
     rows = pack(documents, hash=F.shiftrightunsigned(row_hash(documents, seed), 64 - _HASH_BITS), n_bytes=weight)

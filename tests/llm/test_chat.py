@@ -35,6 +35,18 @@ def test_markers_are_reserved_ids_and_only_replies_are_trained_on(spark, templat
     assert np.flatnonzero(with_closers != mask).tolist() == [len(ids) - 1]
 
 
+def test_ids_and_mask_are_those_of_splicing_by_hand(spark, template, tokenizer):
+    said = [("system", "Be brief"), ("user", "Héllo 🙂"), ("assistant", " Hi\n"), ("user", ""), ("assistant", "Bye")] * 3
+    reserved = {marker: len(template.vocabulary) + place for place, marker in enumerate(template.markers)}
+    expected = [(reserved["<s>"], False)]
+    for role, text in said:
+        opener, closer = ((reserved[marker], False) for marker in template.wrappers[role])
+        expected += [opener, *((token, role == "assistant") for token in tokenizer.encode(text).ids), closer]
+    turns = table(spark, SCHEMA, [(1, turn, *pair) for turn, pair in enumerate(said)])
+    parts = sorted(format_chats(turns, template, turns_per_part=4).collect())
+    assert [pair for part in parts for pair in zip(part.input_ids, part.loss_mask)] == expected
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.tuples(st.sampled_from(["user", "assistant", "system"]) | HOSTILE, HOSTILE | st.text()), min_size=1))
 def test_any_turns_read_back_from_the_ids(template, pairs):

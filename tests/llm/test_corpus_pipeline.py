@@ -2,8 +2,10 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from tests.llm.corpora import listed, table
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, samples, tmp_path):
@@ -34,6 +36,25 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, samples, tmp_path):
     assert sorted(ids["sharding"]) == sorted(ids["mixing"]) and docs.where("shard_id IS NULL").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("near_duplicates", [1, 2, 3, 4]),
+        ("decontamination", [1, 2, 3, 3, 4]),
+        ("mixing", [3, 3, 4, None]),
+        ("sharding", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows(spark, samples, name, kept):
+    long = " ".join(f"word{number}" for number in range(100_000))
+    texts = [(1, None), (2, ""), (3, "said twice"), (3, "said twice"), (4, long), (None, "no id")]
+    docs = table(spark, "doc_id long, text string, lang string, source string", [(*row, None, None) for row in texts])
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(samples / "sf0.001"))
+    assert result.columns[: len(docs.columns)] == docs.columns
+    assert listed(result, "doc_id", "text", "row") == [(doc_id, dict(texts)[doc_id], "extra") for doc_id in kept]
+
+
 def test_an_empty_corpus_passes_through(spark, samples, tmp_path):
     for name in ("documents", "benchmark"):
         pq.write_table(pq.read_table(samples / "sf0.001" / f"{name}.parquet")[:0], tmp_path / f"{name}.parquet")

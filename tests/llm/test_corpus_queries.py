@@ -1,13 +1,31 @@
-"""The queries that SQL can state return what it returns on the sample tables."""
+"""On the sample tables, the queries return what SQL or plain Python makes of their descriptions."""
+
+import re
+from collections import Counter
+from hashlib import sha256
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 
 from closeout.llm import queries, query_sql
+from closeout.llm.words import BETWEEN_SPACES
+from tests.llm.corpora import words_of
+from tests.llm.test_pii import PLAIN, is_valid
 from tests.support import bag
 
 
-@pytest.mark.parametrize("name", ["similarity_components", "contamination", "nearest_vectors"])
+@pytest.fixture(scope="module")
+def folder(samples):
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def texts(folder):
+    return {row["doc_id"]: row["text"] for row in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
+
+
+@pytest.mark.parametrize("name", ["similarity_components", "contamination", "nearest_vectors", "collocations"])
 def test_query_matches_its_sql(spark, samples, name):
     folder = samples / "sf0.01"
     with duckdb.connect() as database:
@@ -17,3 +35,39 @@ def test_query_matches_its_sql(spark, samples, name):
     actual = getattr(queries, name)(spark, str(folder)).toArrow()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert bag(actual) == bag(expected)
+
+
+def test_the_mix_shares_out_all_words_and_takes_no_text_over_three_times(spark, folder, texts):
+    rows = queries.source_mix(spark, folder).collect()
+    sizes = {n: len(words_of(text, BETWEEN_SPACES)) for n, text in texts.items()}
+    assert {row.doc_id: row.size for row in rows} == sizes
+    assert sum({row.source: row.target for row in rows}.values()) == pytest.approx(sum(row.size for row in rows))
+    assert all(row.taken <= 3 * row.size for row in rows)
+
+
+def test_no_line_is_left_twice(spark, folder, texts):
+    rows = queries.deduplicated_lines(spark, folder).collect()
+    assert {row.doc_id: row.n_lines for row in rows} == {n: text.count("\n") + 1 for n, text in texts.items()}
+    left = Counter(line for row in rows for line in row.text.split("\n") if line.strip())
+    assert set(left.values()) == {1} and 0 < sum(row.n_removed for row in rows) < len(left)
+
+
+def test_every_document_is_in_one_shard(spark, folder, texts):
+    weights = bag(queries.shards(spark, folder).dropna(), "doc_id", "n_bytes")
+    assert weights == {(n, len(text.encode())): 1 for n, text in texts.items()}
+
+
+def test_the_digest_and_the_list_of_personal_data_hold_the_plain_matches(spark, folder, texts):
+    rows = queries.personal_data(spark, folder).collect()
+    for row in rows:
+        found = ((kind, match) for kind, pattern in PLAIN.items() for match in re.finditer(pattern, texts[row.doc_id]))
+        plain = [f"{kind}:{match.start()}:{match.end()}" for kind, match in found if is_valid(kind, match[0])]
+        assert row.base_sha256 == sha256(",".join(plain).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span in plain] == plain
+        assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(plain) <= row.n_spans
+    assert len(rows) == len(texts) and 0 < sum(row.n_spans > 0 for row in rows) < 0.2 * len(rows)
+
+
+def test_the_sections_add_up_to_the_tokens_of_the_whole_text(spark, folder, texts, tokenizer):
+    totals = queries.section_tokens(spark, folder).groupBy("doc_id").sum("n_tokens")
+    assert dict(totals.collect()) == {n: len(tokenizer.encode(text).ids) for n, text in texts.items()}

@@ -53,6 +53,17 @@ def test_each_source_comes_within_one_document_of_its_target_on_any_partitioning
     assert Counter(listed(mixed, "doc_id")) == Counter((row.doc_id,) for row in plan for _ in range(row.copies))
 
 
+def test_copies_are_the_integers_that_a_plain_running_sum_crosses(spark):
+    documents = table(spark, SCHEMA, [(n, "w " * (1 + n % 17), "aab"[n % 3]) for n in range(200)])
+    draws = "xxhash64(0, content) AS draw", "pmod(xxhash64(0, '=' || source), 1000000000) / 1E9 AS offset"
+    reached = {}
+    plan = plan_mix(documents, weights(spark, [("a", 1.0), ("b", 3.0)])).selectExpr("*", *draws).collect()
+    for row in sorted(plan, key=lambda row: (row.size, row.draw)):
+        before = reached.get(row.source, row.offset)
+        reached[row.source] = before + row.target / row.source_size
+        assert row.copies == floor(reached[row.source]) - floor(before)
+
+
 def test_a_much_repeated_row_is_copied_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(mixing, "_COPIES_IN_PLACE", 10)
     documents = table(spark, SCHEMA, [(1, "same", "a")] * 40)

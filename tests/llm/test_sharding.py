@@ -4,6 +4,7 @@ from collections import Counter
 from random import Random
 
 from closeout.llm import sharding
+from closeout.llm.rows import row_hash
 from closeout.llm.sharding import assign_shards, write_shards
 from tests.llm.corpora import corpus, in_order, listed
 
@@ -41,6 +42,18 @@ def test_the_files_hold_every_row_once_and_one_shard_each(spark, tmp_path):
     assert len(list(tmp_path.rglob("*.parquet"))) == len({row.shard_id for row in assigned})
 
 
+def test_shards_are_those_of_splitting_one_bucket_at_a_time(spark):
+    def split(bucket, bits):
+        if len(bucket) <= 1 or sum(row.n_bytes for row in bucket) <= LIMIT:
+            return [(row.shard_id, int(f"1{bits}", 2)) for row in bucket]
+        halves = {bit: [row for row in bucket if f"{row.bits % 2**64:064b}"[len(bits)] == bit] for bit in "01"}
+        return [pair for bit, half in halves.items() for pair in split(half, bits + bit)]
+
+    documents = corpus(spark, rows())
+    pairs = split(assign_shards(documents, max_bytes=LIMIT).withColumn("bits", row_hash(documents)).collect(), "")
+    assert len(pairs) == len(rows()) and all(given == expected for given, expected in pairs)
+
+
 def test_a_growing_corpus_only_splits_shards_however_the_directory_is_paged(spark, no_broadcasts, monkeypatch):
     before = dict(assign_shards(corpus(spark, rows(200)), max_bytes=LIMIT).select("doc_id", "shard_id").collect())
     monkeypatch.setattr(sharding, "PAGE_BITS", 4)
