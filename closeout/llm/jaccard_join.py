@@ -34,6 +34,8 @@ SUBTREE_SHINGLES = 2**19
 SUBTREE_LEAVES = 1024
 # Up to this many subtrees that hold one rare shingle all meet at once, which is cheaper than two passes.
 FEW_SUBTREES = 8
+# Neighbours are looked for within blocks of this many subtrees, and among the first of each block.
+BLOCK_SUBTREES = 4096
 
 # A leaf meets the nodes of a rank that are offered to its own subtree, or to one of these two audiences.
 _EVERYONE, _COMMONEST = -1, -2
@@ -123,7 +125,7 @@ def _pair_subtrees(leaves: DataFrame, subtree_shingles: int, threshold: Fraction
     """Give each leaf its ``place``, its ``subtree``, and as ``partners`` the subtrees that it has to meet.
 
     Those hold one of its rare shingles under another ``set_id``, in a node that it may match. Unless the pass
-    is ``exhaustive``, only the two nearest of many such subtrees are tried, and the leaf is ``unfinished``.
+    is ``exhaustive``, only the nearest of many such subtrees are tried, and the leaf is ``unfinished``.
     """
     weight = f"greatest(n_shingles, {subtree_shingles // SUBTREE_LEAVES})"
     placed = with_total_before(leaves, "place", weight, "anchor", "n_shingles", "digest")
@@ -154,12 +156,18 @@ def _crowded_ranks(ranked: DataFrame) -> DataFrame:
 
 
 def _meet_neighbours(leaves: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both sides with an ``audience``: a node of a crowded rank meets only its own subtree and the two next to it."""
-    order = "OVER (PARTITION BY rank ORDER BY other)"
-    near = f"array(lag(other) {order}, other, lead(other) {order}) AS near"
-    of_crowds = nodes.dropna(subset="commonest").selectExpr("*", near)
-    of_crowds = of_crowds.selectExpr(*nodes.columns, "explode(near) AS audience")
-    offered = of_crowds.union(nodes.where("commonest IS NULL").selectExpr("*", f"{_EVERYONE}L"))
+    """Both sides with an ``audience``: a node of a crowded rank meets only its own subtree and its neighbours."""
+
+    def with_near(rows: DataFrame, among: str) -> DataFrame:
+        order = f"OVER (PARTITION BY {among} ORDER BY other)"
+        return rows.selectExpr(*nodes.columns, f"array(lag(other) {order}, lead(other) {order}) AS near")
+
+    in_blocks = with_near(nodes.where("commonest IS NOT NULL"), f"rank, other DIV {BLOCK_SUBTREES}")
+    offered = (
+        in_blocks.selectExpr(*nodes.columns, "explode(array_append(near, other)) AS audience")
+        .union(with_near(in_blocks.where("near[0] IS NULL"), "rank").selectExpr(*nodes.columns, "explode(near)"))
+        .union(nodes.where("commonest IS NULL").selectExpr("*", f"{_EVERYONE}L"))
+    )
     return leaves.selectExpr("*", f"IF(commonest IS NULL, {_EVERYONE}, subtree) AS audience"), offered
 
 

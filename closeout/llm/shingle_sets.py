@@ -8,11 +8,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closeout.llm.batches import lists, map_texts, offsets_of, places_in_runs, run_offsets, to_blobs
+from closeout.llm.postings import PACKS, Dealer, gather
 from closeout.llm.words import BETWEEN_SPACES, scramble, split_words
 from closeout.operators.joins import shuffle_partitions
 
@@ -31,7 +31,6 @@ SIGNATURE_WORDS = 8
 _MAX_BUCKETS = 2**23
 _LEVEL_SHIFT = 55
 _TOP_LEVEL = 255
-_DEALT = "bucket int, id_steps binary, values binary"
 
 
 class ShingleSets(NamedTuple):
@@ -75,11 +74,12 @@ def rare_prefixes(
     ranks, less the ones that occur only once. ``anchor`` is a value that similar sets tend to agree in.
     Each of the ``n_shared`` shingles that occur more than once sets one bit of the ``signature``.
 
-    Shingles are shuffled once, to be counted. The shared ones are shuffled once more, to meet their
+    Shingles are dealt to buckets, to be counted. The shared ones are dealt once more, to meet their
     document's row of ``sizes`` (``doc_id``, ``n_shingles``).
     """
     buckets = min(max(total_shingles // SHINGLES_PER_BUCKET, shuffle_partitions(texts.sparkSession)), _MAX_BUCKETS)
     frequent = texts.sparkSession.sparkContext.broadcast(_frequent_shingles(texts, total_shingles, width))
+    dealer = Dealer.to(buckets)
 
     def bucket_of(ids: np.ndarray) -> np.ndarray:
         return scramble(ids.view(np.uint64)) % buckets
@@ -89,32 +89,33 @@ def rare_prefixes(
         listed = pc.index_in(sets.tokens, pa.array(frequent.value)).fill_null(-1).to_numpy()
         cell = np.where(listed < 0, sets.tokens.astype(np.uint32) | MAX_FREQUENT, listed.astype(np.uint32))
         bucket = np.where(listed < 0, (sets.tokens >> 32) * buckets >> 32, np.repeat(bucket_of(ids), sets.sizes))
-        return _deal(bucket, np.repeat(ids, sets.sizes), cell)
+        return dealer.deal(bucket, np.repeat(ids, sets.sizes), cell)
 
     def post_needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, size = batch["doc_id"].to_numpy(), batch["n_shingles"].to_numpy()
-            yield pa.record_batch(_deal(bucket_of(ids), ids, -(-size * threshold.numerator // threshold.denominator)))
+            overlap = -(-size * threshold.numerator // threshold.denominator)
+            yield pa.record_batch(dealer.deal(bucket_of(ids), ids, overlap))
 
     def rank_shared(bucket: pa.Table) -> pa.Table:
-        ids, posted = _gather(bucket, np.uint32)
+        ids, posted = gather(bucket, np.uint32)
         cells, cell, count = np.unique(posted, return_inverse=True, return_counts=True)
         level = np.minimum(8 * np.log2(count), _TOP_LEVEL - 1).astype(np.int64)
         counted = (level << _LEVEL_SHIFT) | (bucket["bucket"][0].as_py() << 32)
         ranks = np.where(cells < MAX_FREQUENT, _TOP_LEVEL << _LEVEL_SHIFT, counted) | cells
         shared = np.flatnonzero(((count > 1) | (cells < MAX_FREQUENT))[cell])
-        return pa.table(_deal(bucket_of(ids[shared]), ids[shared], ranks[cell[shared]]))
+        return pa.table(dealer.deal(bucket_of(ids[shared]), ids[shared], ranks[cell[shared]]))
 
-    ranked = map_texts(texts, post, _DEALT).groupBy("bucket").applyInArrow(rank_shared, _DEALT)
-    needed = sizes.select("doc_id", "n_shingles").mapInArrow(post_needed, _DEALT)
-    both = ranked.groupBy("bucket").cogroup(needed.groupBy("bucket"))
+    ranked = dealer.by_bucket(map_texts(texts, post, PACKS), np.uint32).applyInArrow(rank_shared, PACKS)
+    needed = sizes.select("doc_id", "n_shingles").mapInArrow(post_needed, PACKS)
+    both = dealer.by_bucket(ranked, np.int64).cogroup(dealer.by_bucket(needed, np.int64))
     schema = "doc_id long, prefix array<long>, anchor long, n_shared long, signature array<long>"
     return both.applyInArrow(_cut_prefixes, schema)
 
 
 def _cut_prefixes(ranked: pa.Table, needed: pa.Table) -> pa.Table:
     """Leave out each document's most frequent shingles: one fewer than a partner would have to share."""
-    (ids, ranks), (all_ids, overlaps) = (_in_order(*_gather(side, np.int64)) for side in (ranked, needed))
+    (ids, ranks), (all_ids, overlaps) = (_in_order(*gather(side, np.int64)) for side in (ranked, needed))
     offsets = run_offsets(ids)
     firsts, n_shared, hashes = offsets[:-1], np.diff(offsets), scramble(ranks.view(np.uint64)).view(np.int64)
     lengths = np.maximum(n_shared - overlaps[np.searchsorted(all_ids, ids[firsts])] + 1, 0)
@@ -143,28 +144,6 @@ def _frequent_shingles(texts: DataFrame, total_shingles: int, width: int) -> np.
     return top.toArrow()["token"].to_numpy()[::-1].astype(np.uint64)
 
 
-def _deal(bucket: np.ndarray, ids: np.ndarray, values: np.ndarray) -> dict:
-    """One row per bucket, with its ids and values packed. As steps from one to the next, the ids all but vanish."""
-    order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
-    ordered, ids, values = bucket[order], ids[order], values[order]
-    offsets, steps = run_offsets(ordered), np.diff(ids, prepend=0)
-    steps[offsets[:-1]] = ids[offsets[:-1]]
-    compress = zstandard.ZstdCompressor(level=1).compress
-
-    def packed(column: np.ndarray) -> pa.Array:
-        return pa.array(map(compress, to_blobs(offsets, column).to_pylist()), pa.binary())
-
-    return {"bucket": ordered[offsets[:-1]].astype(np.int32), "id_steps": packed(steps), "values": packed(values)}
-
-
-def _gather(dealt: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and values in some rows of ``_deal``."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    steps, values = (map(decompress, dealt[name].to_pylist()) for name in ("id_steps", "values"))
-    ids = b"".join(np.frombuffer(part, np.int64).cumsum() for part in steps)
-    return np.frombuffer(ids, np.int64), np.frombuffer(b"".join(values), dtype)
-
-
 def _in_order(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.lexsort((values, ids))
     return ids[order], values[order]

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from closeout.llm import jaccard_join, shingle_sets
+from closeout.llm import jaccard_join, postings, shingle_sets
 from closeout.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from closeout.llm.shingle_sets import ShingleSets
 from closeout.llm.signature_tree import similar_pairs
@@ -58,7 +58,9 @@ def test_classes_and_links_equal_those_of_all_pairs(spark):
     assert listed(found, *COLUMNS) == brute_force(families(), 4, Fraction(85, 100))
 
 
-def test_small_subtrees_and_frequent_shingles_change_nothing(spark, no_broadcasts, monkeypatch):
+def test_small_subtrees_frequent_shingles_and_dealing_in_passes_change_nothing(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(postings, "FAN_OUT", 4)
+    monkeypatch.setattr(shingle_sets, "SHINGLES_PER_BUCKET", 1_000)
     monkeypatch.setattr(shingle_sets, "SAMPLE_FRACTION", 0.5)
     found = jaccard_classes(corpus(spark, families()), subtree_shingles=1_024)
     assert listed(found, *COLUMNS) == brute_force(families(), 5, Fraction(4, 5))
@@ -66,6 +68,7 @@ def test_small_subtrees_and_frequent_shingles_change_nothing(spark, no_broadcast
 
 def test_subtrees_that_first_meet_only_their_neighbours_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "FEW_SUBTREES", 2)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SUBTREES", 16)
     found = jaccard_classes(corpus(spark, families()), count_links=False, subtree_shingles=64)
     assert listed(found, *COLUMNS[:3]) == in_order(row[:3] for row in brute_force(families(), 5, Fraction(4, 5)))
 
