@@ -70,9 +70,15 @@ def judge_rows(approved: DataFrame, accounts: DataFrame, holds: DataFrame | None
 
 
 def with_failures(approved: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The approved rows, each with the ``failure`` of its number in ``judge_rows``, if any."""
-    failures = verdicts.selectExpr(NUMBER, "'Error ' || error_num AS failure")
-    return lookup_join(approved.select("acct_id", NUMBER, "action_code"), failures, NUMBER, spread="acct_id")
+    """The approved rows, each with the ``failure`` of its number in ``judge_rows``, if any.
+
+    Where the counts differ, the approval is out of date, and the ``action_code`` becomes INVESTIGATE.
+    """
+    return lookup_join(approved, verdicts.select(NUMBER, "error_num"), NUMBER, spread="acct_id").selectExpr(
+        "acct_id", NUMBER,
+        f"IF(error_num = {CLOSE_COUNT_MISMATCH}, 'INVESTIGATE', action_code) AS action_code",
+        "'Error ' || error_num AS failure",
+    )
 
 
 def measure(verdicts: DataFrame, master: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ The ``action_type`` carries the attempt's scope, which is all that a retry may e
 - ``CLOSE_MAIN`` and ``CLOSE_SUB_AND_MAIN``: all active mains and subs of the group were to close.
 - ``ROW_CLOSE_MAIN`` and ``ROW_CLOSE_SUB``: this row was staged or approved, whatever else its group has.
 - ``ROW_CLOSE``, ``ROW_REOPEN``, ``ROW_OTHER`` and ``ROW_RESTORE``: a merge or an undo changed this row.
-- ``INVESTIGATE``: the group is no longer what was approved, so it needs a new decision and no retry.
+- ``INVESTIGATE`` and ``ROW_INVESTIGATE``: what was approved is out of date. It needs a decision, not a retry.
 """
 
 from datetime import datetime

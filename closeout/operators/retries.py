@@ -41,14 +41,20 @@ def failed_numbers(audit: DataFrame) -> DataFrame:
 
 
 def refused_rows(audit: DataFrame) -> DataFrame:
-    """Rows that were refused on their own and have not changed since, with the ``action_code`` they were given."""
-    entries = audit.select("acct_id", "audit_id", "status_flag", "run_dt", NUMBER, "action_type")
-    refusals = materialize(entries.where(_IS_REFUSAL)).rows
-    rows = refusals.unionByName(prefilter(entries.where(IS_CHANGE), "acct_id", refusals)).groupBy("acct_id").agg(
-        F.expr(f"max(struct(audit_id, status_flag, run_dt, {NUMBER}, action_type)) AS latest"),
-        F.expr("count_if(status_flag = 'FAIL') AS failed_attempts"),
+    """Rows that were refused on their own, with the ``action_code`` that they were given.
+
+    A refusal has lapsed once the row has changed, or has been left for investigation.
+    """
+    entries = audit.selectExpr(
+        "acct_id", "audit_id", "run_dt", NUMBER, "action_type", "status_flag", f"({_IS_REFUSAL}) <=> true AS refused"
+    )
+    refusals = materialize(entries.where("refused")).rows
+    ends = prefilter(entries.where(f"{IS_CHANGE} OR action_type = '{ROW_SCOPE}INVESTIGATE'"), "acct_id", refusals)
+    rows = refusals.unionByName(ends).groupBy("acct_id").agg(
+        F.expr(f"max(struct(audit_id, refused, run_dt, {NUMBER}, action_type)) AS latest"),
+        F.expr("count_if(refused) AS failed_attempts"),
     )
-    return rows.where("latest.status_flag = 'FAIL'").selectExpr(
+    return rows.where("latest.refused").selectExpr(
         "acct_id", f"latest.{NUMBER}", f"substring(latest.action_type, {len(ROW_SCOPE) + 1}) AS action_code",
         "latest.run_dt AS last_failed_dt", "failed_attempts",
     )

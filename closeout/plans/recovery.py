@@ -61,8 +61,8 @@ def retry_failed_groups(
 def retry_failures(run: Attempt, audit: DataFrame, accounts: DataFrame, holds: DataFrame | None = None) -> None:
     """Retry every open failure in its own scope: groups as ``retry_failed_groups`` does, and refused rows alone.
 
-    The refused rows that no group takes along close all or none of each number, unless it is still held or one
-    of them is no longer active. Their numbers' verdicts are appended to ``row_retries``.
+    The refused rows that no group takes along close all or none of each number. If it is still held they stay
+    refused, and if one is no longer active they are left for investigation. Appends each verdict to ``row_retries``.
     """
     run.continue_audit(audit)
     groups = Closure(run, accounts, retries.decide_retry(audit, accounts, holds))

@@ -36,15 +36,20 @@ def test_a_held_sub_closes_alone_once_its_hold_is_lifted(spark, run, warehouse,
     assert history.master_drift(audit, warehouse.events(), warehouse.read("accounts")).isEmpty()
 
 
-def test_approved_rows_that_failed_their_count_take_no_others_along(spark, run, warehouse, retry):
+def test_approved_rows_that_failed_their_count_take_no_others_along_and_block_none(spark, run, warehouse, retry):
     accounts = master(spark, a="M+ S- S+", b="M+ S+", c="M+ S+ S+")
     approved = [(2, "a", "CLOSE_SUB"), (5, "b", "CLOSE_SUB"), (99, "b", "CLOSE_SUB"), (7, "c", "CLOSE_SUB")]
-    holds = frame(spark, "account_holds", [("c", "MAIN")])
+    holds = frame(spark, "account_holds", [("b", "SUB"), ("c", "MAIN")])
     group_closures.execute_approved_plan(run, accounts, frame(spark, "reviewed_changes", approved), holds)
-    assert values(warehouse.read("plan_outcomes"), "error_num", "acct_number") == [90002, 90002, 60002]
+    assert values(warehouse.read("plan_outcomes"), "error_num", "acct_number") == [90002, 60001, 60002]
+    assert values(retries.open_failures(warehouse.read("close_audit")), "acct_id") == [5, 7, 99]
     assert retry(recovery.retry_failed_groups) == []
     assert retry(recovery.retry_failures) == [7]
 
+    audit = warehouse.read("close_audit")
+    assert values(audit.where("action_type = 'ROW_INVESTIGATE'"), "acct_id") == [2, 5, 99]
+    assert retries.open_failures(audit).isEmpty()
+
 
 def test_a_held_group_is_retried_whole_and_takes_its_refused_row_along(spark, run, warehouse, retry):
     holds = frame(spark, "account_holds", [("a", "MAIN")])
