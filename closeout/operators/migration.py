@@ -4,7 +4,7 @@ The master here is ``customer_accounts``. It has no row id, and a row is active
 ``close_date`` is null. Every decision rests on the master as it was before the run, so chains of
 mappings are not followed; ``lineage`` deals with those.
 
-Only the rows of mapped numbers are ever shuffled. The others go straight from the scan to the writer.
+To make a new master, only rows of mapped numbers are shuffled. The others go from the scan to the writer.
 """
 
 from datetime import datetime
@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from closeout.functions.codes import code
 from closeout.functions.sql_text import moment, quoted
-from closeout.operators.joins import HotKeys, lookup_join, many_to_many_join, prefilter, sparse_join
+from closeout.operators.joins import (
+    HotKeys,
+    fits_broadcast,
+    lookup_join,
+    many_to_many_join,
+    prefilter,
+    screen,
+    sparse_join,
+)
 from closeout.operators.updates import update_where
 from closeout.sources.scratch import materialize
 
@@ -67,8 +75,7 @@ def classify_mappings(customer_accounts: DataFrame, account_map: DataFrame, feed
 
 def rows_to_close(accounts: DataFrame, mappings: DataFrame) -> DataFrame:
     """Each active row of a mapped number, once, whether or not a successor is created."""
-    hot = HotKeys(accounts, "account_number")
-    return sparse_join(accounts.where(IS_OPEN), _legacy_numbers(mappings), "account_number", "left_semi", hot=hot)
+    return lookup_join(accounts.where(IS_OPEN), _legacy_numbers(mappings), "account_number", "left_semi")
 
 
 def rows_to_insert(accounts: DataFrame, mappings: DataFrame, time: datetime) -> DataFrame:
@@ -83,7 +90,8 @@ def migrated_master(accounts: DataFrame, mappings: DataFrame, time: datetime) ->
     """The master after a migration, with ``prev_status`` and ``row_action``: CLOSED, KEPT, INSERTED."""
     marked = _mark_closing(accounts, mappings).drop("is_mapped").withColumn("prev_status", F.col("status"))
     closed = {"close_date": F.expr(moment(time)), "status": F.lit("CLOSED")}
-    inserts = rows_to_insert(accounts, mappings, time).selectExpr("*", "'INSERTED' AS row_action")
+    mapped = accounts if fits_broadcast(mappings) else screen(accounts, "account_number", _legacy_numbers(mappings))[0]
+    inserts = rows_to_insert(mapped, mappings, time).selectExpr("*", "'INSERTED' AS row_action")
     return update_where(marked, "row_action = 'CLOSED'", closed).unionByName(inserts, allowMissingColumns=True)
 
 

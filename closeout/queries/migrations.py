@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closeout.operators import lineage, migration, sync
+from closeout.operators.joins import prefilter
 from closeout.plans import migrations, syncs
 from closeout.queries.settings import RUN_STAMP, RUN_TIME, new_run, read, read_for_update
 from closeout.sources.scratch import materialize
@@ -25,6 +26,7 @@ def migration_preview(spark: SparkSession, folder: str) -> DataFrame:
     accounts, account_map, feed = read(spark, folder, *_INPUTS)
     classified = migration.classify_mappings(accounts, account_map, feed)
     mappings = materialize(classified.select("legacy_acct", "new_acct", "needs_creation")).rows
+    accounts = prefilter(accounts, "account_number", mappings.selectExpr("legacy_acct AS account_number"))
     closes = migration.rows_to_close(accounts, mappings)
     inserts = migration.rows_to_insert(accounts, mappings, RUN_TIME)
     return closes.selectExpr("'TO_CLOSE' AS change_set", *_ACCOUNT).union(
