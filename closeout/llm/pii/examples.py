@@ -153,14 +153,15 @@ def _recipes() -> list[dict]:
         recipes += [recipe(kind, form, CUES[kind]) for form in forms * 2]
         recipes += [recipe(None, form, cues) for form, cues in product(forms, ([None], HARMLESS_CUES))]
     verbs, logins = [" is ", " was "], ["postgres://admin", "https://me", "redis://"]
+    of_one_word = [cue for cue in PASSWORD_CUES if cue != "passphrase"]
     return [
         *recipes,
         *(recipe("secret", form, PASSWORD_CUES, links=verbs + ASSIGNMENTS) for form in PASSWORDS),
         *(recipe("secret", form, KEY_CUES, links=ASSIGNMENTS) for form in PASSWORDS[1:4]),
         *(recipe("secret", form, PASSWORD_CUES, links=ASSIGNMENTS) for form in WORDS),
         *(recipe("secret", form, logins, links=[":"], closer="@host") for form in PASSWORDS[:2] + WORDS[:2]),
-        recipe("secret", " ".join(WORDS[:2] * 2), ["passphrase"], links=ASSIGNMENTS),
-        *(recipe(None, form, PASSWORD_CUES, links=verbs) for form in WORDS[:2]),
+        *(recipe("secret", " ".join(WORDS[:2] * 2), ["passphrase"], links=links) for links in (verbs, ASSIGNMENTS)),
+        *(recipe(None, form, of_one_word, links=verbs) for form in WORDS[:2]),
         *(recipe(None, form, KEY_CUES, links=verbs + ASSIGNMENTS) for form in [*WORDS[:2], "##", "~~~~_~~~~"]),
         *(recipe(None, form, CUES["secret"], links=ASSIGNMENTS) for form in PLACEHOLDERS),
         *(recipe(None, form, CUES["secret"], links=[" at ", " in "]) for form in LOCATIONS),
