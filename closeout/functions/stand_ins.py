@@ -4,8 +4,9 @@ ASCII digits stay digits, ASCII letters stay letters of their case, and other ch
 A stand-in follows from the value and the secret alone, so tables are masked row by row, without a shuffle
 or a table of pairs, and still join.
 
-The letters and digits pass through a Feistel network with character-wise addition, as in the FFX mode of
-Bellare, Rogaway and Spies (2010). Each round can be undone, so two values never share a stand-in. This
+The letters and digits pass through a Feistel network, as in the FFX mode of Bellare, Rogaway and Spies
+(2010). In each round, a digest of one half is added to the other: as a whole in a plain number, and
+character by character in any other value. That can be undone, so two values never share a stand-in. This
 is no certified cipher, and the key derived from the secret shows in Spark's plans and event log.
 """
 
@@ -23,6 +24,8 @@ KEY_ITERATIONS = 100_000
 
 _ALPHABETS = (digits, ascii_uppercase, ascii_lowercase)
 _SYMBOL = "[0-9A-Za-z]"
+# The halves of these numbers are far smaller than a digest, so adding one to them leaves no measurable bias.
+_PLAIN_NUMBER = r"\A[0-9]{2,24}\z"
 
 
 class StandIns:
@@ -44,11 +47,29 @@ class StandIns:
             parts, lambda it: F.when(F.size(it.codes) == 1, _shuffled(it.codes[0], it.key)).otherwise(_mixed(it))
         )
         pieces = F.zip_with(F.split(value, _SYMBOL), masked, lambda gap, code: F.concat_ws("", gap, F.char(code)))
-        return F.array_join(pieces, "")
+        is_plain = value.rlike(_PLAIN_NUMBER)
+        return F.when(is_plain, _mixed_number(value, F.lit(self._key))).otherwise(F.array_join(pieces, ""))
+
+
+def _mixed_number(value: Column, key: Column) -> Column:
+    """A plain number after all rounds. With its halves as integers, they cost less than those of ``_mixed``."""
+    size = F.length(value)
+    widths = F.shiftright(size, 1), F.shiftright(size + 1, 1)
+
+    def one_round(halves: Column, number: Column) -> Column:
+        digest = F.xxhash64(F.sha2(F.concat_ws(":", key, size * ROUNDS + number, halves.right), 256))
+        base = F.pow(10, F.shiftright(size + number % 2, 1)).cast("long")
+        return F.struct(halves.right.alias("left"), F.pmod(halves.left + F.shiftright(digest, 1), base).alias("right"))
+
+    def joined(halves: Column) -> Column:
+        return F.concat(F.lpad(halves.left, widths[0], "0"), F.lpad(halves.right, widths[1], "0"))
+
+    start = F.struct(F.left(value, widths[0]), F.right(value, widths[1])).cast("struct<left long, right long>")
+    return F.aggregate(F.lit(list(range(ROUNDS))), start, one_round, joined)
 
 
 def _mixed(parts: Column) -> Column:
-    """The ``codes`` after all rounds. In each, a digest of one half says how far each code of the other moves."""
+    """The ``codes`` of any letters and digits after all rounds."""
 
     def one_round(halves: Column, number: Column) -> Column:
         other = F.array_join(F.transform(halves.right, F.char), "")

@@ -41,7 +41,7 @@ def test_stand_ins_permute_all_numbers_of_a_shape(spark):
 
 
 def test_a_stand_in_keeps_the_shape_and_depends_on_number_and_secret_alone(spark):
-    long = ["0000000007", "Ab-12 é٣😀\n9z", "9" * 51, "x7" * 2_000]
+    long = ["0000000007", "9" * 23, "9" * 24, "9" * 25, "1234567890\n", "Ab-12 é٣😀\n9z", "9" * 51, "x7" * 2_000]
     masked = stand_ins(spark, [*long, None, "", " ", "é😀", "7 "])
     assert all(shape(number) == shape(stand_in) for number, stand_in in masked.items())
     assert stand_ins(spark, long[::-1]).items() <= masked.items()
@@ -51,8 +51,9 @@ def test_a_stand_in_keeps_the_shape_and_depends_on_number_and_secret_alone(spark
         StandIns("")
 
 
-def test_numbers_that_differ_in_one_digit_get_unrelated_stand_ins(spark):
-    firsts = [f"{n * 7919:010d}" for n in range(1000)]
+@pytest.mark.parametrize("ending", ["", "-X"])
+def test_numbers_that_differ_in_one_digit_get_unrelated_stand_ins(spark, ending):
+    firsts = [f"{n * 7919:010d}{ending}" for n in range(1000)]
     seconds = [f"{n[: at % 10]}{(int(n[at % 10]) + 1) % 10}{n[at % 10 + 1 :]}" for at, n in enumerate(firsts)]
     masked = stand_ins(spark, firsts + seconds)
     for place in range(10):
