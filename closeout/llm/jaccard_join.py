@@ -34,10 +34,10 @@ SUBTREE_SHINGLES = 2**19
 SUBTREE_LEAVES = 1024
 # Up to this many subtrees that hold one rare shingle all meet at once, which is cheaper than two passes.
 FEW_SUBTREES = 8
-# Neighbours are looked for within blocks of this many subtrees, and among the first of each block.
+# Where more hold it, no task takes more than a block of this many subtrees, or the first of each block.
 BLOCK_SUBTREES = 4096
 
-# A leaf meets the nodes of a rank that are offered to its own subtree, or to one of these two audiences.
+# A node is offered to an audience of leaves: one subtree, everyone, or, counting down, a block of the commonest set.
 _EVERYONE, _COMMONEST = -1, -2
 
 
@@ -133,7 +133,7 @@ def _pair_subtrees(leaves: DataFrame, subtree_shingles: int, threshold: Fraction
     ranked = placed.selectExpr("*", "explode(prefix) AS rank")
     ranked = sparse_join(ranked, _crowded_ranks(ranked), "rank", "left", spread="place")
     bitmap = ", ".join(f"bit_or(signature[{word}])" for word in range(SIGNATURE_WORDS))
-    nodes = ranked.groupBy("rank", "commonest", F.expr("subtree AS other")).agg(
+    nodes = ranked.groupBy("rank", "commonest", "blocks", F.expr("subtree AS other")).agg(
         F.expr("IF(min(set_id) = max(set_id), min(set_id), NULL) AS only_set"),
         F.expr("min(n_shingles) AS smallest"),
         F.expr("max(n_shared) AS largest"),
@@ -141,7 +141,7 @@ def _pair_subtrees(leaves: DataFrame, subtree_shingles: int, threshold: Fraction
     )
     asking, offered = _meet_all(ranked, nodes) if exhaustive else _meet_neighbours(ranked, nodes)
     is_partner = f"NOT only_set <=> set_id AND {_may_match(threshold)}"
-    partners = asking.join(offered.drop("commonest"), ["rank", "audience"]).groupBy("place").agg(
+    partners = asking.join(offered.drop("commonest", "blocks"), ["rank", "audience"]).groupBy("place").agg(
         F.expr(f"collect_set(IF({is_partner}, other, NULL)) AS partners"), F.expr("any(audience >= 0) AS unfinished")
     )
     paired = placed.join(partners.where("size(partners) > 0 OR unfinished"), "place")
@@ -149,10 +149,11 @@ def _pair_subtrees(leaves: DataFrame, subtree_shingles: int, threshold: Fraction
 
 
 def _crowded_ranks(ranked: DataFrame) -> DataFrame:
-    """The ranks that many subtrees hold, each with the set id that is ``commonest`` among those."""
+    """The ranks that many subtrees hold, with the set id that is ``commonest`` among those, and their ``blocks``."""
     held = ranked.groupBy("rank", "subtree").agg(F.expr("min(set_id) AS set_id")).groupBy("rank", "set_id").count()
     ranks = held.groupBy("rank").agg(F.expr("sum(count) AS subtrees"), F.expr("max_by(set_id, count) AS commonest"))
-    return materialize(ranks.where(f"subtrees > {FEW_SUBTREES}").drop("subtrees")).rows
+    crowded = ranks.where(f"subtrees > {FEW_SUBTREES}")
+    return materialize(crowded.selectExpr("rank", "commonest", f"ceil(subtrees / {BLOCK_SUBTREES}) AS blocks")).rows
 
 
 def _meet_neighbours(leaves: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -173,9 +174,10 @@ def _meet_neighbours(leaves: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Da
 
 def _meet_all(leaves: DataFrame, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Both sides with an ``audience``: all meet, but for leaves and nodes that have only their rank's commonest set."""
-    audiences = f"IF(only_set <=> commonest OR commonest IS NULL, array({_EVERYONE}), array({_EVERYONE}, {_COMMONEST}))"
-    asking = leaves.selectExpr("*", f"IF(set_id = commonest, {_COMMONEST}, {_EVERYONE}) AS audience")
-    return asking, nodes.selectExpr("*", f"explode({audiences}) AS audience")
+    audience = f"IF(set_id = commonest, {_COMMONEST} - subtree % blocks, {_EVERYONE}) AS audience"
+    last = f"{_EVERYONE} - IF(only_set <=> commonest, 0, coalesce(blocks, 0))"
+    audiences = f"explode(sequence({_EVERYONE}L, {last})) AS audience"
+    return leaves.selectExpr("*", audience), nodes.selectExpr("*", audiences)
 
 
 def _may_match(threshold: Fraction) -> str:
