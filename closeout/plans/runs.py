@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from closeout.functions.sql_text import moment
 from closeout.sources.history import History
 from closeout.sources.literals import literal_rows
-from closeout.sources.scratch import scratch_folder, scratch_scope, write_table
-from closeout.sources.versions import versions_of, with_version
+from closeout.sources.scratch import materialize, scratch_folder, scratch_scope, write_table
+from closeout.sources.versions import has_rows_of, versions_of, with_version
 from closeout.sources.warehouse import NOTES, Event, Mode, Output, Warehouse
 
 CONCURRENT_WRITES = 4
@@ -130,6 +130,7 @@ class Attempt:
         self._unpublished: list[tuple[Output, Future]] = []
         self._events: list[Event] = []
         self._previews: dict[str, DataFrame] = {}
+        self._accepted: dict[str, DataFrame] = {}
         self._log_error: Callable[[str], Any] = lambda message: None
 
     def append(
@@ -162,10 +163,23 @@ class Attempt:
         return Write(lambda: written.totals, lambda: _unpack_notes(written.rows))
 
     def require_current(self, table: str, source: DataFrame) -> None:
-        """Refuse a master of any other version than the current one: it would silently undo the runs since."""
+        """Refuse a master that is not the current one, row for row.
+
+        An older one would silently undo the runs since, and a part of the current one would delete the rest.
+        """
         current = self.warehouse.newest(table)
-        if current and not self._reload and versions_of(source) != {current.folder}:
+        if not current or self._reload or self._accepted.get(table) is source:
+            return
+        if versions_of(source) != {current.folder}:
             raise CheckFailed(f"The given {table} is not the warehouse's current version; read that, or reload")
+        if not has_rows_of(source, self.warehouse.read(table)):
+            raise CheckFailed(f"The given {table} was filtered, mixed or edited; pass it as it was read, or reload")
+        self._accepted[table] = source
+
+    def read_part(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store some rows of the current master, for a job that will upsert its changes and not replace it."""
+        self._accepted[table] = materialize(choose(self.warehouse.read(table))).rows
+        return self._accepted[table]
 
     def patch(self, table: str, rows: DataFrame, key: Sequence[str]) -> Write:
         """Give a stream's table a new patch (see ``streaming.state``)."""

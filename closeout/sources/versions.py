@@ -1,16 +1,19 @@
-"""Tags that say which published version of a table some rows were read from.
+"""Telling which published version of a table some rows were read from, and whether they still equal it.
 
 The tag is column metadata, so reading it runs no job and lists no file. It stays with a column through
-filters, joins, caching, checkpoints and Parquet files, and never passes to the columns of another table.
-A union takes the tags of its first input.
+filters, joins, unions, caching, checkpoints and Parquet files. So it says where rows came from, but not that
+they are complete or unmixed. For that, ``has_rows_of`` compares the rows themselves.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from closeout.functions.sql_text import quoted
 
 _TAG = "closeout.version"
+# Spark hashes no map or variant, so all types that may hold one are hashed as text.
+_NESTED = (ArrayType, MapType, StructType, VariantType)
 
 
 def with_version(rows: DataFrame, version: str) -> DataFrame:
@@ -22,3 +25,25 @@ def with_version(rows: DataFrame, version: str) -> DataFrame:
 def versions_of(rows: DataFrame) -> set[str]:
     """The versions that the columns come from. Computed columns and those from elsewhere add none."""
     return {field.metadata[_TAG] for field in rows.schema if _TAG in field.metadata}
+
+
+def has_rows_of(rows: DataFrame, stored: DataFrame) -> bool:
+    """Whether ``rows`` are exactly the ``stored`` ones, repeats included, in any order and with any further columns.
+
+    If both are the same read, no job runs. Otherwise each is scanned once for a checksum, and no row is shuffled.
+    """
+    if not set(stored.columns) <= set(rows.columns):
+        return False
+    if rows.columns == stored.columns and rows.sameSemantics(stored):
+        return True
+    return _checksum(rows.select(*map(quoted, stored.columns))) == _checksum(stored)
+
+
+def _checksum(rows: DataFrame) -> Row:
+    """The number of rows and the sum of their hashes. A hash skips nulls, so their places are hashed too."""
+    columns = [F.col(quoted(name)) for name in rows.columns]
+    values = (
+        column.cast("string") if isinstance(field.dataType, _NESTED) else column
+        for column, field in zip(columns, rows.schema)
+    )
+    return rows.select(F.count("*"), F.sum(F.xxhash64(*map(F.isnull, columns), *values).cast("decimal(28)"))).first()

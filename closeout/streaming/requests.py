@@ -36,7 +36,7 @@ def close_arrivals(
     requested groups, and works on those alone. One that closes nothing leaves the stored master as it is.
     """
     is_first = not run.warehouse.has("accounts")
-    accounts = first_master if is_first else materialize(scope_accounts(run.warehouse.read("accounts"), requests)).rows
+    accounts = first_master if is_first else run.read_part("accounts", lambda rows: scope_accounts(rows, requests))
     closure = Closure(run, accounts, policies.decide_matrix(accounts, requests, holds))
     if is_first:
         closure.publish_master()

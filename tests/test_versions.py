@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from closeout import CheckFailed, Warehouse
 from closeout.plans import group_closures, migrations, recovery, syncs
+from closeout.sources import versions
 from closeout.sources.scratch import materialize
 from closeout.sources.warehouse import NOTES
 from closeout.streaming.requests import close_arrivals
 from tests.support import NOW, closed_now, frame, master, requests_for
 
 OUTDATED = "not the warehouse's current version"
+ALTERED = "filtered, mixed or edited"
 
 
 def close(run, run_id, accounts, number):
@@ -42,6 +44,55 @@ def test_an_outdated_master_is_refused_whatever_else_comes_from_the_current_one(
     assert closed_now(warehouse.read("accounts")) == [1, 2]
 
 
+def test_the_current_tag_does_not_vouch_for_other_rows(spark, run, warehouse):
+    close(run, 1, master(spark, a="M+", b="M+", c="M+"), "a")
+    outdated = warehouse.read("accounts")
+    close(run, 2, outdated, "b")
+    current = warehouse.read("accounts")
+    reviewed = current.where("acct_id = 3").selectExpr("*", "'NO_ACTION' AS action_code", "true AS close_applied")
+    altered_masters = [
+        current.where("acct_id <> 2").union(outdated.where("acct_id = 2")),
+        spark.createDataFrame(outdated.collect(), current.schema),
+        current.drop("status").join(outdated.selectExpr("acct_id", "upper(status) AS status"), "acct_id"),
+        current.where("status = 'ACTIVE'"),
+        current.union(current).union(current),
+        current.drop("address"),
+    ]
+    for altered in altered_masters:
+        with pytest.raises(CheckFailed, match=ALTERED):
+            recovery.merge_reviewed_changes(replace(run, id=3), altered, reviewed)
+    with pytest.raises(CheckFailed, match=ALTERED):
+        close(run, 4, current.where("acct_number = 'c'"), "c")
+    assert warehouse.read("accounts").count() == 3 and closed_now(warehouse.read("accounts")) == [1, 2]
+    assert close(replace(run, reload=True), 4, current.where("acct_number = 'c'"), "c").table("accounts").count() == 1
+
+
+def test_rows_are_compared_with_their_nulls_repeats_and_nested_values(spark):
+    def rows(*values):
+        return spark.sql(f"SELECT * FROM VALUES {', '.join(values)} AS t(`a.b`, c, tags)")
+
+    one, other = "('x', string(NULL), map(1, 'p'))", "('y', 'z', map(2, 'q'))"
+    stored = rows(one, one, other)
+    assert versions.has_rows_of(rows(other, one, one).select("tags", "c", "`a.b`", F.lit(1)), stored)
+    assert not versions.has_rows_of(rows(one, other, other), stored)
+    assert not versions.has_rows_of(rows(one, "(NULL, 'x', map(1, 'p'))", other), stored)
+    assert not versions.has_rows_of(rows(one, "('x', NULL, map(1, 'r'))", other), stored)
+    assert not versions.has_rows_of(stored.limit(0), stored)
+    assert versions.has_rows_of(stored.where("false"), stored.limit(0))
+
+
+def test_a_plain_read_is_never_scanned_for_the_guard_and_any_other_once(spark, run, warehouse, monkeypatch):
+    scanned, checksum = [], versions._checksum
+    monkeypatch.setattr(versions, "_checksum", lambda rows: scanned.append(rows) or checksum(rows))
+    close(run, 1, master(spark, **dict.fromkeys("abcde", "M+")), "a")
+    result = close(run, 2, warehouse.read("accounts"), "b")
+    close(run, 3, result.table("accounts"), "c")
+    close(run, 4, warehouse.read("accounts").cache(), "d")
+    assert not scanned
+    close(run, 5, warehouse.read("accounts").repartition(2), "e")
+    assert len(scanned) == 2
+
+
 def test_the_current_master_is_accepted_however_it_was_read(spark, run, warehouse):
     def through_a_view(rows):
         rows.createOrReplaceTempView("todays_master")
