@@ -23,6 +23,8 @@ def judge_actions(approved: DataFrame, accounts: DataFrame, holds: DataFrame | N
     Both closing codes target a number's active mains, and only CLOSE_SUB_THEN_MAIN its active subs. A number
     fails if it is held, or has more or fewer targets than ``expected_to_close``. Without ``holds``, those found
     in planning still apply. Of several actions for one number, the one that closes less counts.
+
+    The targets of a held number are audited as single rows, so that a retry closes none that was opened since.
     """
     if holds is None:
         holds = approved.selectExpr(NUMBER, "fail_phase AS fail_on")
@@ -41,7 +43,8 @@ def judge_actions(approved: DataFrame, accounts: DataFrame, holds: DataFrame | N
         closes,
         *ACTIONS.outputs, "expected_to_close", "fail_phase",
         f"""CASE WHEN drifted THEN 'INVESTIGATE'
-                 WHEN active_subs > 0 AND NOT {_WITH_SUBS} THEN '{ROW_SCOPE}CLOSE_MAIN' END AS narrower_action""",
+                 WHEN {_WITH_SUBS} THEN IF(fail_phase IS NULL, NULL, '{ROW_SCOPE}CLOSE_SUB')
+                 WHEN fail_phase IS NOT NULL OR active_subs > 0 THEN '{ROW_SCOPE}CLOSE_MAIN' END AS narrower_action""",
         closes_subs=f"{closes} AND {_WITH_SUBS}",
         failure=f"coalesce({HOLD_TEXT}, IF(drifted, {MISMATCH_TEXT}, NULL))",
     )

@@ -14,6 +14,7 @@ The ``action_type`` carries the attempt's scope, which is all that a retry may e
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closeout.functions.codes import IS_ACTIVE, IS_MAIN, IS_SUB, ROW_SCOPE
 from closeout.functions.sql_text import moment
@@ -28,9 +29,11 @@ _BEFORE = ("status AS prev_status", "closed_dt AS prev_closed_dt")
 
 
 def planned_attempts(rows: DataFrame, time: datetime) -> DataFrame:
-    """The attempts among the ``planned_rows`` of a closure."""
+    """The attempts among the ``planned_rows`` of a closure. A plan that takes subs singly takes its mains so too."""
     is_target = f"{IS_ACTIVE} AND ({IS_MAIN} OR {IS_SUB} AND audit_action <> '{ROW_SCOPE}CLOSE_MAIN')"
     attempted = rows.where(f"closes OR (failure IS NOT NULL AND {is_target})")
+    own_action = f"IF({IS_MAIN} AND audit_action = '{ROW_SCOPE}CLOSE_SUB', '{ROW_SCOPE}CLOSE_MAIN', audit_action)"
+    attempted = attempted.withColumn("audit_action", F.expr(own_action))
     return _entries(attempted.selectExpr(*_ROW, *_BEFORE, *_after("closes", time), "failure", *AUDIT_LABELS.outputs))
 
 

@@ -71,6 +71,19 @@ def test_no_retry_closes_a_sub_that_an_approved_plan_did_not_cover(spark, run, r
     assert retry(recovery.retry_failures) == [1, 9, 10]
 
 
+def test_a_sub_opened_while_an_approved_plan_was_held_stays_open_in_the_retry(spark, run, warehouse, retry):
+    requests, holds = requests_for(spark, *"ab"), frame(spark, "account_holds", [("a", "MAIN"), ("b", "SUB")])
+    accounts = master(spark, a="M+", b="M+ S+")
+    plan = group_closures.plan_closures(run, accounts, requests).table("action_plan")
+    group_closures.close_planned(replace(run, id=2), accounts, requests, holds, plan)
+    refused = bag(warehouse.read("close_audit"), "acct_id", "action_type")
+
+    grown = accounts.union(frame(spark, "accounts", [(4, "a", 2, "ACTIVE"), (5, "b", 2, "ACTIVE")]))
+    group_closures.close_matrix(replace(run, id=3, reload=True), grown, requests_for(spark))
+    assert retry(recovery.retry_failures) == [1, 2, 3]
+    assert refused == {(1, "ROW_CLOSE_MAIN"): 1, (2, "ROW_CLOSE_MAIN"): 1, (3, "ROW_CLOSE_SUB"): 1}
+
+
 def test_a_group_that_outgrew_its_reviewed_reasons_is_not_retried(spark, run, warehouse):
     requests = requests_for(spark, "a")
     preview = group_closures.close_with_reasons(replace(run, commit=False), master(spark, a="M+"), requests)
