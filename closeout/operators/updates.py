@@ -16,6 +16,7 @@ PICKS = {
     "status": f"{code('reviewed_status')} <> {code('status')}",
     "all": "is_reviewed",
 }
+_STATE = ("status", "closed_dt")
 _WAS_CLOSED = f"({code('prev_status')} <=> 'CLOSED')"
 _MERGE_ACTIONS = DecisionTable(
     ["merge_action"],
@@ -42,19 +43,22 @@ def merge_changes(accounts: DataFrame, reviewed: DataFrame, pick: str = "applied
     """The master with the status and close time of reviewed rows taken over, and the ``MERGE_NOTES``.
 
     ``pick`` is a key of ``PICKS``, and the reviewed rows need only the columns that it uses. Those with the
-    same id must be copies of each other. Ids that the master lacks are not inserted, and rows that were not
-    reviewed are never shuffled.
+    same id must agree (see ``contradictory_reviews``). Ids that the master lacks are not inserted, and rows that
+    were not reviewed are never shuffled.
     """
-    state = ("status", "closed_dt")
-    columns = [name for name in (*state, "action_code", "close_applied") if name in reviewed.columns]
-    changes = reviewed.selectExpr("acct_id", *(f"{name} AS reviewed_{name}" for name in columns)).distinct()
-    rows = sparse_join(accounts, changes.selectExpr("*", "true AS is_reviewed"), "acct_id", "left")
+    rows = sparse_join(accounts, _reviews(reviewed).selectExpr("*", "true AS is_reviewed"), "acct_id", "left")
     picked = rows.selectExpr("*", f"({PICKS[pick]}) <=> true AS merged")
-    noted = picked.selectExpr("*", *(f"IF(merged, {name}, NULL) AS prev_{name}" for name in state))
-    values = {name: F.col(f"reviewed_{name}") for name in state}
+    noted = picked.selectExpr("*", *(f"IF(merged, {name}, NULL) AS prev_{name}" for name in _STATE))
+    values = {name: F.col(f"reviewed_{name}") for name in _STATE}
     return update_where(noted, "merged", values).select(*map(quoted, accounts.columns), *MERGE_NOTES)
 
 
+def contradictory_reviews(reviewed: DataFrame) -> DataFrame:
+    """The ids that have several different ``reviews``. A merge would leave a row in the master for each."""
+    counts = _reviews(reviewed).groupBy("acct_id").agg(F.expr("count(acct_id) AS reviews"))
+    return counts.where("reviews > 1")
+
+
 def label_changes(merged: DataFrame) -> DataFrame:
     """Add to a merged master the ``merge_action`` that each row's two images show: CLOSE, REOPEN or OTHER.
 
@@ -66,3 +70,8 @@ def label_changes(merged: DataFrame) -> DataFrame:
 def working_copy(accounts: DataFrame, reviewed: DataFrame) -> DataFrame:
     """The master as those who made the ``reviewed`` rows saw it: with all of their states in place of its own."""
     return merge_changes(accounts, reviewed, "all").drop(*MERGE_NOTES)
+
+
+def _reviews(reviewed: DataFrame) -> DataFrame:
+    columns = [name for name in (*_STATE, "action_code", "close_applied") if name in reviewed.columns]
+    return reviewed.selectExpr("acct_id", *(f"{name} AS reviewed_{name}" for name in columns)).distinct()

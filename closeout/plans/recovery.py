@@ -7,7 +7,7 @@ from closeout.operators import approved_plans, history, retries
 from closeout.operators.audit_trail import merge_attempts, row_attempts
 from closeout.operators.groups import NUMBER
 from closeout.operators.status_history import status_history
-from closeout.operators.updates import MERGE_NOTES, merge_changes
+from closeout.operators.updates import MERGE_NOTES, contradictory_reviews, merge_changes
 from closeout.plans.auditing import append_audit
 from closeout.plans.closure import Closure
 from closeout.plans.row_closure import JudgedRows, close_ids, rows_merged
@@ -22,7 +22,11 @@ def merge_reviewed_changes(
     """Apply reviewed rows to the current ``accounts`` by id. ``pick`` is applied, status, action or all.
 
     Each row that changes is audited as what its two images show: closed, reopened or otherwise changed.
+    Ids whose reviewed rows disagree replace ``contradictory_reviews``, and cancel the merge.
     """
+    contradictions = run.replace("contradictory_reviews", contradictory_reviews(reviewed), found="count(*)")
+    if found := contradictions.totals["found"]:
+        raise Cancelled(f"The reviewed rows of {found} accounts contradict each other")
     merged = merge_changes(accounts, reviewed, pick)
     run.replace_master("accounts", merged, MERGE_NOTES, source=accounts)
     append_audit(run, merge_attempts(merged, accounts))

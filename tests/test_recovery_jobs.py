@@ -36,6 +36,17 @@ def test_reviewed_rows_can_be_picked_four_ways(spark, run, warehouse, pick, merg
     assert once.count() == 4
 
 
+def test_reviews_that_contradict_each_other_cancel_the_merge(spark, run, warehouse):
+    reviewed = [
+        *[(1, "a", "CLOSE_MAIN", "CLOSED", EARLIER, True)] * 2,
+        (2, "a", "CLOSE_SUB", "CLOSED", EARLIER, True),
+        (2, "a", "CLOSE_SUB", "CLOSED", None, True),
+    ]
+    result = recovery.merge_reviewed_changes(run, master(spark, a="M+ S+"), frame(spark, "reviewed_changes", reviewed))
+    assert not result.succeeded and not warehouse.has("accounts") and not warehouse.has("close_audit")
+    assert bag(result.table("contradictory_reviews")) == {(2, 2): 1}
+
+
 def test_a_merge_is_audited_as_what_the_two_images_show(spark, run, warehouse):
     steps = [
         ("ACTIVE", "closed ", "ROW_CLOSE"), (None, "CLOSED", "ROW_CLOSE"), ("CLOSED", "ACTIVE", "ROW_REOPEN"),
