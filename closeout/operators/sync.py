@@ -25,6 +25,8 @@ class Link:
 
 
 ACCOUNT_LINK = Link()
+# The condition under which no key is set aside.
+NEVER = "false"
 
 
 def sync_preview(target: DataFrame, source: DataFrame, link: Link = ACCOUNT_LINK) -> DataFrame:
@@ -64,14 +66,18 @@ def plan_sync(target: DataFrame, source: DataFrame, link: Link = ACCOUNT_LINK) -
 
 
 def apply_sync(
-    target: DataFrame, plan: DataFrame, link: Link = ACCOUNT_LINK, set_aside: str = "false"
+    target: DataFrame, plan: DataFrame, link: Link = ACCOUNT_LINK, set_aside: str = NEVER
 ) -> DataFrame:
     """The whole target after a sync. Keys for which ``set_aside`` holds stay as they are.
 
-    ``outcome`` is UPDATED, SET_ASIDE or null. Only rows with a key of the first two kinds are shuffled.
+    ``outcome`` is UPDATED, SET_ASIDE or null. Only rows with a key of the first two kinds are shuffled, and if
+    nothing is set aside, only those that change.
     """
-    flags = plan.where(f"actual_updates > 0 OR {set_aside}").selectExpr(link.key, f"{set_aside} AS set_aside")
-    rows = sparse_join(target, flags, link.key, "left", hot=HotKeys(target, link.key)).selectExpr(
+    flags = plan.where(f"actual_updates > 0 OR {set_aside}")
+    flags = flags.selectExpr(f"{link.key} AS _key", f"{set_aside} AS set_aside")
+    may_matter = link.is_stale if set_aside == NEVER else "true"
+    keyed = target.selectExpr("*", f"IF({may_matter}, {link.key}, NULL) AS _key")
+    rows = sparse_join(keyed, flags, "_key", "left", hot=HotKeys(keyed, "_key")).selectExpr(
         *map(quoted, target.columns),
         f"CASE WHEN set_aside THEN 'SET_ASIDE' WHEN NOT set_aside AND {link.is_stale} THEN 'UPDATED' END AS outcome",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from closeout.functions.codes import SYNC_COUNT_MISMATCH
-from closeout.operators.sync import ACCOUNT_LINK, Link, apply_sync, plan_sync
+from closeout.operators.sync import ACCOUNT_LINK, NEVER, Link, apply_sync, plan_sync
 from closeout.plans.runs import Attempt, Cancelled, Expect, Write, job
 from closeout.sources.literals import literal_rows
 from closeout.sources.warehouse import NOTES
@@ -17,7 +17,7 @@ def sync_validated(
     run: Attempt, customers: DataFrame, accounts: DataFrame, link: Link = ACCOUNT_LINK
 ) -> None:
     """Update ``customer_records`` if expected and actual counts agree; append ``sync_counts``."""
-    _sync(run, customers, accounts, link, set_aside="false")
+    _sync(run, customers, accounts, link, set_aside=NEVER)
 
 
 @job

@@ -97,6 +97,15 @@ def test_migrations_and_syncs_shuffle_only_the_rows_that_they_change(spark, shuf
         assert changed <= shuffled_rows(rows, "id") < 1.25 * changed
 
 
+def test_a_sync_leaves_the_right_rows_of_a_hot_key_where_they_are(spark, shuffling):
+    columns = "'hot' AS customer_number", "IF(id < 7, NULL, 'hot') AS acct", "id"
+    customers = materialize(spark.range(20_000).selectExpr(*columns)).rows
+    plan = materialize(sync.plan_sync(customers, spark.sql("SELECT 'hot' AS acct_number"))).rows
+    synced = sync.apply_sync(customers, plan)
+    assert shuffled_rows(synced, "id") == 7
+    assert bag(synced, "acct", "outcome") == {("hot", "UPDATED"): 7, ("hot", None): 19_993}
+
+
 def test_a_many_to_many_join_is_balanced_whichever_side_is_hot(spark, shuffling):
     left, right = skewed(spark), skewed(spark).selectExpr("id AS other", "IF(id = 4, 4, IF(key = 4, 7, key)) AS key")
     salted = joins.many_to_many_join(left, right, "key")
