@@ -2,7 +2,8 @@
 
 Spark counts all n-grams of a bounded sample of labelled texts. The smoothed models are sorted arrays of
 n-gram hashes; they are broadcast, and each text goes to the language that needs the fewest bits
-per character for it. Only letters and word boundaries count, in lower case.
+per character for it. Only letters and word boundaries count, in lower case. Codes, such as keys, hashes and
+part numbers, are in no language: their letters count only in a text that has no others.
 """
 
 import sys
@@ -36,6 +37,7 @@ MIN_DEVIATION = 0.15
 # Models with more n-grams than this are refused, as too large to broadcast.
 MAX_NGRAMS = 10_000_000
 
+_CODE = "[A-Za-z]*[0-9][A-Za-z0-9]*"
 _SYMBOL_BITS = 16
 _BOUNDARY = 0
 _VERDICT = "lang_pred string, score double, rejected boolean, cross_entropy double, n_symbols long"
@@ -227,6 +229,8 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     Any run of other characters than letters and marks is one word boundary. A text starts after
     boundaries and ends in one, so it has at least one n-gram and none depends on the text before it.
     """
+    without_codes = pc.replace_substring_regex(texts, _CODE, " ")
+    texts = pc.if_else(pc.match_substring_regex(without_codes, r"\pL"), without_codes, texts)
     padded = [f"{' ' * (ORDER - 1)}{(text or '').lower()} " for text in texts.to_pylist()]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)
     offsets = offsets_of(np.fromiter(map(len, padded), np.int64))

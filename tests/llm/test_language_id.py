@@ -56,6 +56,14 @@ def test_unseen_languages_are_rejected_and_odd_texts_have_a_verdict(spark, model
     assert kept.columns == documents.columns and listed(kept, "doc_id") == [(0,), (1,), (None,)]
 
 
+def test_a_code_does_not_count_against_the_sentence_around_it(models):
+    # This key is made up for the test.
+    key = "QZXJ7WVPY2FQDC2ZHJXW"
+    plain, with_key, alone = models.judge(pa.array(["kaki tora mina.", f"kaki {key} tora mina.", key])).to_pylist()
+    assert with_key == plain and not plain["rejected"]
+    assert alone["rejected"] and alone["lang_pred"] in models.languages
+
+
 def test_a_verdict_does_not_depend_on_the_texts_beside_it(models):
     texts = ["kaki", "", "strung.", None, "ra"]
     alone = [models.judge(pa.array([text], pa.string()))[0].as_py() for text in texts]
