@@ -58,11 +58,9 @@ class Directory:
         This is the multi-sequence algorithm: with each half's codewords in order, a heap holds the
         frontier of the grid of their sums.
         """
-        halves = query.reshape(2, -1).astype(float)
-        centres = np.einsum("hkd,hd->hk", self.codebooks, halves)
-        reach = np.linalg.norm(halves, axis=1, keepdims=True) * self.radii
-        orders = np.argsort(-(centres + reach), axis=1, kind="stable")
-        upper, lower = (np.take_along_axis(centres + sign * reach, orders, 1).tolist() for sign in (1, -1))
+        bounds = self._half_bounds(query)
+        orders = np.argsort(-bounds[0], axis=1, kind="stable")
+        upper, lower = (np.take_along_axis(bound, orders, 1).tolist() for bound in bounds)
         (first, second), count = orders.tolist(), orders.shape[1]
         frontier = [(-upper[0][0] - upper[1][0], 0, 0)]
         while frontier:
@@ -73,13 +71,22 @@ class Directory:
             if column == 0 and row + 1 < count:
                 heappush(frontier, (-upper[0][row + 1] - upper[1][0], row + 1, 0))
 
-    def visit(self, query: np.ndarray, low: float, high: float, stretch: range) -> tuple[dict[int, list[int]], bool]:
+    def listed_by_bound(self, query: np.ndarray, cells: list[int]) -> list[tuple[float, float, int]]:
+        """The same for a few given cells, without a walk past all the others."""
+        first, second = np.divmod(cells, self.radii.shape[1])
+        upper, lower = ((bound[0, first] + bound[1, second]).tolist() for bound in self._half_bounds(query))
+        return sorted(zip(upper, lower, cells), reverse=True)
+
+    def visit(
+        self, query: np.ndarray, low: float, high: float, stretch: range, among: list[int] | None = None
+    ) -> tuple[dict[int, list[int]], bool]:
         """By shard, the cells that may score from ``low`` to ``high``; and whether it is certain that no later one can.
 
         Only a ``stretch`` of the query's order of cells is taken, measured in the rows of the cells before.
+        That order has all cells, or those that the wanted rows are known to be ``among``.
         """
         cells, passed = defaultdict(list), 0
-        for upper, lower, cell in self.cells_by_bound(query):
+        for upper, lower, cell in self.listed_by_bound(query, among) if among else self.cells_by_bound(query):
             if upper < low or passed == self.offsets[-1]:
                 break
             if passed >= stretch.stop:
@@ -91,6 +98,13 @@ class Directory:
             passed += stop - start
         return cells, True
 
+    def _half_bounds(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By half and codeword, the highest and the lowest score that a half assigned to it can have."""
+        halves = query.reshape(2, -1).astype(float)
+        centres = np.einsum("hkd,hd->hk", self.codebooks, halves)
+        reach = np.linalg.norm(halves, axis=1, keepdims=True) * self.radii
+        return centres + reach, centres - reach
+
 
 def build_index(rows: DataFrame, sizes: IndexSizes) -> tuple[Directory, DataFrame]:
     """The directory of some rows with a usable ``embedding``, and all of them with their ``cell`` and ``shard``."""

@@ -3,6 +3,8 @@
 A search goes through the cells in passes, each of which takes a longer stretch of its own order of them.
 It travels only to the shards that hold those cells. Once a window has enough rows, its lower end rises to
 the worst of them. A search is certified, and leaves, when no further cell can reach any of its windows.
+
+A label with few rows may never fill a window. A search for such rows goes through that label's cells alone.
 """
 
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from closeout.llm.batches import places_in_runs, run_offsets
 from closeout.llm.multi_index import IndexSizes, build_index
 from closeout.llm.vectors import products, score_type, to_matrix
-from closeout.operators.joins import lookup_join
+from closeout.operators.joins import lookup_join, prefilter
 from closeout.sources.scratch import materialize
 
 # The first pass takes as many rows as this many average cells hold, and each later one GROWTH times more.
@@ -26,6 +28,9 @@ GROWTH = 16
 # A task takes one shard and about this many of the searches that visit it, and holds this many scores at a time.
 BLOCK_SEARCHES = 4096
 SCORES_AT_ONCE = 2**20
+# A label is rare if it lies in no more than this share of the cells, and in no more than this many.
+RARE_SHARE = 1 / 16
+MAX_RARE_CELLS = 1024
 
 _VISITS = pa.list_(pa.struct({"shard": pa.int64(), "cells": pa.list_(pa.int32())}))
 
@@ -37,6 +42,7 @@ class WindowSearch:
         directory, self._rows = build_index(corpus, sizes)
         self._directory = corpus.sparkSession.sparkContext.broadcast(directory)
         self._first_stretch = range(FIRST_CELLS * sizes.cell_rows)
+        self._rare_cells = min(int(RARE_SHARE * len(directory.offsets)), MAX_RARE_CELLS)
         self._hits = f"search_id long, window long, vec_id long, score {score_type(corpus)}"
 
     def best(self, searches: DataFrame, k: int, *, same_label: bool) -> DataFrame:
@@ -47,7 +53,8 @@ class WindowSearch:
         and either those with the ``same_label`` or all the others.
         """
         order = Window.partitionBy("search_id", "window").orderBy(F.desc("score"), "vec_id")
-        stretch, best = self._first_stretch, None
+        stretch, best, anywhere = self._first_stretch, None, F.lit(None).cast("array<int>")
+        searches = self._with_own_cells(searches) if same_label else searches.withColumn("among", anywhere)
         while True:
             planned, totals = materialize(self._plan(searches, stretch), uncertain="count_if(NOT certified)")
             hits = self._scan(planned, k, same_label)
@@ -62,6 +69,14 @@ class WindowSearch:
             searches = going_on.withColumn("lows", raised).select(searches.columns)
             stretch = range(stretch.stop, stretch.stop * GROWTH)
 
+    def _with_own_cells(self, searches: DataFrame) -> DataFrame:
+        """The searches whose label the corpus has, with the cells that its rows are ``among`` if it is rare."""
+        wanted = prefilter(self._rows.selectExpr("label", "int(cell) AS cell"), "label", searches)
+        # However many rows a label has, its set is no larger than the directory.
+        labels = wanted.groupBy("label").agg(F.collect_set("cell").alias("cells"))
+        listed = labels.selectExpr("label", f"IF(size(cells) <= {self._rare_cells}, cells, NULL) AS among")
+        return lookup_join(searches, materialize(listed).rows, "label", spread="search_id")
+
     def _plan(self, searches: DataFrame, stretch: range) -> DataFrame:
         """Add each search's ``visits`` in one pass, and whether it is ``certified`` after them."""
         shared = self._directory
@@ -71,8 +86,11 @@ class WindowSearch:
             step = SCORES_AT_ONCE // len(directory.offsets) + 1
             for part in (batch[start : start + step] for batch in batches for start in range(0, len(batch), step)):
                 queries = to_matrix(part["embedding"], directory.width)
-                windows = zip(queries, part["lows"].to_pylist(), part["highs"].to_pylist())
-                plans = [directory.visit(query, min(lows), max(highs), stretch) for query, lows, highs in windows]
+                windows = zip(queries, *(part[name].to_pylist() for name in ("lows", "highs", "among")))
+                plans = [
+                    directory.visit(query, min(lows), max(highs), stretch, among)
+                    for query, lows, highs, among in windows
+                ]
                 visits = pa.array([list(cells.items()) for cells, _ in plans], _VISITS)
                 yield part.append_column("visits", visits).append_column("certified", [done for _, done in plans])
 
@@ -81,7 +99,7 @@ class WindowSearch:
 
     def _scan(self, planned: DataFrame, k: int, same_label: bool) -> DataFrame:
         """Each shard's best hits. One that many searches visit is copied to several tasks; one that none does stays."""
-        visits = planned.selectExpr("*", "inline(visits)").drop("visits")
+        visits = planned.selectExpr("*", "inline(visits)").drop("visits", "among")
         crowds = visits.groupBy("shard").agg(F.expr(f"ceil(count(*) / {BLOCK_SEARCHES}) AS blocks"))
         crowds = materialize(crowds).rows
         visits = lookup_join(visits, crowds, "shard", spread="search_id")

@@ -53,6 +53,24 @@ def test_the_triples_are_those_of_brute_force_over_many_shards_and_passes(spark,
     assert listed(mined, *COLUMNS) == expected and len(expected) > 1_500
 
 
+def test_positives_of_rare_labels_are_found_without_scanning_the_corpus(spark, monkeypatch):
+    visited, scan = [], window_search.WindowSearch._scan
+
+    def counting_scan(index, planned, k, same_label):
+        if same_label:
+            visited.append(planned.selectExpr("explode(array_distinct(flatten(visits.cells)))").count())
+        return scan(index, planned, k, same_label)
+
+    monkeypatch.setattr(window_search.WindowSearch, "_scan", counting_scan)
+    # Each label has three rows, too few to fill a list of five positives.
+    rows = [(n, n // 3, vector) for n, _, vector in clustered(1_500, seed=4)]
+    anchors = [*rows[::50], (-1, -1, [5] * 7)]
+    mined = mine_hard_negatives(vectors(spark, anchors), vectors(spark, rows), sizes=IndexSizes(cell_rows=8))
+    expected = in_order(brute_force(anchors, rows))
+    assert listed(mined, *COLUMNS) == expected and len(expected) > 100
+    assert sum(visited) <= 3 * len(anchors)
+
+
 def test_fractional_vectors_and_both_ends_of_the_window(spark):
     scores = {1: 8.0, 2: -1.0, 3: 6.0, 4: 6.25, 5: 2.0, 6: 1.75, 7: 6.0, 8: float("nan"), 9: float("inf"), 10: -0.5}
     rows = [(0, 0, [1.0, 0.0]), *((n, int(n > 2), [score, 3.0]) for n, score in scores.items())]
@@ -74,6 +92,7 @@ def test_cells_come_by_bounds_that_hold_and_a_search_leaves_most_of_them_out(spa
         scores, padded = points @ query, np.append(query, 0)
         upper, lower, order = map(np.array, zip(*directory.cells_by_bound(padded)))
         assert sorted(order) == list(range(len(directory.offsets) - 1)) and (np.diff(upper) <= 0).all()
+        assert set(directory.listed_by_bound(padded, order[::7].tolist())) == set(list(zip(upper, lower, order))[::7])
         place = np.argsort(order)[cells]
         assert (lower[place] <= scores).all() and (scores <= upper[place]).all()
 
