@@ -251,7 +251,8 @@ def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 @cache
 def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     """By code point: its symbol, and whether it is a letter. The rare code points beyond 16 bits wrap around."""
-    codes = np.arange(sys.maxunicode + 1)
-    kinds = np.frombuffer("".join(map(unicodedata.category, map(chr, range(len(codes))))).encode(), "S1")[::2]
-    symbols = np.where((kinds == b"L") | (kinds == b"M"), codes % (2**_SYMBOL_BITS - 1) + 1, _BOUNDARY)
-    return symbols.astype(np.uint16), kinds == b"L"
+    characters = map(chr, range(sys.maxunicode + 1))
+    kinds = np.fromiter(map(unicodedata.category, characters), "S1", sys.maxunicode + 1)
+    symbols = np.resize(np.arange(1, 2**_SYMBOL_BITS, dtype=np.uint16), len(kinds))
+    symbols[(kinds != b"L") & (kinds != b"M")] = _BOUNDARY
+    return symbols, kinds == b"L"
